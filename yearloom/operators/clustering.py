@@ -20,99 +20,103 @@ from yearloom.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-SAMPLE_SIZE = 4_000
+SAMPLE_SIZE = 3_000
 STARTS = 12
 MAX_ITERATIONS = 50
 
 # Iterating stops once no more than this share of the points would still change cluster.
 SETTLED_SHARE = 0.005
 
+Centres = list[list[float]]
+
 
 def k_means(
     rows: DataFrame,
     key: Sequence[str],
-    coordinates: Sequence[str],
+    vector: str,
+    dimensions: int,
     k: int,
     sample_size: int = SAMPLE_SIZE,
 ) -> DataFrame:
     """The key of each row, its ``cluster`` and its ``distance`` to the mean of that cluster.
 
-    Coordinates must be finite. Clusters are numbered from 1 by their smallest key, and there are
-    fewer than ``k`` only if there are fewer distinct points.
+    Vectors must be finite. Clusters are numbered from 1 by their smallest key, and there are fewer
+    than ``k`` only if there are fewer distinct vectors. Equal vectors are handled as one weighted
+    *site*.
     """
-    points = materialize(rows.select(*key, *coordinates))
+    points = materialize(rows.selectExpr(*key, f"{vector} AS vector"))
     sites = materialize(
-        points.groupBy(*coordinates).agg(
+        points.groupBy("vector").agg(
             F.count("*").alias("weight"), F.min(F.struct(*key)).alias("first_key")
         )
     )
-    sample, weights = _coreset(sites, coordinates, sample_size)
+    sample, weights = _coreset(sites, dimensions, sample_size)
     if not len(sample):
         return points.selectExpr(*key, "0 AS cluster", "0D AS distance")
-    start = _best_start(sample, weights, min(k, len(sample)))
-    centres, clusters = _refine(sites, coordinates, start)
-
-    by_first_key = sorted(clusters, key=lambda index: clusters[index].first_key)
-    numbers = {index: number for number, index in enumerate(by_first_key, start=1)}
-    to_own_mean = " ".join(
-        f"WHEN {index} THEN {_squared_distance(coordinates, cluster.mean)}"
-        for index, cluster in clusters.items()
-    )
-    return points.withColumn("_nearest", F.expr(_nearest(coordinates, centres))).select(
-        *key,
-        F.get(literal_array(map(numbers.get, range(k)), "int"), "_nearest").alias("cluster"),
-        F.expr(f"sqrt(CASE _nearest {to_own_mean} END) AS distance"),
+    centres, clusters = _refine(sites, _best_start(sample, weights, k))
+
+    ordered = sorted(clusters.values(), key=lambda cluster: cluster.first_key)
+    numbering = literal_array([cluster.nearest for cluster in ordered], "int")
+    return (
+        _with_centres(points, centres=centres, means=[cluster.mean for cluster in ordered])
+        .withColumn("cluster", F.array_position(numbering, F.expr(_nearest("centres"))).cast("int"))
+        .selectExpr(*key, "cluster", f"sqrt({_squared_distance('means[cluster - 1]')}) AS distance")
     )
 
 
-def _squared_distance(coordinates: Sequence[str], centre: Sequence[float]) -> str:
-    return " + ".join(f"pow({name} - ({float(at)!r}D), 2)" for name, at in zip(coordinates, centre))
+def _with_centres(rows: DataFrame, **lists: Centres) -> DataFrame:
+    return rows.withColumns({name: literal_array(v, "array<double>") for name, v in lists.items()})
 
 
-def _distances(coordinates: Sequence[str], centres: Sequence) -> str:
-    return f"array({', '.join(_squared_distance(coordinates, centre) for centre in centres)})"
+def _squared_distance(centre: str) -> str:
+    squares = f"zip_with(vector, {centre}, (a, b) -> (a - b) * (a - b))"
+    return f"aggregate({squares}, 0D, (total, square) -> total + square)"
 
 
-def _nearest(coordinates: Sequence[str], centres: Sequence) -> str:
-    options = (
-        f"struct({_squared_distance(coordinates, centre)} AS distance, {index} AS index)"
-        for index, centre in enumerate(centres)
-    )
-    return f"array_min(array({', '.join(options)})).index"
+def _closest(centres: str) -> str:
+    option = f"struct({_squared_distance('centre')} AS distance, i AS index)"
+    return f"array_min(transform({centres}, (centre, i) -> {option}))"
 
 
-def _weighted_mean(coordinates: Sequence[str]) -> str:
-    return f"array({', '.join(f'sum(weight * {name}) / sum(weight)' for name in coordinates)})"
+def _nearest(centres: str) -> str:
+    return f"{_closest(centres)}.index"
 
 
-def _coreset(sites: DataFrame, coordinates: Sequence[str], size: int) -> tuple:
+def _weighted_mean(dimensions: int) -> str:
+    means = (f"sum(weight * vector[{axis}]) / sum(weight)" for axis in range(dimensions))
+    return f"array({', '.join(means)})"
+
+
+def _coreset(sites: DataFrame, dimensions: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     """A priority sample that favours heavy and outlying sites, with weights that undo the bias."""
-    squares = " + ".join(f"{name} * {name}" for name in coordinates)
+    square = _squared_distance(f"array_repeat(0D, {dimensions})")
     mean, mean_square = sites.selectExpr(
-        _weighted_mean(coordinates), f"sum(weight * ({squares})) / sum(weight)"
+        _weighted_mean(dimensions), f"sum(weight * {square}) / sum(weight)"
     ).first()
     if mean_square is None:
-        return np.empty((0, len(coordinates))), np.empty(0)
+        return np.empty((0, dimensions)), np.empty(0)
     variance = max(mean_square - float(np.dot(mean, mean)), 1e-12 * mean_square) or 1.0
-    importance = f"weight * (1 + ({_squared_distance(coordinates, mean)}) / {variance!r}D)"
     uniform = "(shiftrightunsigned(xxhash64(first_key), 11) + 1) / pow(2, 53)"
-    ranked = sites.selectExpr(
-        f"{importance} / ({uniform}) AS priority", importance, "weight", *coordinates
+    drawn = (
+        _with_centres(sites, means=[mean])
+        .selectExpr("*", f"weight * (1 + {_squared_distance('means[0]')} / {variance}D) AS merit")
+        .selectExpr("vector", "weight", "merit", f"merit / ({uniform}) AS priority")
+        .orderBy(F.desc("priority"))
+        .take(size + 1)
     )
-    drawn = np.array(ranked.orderBy(F.desc("priority")).take(size + 1))
-    threshold = drawn[size, 0] if len(drawn) > size else 0
-    importances, weights, sample = drawn[:size, 1], drawn[:size, 2], drawn[:size, 3:]
-    return sample, weights * np.maximum(1, threshold / importances)
+    threshold = drawn.pop().priority if len(drawn) > size else 0
+    weights = [site.weight * max(1, threshold / site.merit) for site in drawn]
+    return np.array([site.vector for site in drawn]), np.array(weights)
 
 
-def _best_start(sample: np.ndarray, weights: np.ndarray, k: int) -> list:
+def _best_start(sample: np.ndarray, weights: np.ndarray, k: int) -> Centres:
     """The centres of the best of several k-means++ runs on the sample."""
     random = np.random.default_rng(0)
 
     def distances(centres) -> np.ndarray:
         return np.stack([np.square(sample - centre).sum(axis=1) for centre in centres])
 
-    def run() -> list:
+    def run() -> np.ndarray:
         centres, odds = [], weights
         while len(centres) < k and odds.any():
             centres.append(sample[random.choice(len(sample), p=odds / odds.sum())])
@@ -123,24 +127,24 @@ def _best_start(sample: np.ndarray, weights: np.ndarray, k: int) -> list:
             shares = weights * (members == np.arange(len(centres))[:, None])
             if np.array_equal(earlier, members) or not shares.any(axis=1).all():
                 break
-            centres = list(shares / shares.sum(axis=1, keepdims=True) @ sample)
-        return centres
+            centres = shares / shares.sum(axis=1, keepdims=True) @ sample
+        return np.array(centres)
 
-    return min((run() for _ in range(STARTS)), key=lambda c: weights @ distances(c).min(axis=0))
+    runs = (run() for _ in range(STARTS))
+    return min(runs, key=lambda centres: weights @ distances(centres).min(axis=0)).tolist()
 
 
-def _refine(
-    sites: DataFrame, coordinates: Sequence[str], centres: list
-) -> tuple[list, dict[int, Row]]:
+def _refine(sites: DataFrame, centres: Centres) -> tuple[Centres, dict[int, Row]]:
     """Lloyd's iterations: the settled centres, and the mean and first key of each one's points."""
-    clusters = _assign(sites, coordinates, centres)
+    clusters = _assign(sites, centres)
     for _ in range(MAX_ITERATIONS):
         if len(clusters) < len(centres):
-            centres = _restart_empty(sites, coordinates, centres, clusters)
-            clusters = _assign(sites, coordinates, centres)
+            empty = min(set(range(len(centres))) - set(clusters))
+            centres = [*centres[:empty], _farthest(sites, centres), *centres[empty + 1 :]]
+            clusters = _assign(sites, centres)
             continue
         means = [clusters[index].mean for index in range(len(centres))]
-        following = _assign(sites, coordinates, means, earlier=centres)
+        following = _assign(sites, means, earlier=centres)
         moved = sum(cluster.moved for cluster in following.values())
         if moved <= SETTLED_SHARE * sum(cluster.weight for cluster in following.values()):
             break
@@ -150,26 +154,21 @@ def _refine(
     return centres, clusters
 
 
-def _assign(
-    sites: DataFrame, coordinates: Sequence[str], centres: list, earlier: list | None = None
-) -> dict[int, Row]:
+def _assign(sites: DataFrame, centres: Centres, earlier: Centres = ()) -> dict[int, Row]:
     """One pass: a summary of the points nearest to each centre, and how many have moved there."""
-    has_moved = "false" if earlier is None else f"nearest <> {_nearest(coordinates, earlier)}"
-    assigned = sites.withColumn("nearest", F.expr(_nearest(coordinates, centres)))
+    assigned = _with_centres(sites, centres=centres, earlier=earlier).selectExpr(
+        "*", f"{_nearest('centres')} AS nearest", f"{_nearest('earlier')} AS before"
+    )
     summary = assigned.groupBy("nearest").agg(
         F.expr("sum(weight) AS weight"),
-        F.expr(f"sum(IF({has_moved}, weight, 0)) AS moved"),
-        F.expr(f"{_weighted_mean(coordinates)} AS mean"),
+        F.expr("sum(IF(nearest <> before, weight, 0)) AS moved"),
+        F.expr(f"{_weighted_mean(len(centres[0]))} AS mean"),
         F.expr("min(first_key) AS first_key"),
     )
     return {cluster.nearest: cluster for cluster in summary.collect()}
 
 
-def _restart_empty(
-    sites: DataFrame, coordinates: Sequence[str], centres: list, clusters: dict[int, Row]
-) -> list:
-    """Move a centre that has lost all its points to the point farthest from any centre."""
-    gap = F.expr(f"array_min({_distances(coordinates, centres)})")
-    farthest = sites.orderBy(gap.desc(), "first_key").select(*coordinates).first()
-    empty = min(set(range(len(centres))) - set(clusters))
-    return [*centres[:empty], list(farthest), *centres[empty + 1 :]]
+def _farthest(sites: DataFrame, centres: Centres) -> list[float]:
+    """The vector farthest from any centre, where a centre that lost its points starts again."""
+    gap = F.expr(f"{_closest('centres')}.distance")
+    return _with_centres(sites, centres=centres).orderBy(gap.desc(), "first_key").first().vector

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yearloom.functions.columns import column
+from yearloom.functions.columns import column, literal_array
+
+# Labels by code: a few as a mapping, or any number as a (code, label) table.
+CodeLabels = Mapping[str, str | None] | DataFrame
 
 ROWS_PER_SALT = 5_000
 MAX_HOT_KEYS = 10_000
@@ -19,9 +22,11 @@ _SALTS = "_salts"
 def lookup_unless_flagged(rows: DataFrame, dimension: DataFrame, key: str, flag: str) -> DataFrame:
     """Attach a dimension with unique keys, and drop the rows whose ``flag`` there is true.
 
-    Rows whose key is unlisted or whose flag is null stay; an inner join would lose them.
+    Rows whose key is unlisted or whose flag is null stay; an inner join would lose them. Both
+    sides grow with the data and Spark underrates the size of arrays, so neither is broadcast.
     """
-    return rows.join(dimension, key, "left").where(f"{flag} IS NOT TRUE").drop(flag)
+    joined = rows.join(dimension.hint("merge"), key, "left")
+    return joined.where(f"{flag} IS NOT TRUE").drop(flag)
 
 
 def exclude_flagged(rows: DataFrame, dimension: DataFrame, key: str, flag: str) -> DataFrame:
@@ -29,15 +34,20 @@ def exclude_flagged(rows: DataFrame, dimension: DataFrame, key: str, flag: str)
     return rows.join(dimension.where(flag).select(key), key, "left_anti")
 
 
-def decode(rows: DataFrame, name: str, labels: DataFrame) -> DataFrame:
-    """Replace the codes in a column by their labels from a (code, label) table.
+def decode(rows: DataFrame, name: str, labels: CodeLabels) -> DataFrame:
+    """Replace the codes in a column by their labels.
 
     A code that the table lacks stays as it is, while a listed code with a null label becomes
     null, which ``coalesce`` could not tell apart.
     """
+    code = column(name)
+    if isinstance(labels, Mapping):
+        place = F.array_position(literal_array(labels, "string"), code).cast("int")
+        label = F.element_at(literal_array(labels.values(), "string"), place)
+        return rows.withColumn(name, F.when(place > 0, label).otherwise(code))
     known = labels.selectExpr("code AS _code", "label AS _label")
-    decoded = F.when(F.isnull("_code"), column(name)).otherwise(F.col("_label"))
-    joined = rows.join(known, column(name) == F.col("_code"), "left")
+    decoded = F.when(F.isnull("_code"), code).otherwise(F.col("_label"))
+    joined = rows.join(known, code == F.col("_code"), "left")
     return joined.withColumn(name, decoded).drop("_code", "_label")
 
 

@@ -41,7 +41,9 @@ def first_rows_per_group(
     rows per input task meet.
     """
     rank = name or "_rank"
-    window = Window.partitionBy(*group).orderBy(*order)
+    # Spark's sorter looks at the first key alone before it compares rows; a hash of the whole
+    # group in that place settles most comparisons.
+    window = Window.partitionBy(F.xxhash64(*group), *group).orderBy(*order)
     leading = rows.withColumn(rank, F.row_number().over(window)).where(f"{rank} <= {k}")
     return leading if name else leading.drop(rank)
 

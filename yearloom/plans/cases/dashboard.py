@@ -62,7 +62,8 @@ def regional_top_series(sums: DataFrame, economies: DataFrame, k: int = TOP_COUN
     leaders = first_rows_per_group(
         placed.where(is_non_blank("region")), ["region"], largest_first("cases", "iso3"), k
     )
-    series = sums.where("sex IS NOT NULL").join(leaders, "iso3")
+    # Nothing bounds the number of regions, so the leaders are not broadcast.
+    series = sums.where("sex IS NOT NULL").join(leaders.hint("merge"), "iso3")
     return series.select("region", "iso3", "year", "sex", "agg_sum", "cases")
 
 

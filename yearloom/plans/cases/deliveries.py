@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearloom.functions import csv
 from yearloom.functions.columns import quoted
 from yearloom.functions.numbers import row_sum
-from yearloom.sources.schemas import CASE_COUNTS, CASE_KEYS
+from yearloom.sources.schemas import CASE_COUNTS, CASE_KEYS, case_schema
 
 OK, BAD_SHAPE, BAD_NUMBER = "ok", "bad_shape", "bad_number"
 
 _LINE_COLUMNS = ("file_id", "line_no", "line_text", "status")
 _TEXT_KEYS = CASE_KEYS[:-1]
+_TEXT_FIELDS = rf"\A{','.join([csv.ANY_FIELD] * len(_TEXT_KEYS))}"
 
 # Spreadsheets write whole numbers as '12.0'.
 _INTEGER_FIELD = csv.optional_field(r"-?+[0-9]{1,9}+(?:\.0)?+")
@@ -24,13 +25,12 @@ _INTEGER_FIELD = csv.optional_field(r"-?+[0-9]{1,9}+(?:\.0)?+")
 def check_lines(lines: DataFrame, counts: Sequence[str] = CASE_COUNTS) -> DataFrame:
     """One row per record, which is any line but a header or an empty one, with its ``status``."""
 
-    def has_fields(number: str):
-        keys = ",".join([csv.ANY_FIELD] * len(_TEXT_KEYS))
-        return F.rlike("line_text", F.lit(rf"\A{keys}(?:,{number}){{{len(counts) + 1}}}+\z"))
+    def numbers_match(field: str) -> Column:
+        return F.rlike("line_text", F.lit(rf"{_TEXT_FIELDS}(?:,{field}){{{len(counts) + 1}}}+\z"))
 
     status = (
-        F.when(has_fields(_INTEGER_FIELD), OK)
-        .when(has_fields(csv.ANY_FIELD), BAD_NUMBER)
+        F.when(numbers_match(_INTEGER_FIELD), OK)
+        .when(numbers_match(csv.ANY_FIELD), BAD_NUMBER)
         .otherwise(BAD_SHAPE)
     )
     records = lines.where("line_no <> 1 AND line_text <> ''")
@@ -39,18 +39,13 @@ def check_lines(lines: DataFrame, counts: Sequence[str] = CASE_COUNTS) -> DataFr
 
 def parse_records(checked: DataFrame, counts: Sequence[str] = CASE_COUNTS) -> DataFrame:
     """Add the typed columns of a wide return to checked records; they are null in bad ones."""
-    types = {**dict.fromkeys(_TEXT_KEYS), "year": "int", **dict.fromkeys(counts, "bigint")}
-    layout = ", ".join(f"{quoted(name)} string" for name in types)
-    good_text = F.expr(f"IF(status = '{OK}', line_text, NULL)")
-    fields = checked.withColumn("fields", F.from_csv(good_text, layout, csv.RFC_4180_OPTIONS))
-    spellings = ", ".join(f"'{spelling}'" for spelling in csv.MISSING_SPELLINGS)
-
-    def typed(name: str, kind: str | None) -> str:
-        field = f"fields.{quoted(name)}"
-        value = f"CAST(substring_index({field}, '.', 1) AS {kind})" if kind else field
-        return f"IF({field} IN ({spellings}), NULL, {value}) AS {quoted(name)}"
-
-    return fields.selectExpr(*_LINE_COLUMNS, *(typed(*entry) for entry in types.items()))
+    # After the text fields of a good record, all but signs, digits and commas is a quote, a
+    # missing value or '.0'. Without these, Spark's parser reads the numbers as they are declared.
+    plain = F.regexp_replace("line_text", rf"({_TEXT_FIELDS})|\.0|[^-0-9,.]++", "$1")
+    good_text = F.when(F.col("status") == OK, plain)
+    fields = F.from_csv(good_text, case_schema(counts), csv.RFC_4180_OPTIONS)
+    parsed = checked.withColumn("fields", fields).select(*_LINE_COLUMNS, "fields.*")
+    return parsed.withColumns({key: csv.missing_to_null(F.col(key)) for key in _TEXT_KEYS})
 
 
 def good_returns(records: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,14 +12,17 @@ from yearloom.plans.cases import deliveries
 from yearloom.plans.cases.dashboard import CaseFilter, top_series
 from yearloom.plans.cases.returns import add_up_sums, sums_by_sex, tidy
 from yearloom.sources.outputs import MergedTable, OutputFolder, store_table
+from yearloom.sources.schemas import CASE_COUNTS
 
 TOTALS = MergedTable("totals", add_up_sums)
 
 
-def ingest_deliveries(lines: DataFrame, output_dir: str) -> DataFrame:
+def ingest_deliveries(
+    lines: DataFrame, output_dir: str, counts: Sequence[str] = CASE_COUNTS
+) -> DataFrame:
     """Publish ``returns``, ``quarantine`` and an ``account`` of each record, which is returned."""
-    checked = deliveries.check_lines(spread(lines, "file_id", "line_no"))
-    records = deliveries.parse_records(checked).persist()
+    checked = deliveries.check_lines(spread(lines, "file_id", "line_no"), counts)
+    records = deliveries.parse_records(checked, counts).persist()
     try:
         with OutputFolder(lines.sparkSession, output_dir).publish() as draft:
             draft.replace("returns", deliveries.good_returns(records))
@@ -28,14 +33,18 @@ def ingest_deliveries(lines: DataFrame, output_dir: str) -> DataFrame:
 
 
 def publish_dashboard(
-    lines: DataFrame, output_dir: str, choices: CaseFilter = CaseFilter()
+    lines: DataFrame,
+    output_dir: str,
+    choices: CaseFilter = CaseFilter(),
+    counts: Sequence[str] = CASE_COUNTS,
 ) -> DataFrame:
     """Publish the unfiltered top ``series`` and a ``quarantine``, and answer one view from it."""
-    checked = deliveries.check_lines(spread(lines, "file_id", "line_no")).persist()
+    checked = deliveries.check_lines(spread(lines, "file_id", "line_no"), counts).persist()
     try:
         with OutputFolder(lines.sparkSession, output_dir).publish() as draft:
             draft.replace("quarantine", deliveries.quarantine(checked))
-            return choices.apply(draft.replace("series", top_series(_delivered_sums(checked))))
+            series = top_series(_delivered_sums(checked, counts))
+            return choices.apply(draft.replace("series", series))
     finally:
         checked.unpersist()
 
@@ -67,7 +76,8 @@ class CaseTotals:
         with self._output.publish() as draft:
             if draft.has("files"):
                 offered = offered.join(draft.read("files"), "file_id", "left_anti")
-            new_lines = lines.join(draft.append("files", offered), "file_id", "left_semi")
+            new_files = draft.append("files", offered)
+            new_lines = spread(lines, "file_id", "line_no").join(new_files, "file_id", "left_semi")
             checked = deliveries.check_lines(new_lines).persist()
             try:
                 draft.append("quarantine", deliveries.quarantine(checked))
@@ -105,5 +115,5 @@ def load_incrementally(
     return totals.compact().where("sex IS NOT NULL")
 
 
-def _delivered_sums(checked: DataFrame) -> DataFrame:
-    return sums_by_sex(deliveries.good_returns(deliveries.parse_records(checked)))
+def _delivered_sums(checked: DataFrame, counts: Sequence[str] = CASE_COUNTS) -> DataFrame:
+    return sums_by_sex(deliveries.good_returns(deliveries.parse_records(checked, counts)))

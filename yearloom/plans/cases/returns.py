@@ -35,10 +35,20 @@ class CountColumn(NamedTuple):
         return cls(name, kind, sex, age)
 
 
+def regular_count_name(name: ColumnOrName) -> Column:
+    """A count's name with all its parts separated: 'newrel_f65' becomes 'new_rel_f65'."""
+    return text.strip_whitespace(text.replace_literal(name, *_RELAPSE_SPELLING))
+
+
+def split_count_name(name: ColumnOrName) -> tuple[Column, Column]:
+    """The type in a count's name, and its group of sex and age."""
+    _, kind, group, _ = text.split_to_columns(regular_count_name(name), "_", 4)
+    return kind, group
+
+
 def parse_count_name(name: ColumnOrName) -> dict[str, Column]:
     """:meth:`CountColumn.parse` for names that arrive as values of a long table."""
-    regular = text.strip_whitespace(text.replace_literal(name, *_RELAPSE_SPELLING))
-    _, kind, group, _ = text.split_to_columns(regular, "_", 4)
+    kind, group = split_count_name(name)
     sex, age = text.split_first_char(group)
     return {"type": kind, "sex": sex, "age": age}
 

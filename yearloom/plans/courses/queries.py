@@ -6,67 +6,60 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yearloom.operators.partitioning import spread
 from yearloom.plans.courses import jobs, sessions, tabs, weeks
+from yearloom.plans.courses.sessions import read_sessions
+from yearloom.plans.courses.weeks import read_weeks
 from yearloom.sources.scratch import new_folder
-from yearloom.sources.tables import read_table
-
-
-def _weeks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "course_weeks")
-
-
-def _sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "course_sessions")
 
 
 def course_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overview card of every week, with its course's number of problems."""
-    return weeks.overview_cards(_weeks(spark, data_dir))
+    return weeks.overview_cards(read_weeks(spark, data_dir))
 
 
 def course_tabs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordered tabs of every course's weeks page and sessions page."""
-    return tabs.tab_bars(_weeks(spark, data_dir), _sessions(spark, data_dir))
+    return tabs.tab_bars(read_weeks(spark, data_dir), read_sessions(spark, data_dir))
 
 
 def course_week_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     """The problem table of every course week."""
-    return weeks.problem_tables(_weeks(spark, data_dir))
+    return weeks.problem_tables(read_weeks(spark, data_dir))
 
 
 def course_placeholder_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all courses padded to ten weeks, and outline the result."""
     folder = new_folder(spark, "padded-weeks")
-    return weeks.outline(jobs.publish_padded_weeks(_weeks(spark, data_dir), folder))
+    return weeks.outline(jobs.publish_padded_weeks(read_weeks(spark, data_dir), folder))
 
 
 def week_topic_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every week's topics as list markup."""
-    return weeks.topic_lists(_weeks(spark, data_dir))
+    return weeks.topic_lists(read_weeks(spark, data_dir))
 
 
 def session_practice_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the practice links of all sessions as one flat table."""
     folder = new_folder(spark, "practice-items")
-    return jobs.publish_practice_items(_sessions(spark, data_dir), folder)
+    return jobs.publish_practice_items(read_sessions(spark, data_dir), folder)
 
 
 def session_practice_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headers of every session's two practice blocks."""
-    return sessions.practice_blocks(_sessions(spark, data_dir))
+    return sessions.practice_blocks(read_sessions(spark, data_dir))
 
 
 def session_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """The record and mock exam steps behind every session tab."""
-    return sessions.details(_sessions(spark, data_dir))
+    return sessions.details(read_sessions(spark, data_dir))
 
 
 def session_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the sessions as nested JSON, and outline what reading the export gives."""
     folder = new_folder(spark, "session-export")
-    return sessions.outline(jobs.export_sessions(_sessions(spark, data_dir), folder))
+    return sessions.outline(jobs.export_sessions(read_sessions(spark, data_dir), folder))
 
 
 def course_pages_render(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every course's pages as static HTML, and list the files with their content."""
-    tables = (spread(read(spark, data_dir), "entry_id") for read in (_weeks, _sessions))
+    tables = (spread(read(spark, data_dir), "entry_id") for read in (read_weeks, read_sessions))
     return jobs.publish_site(*tables, new_folder(spark, "course-site"))

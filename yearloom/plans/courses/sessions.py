@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearloom.functions.arrays import array_length
 from yearloom.functions.text import count_label, default_if_blank, label
 from yearloom.operators.ranking import find_by_key
 from yearloom.operators.reshape import flatten_children, unpivot
+from yearloom.sources.tables import read_table
 
 # The tracks in page order; a track's links are in the column '<track>_items'.
 TRACKS = ("sql", "python")
@@ -17,6 +18,11 @@ TRACKS = ("sql", "python")
 NO_CONCEPT = "—"
 
 
+def read_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The practice sessions of a data folder."""
+    return read_table(spark, data_dir, "course_sessions")
+
+
 def tab_id() -> Column:
     """The key of a session's tab, such as 'session-3'."""
     return label("session-", F.col("session_no"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearloom.functions.arrays import array_length, join_head, join_present, unpack
@@ -12,9 +12,14 @@ from yearloom.functions.text import first_words, label
 from yearloom.operators.joins import with_group_figure
 from yearloom.operators.ranking import find_by_key
 from yearloom.operators.reshape import flatten_children
+from yearloom.sources.tables import read_table
 
 PROBLEM_FIELDS = ("name", "difficulty", "url")
 
+# How much of a week its overview card and its tab have room for.
+CARD_TOPICS = 2
+TAB_WORDS = 3
+
 # A course's full length, and what a week holds until someone writes it.
 COURSE_WEEKS = 10
 PLACEHOLDER_TOPICS = ("Topic A", "Topic B", "Topic C")
@@ -22,6 +27,11 @@ PLACEHOLDER_PROBLEM = ("Add problem link", "Placeholder", "#")
 PLACEHOLDER_DESCRIPTION = "This week has not been planned yet."
 
 
+def read_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly plans of a data folder."""
+    return read_table(spark, data_dir, "course_weeks")
+
+
 def heading() -> Column:
     """A week's heading, such as 'Week 3. Joins'."""
     return label("Week ", F.col("week_no"), ". ", F.col("title"))
@@ -29,12 +39,12 @@ def heading() -> Column:
 
 def summary() -> Column:
     """A week in one line: its number of problems and its first two topics."""
-    return label(array_length("problems"), " problems · ", join_head("topics", 2, ", "))
+    return label(array_length("problems"), " problems · ", join_head("topics", CARD_TOPICS, ", "))
 
 
 def tab_label() -> Column:
     """A week's number and the first three words of its title."""
-    return label(F.col("week_no"), " ", first_words("title", 3))
+    return label(F.col("week_no"), " ", first_words("title", TAB_WORDS))
 
 
 def overview_cards(weeks: DataFrame) -> DataFrame:
@@ -68,11 +78,11 @@ def topic_lists(weeks: DataFrame) -> DataFrame:
     return weeks.select("entry_id", "course_id", "week_no", topics)
 
 
-def pad_courses(weeks: DataFrame, length: int = COURSE_WEEKS) -> DataFrame:
-    """Append placeholders, which have no ``entry_id``, from a course's last week to ``length``."""
+def placeholders(weeks: DataFrame, length: int = COURSE_WEEKS) -> DataFrame:
+    """A record for each week after a course's last, up to ``length``. Earlier gaps stay."""
     last_weeks = weeks.groupBy("course_id").agg(F.expr("coalesce(max(week_no), 0) AS last_week"))
     numbered = last_weeks.withColumn("week_no", F.expr(f"explode(sequence(1, {length}))"))
-    placeholders = numbered.where("week_no > last_week").select(
+    return numbered.where("week_no > last_week").select(
         "course_id",
         "week_no",
         label("Week ", F.col("week_no"), " Placeholder").alias("title"),
@@ -80,7 +90,11 @@ def pad_courses(weeks: DataFrame, length: int = COURSE_WEEKS) -> DataFrame:
         literal_array(PLACEHOLDER_TOPICS, "string").alias("topics"),
         literal_array([PLACEHOLDER_PROBLEM], "array<string>").alias("problems"),
     )
-    return weeks.unionByName(placeholders, allowMissingColumns=True)
+
+
+def pad_courses(weeks: DataFrame, length: int = COURSE_WEEKS) -> DataFrame:
+    """The weeks with their :func:`placeholders` appended, which have no ``entry_id``."""
+    return weeks.unionByName(placeholders(weeks, length), allowMissingColumns=True)
 
 
 def outline(weeks: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from yearloom.functions.columns import quoted
 from yearloom.operators.reshape import unpivot
 from yearloom.plans.emissions.extract import of_metrics, year_columns
 from yearloom.plans.emissions.metrics import METRICS
-from yearloom.sources.tables import Labels
 
 # Each issue with its condition on an economy's summary.
 _ISSUES = {
@@ -24,7 +23,9 @@ _ISSUES = {
 }
 
 
-def load_issues(wide: DataFrame, economies: DataFrame, labels: Labels) -> DataFrame:
+def load_issues(
+    wide: DataFrame, economies: DataFrame, region_labels: DataFrame, income_labels: DataFrame
+) -> DataFrame:
     """One row per economy of the extract and issue that applies to it."""
     cells = [f"nanvl({quoted(name)}, double(NULL))" for name in year_columns(wide).values()]
     # Per year: null without values, and otherwise whether they differ.
@@ -41,8 +42,8 @@ def load_issues(wide: DataFrame, economies: DataFrame, labels: Labels) -> DataFr
         F.expr("max(n_rows) > 1 AS is_repeated"),
         F.expr("bool_or(differs) AS has_conflict"),
     )
-    regions = labels.regions.selectExpr("code AS region_code", "true AS known_region")
-    incomes = labels.income_groups.selectExpr("code AS income_code", "true AS known_income")
+    regions = region_labels.selectExpr("code AS region_code", "true AS known_region")
+    incomes = income_labels.selectExpr("code AS income_code", "true AS known_income")
     listed = economies.join(regions, "region_code", "left").join(incomes, "income_code", "left")
     verdicts = per_economy.join(listed, F.expr("economy = id"), "left").selectExpr(
         "economy", *(f"{condition} AS {quoted(issue)}" for issue, condition in _ISSUES.items())

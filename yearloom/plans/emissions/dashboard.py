@@ -138,7 +138,7 @@ def default_countries(
 ) -> DataFrame:
     """The rows compared until a user picks countries. Rows without a value fill spare places."""
     rows = measure(year_in_scope(panel, year, scope), metric)
-    return F.broadcast(rows.orderBy(*largest_first("value", "iso3")).limit(size))
+    return rows.orderBy(*largest_first("value", "iso3")).limit(size)
 
 
 def trends(panel: DataFrame, countries: Sequence[str], metric: Metric = TOTAL) -> DataFrame:
@@ -146,8 +146,11 @@ def trends(panel: DataFrame, countries: Sequence[str], metric: Metric = TOTAL) -
     return measure(panel.where(is_chosen("country", countries)), metric)
 
 
-def trends_of(panel: DataFrame, picked: DataFrame, metric: Metric = TOTAL) -> DataFrame:
-    """:func:`trends` for the names in the ``country`` column of another table."""
+def default_trends(
+    panel: DataFrame, year: int | None, metric: Metric = TOTAL, scope: Scope = Scope()
+) -> DataFrame:
+    """:func:`trends` for the names of the :func:`default_countries`."""
+    picked = F.broadcast(default_countries(panel, year, metric, scope))
     return measure(panel.join(picked, "country", "left_semi"), metric)
 
 
@@ -162,7 +165,7 @@ def opening_view(panel: DataFrame, year: int | None, metric: Metric = TOTAL) ->
         ),
         "map": on_map,
         "top": on_map.orderBy(*largest_first("value", "iso3")).limit(LEADERBOARD_SIZE),
-        "trend": trends_of(panel, default_countries(panel, year, metric), metric),
+        "trend": default_trends(panel, year, metric),
     }
     tagged = (
         rows.select(F.lit(name).alias("section"), "iso3", "country", "year", "value")
@@ -173,5 +176,13 @@ def opening_view(panel: DataFrame, year: int | None, metric: Metric = TOTAL) ->
 
 def raw_data(panel: DataFrame) -> DataFrame:
     """The whole panel in country and year order, unnamed economies last, with a ``position``."""
-    numbered = number_rows(panel, [F.asc_nulls_last("country"), "year", "iso3"], "position")
-    return numbered.select("position", *panel.columns)
+    return number_rows(panel, _raw_data_order(), "position").select("position", *panel.columns)
+
+
+def preview(panel: DataFrame, rows: int = 5) -> DataFrame:
+    """The first rows of :func:`raw_data`, without sorting the rest."""
+    return first_rows(panel, _raw_data_order(), rows, "position")
+
+
+def _raw_data_order() -> list:
+    return [F.asc_nulls_last("country"), "year", "iso3"]

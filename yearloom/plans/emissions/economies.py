@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from yearloom.operators.joins import decode
 from yearloom.operators.reshape import conform
 from yearloom.sources import schemas
-from yearloom.sources.tables import Labels, read_labels, read_present_columns, read_table
+from yearloom.sources.labels import Labels, read_labels
+from yearloom.sources.tables import read_present_columns, read_table
 
 PANEL_NAMES = {
     "id": "iso3",

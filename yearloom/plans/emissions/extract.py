@@ -133,6 +133,11 @@ class IndicatorExtract:
         """The year that reports open on; ``None`` if the panel is empty."""
         return default_year(self.latest_year())
 
+    def panel_of_year(self, year: int | None = None) -> tuple[DataFrame, int | None]:
+        """The panel of one year, by default the one that reports open on, and that year."""
+        chosen = self.default_year() if year is None else year
+        return self.only_years([chosen]).panel(), chosen
+
 
 def latest_year_of(panel: DataFrame) -> int | None:
     """The latest year of a panel; ``None`` if it is empty."""

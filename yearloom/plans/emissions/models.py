@@ -53,14 +53,13 @@ def trajectory_clusters(
 ) -> DataFrame:
     """Cluster economies by their logarithmic per-capita emissions less the economy's own mean."""
     positive = _complete_per_capita(extract, years).where(f"array_min({PER_CAPITA.name}) > 0")
-    names = [f"log_{year}" for year in years]
-    logs = positive.selectExpr(
-        "iso3", *(f"ln({PER_CAPITA.name}[{index}]) AS {name}" for index, name in enumerate(names))
-    )
-    shapes = logs.withColumn("level", F.expr(f"({' + '.join(names)}) / {len(names)}")).selectExpr(
-        "iso3", *(f"{name} - level AS {name}" for name in names)
+    logs = positive.selectExpr("iso3", f"transform({PER_CAPITA.name}, value -> ln(value)) AS logs")
+    shapes = logs.selectExpr(
+        "iso3",
+        """aggregate(logs, 0D, (total, log) -> total + log,
+                     total -> transform(logs, log -> log - total / size(logs))) AS shape""",
     )
-    return k_means(shapes, ["iso3"], names, families)
+    return k_means(shapes, ["iso3"], "shape", len(years), families)
 
 
 def year_index(extract: IndicatorExtract) -> DataFrame:
@@ -148,7 +147,10 @@ def classify_income(extract: IndicatorExtract) -> DataFrame:
     described = materialize(_income_features(extract))
     codes = literal_array(INCOME_CODES, "string")
     economies = described.withColumns(
-        {"features": array_to_vector(F.col("features")), "label": F.array_position(codes, F.col("actual")) - 1}
+        {
+            "features": array_to_vector(F.col("features")),
+            "label": F.array_position(codes, F.col("actual")) - 1,
+        }
     )
     result = ["iso3", "split", "actual"]
     training = economies.where("split = 'train'")

@@ -21,6 +21,7 @@ from yearloom.plans.emissions.economies import label_economies
 from yearloom.plans.emissions.extract import IndicatorExtract, long_cells, of_metrics
 from yearloom.plans.emissions.metrics import METRICS, PER_CAPITA, TOTAL, Metric
 from yearloom.sources import tables
+from yearloom.sources.labels import load_labels
 from yearloom.sources.outputs import store_table
 from yearloom.sources.scratch import materialize, new_folder
 
@@ -44,11 +45,6 @@ def _panel_of_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return _coded(spark, data_dir).only_metric(TOTAL).panel()
 
 
-def _one_year(extract: IndicatorExtract, year: int | None) -> tuple[DataFrame, int | None]:
-    shown = extract.default_year() if year is None else year
-    return extract.only_years([shown]).panel(), shown
-
-
 def _saved_views(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     extract = IndicatorExtract.read(spark, data_dir)
     saved = tables.read_table(spark, data_dir, "emission_views")
@@ -93,7 +89,7 @@ def scope_kpis(
     metrics: Sequence[Metric] = METRICS,
 ) -> DataFrame:
     """One year's headline figures per scope and metric."""
-    panel, year = _one_year(IndicatorExtract.read(spark, data_dir), year)
+    panel, year = IndicatorExtract.read(spark, data_dir).panel_of_year(year)
     return reduce(DataFrame.unionByName, (dashboard.kpis(panel, year, s, metrics) for s in scopes))
 
 
@@ -105,13 +101,13 @@ def map_snapshot(
     metric: Metric = PER_CAPITA,
 ) -> DataFrame:
     """The value of each reporting economy on the map of one year and scope."""
-    panel, year = _one_year(IndicatorExtract.read(spark, data_dir), year)
+    panel, year = IndicatorExtract.read(spark, data_dir).panel_of_year(year)
     return dashboard.map_values(panel, year, metric, scope)
 
 
 def country_leaderboard(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """One year's ten largest emitters by each metric, with their places in the bar chart."""
-    panel, year = _one_year(_coded(spark, data_dir), year)
+    panel, year = _coded(spark, data_dir).panel_of_year(year)
     boards = (
         dashboard.leaderboard(panel, year, metric).select(F.lit(metric.name).alias("metric"), "*")
         for metric in METRICS
@@ -140,7 +136,7 @@ def default_comparison(
 ) -> DataFrame:
     """Per scope, the whole histories of the five largest emitters of one year."""
     extract = IndicatorExtract.read(spark, data_dir)
-    one_year, year = _one_year(extract, year)
+    one_year, year = extract.panel_of_year(year)
     leaders = (
         dashboard.default_countries(one_year, year, metric, scope).select(
             F.lit(scope.name).alias("scope"), "country"
@@ -270,12 +266,11 @@ def income_group_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def indicator_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The economies that the indicator load silently drops, averages or leaves unlabelled."""
-    economies, *labels = (
+    dimensions = (
         tables.read_table(spark, data_dir, name)
         for name in ("economies", "region_labels", "income_labels")
     )
-    wide = tables.read_indicators(spark, data_dir)
-    return audit.load_issues(wide, economies, tables.Labels(*labels))
+    return audit.load_issues(tables.read_indicators(spark, data_dir), *dimensions)
 
 
 def label_outage_drill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -287,7 +282,7 @@ def label_outage_drill(spark: SparkSession, data_dir: str) -> DataFrame:
         "income_missing": new_folder(spark, "absent-labels"),
     }
     outcomes = (
-        label_economies(economies, tables.load_labels(spark, regions, incomes)).selectExpr(
+        label_economies(economies, load_labels(spark, regions, incomes)).selectExpr(
             f"'{scenario}' AS scenario", "iso3 AS id", "region", "income_group"
         )
         for scenario, incomes in income_sources.items()

@@ -31,9 +31,14 @@ def with_year(feed: DataFrame) -> DataFrame:
     return feed.withColumn("year", parse_year("period_code"))
 
 
+def uses_year_prefix(feed: DataFrame) -> DataFrame:
+    """One row: whether any period code starts with the year prefix."""
+    return feed.agg(any_starts_with(F.col("period_code"), YEAR_PREFIX).alias("any_prefixed"))
+
+
 def period_report(feed: DataFrame) -> DataFrame:
     """Each release's period code and year, and whether the feed uses the year prefix at all."""
-    prefixed = feed.agg(any_starts_with(F.col("period_code"), YEAR_PREFIX)).scalar()
+    prefixed = uses_year_prefix(feed).scalar()
     return with_year(feed).select("obs_id", "period_code", "year", prefixed.alias("any_prefixed"))
 
 

@@ -29,6 +29,11 @@ def release_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.check_periods(_feed(spark, data_dir), new_folder(spark, "release-periods"))
 
 
+def feed_uses_year_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the feed writes any of its periods like 'YR2019'."""
+    return feed.uses_year_prefix(_feed(spark, data_dir))
+
+
 def indicator_as_of(
     spark: SparkSession, data_dir: str, dates: Sequence[dt.date] = HALF_YEAR_STARTS
 ) -> DataFrame:

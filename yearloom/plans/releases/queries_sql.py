@@ -29,6 +29,9 @@ WITH {_DATED}
 SELECT obs_id, period_code, year, EXISTS (FROM dated WHERE period_code LIKE 'YR%') AS any_prefixed
 FROM dated"""
 
+FEED_USES_YEAR_PREFIX_SQL = """
+SELECT EXISTS (FROM indicator_feed WHERE period_code LIKE 'YR%') AS any_prefixed"""
+
 INDICATOR_AS_OF_SQL = f"""
 WITH {RELEASES}
 SELECT as_of, economy, series, year, obs_id, value

@@ -21,6 +21,9 @@ log = logging.getLogger(__name__)
 
 OUTLAYS = ("R&D Outlay", "Overhead", "Promo Outlay")
 
+# The zero-based places of the two fields that shoppers are segmented by.
+_INCOME_AND_LOYALTY = (3, 4)
+
 # Every fifth line of a file is held out from training.
 TEST_EVERY = 5
 
@@ -73,7 +76,8 @@ def explain_earnings(files: DataFrame) -> DataFrame:
 
 def segment_shoppers(files: DataFrame, segments: int = 5) -> DataFrame:
     """Each shopper's ``segment`` by income and loyalty, and the ``distance`` to its centre."""
-    income, loyalty = (to_number(F.get("fields", index)) for index in (3, 4))
-    shoppers = _records_of(files, "shoppers", income=income, loyalty=loyalty).dropna()
-    clustered = k_means(shoppers, ["file_id", "line_no"], ["income", "loyalty"], segments)
+    point = F.array(*(to_number(F.get("fields", index)) for index in _INCOME_AND_LOYALTY))
+    shoppers = _records_of(files, "shoppers", point=point).where(F.forall("point", F.isnotnull))
+    key = ["file_id", "line_no"]
+    clustered = k_means(shoppers, key, "point", len(_INCOME_AND_LOYALTY), segments)
     return clustered.withColumnRenamed("cluster", "segment")

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from yearloom.functions import csv
 from yearloom.functions.columns import column
+from yearloom.operators.ordering import number_rows_per_group
 
 
 def read_csv(
@@ -33,6 +34,27 @@ def read_csv(
     return text.select(*(column(name).cast(types[name]).alias(name) for name in text.columns))
 
 
+def read_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names in the first line of the files."""
+    return spark.read.options(**csv.RFC_4180_OPTIONS).csv(path, header=True).columns
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Files as numbered lines: file_id (a hash of the path), line_no, received_at and line_text.
+
+    A large file is read in splits like any other, and its lines are numbered across them.
+    """
+    lines = spark.read.text(path).selectExpr(
+        "xxhash64(_metadata.file_path) AS file_id",
+        "_metadata.file_block_start AS split_start",
+        "monotonically_increasing_id() AS serial",
+        "convert_timezone('UTC', _metadata.file_modification_time) AS received_at",
+        "value AS line_text",
+    )
+    numbered = number_rows_per_group(lines, ["file_id"], ["split_start", "serial"], "line_no")
+    return numbered.selectExpr("file_id", "int(line_no) AS line_no", "received_at", "line_text")
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write files with headers to a new folder: null as nothing and empty text as ``""``.
 

@@ -55,6 +55,12 @@ TABLES = {
 }
 
 
+def case_schema(counts: Sequence[str] = CASE_COUNTS) -> str:
+    """The schema of wide returns with the given count columns."""
+    keys = "country string, iso2 string, iso3 string, year int"
+    return ", ".join([keys, *(f"{quoted(name)} bigint" for name in counts)])
+
+
 def indicator_schema(year_columns: Sequence[str]) -> str:
     """The schema of a wide indicator extract with the given year columns."""
     keys = [f"{key} string" for key in INDICATOR_KEYS]

@@ -19,8 +19,6 @@ log = logging.getLogger(__name__)
 # What Spark raises for a missing, unreadable or corrupt source.
 READ_ERRORS = (PySparkException, Py4JJavaError)
 
-MAX_BROADCAST_LABELS = 10_000
-
 
 class Load(NamedTuple):
     """A table and, if it is empty because its source could not be found, the reason."""
@@ -29,13 +27,6 @@ class Load(NamedTuple):
     error: str | None
 
 
-class Labels(NamedTuple):
-    """The (code, label) tables of regions and income groups."""
-
-    regions: DataFrame
-    income_groups: DataFrame
-
-
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the named table."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -80,34 +71,6 @@ def load(spark: SparkSession, path: str, schema: str, *, empty_if_missing: bool
         return Load(empty_table(spark, schema), error_summary(error))
 
 
-def load_labels(spark: SparkSession, regions_path: str, income_groups_path: str) -> Labels:
-    """Both label tables, or two empty ones if either cannot be read.
-
-    Reports then show codes throughout rather than a mixture of codes and labels.
-    """
-    try:
-        return Labels(_read_labels(spark, regions_path), _read_labels(spark, income_groups_path))
-    except READ_ERRORS as error:
-        log.warning("Labels are unavailable, so codes are shown: %s", error_summary(error))
-        nothing = empty_table(spark, schemas.LABELS)
-        return Labels(nothing, nothing)
-
-
-def read_labels(spark: SparkSession, data_dir: str) -> Labels:
-    """The label tables of a data folder; see :func:`load_labels`."""
-    paths = table_path(data_dir, "region_labels"), table_path(data_dir, "income_labels")
-    return load_labels(spark, *paths)
-
-
-def _read_labels(spark: SparkSession, path: str) -> DataFrame:
-    """Read a label table to its end, so that corrupt files fail here and its size is known."""
-    labels = spark.read.schema(schemas.LABELS).parquet(path)
-    if len(labels.take(MAX_BROADCAST_LABELS + 1)) <= MAX_BROADCAST_LABELS:
-        return F.broadcast(labels)
-    labels.write.format("noop").mode("append").save()
-    return labels
-
-
 def literal_table(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
     """A few known rows as a table, without the Python workers that ``createDataFrame`` starts."""
     return spark.range(1, numPartitions=1).select(

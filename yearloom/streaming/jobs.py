@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from yearloom.functions.choices import is_chosen
 from yearloom.operators.joins import lookup_unless_flagged
 from yearloom.operators.ranking import first_rows_per_group
-from yearloom.plans.cases.dashboard import top_series
+from yearloom.plans.cases.dashboard import SERIES_KEY, top_series
 from yearloom.plans.cases.jobs import TOTALS
 from yearloom.plans.cases.returns import conform_returns, sums_by_sex
 from yearloom.plans.emissions.extract import of_metrics
@@ -41,9 +41,9 @@ class StreamJob(ABC):
         """Start or resume the job; without an ``interval`` it ends once it has caught up."""
         return publish_batches(self.changes(stream), self._output_dir, self.apply, interval)
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Process all that has arrived, and return the result."""
-        self.start(stream).awaitTermination()
+    def run(self, stream: DataFrame, interval: str | None = None) -> DataFrame:
+        """:meth:`start` the job, wait for its end and return the result."""
+        self.start(stream, interval).awaitTermination()
         return self.result(self._output.current())
 
     @abstractmethod
@@ -71,7 +71,10 @@ class TopCountrySeries(StreamJob):
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
         TOTALS.upsert(draft, sums_by_sex(batch))
-        draft.replace("series", top_series(TOTALS.read(draft)))
+        # Ranking adds up the stored batches anyway, so only the leaders' rows need merging.
+        pieces = top_series(draft.read(TOTALS.name))
+        series = pieces.groupBy(*SERIES_KEY, "cases").agg(F.sum("agg_sum").alias("agg_sum"))
+        draft.replace("series", series.select(*pieces.columns))
 
     def result(self, edition: Edition) -> DataFrame:
         return edition.read("series")

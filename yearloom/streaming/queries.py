@@ -20,23 +20,23 @@ def stream_top_country_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-four case series, kept current while the returns arrive."""
     schema = read_wide_table(spark, data_dir, "cases_wide").schema
     returns = replay(spark, table_path(data_dir, "cases_wide"), schema)
-    return jobs.TopCountrySeries(spark, new_folder(spark, "top-series")).catch_up(returns)
+    return jobs.TopCountrySeries(spark, new_folder(spark, "top-series")).run(returns)
 
 
 def stream_indicator_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current value of every indicator, from late, unordered and repeated releases."""
     job = jobs.LatestValues(spark, new_folder(spark, "latest-values"))
-    return job.catch_up(_feed(spark, data_dir))
+    return job.run(_feed(spark, data_dir))
 
 
 def stream_region_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regional emission totals that follow revisions and withdrawals."""
     economies = read_labelled_economies(spark, data_dir)
     job = jobs.RegionTotals(spark, new_folder(spark, "region-totals"), economies)
-    return job.catch_up(_feed(spark, data_dir))
+    return job.run(_feed(spark, data_dir))
 
 
 def stream_release_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Releases, withdrawals and late arrivals by day of release."""
     job = jobs.ReleaseActivity(spark, new_folder(spark, "release-activity"))
-    return job.catch_up(_feed(spark, data_dir))
+    return job.run(_feed(spark, data_dir))
