@@ -52,6 +52,7 @@ CASES_WIDE = [
     case_return(None, None, None),
 ]
 
+_BAD_COUNTS = ["<5", "1.5", "1.00", "1234567890", " 1", "+1", "na", "-", "\u0663", '"1,0"']
 CASE_CSV_LINES = [
     *delivery(
         1,
@@ -70,10 +71,7 @@ CASE_CSV_LINES = [
     *delivery(
         2,
         6,
-        *(
-            csv_record("Bad number", "2000", new_oth=text)
-            for text in ["<5", "1.5", "1.00", "1234567890", " 1", "+1", "na", "-", "\u0663", '"1,0"']
-        ),
+        *(csv_record("Bad number", "2000", new_oth=text) for text in _BAD_COUNTS),
         csv_record("Bad year", "2009/10"),
         csv_record('Stray "quote', "2000"),
         csv_record('"Closed"early', "2000"),
@@ -178,7 +176,7 @@ INDICATOR_FEED = [
 ]
 
 COURSE_WEEKS = [
-    (5, 1, 1, "Maps + Sets in Depth", "a\nb", ["a", "b", "c"], [["P", "Easy", "https://x.example"]]),
+    (5, 1, 1, "Maps + Sets in Depth", "a\nb", ["a", "b", "c"], [["P", "Easy", "http://x.test"]]),
     (2, 1, 2, "two  spaces here", "", [None, "<b>&"], []),
     (9, 1, 2, "Pasted later", None, [None], [["Hidden", "Hard", "#"]]),
     (3, 1, 8, None, None, [], [None, [], ["Short"], ["A", "B", "javascript:run()", "extra"]]),

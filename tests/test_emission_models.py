@@ -40,7 +40,8 @@ def test_trajectory_families_are_settled_clusters_of_shapes(spark, generated_dir
     values = histories["co2_per_capita"].loc[:, 2000:2019]
     logs = np.log(values[(values > 0).all(axis=1)])
     shapes = logs.sub(logs.mean(axis=1), axis=0).to_numpy()
-    names, clusters, distances = zip(*rows(queries.emission_trajectory_clusters(spark, generated_dir)))
+    found = queries.emission_trajectory_clusters(spark, generated_dir)
+    names, clusters, distances = zip(*rows(found))
     assert list(names) == list(logs.index)
     assert list(dict.fromkeys(clusters)) == [1, 2, 3, 4, 5]
     own = np.array(clusters) - 1
@@ -82,7 +83,8 @@ def test_the_nowcast_cannot_see_the_years_that_it_predicts(extract):
     distorted = {f"yr{year}": F.col(f"yr{year}") * 7 for year in (2022, 2023, 2024)}
     assert extract.latest_year() == 2024
     other = replace(extract, wide=extract.wide.withColumns(distorted))
-    assert rows(models.nowcast(other).drop("actual")) == rows(models.nowcast(extract).drop("actual"))
+    before, after = (rows(models.nowcast(source).drop("actual")) for source in (extract, other))
+    assert after == before
 
 
 def test_the_nowcast_copes_with_scraps_of_history(spark, awkward_dir):
@@ -104,6 +106,13 @@ def test_income_groups_are_learned_without_seeing_the_held_out_ones(extract, his
     assert [row[3] for row in rows(models.classify_income(other))] == [row[3] for row in found]
 
 
+@pytest.mark.parametrize("only_code", ["I1", "I3"])
+def test_a_single_known_income_group_is_predicted_for_all(extract, only_code):
+    uniform = extract.economies.withColumn("income_group", F.lit(only_code))
+    found = models.classify_income(replace(extract, economies=uniform))
+    assert set(rows(found, "predicted")) == {(only_code,)}
+
+
 def test_without_training_rows_every_economy_still_gets_a_group(spark, awkward_dir):
     found = rows(queries.income_group_classifier(spark, awkward_dir))
     assert [row[1] for row in found] == ["test", "test", "test", "unlabelled"]

@@ -170,6 +170,16 @@ def test_trends_keep_missing_values_and_need_a_country(panel):
     assert dashboard.trends(panel, []).isEmpty()
 
 
+def test_trends_keep_all_economies_of_a_widely_shared_name(spark, data_dir):
+    codes = [f"E{number}" for number in range(300)]
+    shared = {
+        "economies": (schemas.TABLES["economies"], [(code, "Same") for code in codes] + ECONOMIES),
+        "indicator_wide": (WIDE_SCHEMA, [(code, TOTAL.series, 1.0) for code in codes] + WIDE),
+    }
+    lines = queries.country_trends(spark, write_data_dir(data_dir, shared), ["Same"])
+    assert rows(lines, "iso3") == sorted((code,) for code in codes)
+
+
 def test_the_export_reads_in_order_and_keeps_null_apart_from_empty(
     spark, many_tasks, awkward_dir, output_dir
 ):

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tests.support import rows
+from yearloom.operators import clustering
 from yearloom.operators.clustering import k_means
 from yearloom.operators.neighbours import nearest_neighbours
 from yearloom.operators.regression import least_squares, period_effects
@@ -73,6 +74,12 @@ def test_k_means_makes_no_more_clusters_than_there_are_distinct_points(table):
     assert [row[1:] for row in rows(found)] == [(1, 0.0), (2, 0.0), (1, 0.0), (2, 0.0)]
 
 
+def test_k_means_revives_a_centre_that_has_no_points(table, monkeypatch):
+    monkeypatch.setattr(clustering, "_best_start", lambda *_: [[0.0], [500.0], [900.0]])
+    found = k_means(point_table(table, [[0], [1], [10], [11], [30]]), ["id"], "point", 1, k=3)
+    assert [cluster for _, cluster, _ in rows(found)] == [1, 1, 2, 2, 3]
+
+
 def fit(table, records):
     return least_squares(table("a double, b double, y double", records), ["a", "b"], "y")
 
@@ -88,7 +95,7 @@ def test_least_squares_agrees_with_numpy_and_skips_incomplete_rows(table):
     assert found.r2 == pytest.approx(1 - residual / (200 * target.var()))
 
 
-@pytest.mark.parametrize("second", [lambda a: 0.1, lambda a: 3 * a + 0.1], ids=["flat", "collinear"])
+@pytest.mark.parametrize("second", [lambda a: 0.1, lambda a: 3 * a + 0.1], ids=["flat", "linear"])
 def test_least_squares_reports_a_fit_that_is_not_unique(table, second):
     records = [(a / 7, second(a / 7), float(a * a)) for a in range(30)]
     assert fit(table, records) == (30, None, None)

@@ -36,7 +36,8 @@ def sql_of(name):
 @pytest.fixture(scope="module")
 def results(request, spark):
     """Starts the selected cases side by side, as a single small query leaves most cores idle."""
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
 
     def run(name, data_dir):
         return REPORTS[name](spark, data_dir).toArrow()

@@ -15,7 +15,8 @@ from yearloom.sources.tables import read_table
 def numbers_of(data_dir, dataset):
     """The records of one kind of file as a pandas table of numbers, parsed by DuckDB."""
     cells = f"""SELECT file_id, line_no, column_name, number_value
-                FROM ({CSV_SCAN_SQL}) JOIN sample_files USING (file_id) WHERE dataset = '{dataset}'"""
+                FROM ({CSV_SCAN_SQL}) JOIN sample_files USING (file_id)
+                WHERE dataset = '{dataset}'"""
     long = run_sql(data_dir, cells).to_pandas()
     return long.pivot(index=["file_id", "line_no"], columns="column_name", values="number_value")
 

@@ -140,7 +140,8 @@ def test_json_leaves_out_null_fields_and_loses_nothing(spark, awkward_dir, tmp_p
 def test_documents_are_written_under_their_own_names(table, tmp_path):
     documents = {"a/one.html": "é", "a/b/two.gz": "plain", "three.html": ""}
     folder = tmp_path / "odd name #1"
-    write_documents(table("name string, text string", documents.items()), str(folder), "name", "text")
+    frame = table("name string, text string", documents.items())
+    write_documents(frame, str(folder), "name", "text")
     files = [path for path in folder.rglob("*") if path.is_file()]
     assert {str(path.relative_to(folder)): path.read_text("utf-8") for path in files} == documents
 

@@ -113,8 +113,8 @@ def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
         job = stream_jobs.LatestValues(spark, args.output)
     else:
         job = stream_jobs.ReleaseActivity(spark, args.output)
-    arrivals = watch_folder(spark, tables.table_path(args.input, name), schema, args.files_per_batch)
-    return job.run(arrivals, args.interval)
+    folder = tables.table_path(args.input, name)
+    return job.run(watch_folder(spark, folder, schema, args.files_per_batch), args.interval)
 
 
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -28,13 +28,26 @@ def any_present(names: Sequence[str]) -> Column:
 
 def row_sum(names: Sequence[str]) -> Column:
     """The sum of a row's non-null values in the named columns; null if there are none."""
-    total = " + ".join(f"coalesce({quoted(name)}, 0L)" for name in names)
-    return F.when(any_present(names), F.expr(total or "0L"))
+    total = _sum_of([f"coalesce({quoted(name)}, 0L)" for name in names])
+    return F.when(any_present(names), F.expr(total))
 
 
 def positive_row_sum(names: Sequence[str]) -> Column:
     """The sum of a row's values above zero in the named columns; 0 if there are none."""
-    return F.expr(" + ".join(f"greatest({quoted(name)}, 0L)" for name in names) or "0L")
+    return F.expr(_sum_of([f"greatest({quoted(name)}, 0L)" for name in names]))
+
+
+def count_present(names: Sequence[str]) -> Column:
+    """The number of a row's non-null values in the named columns."""
+    return F.expr(_sum_of([f"int({quoted(name)} IS NOT NULL)" for name in names]))
+
+
+def _sum_of(terms: Sequence[str]) -> str:
+    """SQL that adds terms pairwise; a chain of hundreds would overflow the analyzer's stack."""
+    if len(terms) <= 1:
+        return terms[0] if terms else "0"
+    middle = len(terms) // 2
+    return f"({_sum_of(terms[:middle])} + {_sum_of(terms[middle:])})"
 
 
 def format_measure(value: ColumnOrName, places: int, thousands: bool) -> Column:

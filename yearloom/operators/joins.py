@@ -12,6 +12,7 @@ from yearloom.functions.columns import column, literal_array
 # Labels by code: a few as a mapping, or any number as a (code, label) table.
 CodeLabels = Mapping[str, str | None] | DataFrame
 
+MAX_BROADCAST_ROWS = 100_000
 ROWS_PER_SALT = 5_000
 MAX_HOT_KEYS = 10_000
 
@@ -19,6 +20,11 @@ _SALT = "_salt"
 _SALTS = "_salts"
 
 
+def broadcast_if_small(stored: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Count a stored table of narrow rows, and mark it for broadcast only if they are few."""
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
+
+
 def lookup_unless_flagged(rows: DataFrame, dimension: DataFrame, key: str, flag: str) -> DataFrame:
     """Attach a dimension with unique keys, and drop the rows whose ``flag`` there is true.
 

@@ -15,12 +15,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yearloom.operators.joins import salted_join
+from yearloom.operators.joins import MAX_BROADCAST_ROWS, salted_join
 from yearloom.operators.ranking import first_rows_per_group
 from yearloom.sources.scratch import materialize
 
 SITES_PER_CELL = 2_048
-MAX_BROADCAST_CELLS = 100_000
 
 _FAN_OUT = 8
 _PROBES_PER_STEP = 128
@@ -73,7 +72,7 @@ def _cut_into_cells(
     levels = []
     while crowded := sites.groupBy("cell").count().where(f"count > {limit}").count():
         cuts = materialize(_cuts_of_crowded_cells(sites, dimensions, limit))
-        levels.append(F.broadcast(cuts) if crowded <= MAX_BROADCAST_CELLS else cuts)
+        levels.append(F.broadcast(cuts) if crowded <= MAX_BROADCAST_ROWS else cuts)
         placed = sites.join(levels[-1], "cell", "left").withColumn(
             "child", F.expr("array_size(filter(cuts, cut -> cut < vector[axis]))")
         )

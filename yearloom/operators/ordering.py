@@ -31,15 +31,6 @@ def _sorted_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     return materialize(rows.orderBy(*order).withColumns(tags))
 
 
-def _sorted_runs(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    """Sorted slices with a key, never null, for the part of a group that lies in one slice."""
-    return _sorted_slices(rows, [*group, *order]).withColumn(_RUN, F.struct(_SLICE, *group))
-
-
-def _runs_of_group(group: Sequence[str]):
-    return Window.partitionBy(*(f"{_RUN}.{name}" for name in group))
-
-
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Number all rows from 1. The result's partitions, and the rows in them, are in that order."""
     slices = _sorted_slices(rows, order)
@@ -61,9 +52,10 @@ def number_rows_per_group(
     size: str | None = None,
 ) -> DataFrame:
     """Number the rows of each group from 1, and add the group's row count if ``size`` is given."""
-    runs = _sorted_runs(rows, group, order)
+    # A run is the part of a group in one slice. As a struct, its key joins even if it holds nulls.
+    runs = _sorted_slices(rows, [*group, *order]).withColumn(_RUN, F.struct(_SLICE, *group))
     summary = runs.groupBy(_RUN).agg(F.min(_SERIAL).alias("first"), F.count("*").alias("rows"))
-    whole_group = _runs_of_group(group)
+    whole_group = Window.partitionBy(*(f"{_RUN}.{name}" for name in group))
     up_to_run = F.sum("rows").over(whole_group.orderBy("first"))
     figures = [(up_to_run + F.expr("1 - rows - first")).alias("_shift")]
     if size:
@@ -83,30 +75,37 @@ def value_intervals(
     An interval starts at a key's first observation and at each change of value, where null
     equals null. It ends where the next one starts; the last one has a null end.
     """
-    runs = _sorted_runs(rows.select(*key, time, value), key, [time])
-    changes = _with_neighbour(runs, key, value, "_before", following=False).where(
-        f"_before IS NULL OR NOT (_before.{value} <=> {value})"
+    observed = rows.select(F.struct(*key).alias("_key"), time, value)
+    # Keys only have to be adjacent, and a hash sorts much faster than text.
+    slices = _sorted_slices(observed, [F.xxhash64("_key"), "_key", time])
+    # Left to itself, the windows' shuffle would hash several slices into one task.
+    slices = slices.repartitionById(max(slices.rdd.getNumPartitions(), 1), _SLICE)
+    changes = _with_neighbour(slices, ["_key", value], "_before", following=False).where(
+        f"NOT (_before._key <=> _key AND _before.{value} <=> {value})"
+    )
+    return _with_neighbour(changes, ["_key", time], "_after", following=True).selectExpr(
+        "_key.*",
+        f"{time} AS {start}",
+        f"IF(_after._key <=> _key, _after.{time}, NULL) AS {end}",
+        value,
     )
-    intervals = _with_neighbour(changes, key, time, "_after", following=True)
-    return intervals.selectExpr(*key, f"{time} AS {start}", f"_after.{time} AS {end}", value)
 
 
 def _with_neighbour(
-    runs: DataFrame, group: Sequence[str], source: str, name: str, *, following: bool
+    slices: DataFrame, columns: Sequence[str], name: str, *, following: bool
 ) -> DataFrame:
-    """Add a struct holding ``source`` of the group's preceding or following row, if there is one.
+    """Add a struct of some columns of the preceding or following row of the whole table.
 
-    Only one group can continue across each cut, so what is carried over and broadcast is at most
-    one row per slice.
+    What is carried across the cuts, and broadcast, is one row per slice.
     """
     step, edge = (F.lead, F.min_by) if following else (F.lag, F.max_by)
-    edges = runs.groupBy(_RUN).agg(edge(source, _SERIAL).alias(source))
-    across = step(F.struct(source)).over(_runs_of_group(group).orderBy(f"{_RUN}.{_SLICE}"))
-    carried = edges.select(_RUN, across.alias("_carried")).where("_carried IS NOT NULL")
-    within = step(F.struct(source)).over(Window.partitionBy(_RUN).orderBy(_SERIAL))
+    row = F.struct(*columns)
+    across = step(edge(row, _SERIAL)).over(Window.orderBy(_SLICE))
+    carried = slices.groupBy(_SLICE).agg(across.alias("_carried"))
+    within = step(row).over(Window.partitionBy(_SLICE).orderBy(_SERIAL))
     return (
-        runs.withColumn(name, within)
-        .join(F.broadcast(carried), _RUN, "left")
+        slices.withColumn(name, within)
+        .join(F.broadcast(carried), _SLICE, "left")
         .withColumn(name, F.coalesce(name, "_carried"))
         .drop("_carried")
     )

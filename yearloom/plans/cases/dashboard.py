@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from yearloom.functions.choices import choice_keys, is_chosen, value_keys
 from yearloom.functions.text import is_non_blank
-from yearloom.operators.joins import lookup_unless_flagged
+from yearloom.operators.joins import broadcast_if_small, lookup_unless_flagged
 from yearloom.operators.ranking import first_rows, first_rows_per_group, largest_first, top_groups
 from yearloom.operators.series import stack_bands
 from yearloom.operators.summaries import distinct_values
@@ -90,15 +90,15 @@ def preview(series: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
 
 
 def series_of_views(views: DataFrame, series: DataFrame) -> DataFrame:
-    """The rows of a top series that each saved view shows.
+    """The rows of a stored top series that each saved view shows.
 
-    The series has a row per year and sex for a fixed number of countries, so it is broadcast and
-    the views are never shuffled, however many of them pick the same country.
+    The series has a row per year and sex for a fixed number of countries. Broadcasting it leaves
+    the views unshuffled, however many of them pick the same country.
     """
     wanted = views.withColumn("key", F.explode(choice_keys("countries", F.isnull("countries"))))
     offered = series.withColumn("key", F.explode(value_keys("country")))
     return (
-        wanted.join(F.broadcast(offered), "key")
+        wanted.join(broadcast_if_small(offered), "key")
         .where("sexes IS NULL OR array_contains(sexes, sex)")
         .where(f"year BETWEEN coalesce(year_from, {FIRST_YEAR}) AND coalesce(year_to, {LAST_YEAR})")
         .select("view_id", *series.columns)

@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearloom.functions import csv
-from yearloom.functions.columns import quoted
-from yearloom.functions.numbers import row_sum
+from yearloom.functions.numbers import count_present, row_sum
 from yearloom.sources.schemas import CASE_COUNTS, CASE_KEYS, case_schema
 
 OK, BAD_SHAPE, BAD_NUMBER = "ok", "bad_shape", "bad_number"
@@ -61,13 +60,12 @@ def quarantine(records: DataFrame) -> DataFrame:
 def account_for(records: DataFrame) -> DataFrame:
     """One row per parsed record: its status and, if good, its keys and what its counts hold."""
     counts = records.columns[len(_LINE_COLUMNS) + len(CASE_KEYS) :]
-    filled = " + ".join(f"int({quoted(name)} IS NOT NULL)" for name in counts)
     is_good = F.expr(f"status = '{OK}'")
     return records.select(
         "file_id",
         "line_no",
         "status",
         *CASE_KEYS,
-        F.when(is_good, F.expr(filled)).alias("n_counts"),
+        F.when(is_good, count_present(counts)).alias("n_counts"),
         F.when(is_good, F.coalesce(row_sum(counts), F.lit(0))).alias("total_cases"),
     )

@@ -13,9 +13,12 @@ from yearloom.plans.cases.dashboard import CaseFilter, top_series
 from yearloom.plans.cases.returns import add_up_sums, sums_by_sex, tidy
 from yearloom.sources.outputs import MergedTable, OutputFolder, store_table
 from yearloom.sources.schemas import CASE_COUNTS
+from yearloom.sources.scratch import materialize
 
 TOTALS = MergedTable("totals", add_up_sums)
 
+_LINES_PER_BLOCK = 10_000
+
 
 def ingest_deliveries(
     lines: DataFrame, output_dir: str, counts: Sequence[str] = CASE_COUNTS
@@ -43,7 +46,8 @@ def publish_dashboard(
     try:
         with OutputFolder(lines.sparkSession, output_dir).publish() as draft:
             draft.replace("quarantine", deliveries.quarantine(checked))
-            series = top_series(_delivered_sums(checked, counts))
+            # The series reads the sums twice, and parsing is the costliest step by far.
+            series = top_series(materialize(_delivered_sums(checked, counts)))
             return choices.apply(draft.replace("series", series))
     finally:
         checked.unpersist()
@@ -51,7 +55,7 @@ def publish_dashboard(
 
 def publish_tidy(returns: DataFrame, output_dir: str) -> DataFrame:
     """Publish the table ``tidy_cases`` and return it."""
-    return store_table(tidy(returns), output_dir, "tidy_cases")
+    return store_table(tidy(spread(returns)), output_dir, "tidy_cases")
 
 
 class CaseTotals:
@@ -76,8 +80,7 @@ class CaseTotals:
         with self._output.publish() as draft:
             if draft.has("files"):
                 offered = offered.join(draft.read("files"), "file_id", "left_anti")
-            new_files = draft.append("files", offered)
-            new_lines = spread(lines, "file_id", "line_no").join(new_files, "file_id", "left_semi")
+            new_lines = _lines_of(draft.append("files", offered), lines)
             checked = deliveries.check_lines(new_lines).persist()
             try:
                 draft.append("quarantine", deliveries.quarantine(checked))
@@ -101,8 +104,22 @@ class CaseTotals:
 
 
 def delivered_files(lines: DataFrame) -> DataFrame:
-    """Each file with the time at which its last line was received."""
-    return lines.groupBy("file_id").agg(F.max("received_at").alias("received_at"))
+    """Each file with the range of its line numbers and the time at which it was complete."""
+    return lines.groupBy("file_id").agg(
+        F.min("line_no").alias("first_line"),
+        F.max("line_no").alias("last_line"),
+        F.max("received_at").alias("received_at"),
+    )
+
+
+def _lines_of(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines of some files, matched block by block so that no task gets all of a huge file."""
+    size = _LINES_PER_BLOCK
+    blocks = files.selectExpr(
+        "file_id", f"explode(sequence(first_line DIV {size}, last_line DIV {size})) AS block"
+    )
+    in_blocks = spread(lines, "file_id", "line_no").selectExpr("*", f"line_no DIV {size} AS block")
+    return in_blocks.join(blocks, ["file_id", "block"], "left_semi").drop("block")
 
 
 def load_incrementally(

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yearloom.functions.columns import quoted
-from yearloom.functions.numbers import any_present, positive_row_sum
+from yearloom.functions.numbers import any_present, positive_row_sum, row_sum
 from yearloom.functions.text import strip_whitespace
 from yearloom.operators.joins import with_group_figure
 from yearloom.operators.ordering import number_rows
@@ -14,10 +13,10 @@ from yearloom.operators.ranking import first_rows_per_group, largest_first
 from yearloom.operators.reshape import unpivot
 from yearloom.operators.summaries import estimate_distinct_by_year
 from yearloom.plans.cases.returns import (
+    CountColumn,
     attributable,
     count_names,
     parse_count_name,
-    unpivot_counts,
     yearly_totals,
 )
 from yearloom.sources.tables import literal_table
@@ -42,22 +41,30 @@ def country_ranking(returns: DataFrame) -> DataFrame:
 
 def age_profile(returns: DataFrame) -> DataFrame:
     """Male and female cases per country, type and age band, and the band's share of the type."""
-    names = count_names(returns)
-    sums = [F.expr(f"sum({quoted(name)}) AS {quoted(name)}") for name in names]
-    # Summing while still wide leaves one shuffle, by country, which the later steps reuse.
-    totals = attributable(returns).groupBy("country").agg(*sums)
-    bands = (
-        unpivot_counts(totals, ["country"], names)
-        .where("sex IN ('m', 'f')")
-        .groupBy("country", "type", "age")
-        .agg(
-            F.expr("sum(cases) FILTER (WHERE sex = 'm') AS male_cases"),
-            F.expr("sum(cases) FILTER (WHERE sex = 'f') AS female_cases"),
-            F.expr("sum(cases) AS cases"),
-        )
+    counts = [c for c in map(CountColumn.parse, count_names(returns)) if c.sex in ("m", "f")]
+
+    def total(**parts: str) -> Column:
+        names = [c.name for c in counts if parts.items() <= c._asdict().items()]
+        return F.sum(row_sum(names))
+
+    # Everything is summed while the table is still wide, in one shuffle of a row per country.
+    bands = {f"{c.type}_{c.age}": (c.type, c.age) for c in counts}
+    kinds, ages = zip(*bands.values())
+    by_sex = (
+        F.array(*(total(type=kind, age=age, sex=sex) for sex in "mf")).alias(name)
+        for name, (kind, age) in bands.items()
+    )
+    by_type = F.map_concat(*(F.create_map(F.lit(k), total(type=k)) for k in sorted(set(kinds))))
+    wide = attributable(returns).groupBy("country").agg(by_type.alias("by_type"), *by_sex)
+    rows = unpivot(wide, ["country", "by_type"], list(bands), "by_sex", type=kinds, age=ages)
+    return rows.where("coalesce(by_sex[0], by_sex[1]) IS NOT NULL").selectExpr(
+        "country",
+        "type",
+        "age",
+        "by_sex[0] AS male_cases",
+        "by_sex[1] AS female_cases",
+        "try_divide(coalesce(by_sex[0], 0) + coalesce(by_sex[1], 0), by_type[type]) AS age_share",
     )
-    of_type = F.sum("cases").over(Window.partitionBy("country", "type"))
-    return bands.withColumn("age_share", F.try_divide("cases", of_type)).drop("cases")
 
 
 def column_profile(returns: DataFrame) -> DataFrame:

@@ -146,7 +146,8 @@ FROM names LEFT JOIN ({counts_of("cases_wide")}) USING (column_name) GROUP BY co
 COUNTRY_SPELLINGS_SQL = r"""
 SELECT *, count(*) OVER (PARTITION BY stripped) AS n_spellings
 FROM (
-    SELECT country, regexp_replace(country, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g') AS stripped,
+    SELECT country,
+           regexp_replace(country, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g') AS stripped,
            count(*) AS n_rows
     FROM cases_wide WHERE country IS NOT NULL GROUP BY country)"""
 

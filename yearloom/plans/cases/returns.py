@@ -79,16 +79,12 @@ def attributable(returns: DataFrame, entity: str = "country") -> DataFrame:
     return returns.where(f"{entity} IS NOT NULL AND year IS NOT NULL")
 
 
-def unpivot_counts(wide: DataFrame, keep: list[str], names: list[str]) -> DataFrame:
-    """One row per non-null count: the kept columns, ``cases``, ``type``, ``sex`` and ``age``."""
-    _, kinds, sexes, ages = zip(*map(CountColumn.parse, names))
-    cells = unpivot(wide, keep, names, "cases", type=kinds, sex=sexes, age=ages)
-    return cells.where("cases IS NOT NULL").select(*keep, "cases", "type", "sex", "age")
-
-
 def tidy(returns: DataFrame) -> DataFrame:
     """One row per count, never merged: country, year, cases, type, sex and age. No shuffle."""
-    return unpivot_counts(attributable(returns), ["country", "year"], count_names(returns))
+    names, kinds, sexes, ages = zip(*map(CountColumn.parse, count_names(returns)))
+    keys = ["country", "year"]
+    cells = unpivot(attributable(returns), keys, names, "cases", type=kinds, sex=sexes, age=ages)
+    return cells.where("cases IS NOT NULL").select(*keys, "cases", "type", "sex", "age")
 
 
 def yearly_totals(returns: DataFrame, entity: str = "country") -> DataFrame:

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yearloom.functions.columns import quoted
 from yearloom.operators.reshape import unpivot
-from yearloom.plans.emissions.extract import of_metrics, year_columns
+from yearloom.plans.emissions.extract import of_metrics, usable_cell, year_columns
 from yearloom.plans.emissions.metrics import METRICS
 
 # Each issue with its condition on an economy's summary.
@@ -27,7 +26,7 @@ def load_issues(
     wide: DataFrame, economies: DataFrame, region_labels: DataFrame, income_labels: DataFrame
 ) -> DataFrame:
     """One row per economy of the extract and issue that applies to it."""
-    cells = [f"nanvl({quoted(name)}, double(NULL))" for name in year_columns(wide).values()]
+    cells = map(usable_cell, year_columns(wide).values())
     # Per year: null without values, and otherwise whether they differ.
     differing = ", ".join(f"min({cell}) <> max({cell})" for cell in cells)
     per_series = (
@@ -46,7 +45,7 @@ def load_issues(
     incomes = income_labels.selectExpr("code AS income_code", "true AS known_income")
     listed = economies.join(regions, "region_code", "left").join(incomes, "income_code", "left")
     verdicts = per_economy.join(listed, F.expr("economy = id"), "left").selectExpr(
-        "economy", *(f"{condition} AS {quoted(issue)}" for issue, condition in _ISSUES.items())
+        "economy", *(f"{condition} AS `{issue}`" for issue, condition in _ISSUES.items())
     )
     issues = unpivot(verdicts, ["economy"], list(_ISSUES), "applies", issue=list(_ISSUES))
     return issues.where("applies").drop("applies")

@@ -55,16 +55,17 @@ def year_in_scope(panel: DataFrame, year: int | None, scope: Scope = Scope()) ->
 
 
 def filter_options(panel: DataFrame, scope: Scope = Scope()) -> DataFrame:
-    """The sorted menus: all regions and income groups, and the countries within the scope."""
+    """The sorted menus: all regions and income groups, and the countries within the scope.
+
+    No year or value is looked at, so a table of the panel's economies serves as well.
+    """
     menus = {
         "region": F.when(is_non_blank("region"), F.col("region")),
         "income_group": F.when(is_non_blank("income_group"), F.col("income_group")),
         "country": F.when(scope.contains(), F.col("country")),
     }
-    economies = panel.select("iso3", *menus).distinct()
-    return number_rows_per_group(
-        distinct_values(economies, menus), ["dimension"], ["value"], "position"
-    )
+    entries = distinct_values(panel, menus)
+    return number_rows_per_group(entries, ["dimension"], ["value"], "position")
 
 
 def period_summary(panel: DataFrame) -> DataFrame:

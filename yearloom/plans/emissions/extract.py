@@ -7,7 +7,7 @@ partitioned for the join to the economies and for any window over an economy's y
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -30,6 +30,9 @@ ECONOMY_COLUMNS = ("iso3", "country", "region", "income_group")
 # The search for the latest year with data reads this many columns before it reads the rest.
 _NEWEST_YEARS = 4
 
+# The longest list of economies that is handed to the scan as a filter.
+_MAX_PUSHED_CODES = 100
+
 
 def year_columns(wide: DataFrame) -> dict[int, str]:
     """The column of each year, oldest first. Every column but the keys is a year."""
@@ -40,6 +43,11 @@ def year_columns(wide: DataFrame) -> dict[int, str]:
     return columns
 
 
+def usable_cell(name: str) -> str:
+    """SQL for a year column with NaN as null. Wide aggregates are far quicker to build as text."""
+    return f"nanvl({quoted(name)}, double(NULL))"
+
+
 def of_metrics(wide: DataFrame, metrics: Sequence[Metric] = METRICS) -> DataFrame:
     """The rows of the metrics' series; the filter reaches the scan."""
     return wide.where(is_chosen("series", [metric.series for metric in metrics]))
@@ -85,40 +93,56 @@ class IndicatorExtract:
         kept = [quoted(name) for year, name in self._columns.items() if year in wanted]
         return replace(self, wide=self.wide.selectExpr(*INDICATOR_KEYS, *kept))
 
-    def only_economies(self, chosen: DataFrame) -> IndicatorExtract:
-        """Keep the economies whose ``iso3`` is in a table, before anything is averaged."""
-        codes = chosen.selectExpr("iso3 AS economy")
-        return replace(self, wide=self.wide.join(codes, "economy", "left_semi"))
+    def narrowed_to(self, countries: Collection[str]) -> IndicatorExtract:
+        """Let the scan skip economies with other names, if only a few have one of these.
+
+        This saves work but is no filter: the panel may still hold other countries.
+        """
+        named = self.economies.where(is_chosen("country", countries)).select("iso3")
+        codes = [row.iso3 for row in named.take(_MAX_PUSHED_CODES + 1)]
+        if len(codes) > _MAX_PUSHED_CODES:
+            return self
+        return replace(self, wide=self.wide.where(is_chosen("economy", codes)))
+
+    def reporting_economies(self) -> DataFrame:
+        """The economies that the panel has rows for, found without averaging any value."""
+        cells = ", ".join([*map(usable_cell, self._columns.values()), "NULL"])
+        filled = self._rows().where(f"coalesce({cells}) IS NOT NULL")
+        return self._described(filled.selectExpr("economy AS iso3").distinct())
 
     def histories(self) -> DataFrame:
         """One row per economy that is not a roll-up, with an array over :attr:`years` per metric.
 
         Each element is the mean of the economy's values for that year, or null without any.
         """
-        rows = of_metrics(self.wide, self.metrics).where("economy IS NOT NULL")
         flags = {f"is_{metric.name}": F.col("series") == metric.series for metric in self.metrics}
         means = (
-            rows.withColumns(flags)
+            self._rows()
+            .withColumns(flags)
             .groupBy(F.col("economy").alias("iso3"))
             .agg(*(F.expr(self._yearly_means(metric)) for metric in self.metrics))
         )
-        return lookup_unless_flagged(means, self.economies, "iso3", "is_aggregate")
+        return self._described(means)
+
+    def _rows(self) -> DataFrame:
+        return of_metrics(self.wide, self.metrics).where("economy IS NOT NULL")
+
+    def _described(self, rows: DataFrame) -> DataFrame:
+        return lookup_unless_flagged(rows, self.economies, "iso3", "is_aggregate")
 
     def _yearly_means(self, metric: Metric) -> str:
         means = ", ".join(
-            f"avg(IF(is_{metric.name}, nanvl({quoted(name)}, double(NULL)), NULL))"
+            f"avg(IF(is_{metric.name}, {usable_cell(name)}, NULL))"
             for name in self._columns.values()
         )
         return f"CAST(array({means}) AS array<double>) AS {metric.name}"
 
-    def panel(self, histories: DataFrame | None = None) -> DataFrame:
-        """One row per economy and year with a value, for all or some of the :meth:`histories`."""
-        source = self.histories() if histories is None else histories
+    def panel(self) -> DataFrame:
+        """One row per economy and year with a value: :meth:`histories` in long form."""
         names = [metric.name for metric in self.metrics]
         years = F.posexplode(literal_array(self.years, "int")).alias("offset", "year")
-        rows = source.select("*", years).selectExpr(
-            *ECONOMY_COLUMNS, "year", *(f"{name}[offset] AS {name}" for name in names)
-        )
+        values = (f"{name}[offset] AS {name}" for name in names)
+        rows = self.histories().select("*", years).selectExpr(*ECONOMY_COLUMNS, "year", *values)
         return rows.where(any_present(names))
 
     def latest_year(self) -> int | None:
@@ -141,4 +165,5 @@ class IndicatorExtract:
 
 def latest_year_of(panel: DataFrame) -> int | None:
     """The latest year of a panel; ``None`` if it is empty."""
-    return panel.agg(F.max("year")).first()[0]
+    newest = panel.select("year").orderBy(F.desc("year")).first()
+    return newest.year if newest else None

@@ -101,7 +101,8 @@ def panel_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panel_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: the ends of the year slider."""
-    return dashboard.period_summary(_extract(spark, data_dir).panel()).select("min_year", "max_year")
+    summary = dashboard.period_summary(_extract(spark, data_dir).panel())
+    return summary.select("min_year", "max_year")
 
 
 def panel_countries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from yearloom.functions.choices import is_chosen
 from yearloom.operators.sampling import stratified_sample
 from yearloom.plans.cases.returns import read_returns, yearly_totals
 from yearloom.plans.emissions import audit, dashboard, history, jobs, models, summaries, views
@@ -23,7 +22,7 @@ from yearloom.plans.emissions.metrics import METRICS, PER_CAPITA, TOTAL, Metric
 from yearloom.sources import tables
 from yearloom.sources.labels import load_labels
 from yearloom.sources.outputs import store_table
-from yearloom.sources.scratch import materialize, new_folder
+from yearloom.sources.scratch import new_folder
 
 # The choices that the reports make unless they are given others.
 FOCUS_REGIONS = Scope(regions=("Northreach", "Vestmerrow"))
@@ -73,7 +72,8 @@ def indicator_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_options(spark: SparkSession, data_dir: str, scope: Scope = FOCUS_REGIONS) -> DataFrame:
     """The dashboard's menus of regions, income groups and the countries left in the scope."""
-    return dashboard.filter_options(_labelled_panel(spark, data_dir), scope)
+    economies = IndicatorExtract.read(spark, data_dir).reporting_economies()
+    return dashboard.filter_options(economies, scope)
 
 
 def default_period(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,9 +122,8 @@ def country_trends(
     metric: Metric = TOTAL,
 ) -> DataFrame:
     """The whole histories of the chosen countries."""
-    extract = _coded(spark, data_dir)
-    chosen = extract.economies.where(is_chosen("country", countries))
-    return dashboard.trends(extract.only_economies(chosen).panel(), countries, metric)
+    panel = _coded(spark, data_dir).narrowed_to(countries).panel()
+    return dashboard.trends(panel, countries, metric)
 
 
 def default_comparison(
@@ -143,10 +142,11 @@ def default_comparison(
         )
         for scope in scopes
     )
-    picked = F.broadcast(materialize(reduce(DataFrame.unionByName, leaders).distinct()))
-    namesakes = extract.economies.join(picked, "country", "left_semi")
-    lines = dashboard.measure(extract.only_economies(namesakes).panel(), metric)
-    return lines.join(picked, "country").select("scope", *lines.columns)
+    # Five names per scope. Knowing them lets the second scan skip all other economies.
+    picks = set(reduce(DataFrame.unionByName, leaders).collect())
+    picked = tables.literal_table(spark, map(Row.asDict, picks), "scope string, country string")
+    lines = dashboard.measure(extract.narrowed_to({p.country for p in picks}).panel(), metric)
+    return lines.join(F.broadcast(picked), "country").select("scope", *lines.columns)
 
 
 def view_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,10 +233,11 @@ def latest_reported_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def panel_stratified_sample(spark: SparkSession, data_dir: str, one_in: int = 10) -> DataFrame:
     """The whole histories of a repeatable tenth of the economies of each region code."""
     extract = _coded(spark, data_dir)
-    values = F.concat(*(metric.name for metric in METRICS))
-    reporting = extract.histories().where(F.array_max(values).isNotNull()).fillna("", "region")
-    drawn = extract.panel(stratified_sample(reporting, "region", "iso3", one_in))
-    return drawn.selectExpr("region AS stratum", "iso3", "year", *(m.name for m in METRICS))
+    stratum = "coalesce(region, '') AS stratum"
+    economies = extract.reporting_economies().selectExpr(stratum, "iso3")
+    drawn = stratified_sample(economies, "stratum", "iso3", one_in)
+    histories = extract.panel().join(drawn, "iso3", "left_semi")
+    return histories.selectExpr(stratum, "iso3", "year", *(metric.name for metric in METRICS))
 
 
 def similar_economies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,9 @@ def kpi_cube(panel: DataFrame) -> DataFrame:
         F.expr("grouping(income_group) = 0 AS by_income"),
         *(F.sum(name).alias(name) for name in finest.columns[3:]),
     )
-    labelled = cube.where("(NOT by_region OR region <> '') AND (NOT by_income OR income_group <> '')")
+    labelled = cube.where("NOT by_region OR region <> ''").where(
+        "NOT by_income OR income_group <> ''"
+    )
     return labelled.selectExpr(
         """CASE WHEN by_region AND by_income THEN 'both' WHEN by_region THEN 'region'
                 WHEN by_income THEN 'income' ELSE 'all' END AS level""",
@@ -78,6 +80,7 @@ def weighted_per_capita(panel: DataFrame) -> DataFrame:
 def reporting_coverage(panel: DataFrame, years: Sequence[int]) -> DataFrame:
     """For each of ``years`` and each metric: how many economies report, begin and end there."""
     reports = by_metric(panel, ["iso3", "year"])
+    # A panel has one row per economy and year, which bounds each list.
     spans = reports.groupBy("iso3", "metric").agg(
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
@@ -119,7 +122,13 @@ def map_breaks(panel: DataFrame, percents: Sequence[int] = BREAK_PERCENTS) -> Da
 
 def beside_cases(panel: DataFrame, cases: DataFrame, economies: DataFrame) -> DataFrame:
     """Yearly case totals by ``iso3`` beside the panel, keeping what only one of them reports."""
-    measures = [metric.name for metric in METRICS]
-    both = cases.join(panel.select("iso3", "year", *measures), ["iso3", "year"], "full")
-    named = lookup_unless_flagged(both, economies, "iso3", "is_aggregate")
-    return named.select("iso3", "country", "year", "cases", *measures)
+    named = lookup_unless_flagged(cases, economies, "iso3", "is_aggregate").selectExpr(
+        "iso3", "year", "cases", "country AS reporting_country"
+    )
+    return named.join(panel, ["iso3", "year"], "full").selectExpr(
+        "iso3",
+        "coalesce(country, reporting_country) AS country",
+        "year",
+        "cases",
+        *(metric.name for metric in METRICS),
+    )

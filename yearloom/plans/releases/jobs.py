@@ -17,7 +17,10 @@ _MEASURES = [metric.name for metric in METRICS]
 
 
 def _merge_measures(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("iso3", "year").agg(*(F.max(name).alias(name) for name in _MEASURES))
+    # Each stored part has a key only once, so there is nothing to combine before the shuffle, and
+    # shuffling first spares a sort of the whole panel.
+    by_key = rows.repartition("iso3", "year").groupBy("iso3", "year")
+    return by_key.agg(*(F.max(name).alias(name) for name in _MEASURES))
 
 
 _PANEL = MergedTable("revised_panel", _merge_measures)
@@ -45,10 +48,8 @@ class RevisedPanel:
 
     def merge(self, feed: DataFrame, economies: DataFrame) -> None:
         """Merge a batch of the feed, leaving out roll-ups and other series."""
-        winners = (
-            F.max(F.when(F.col("series") == m.series, F.expr(releases.RANKED_RELEASE))).alias(m.name)
-            for m in METRICS
-        )
+        series, release = F.col("series"), F.expr(releases.RANKED_RELEASE)
+        winners = (F.max(F.when(series == m.series, release)).alias(m.name) for m in METRICS)
         usable = releases.usable_releases(of_metrics(feed)).withColumnRenamed("economy", "iso3")
         batch = usable.groupBy("iso3", "year").agg(*winners)
         with self._output.publish() as draft:

@@ -3,11 +3,10 @@
 _FIELD = r'("([^"]|"")*"|[^",\r\n]*)'
 
 _CELLS = rf"""
+texts AS (SELECT file_id, regexp_replace(csv_text, '^\x{{FEFF}}', '') AS body FROM sample_files),
 lines AS (
     SELECT file_id, generate_subscripts(lines, 1)::INT AS line_no, unnest(lines) AS line
-    FROM (SELECT file_id, regexp_split_to_array(regexp_replace(csv_text, '^\x{{FEFF}}', ''), '\r?\n')
-                          AS lines
-          FROM sample_files)),
+    FROM (SELECT file_id, regexp_split_to_array(body, '\r?\n') AS lines FROM texts)),
 parsed AS MATERIALIZED (
     SELECT file_id, line_no,
            [CASE WHEN raw LIKE '"%' THEN replace(raw[2:-2], '""', '"') ELSE raw END

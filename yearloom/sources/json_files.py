@@ -12,4 +12,4 @@ def write_records(records: DataFrame, path: str) -> None:
 
 def read_records(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read JSON lines under a schema. Absent fields are null; a malformed line is an error."""
-    return spark.read.json(path, schema=schema, mode="FAILFAST", encoding="UTF-8", lineSep="\n")
+    return spark.read.json(path, schema=schema, mode="FAILFAST")
