@@ -6,7 +6,7 @@ hostile markup.
 
 from datetime import datetime
 
-from yearloom.plans.emissions.metrics import PER_CAPITA, TOTAL
+from yearloom.plans.emissions.metrics import PER_CAPITA, POPULATION, TOTAL
 from yearloom.sources import schemas
 
 MT, PC, NAN = TOTAL.series, PER_CAPITA.series, float("nan")
@@ -114,6 +114,7 @@ INDICATOR_WIDE = [
     ("WLD", MT, 100.0, 100.0, 100.0, 100.0, 100.0, 100.0, 100.0),
     ("ZZZ", MT, None, None, None, None, 30.0),
     (None, MT, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0),
+    ("AAA", POPULATION.series, 350.0, None, None, None, 0.0),
     ("AAA", None, 1.0),
     (None, None),
 ]
@@ -164,6 +165,7 @@ INDICATOR_FEED = [
     release(13, "CCC", "OTHER", "YR2020", 1.0, "2025-05-01"),
     release(14, "HHH", MT, "YR2020", -0.0, "2025-05-01"),
     release(15, "HHH", MT, "YR2020", 0.0, "2025-05-02"),
+    release(18, "BBB", PC, "YR2020", 40.0, "2025-05-01"),
     release(16, None, MT, "YR2020", 1.0, "2025-05-01"),
     release(17, "AAA", None, "YR2020", 1.0, "2025-05-01"),
     *(

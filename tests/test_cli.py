@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import rows
 from yearloom.cli import main
+from yearloom.plans.emissions.metrics import TOTAL
 from yearloom.sources.outputs import OutputFolder
 
 RETURNS_CSV = """\
@@ -48,7 +49,7 @@ def test_a_plain_csv_file_can_be_tidied(spark, returns_file, tmp_path):
 @pytest.mark.parametrize(
     "command, published",
     [
-        ("case-ingest", {"returns", "quarantine", "account"}),
+        ("case-ingest", {"returns", "quarantine"}),
         ("case-totals --batches 1", {"totals", "files", "quarantine"}),
         ("indicator-panel", {"panel"}),
         ("emissions-dashboard --year 2020 --metric co2_per_capita", {"panel", "dashboard"}),
@@ -62,6 +63,18 @@ def test_commands_publish_their_tables(spark, awkward_dir, tmp_path, command, pu
     assert set(run(spark, tmp_path, *command.split(), "--input", awkward_dir).parts) == published
 
 
+def test_csv_downloads_become_a_data_folder(spark, tmp_path):
+    downloads = {
+        "indicator_wide": f"economy,series,YR2020,YR2021\nAAA,{TOTAL.series},1e3,NA\n",
+        "economies": "id,name,is_aggregate\nAAA,Avel,False\n",
+    }
+    for name, text in downloads.items():
+        (tmp_path / name).write_text(text)
+        run(spark, tmp_path / "data", "import-csv", name, "--input", tmp_path / name)
+    edition = run(spark, tmp_path / "output", "indicator-panel", "--input", tmp_path / "data")
+    assert rows(edition.read("panel")) == [("AAA", "Avel", "", "", 2020, 1000.0, None)]
+
+
 def test_a_stream_follows_a_tables_folder(spark, awkward_dir, tmp_path):
     feed = tmp_path / "input" / "indicator_feed.parquet"
     shutil.copytree(awkward_dir, feed.parent, ignore=shutil.ignore_patterns(feed.name))

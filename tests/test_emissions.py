@@ -56,12 +56,12 @@ PANEL = [
 
 @pytest.fixture
 def data_dir(spark, tmp_path):
-    return write_data_dir(tmp_path / "input", TABLES)
+    return write_data_dir(tmp_path / "input tables", TABLES)
 
 
 @pytest.fixture
 def output_dir(tmp_path):
-    return str(tmp_path / "output")
+    return str(tmp_path / "job output")
 
 
 @pytest.fixture
@@ -120,6 +120,13 @@ def test_the_dashboard_job_reuses_its_panel_until_the_input_changes(spark, data_
     assert edition.path("panel") != stored
 
 
+def test_new_labels_alone_make_a_stored_panel_stale(spark, data_dir, output_dir):
+    jobs.load_panel(spark, data_dir, output_dir, reuse=True)
+    write_data_dir(data_dir, {"region_labels": (schemas.LABELS, [("R1", "Far North")])})
+    reloaded = jobs.load_panel(spark, data_dir, output_dir, reuse=True)
+    assert rows(reloaded, "iso3", "region")[0] == ("AAA", "Far North")
+
+
 def test_the_opening_year_steps_back_only_after_2020():
     assert [default_year(year) for year in (None, 2020, 2021, 2024)] == [None, 2020, 2018, 2021]
 

@@ -28,6 +28,7 @@ from yearloom.sources.tables import read_table
 from yearloom.streaming import jobs as stream_jobs
 from yearloom.streaming.arrivals import watch_folder
 
+CSV_TABLES = ("cases_wide", "indicator_wide", "economies", "region_labels", "income_labels")
 STREAM_JOBS = ("top-series", "latest-values", "region-totals", "release-activity")
 
 
@@ -38,6 +39,15 @@ def _deliveries(spark: SparkSession, args: Namespace) -> tuple[DataFrame, Sequen
     return csv_files.read_lines(spark, args.input), counts
 
 
+def _import_csv(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Add downloaded CSV files to a data folder as one of its tables, which must not exist yet."""
+    header = csv_files.read_header(spark, args.input)
+    rows = csv_files.read_csv(spark, args.input, schemas.schema_of(args.table, header))
+    path = tables.table_path(args.output, args.table)
+    rows.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _case_dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
     """Validate delivered returns, store their top series and show one view of it."""
     lines, counts = _deliveries(spark, args)
@@ -135,6 +145,7 @@ def build_parser() -> ArgumentParser:
         options.add_argument("--output", required=True, help="folder to publish to")
         return options
 
+    command("import-csv", _import_csv).add_argument("table", choices=CSV_TABLES)
     dashboard = command("case-dashboard", _case_dashboard)
     dashboard.add_argument("--countries", nargs="*", help="default: all four")
     dashboard.add_argument("--sexes", nargs="*", help="default: all")

@@ -21,6 +21,11 @@ def is_finite(value: ColumnOrName) -> Column:
     return F.abs(value) < float("inf")
 
 
+def clamp(value: ColumnOrName, low: float, high: float) -> Column:
+    """The value, or the nearer bound if it lies outside them; ``low`` for null."""
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
 def any_present(names: Sequence[str]) -> Column:
     """Whether any of the named columns is non-null in this row."""
     return F.expr(f"coalesce({', '.join([*map(quoted, names), 'NULL'])}) IS NOT NULL")

@@ -49,7 +49,7 @@ def least_squares(rows: DataFrame, features: Sequence[str], target: str) -> Line
         per_column(covariances),
     )
     n_rows, means, is_constant, moments = summary.first()
-    if n_rows <= len(features) or any(is_constant[:-1]):
+    if n_rows <= len(features) or any(is_constant[:-1]) or not np.isfinite(moments).all():
         return LinearFit(n_rows)
 
     covariance = np.array(moments)

@@ -21,46 +21,56 @@ _TEXT_FIELDS = rf"\A{','.join([csv.ANY_FIELD] * len(_TEXT_KEYS))}"
 _INTEGER_FIELD = csv.optional_field(r"-?+[0-9]{1,9}+(?:\.0)?+")
 
 
-def check_lines(lines: DataFrame, counts: Sequence[str] = CASE_COUNTS) -> DataFrame:
-    """One row per record, which is any line but a header or an empty one, with its ``status``."""
+def parse_records(lines: DataFrame, counts: Sequence[str] = CASE_COUNTS) -> DataFrame:
+    """One row per record, which is any line but a header or an empty one, with its ``status``.
 
-    def numbers_match(field: str) -> Column:
-        return F.rlike("line_text", F.lit(rf"{_TEXT_FIELDS}(?:,{field}){{{len(counts) + 1}}}+\z"))
+    A good record has the typed columns of a wide return, and a bad one keeps its ``line_text``.
+    """
+    records = lines.where("line_no <> 1 AND line_text <> ''")
+    is_good = F.col("status") == OK
+    # Inlining hides the parse from later filters, each of which would otherwise repeat it.
+    parsed = records.withColumn("status", _status(len(counts))).select(
+        "file_id",
+        "line_no",
+        F.when(~is_good, F.col("line_text")).alias("line_text"),
+        "status",
+        F.inline(F.array(F.when(is_good, _typed_fields(counts)))),
+    )
+    return parsed.withColumns({key: csv.missing_to_null(F.col(key)) for key in _TEXT_KEYS})
+
+
+def _status(n_counts: int) -> Column:
+    def year_and_counts_match(field: str) -> Column:
+        return F.rlike("line_text", F.lit(rf"{_TEXT_FIELDS}(?:,{field}){{{n_counts + 1}}}+\z"))
 
-    status = (
-        F.when(numbers_match(_INTEGER_FIELD), OK)
-        .when(numbers_match(csv.ANY_FIELD), BAD_NUMBER)
+    return (
+        F.when(year_and_counts_match(_INTEGER_FIELD), OK)
+        .when(year_and_counts_match(csv.ANY_FIELD), BAD_NUMBER)
         .otherwise(BAD_SHAPE)
     )
-    records = lines.where("line_no <> 1 AND line_text <> ''")
-    return records.withColumn("status", status).select(*_LINE_COLUMNS)
 
 
-def parse_records(checked: DataFrame, counts: Sequence[str] = CASE_COUNTS) -> DataFrame:
-    """Add the typed columns of a wide return to checked records; they are null in bad ones."""
+def _typed_fields(counts: Sequence[str]) -> Column:
     # After the text fields of a good record, all but signs, digits and commas is a quote, a
     # missing value or '.0'. Without these, Spark's parser reads the numbers as they are declared.
     plain = F.regexp_replace("line_text", rf"({_TEXT_FIELDS})|\.0|[^-0-9,.]++", "$1")
-    good_text = F.when(F.col("status") == OK, plain)
-    fields = F.from_csv(good_text, case_schema(counts), csv.RFC_4180_OPTIONS)
-    parsed = checked.withColumn("fields", fields).select(*_LINE_COLUMNS, "fields.*")
-    return parsed.withColumns({key: csv.missing_to_null(F.col(key)) for key in _TEXT_KEYS})
+    return F.from_csv(plain, case_schema(counts), csv.RFC_4180_OPTIONS)
 
 
 def good_returns(records: DataFrame) -> DataFrame:
-    """The good ones among parsed records, as wide returns."""
-    return records.where(f"status = '{OK}'").drop(*_LINE_COLUMNS)
+    """The good records, as wide returns."""
+    return records.where(F.col("status") == OK).drop(*_LINE_COLUMNS)
 
 
 def quarantine(records: DataFrame) -> DataFrame:
-    """The bad ones among checked records, with their place, text and status."""
-    return records.where(f"status <> '{OK}'").select(*_LINE_COLUMNS)
+    """The bad records, with their place, text and status."""
+    return records.where(F.col("status") != OK).select(*_LINE_COLUMNS)
 
 
 def account_for(records: DataFrame) -> DataFrame:
-    """One row per parsed record: its status and, if good, its keys and what its counts hold."""
+    """One row per record: its status and, if it is good, its keys and what its counts hold."""
     counts = records.columns[len(_LINE_COLUMNS) + len(CASE_KEYS) :]
-    is_good = F.expr(f"status = '{OK}'")
+    is_good = F.col("status") == OK
     return records.select(
         "file_id",
         "line_no",

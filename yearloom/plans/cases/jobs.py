@@ -17,22 +17,19 @@ from yearloom.sources.scratch import materialize
 
 TOTALS = MergedTable("totals", add_up_sums)
 
+_LINE_KEY = ("file_id", "line_no")
 _LINES_PER_BLOCK = 10_000
 
 
 def ingest_deliveries(
     lines: DataFrame, output_dir: str, counts: Sequence[str] = CASE_COUNTS
 ) -> DataFrame:
-    """Publish ``returns``, ``quarantine`` and an ``account`` of each record, which is returned."""
-    checked = deliveries.check_lines(spread(lines, "file_id", "line_no"), counts)
-    records = deliveries.parse_records(checked, counts).persist()
-    try:
-        with OutputFolder(lines.sparkSession, output_dir).publish() as draft:
-            draft.replace("returns", deliveries.good_returns(records))
-            draft.replace("quarantine", deliveries.quarantine(records))
-            return draft.replace("account", deliveries.account_for(records))
-    finally:
-        records.unpersist()
+    """Publish the tables ``returns`` and ``quarantine``, and return an account of each record."""
+    records = _stored_records(spread(lines, *_LINE_KEY), counts)
+    with OutputFolder(lines.sparkSession, output_dir).publish() as draft:
+        draft.replace("returns", deliveries.good_returns(records))
+        draft.replace("quarantine", deliveries.quarantine(records))
+    return deliveries.account_for(records)
 
 
 def publish_dashboard(
@@ -42,15 +39,11 @@ def publish_dashboard(
     counts: Sequence[str] = CASE_COUNTS,
 ) -> DataFrame:
     """Publish the unfiltered top ``series`` and a ``quarantine``, and answer one view from it."""
-    checked = deliveries.check_lines(spread(lines, "file_id", "line_no"), counts).persist()
-    try:
-        with OutputFolder(lines.sparkSession, output_dir).publish() as draft:
-            draft.replace("quarantine", deliveries.quarantine(checked))
-            # The series reads the sums twice, and parsing is the costliest step by far.
-            series = top_series(materialize(_delivered_sums(checked, counts)))
-            return choices.apply(draft.replace("series", series))
-    finally:
-        checked.unpersist()
+    records = _stored_records(spread(lines, *_LINE_KEY), counts)
+    with OutputFolder(lines.sparkSession, output_dir).publish() as draft:
+        draft.replace("quarantine", deliveries.quarantine(records))
+        series = draft.replace("series", top_series(sums_by_sex(deliveries.good_returns(records))))
+    return choices.apply(series)
 
 
 def publish_tidy(returns: DataFrame, output_dir: str) -> DataFrame:
@@ -80,13 +73,9 @@ class CaseTotals:
         with self._output.publish() as draft:
             if draft.has("files"):
                 offered = offered.join(draft.read("files"), "file_id", "left_anti")
-            new_lines = _lines_of(draft.append("files", offered), lines)
-            checked = deliveries.check_lines(new_lines).persist()
-            try:
-                draft.append("quarantine", deliveries.quarantine(checked))
-                TOTALS.upsert(draft, _delivered_sums(checked))
-            finally:
-                checked.unpersist()
+            records = _stored_records(_lines_of(draft.append("files", offered), lines))
+            draft.append("quarantine", deliveries.quarantine(records))
+            TOTALS.upsert(draft, sums_by_sex(deliveries.good_returns(records)))
 
     def add_in_batches(self, lines: DataFrame, batches: int) -> None:
         """Add a backlog in order of arrival, keeping the progress made after each batch."""
@@ -99,8 +88,11 @@ class CaseTotals:
         return TOTALS.read(self._output.current())
 
     def compact(self) -> DataFrame:
-        """Rewrite the sums as one Parquet folder, and return them."""
-        return TOTALS.compact(self._output)
+        """Rewrite the sums and the ledger as one Parquet folder each, and return the sums."""
+        with self._output.publish() as draft:
+            if draft.has("files"):
+                draft.replace("files", draft.read("files"))
+            return draft.replace(TOTALS.name, TOTALS.read(draft))
 
 
 def delivered_files(lines: DataFrame) -> DataFrame:
@@ -118,7 +110,7 @@ def _lines_of(files: DataFrame, lines: DataFrame) -> DataFrame:
     blocks = files.selectExpr(
         "file_id", f"explode(sequence(first_line DIV {size}, last_line DIV {size})) AS block"
     )
-    in_blocks = spread(lines, "file_id", "line_no").selectExpr("*", f"line_no DIV {size} AS block")
+    in_blocks = spread(lines, *_LINE_KEY).selectExpr("*", f"line_no DIV {size} AS block")
     return in_blocks.join(blocks, ["file_id", "block"], "left_semi").drop("block")
 
 
@@ -132,5 +124,6 @@ def load_incrementally(
     return totals.compact().where("sex IS NOT NULL")
 
 
-def _delivered_sums(checked: DataFrame, counts: Sequence[str] = CASE_COUNTS) -> DataFrame:
-    return sums_by_sex(deliveries.good_returns(deliveries.parse_records(checked, counts)))
+def _stored_records(lines: DataFrame, counts: Sequence[str] = CASE_COUNTS) -> DataFrame:
+    """Parsing is the costliest step by far, so it is done once for all outputs."""
+    return materialize(deliveries.parse_records(lines, counts))

@@ -19,6 +19,7 @@ from yearloom.plans.cases.returns import (
     parse_count_name,
     yearly_totals,
 )
+from yearloom.sources.scratch import materialize
 from yearloom.sources.tables import literal_table
 
 
@@ -39,6 +40,19 @@ def country_ranking(returns: DataFrame) -> DataFrame:
     return ranked.select("country", "rank", "cases", share, "first_year", "last_year", "n_years")
 
 
+def case_rates(returns: DataFrame, populations: DataFrame) -> DataFrame:
+    """Cases per 100,000 people for each economy and year of a panel with ``population_k``.
+
+    Ranking by cases, as the dashboard does, mostly finds the largest countries; rates do not.
+    """
+    known = populations.where("population_k > 0").join(
+        yearly_totals(returns, entity="iso3").hint("merge"), ["iso3", "year"]
+    )
+    return known.selectExpr(
+        "iso3", "country", "year", "cases", "population_k", "cases / population_k * 100 AS per_100k"
+    )
+
+
 def age_profile(returns: DataFrame) -> DataFrame:
     """Male and female cases per country, type and age band, and the band's share of the type."""
     counts = [c for c in map(CountColumn.parse, count_names(returns)) if c.sex in ("m", "f")]
@@ -94,7 +108,7 @@ def column_profile(returns: DataFrame) -> DataFrame:
 
 def country_spellings(returns: DataFrame) -> DataFrame:
     """Each spelling of a country, its stripped text and how many spellings share that text."""
-    spellings = (
+    spellings = materialize(
         returns.where("country IS NOT NULL")
         .groupBy("country")
         .agg(strip_whitespace("country").alias("stripped"), F.count("*").alias("n_rows"))

@@ -9,6 +9,8 @@ from yearloom.plans.cases import dashboard, jobs, profiles
 from yearloom.plans.cases.dashboard import CaseFilter
 from yearloom.plans.cases.returns import read_returns, sums_by_sex
 from yearloom.plans.emissions.economies import read_labelled_economies
+from yearloom.plans.emissions.extract import IndicatorExtract
+from yearloom.plans.emissions.metrics import POPULATION
 from yearloom.sources.scratch import materialize, new_folder
 from yearloom.sources.tables import read_table
 
@@ -91,6 +93,12 @@ def case_country_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.country_ranking(read_returns(spark, data_dir))
 
 
+def case_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly cases per 100,000 people, wherever the extract has a population."""
+    extract = IndicatorExtract.read(spark, data_dir, labelled=False).only_metric(POPULATION)
+    return profiles.case_rates(read_returns(spark, data_dir), extract.panel())
+
+
 def case_age_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's cases by type and age band, with the sexes side by side."""
     return profiles.age_profile(read_returns(spark, data_dir))

@@ -124,6 +124,17 @@ SELECT country, row_number() OVER (ORDER BY sum(cases) DESC, country) AS rank,
        min(year) AS first_year, max(year) AS last_year, count(DISTINCT year) AS n_years
 FROM tidy GROUP BY country"""
 
+CASE_RATES_SQL = f"""
+WITH populations AS (
+    SELECT economy AS iso3, period[3:]::INT AS year, avg(cell) AS population_k
+    FROM indicator_wide UNPIVOT (cell FOR period IN (COLUMNS(* EXCLUDE (economy, series))))
+    WHERE series = 'XP.HEAD.CT.TH' AND NOT isnan(cell) GROUP BY ALL)
+SELECT iso3, name AS country, year, sum(cases)::BIGINT AS cases, population_k,
+       100000 * sum(cases) / (1000 * population_k) AS per_100k
+FROM ({counts_of("cases_wide")}) JOIN populations USING (iso3, year)
+LEFT JOIN economies ON id = iso3
+WHERE population_k > 0 AND is_aggregate IS NOT TRUE GROUP BY iso3, name, year, population_k"""
+
 CASE_AGE_PROFILE_SQL = f"""
 WITH {TIDY}
 SELECT country, type, age,

@@ -10,12 +10,13 @@ from yearloom.plans.emissions import dashboard
 from yearloom.plans.emissions.extract import IndicatorExtract, latest_year_of
 from yearloom.plans.emissions.metrics import TOTAL, Metric, default_year
 from yearloom.sources.csv_files import write_csv
-from yearloom.sources.filesystem import fingerprint
 from yearloom.sources.outputs import OutputFolder
-from yearloom.sources.tables import READ_ERRORS, error_summary
+from yearloom.sources.tables import READ_ERRORS, error_summary, fingerprint
 
 log = logging.getLogger(__name__)
 
+_PANEL_INPUTS = ("indicator_wide", "economies", "region_labels", "income_labels")
+
 
 class PanelLoadError(RuntimeError):
     """The panel could not be built. The one published before, if any, is still current."""
@@ -31,12 +32,12 @@ def load_panel(
     """
     output = OutputFolder(spark, output_dir)
     try:
-        panel = IndicatorExtract.read(spark, data_dir).panel()
-        inputs = fingerprint(spark, panel.inputFiles()) if reuse else None
+        inputs = fingerprint(spark, data_dir, _PANEL_INPUTS) if reuse else None
         current = output.current()
         if reuse and current.notes.get("panel_inputs") == inputs:
             log.info("Reusing the panel in %s", current.path("panel"))
             return current.read("panel")
+        panel = IndicatorExtract.read(spark, data_dir).panel()
         with output.publish(panel_inputs=inputs) as draft:
             return draft.replace("panel", panel, partition_by="year")
     except (*READ_ERRORS, ValueError) as error:

@@ -37,6 +37,9 @@ PER_CAPITA = Metric(
 )
 METRICS = (TOTAL, PER_CAPITA)
 
+# Not part of the panel, but read from the same extract to turn counts into rates.
+POPULATION = Metric("population_k", "XP.HEAD.CT.TH", "Population (thousands)", True)
+
 # Reports lag: when the data reach past the settled year, their last three years are incomplete.
 LAST_SETTLED_YEAR = 2020
 REPORTING_LAG = 3

@@ -11,8 +11,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yearloom.functions.choices import is_chosen
 from yearloom.functions.columns import literal_array
-from yearloom.functions.numbers import is_finite
+from yearloom.functions.numbers import clamp, is_finite
 from yearloom.operators.clustering import k_means
 from yearloom.operators.neighbours import nearest_neighbours
 from yearloom.operators.regression import least_squares, period_effects
@@ -170,12 +171,9 @@ def _income_features(extract: IndicatorExtract) -> DataFrame:
         "coalesce(regr_slope(level, year), 0)",
         f"coalesce(regr_slope(level, year) {recent}, 0)",
     )
-    levels = extract.only_metric(PER_CAPITA).panel().selectExpr(
-        "iso3",
-        f"IF(income_group IN {INCOME_CODES}, income_group, NULL) AS actual",
-        "year",
-        f"ln(least(greatest({PER_CAPITA.name}, 0.01D), 1000D)) AS level",
-    )
+    actual = F.when(is_chosen("income_group", INCOME_CODES), F.col("income_group"))
+    level = F.log(clamp(PER_CAPITA.name, 0.01, 1_000))
+    levels = extract.only_metric(PER_CAPITA).panel().withColumns({"actual": actual, "level": level})
     split = """CASE WHEN actual IS NULL THEN 'unlabelled'
                     WHEN right(iso3, 1) BETWEEN 'A' AND 'E' THEN 'test' ELSE 'train' END"""
     return levels.groupBy("iso3", "actual").agg(

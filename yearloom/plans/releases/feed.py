@@ -18,6 +18,7 @@ from yearloom.functions.periods import YEAR_PREFIX, parse_year
 from yearloom.operators.ordering import value_intervals
 from yearloom.operators.reshape import pivot_mean, unpivot
 from yearloom.operators.summaries import any_starts_with
+from yearloom.plans.emissions.extract import of_metrics
 from yearloom.plans.emissions.metrics import METRICS
 
 VALUE_KEY = ("economy", "series", "year")
@@ -55,6 +56,19 @@ def winners(releases: DataFrame, key: Sequence[str] = VALUE_KEY) -> DataFrame:
     return best.select(*key, "winner.*")
 
 
+def suspect_revisions(feed: DataFrame, panel: DataFrame, factor: float = 5) -> DataFrame:
+    """The winning releases that would change a positive panel value by ``factor`` or more.
+
+    These are mostly slipped decimal points, and worth a look before the feed is merged.
+    """
+    names, codes = zip(*((metric.name, metric.series) for metric in METRICS))
+    keyed = panel.withColumnRenamed("iso3", "economy")
+    known = unpivot(keyed, ["economy", "year"], names, "panel_value", series=codes)
+    released = winners(usable_releases(of_metrics(feed))).hint("merge")
+    compared = released.join(known.where("panel_value > 0"), list(VALUE_KEY))
+    return compared.where(f"value >= panel_value * {factor}D OR value * {factor}D <= panel_value")
+
+
 def mean_by_period(feed: DataFrame) -> DataFrame:
     """The mean of all values released per economy and period code, with a column per metric."""
     columns = {metric.name: metric.series for metric in METRICS}

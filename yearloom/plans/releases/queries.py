@@ -46,6 +46,12 @@ def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.publish_versions(_feed(spark, data_dir), new_folder(spark, "revision-history"))
 
 
+def suspect_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current releases that differ at least fivefold from the panel's value."""
+    panel = IndicatorExtract.read(spark, data_dir, labelled=False).panel()
+    return feed.suspect_revisions(_feed(spark, data_dir), panel)
+
+
 def panel_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the panel and merge the feed's revisions, additions and withdrawals into it."""
     extract = IndicatorExtract.read(spark, data_dir, labelled=False)

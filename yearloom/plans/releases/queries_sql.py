@@ -53,6 +53,14 @@ SELECT economy, series, year, released_at AS valid_from,
        value
 FROM starts"""
 
+SUSPECT_REVISIONS_SQL = f"""
+WITH {PANEL}, {RELEASES}
+SELECT economy, series, winners.year, released_at, obs_id, value,
+       CASE series WHEN 'EN.GHG.CO2.MT.CE.AR5' THEN co2_total
+                   WHEN 'EN.GHG.CO2.PC.CE.AR5' THEN co2_per_capita END AS panel_value
+FROM winners JOIN panel ON iso3 = economy AND panel.year = winners.year
+WHERE panel_value > 0 AND (value >= 5 * panel_value OR 5 * value <= panel_value)"""
+
 PANEL_UPSERT_SQL = f"""
 WITH {PANEL}, {RELEASES},
 updates AS (

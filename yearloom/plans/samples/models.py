@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearloom.functions.csv import to_number
+from yearloom.functions.numbers import clamp, is_finite
 from yearloom.operators.clustering import k_means
 from yearloom.operators.regression import least_squares
 from yearloom.plans.samples.files import field, records
@@ -44,8 +45,8 @@ def score_visitors(files: DataFrame, output_dir: str) -> DataFrame:
     ).dropna(subset=["age", "income"])
     split = f"""CASE WHEN actual IS NULL THEN 'unlabelled'
                      WHEN line_no % {TEST_EVERY} = 0 THEN 'test' ELSE 'train' END"""
-    # Incomes have a long tail; asinh shortens it like a logarithm but also takes 0 and less.
-    features = array_to_vector(F.array("age", F.asinh("income")))
+    # Incomes have a long tail, and one mistyped value must not set a feature's scale.
+    features = array_to_vector(F.array(clamp("age", 0, 120), F.log(clamp("income", 1e3, 1e9))))
     described = materialize(visitors).withColumns({"split": F.expr(split), "features": features})
     result = ["file_id", "line_no", "split", "actual"]
 
@@ -77,7 +78,7 @@ def explain_earnings(files: DataFrame) -> DataFrame:
 def segment_shoppers(files: DataFrame, segments: int = 5) -> DataFrame:
     """Each shopper's ``segment`` by income and loyalty, and the ``distance`` to its centre."""
     point = F.array(*(to_number(F.get("fields", index)) for index in _INCOME_AND_LOYALTY))
-    shoppers = _records_of(files, "shoppers", point=point).where(F.forall("point", F.isnotnull))
+    shoppers = _records_of(files, "shoppers", point=point).where(F.forall("point", is_finite))
     key = ["file_id", "line_no"]
     clustered = k_means(shoppers, key, "point", len(_INCOME_AND_LOYALTY), segments)
     return clustered.withColumnRenamed("cluster", "segment")

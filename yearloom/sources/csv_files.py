@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from yearloom.functions import csv
@@ -26,12 +27,19 @@ def read_csv(
     """
     raw = spark.read.options(**csv.RFC_4180_OPTIONS).csv(path, header=True, enforceSchema=False)
     text = raw.select(*(csv.missing_to_null(column(n), missing).alias(n) for n in raw.columns))
-    types = {f.name: f.dataType for f in StructType.fromDDL(schema)} if schema else {}
+    declared = StructType.fromDDL(schema) if schema else []
+    types = {f.name: f.dataType.simpleString() for f in declared}
     undeclared = [name for name in text.columns if name not in types]
     if undeclared:
         inferred = text.agg(*(csv.inferred_type(column(name)) for name in undeclared)).first()
         types.update(zip(undeclared, inferred))
-    return text.select(*(column(name).cast(types[name]).alias(name) for name in text.columns))
+    return text.select(*(_typed(name, types[name]) for name in text.columns))
+
+
+def _typed(name: str, kind: str) -> Column:
+    # A whole-number column with gaps is often exported with '12.0' for 12.
+    text = F.regexp_replace(column(name), r"\.0+\z", "") if kind.endswith("int") else column(name)
+    return text.cast(kind).alias(name)
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:

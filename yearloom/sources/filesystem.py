@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 
 class Folder:
@@ -51,13 +50,3 @@ class Folder:
 
     def _child(self, name: str):
         return self._path_class(self._root, name)
-
-
-def fingerprint(spark: SparkSession, files: list[str]) -> str:
-    """A token that changes when one of the files is added, removed or rewritten.
-
-    Only names, sizes and modification times are looked at.
-    """
-    listing = spark.read.format("binaryFile").load(files)
-    summary = listing.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
-    return "{}:{}".format(*summary.first())

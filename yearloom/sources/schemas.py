@@ -65,3 +65,12 @@ def indicator_schema(year_columns: Sequence[str]) -> str:
     """The schema of a wide indicator extract with the given year columns."""
     keys = [f"{key} string" for key in INDICATOR_KEYS]
     return ", ".join([*keys, *(f"{quoted(name)} double" for name in year_columns)])
+
+
+def schema_of(table: str, columns: Sequence[str]) -> str:
+    """The schema of a table, which for a wide one depends on the columns that its files have."""
+    if table == "cases_wide":
+        return case_schema(columns[len(CASE_KEYS) :])
+    if table == "indicator_wide":
+        return indicator_schema([name for name in columns if name not in INDICATOR_KEYS])
+    return TABLES[table]

@@ -48,9 +48,8 @@ def read_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     absent = [key for key in schemas.INDICATOR_KEYS if key not in found]
     if absent:
         raise ValueError(f"the indicator extract in {data_dir} lacks the columns {absent}")
-    years = [name for name in found if name not in schemas.INDICATOR_KEYS]
-    path = table_path(data_dir, "indicator_wide")
-    return spark.read.schema(schemas.indicator_schema(years)).parquet(path)
+    reader = spark.read.schema(schemas.schema_of("indicator_wide", found))
+    return reader.parquet(table_path(data_dir, "indicator_wide"))
 
 
 def read_present_columns(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -71,6 +70,17 @@ def load(spark: SparkSession, path: str, schema: str, *, empty_if_missing: bool
         return Load(empty_table(spark, schema), error_summary(error))
 
 
+def fingerprint(spark: SparkSession, data_dir: str, names: Iterable[str]) -> str:
+    """A token that changes when a file of these tables is added, removed or rewritten.
+
+    Only names, sizes and modification times are looked at. At least one table must exist.
+    """
+    pattern = table_path(data_dir, "{" + ",".join(names) + "}")
+    files = spark.read.load(pattern, format="binaryFile", recursiveFileLookup=True)
+    summary = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
+    return "{}:{}".format(*summary.first())
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
     """A few known rows as a table, without the Python workers that ``createDataFrame`` starts."""
     return spark.range(1, numPartitions=1).select(
