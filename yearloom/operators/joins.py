@@ -16,9 +16,6 @@ MAX_BROADCAST_ROWS = 100_000
 ROWS_PER_SALT = 5_000
 MAX_HOT_KEYS = 10_000
 
-_SALT = "_salt"
-_SALTS = "_salts"
-
 
 def broadcast_if_small(stored: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Count a stored table of narrow rows, and mark it for broadcast only if they are few."""
@@ -63,32 +60,47 @@ def salted_join(
     on: Sequence[str],
     row_key: str,
     how: str = "inner",
+    *,
+    lookup_key: str | None = None,
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """An inner or left equi-join in which a few keys may hold most of ``rows``.
 
     The rows of a hot key are divided by a hash of ``row_key`` into as many shares as their number
-    calls for, and only that key's lookup rows are copied to each share. The list of hot keys is
-    broadcast, so it is limited to the heaviest ``MAX_HOT_KEYS``; any further key holds less than
-    that fraction of the rows and is joined unsplit.
+    calls for, and only that key's lookup rows are copied to each share. If the lookup of an inner
+    join can have hot keys too, ``lookup_key`` divides those in the same way.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
+    if how != "inner" and (how != "left" or lookup_key):
+        raise ValueError("a salted join is inner, or left without a lookup_key")
     keys = list(on)
-    hot_keys = F.broadcast(
-        rows.groupBy(*keys)
-        .agg(F.expr(f"ceil(count(*) / {rows_per_salt})").alias(_SALTS))
-        .where(f"{_SALTS} > 1")
-        .orderBy(F.desc(_SALTS), *keys)
-        .limit(MAX_HOT_KEYS)
-    )
-
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        return side.join(hot_keys, keys, "left").withColumn(_SALT, F.expr(salt)).drop(_SALTS)
-
-    shares = salted(rows, f"pmod(xxhash64({row_key}), coalesce({_SALTS}, 1))")
-    copies = salted(lookup, f"explode(sequence(0L, coalesce({_SALTS}, 1) - 1))")
-    return shares.join(copies, [*keys, _SALT], how).drop(_SALT)
+    hot_in_rows = _hot_keys(rows, keys, rows_per_salt)
+    left = _salted(rows, hot_in_rows, "_salt", divide_by=row_key)
+    right = _salted(lookup, hot_in_rows, "_salt")
+    salts = ["_salt"]
+    if lookup_key:
+        hot_in_lookup = _hot_keys(lookup, keys, rows_per_salt)
+        left = _salted(left, hot_in_lookup, "_lookup_salt")
+        right = _salted(right, hot_in_lookup, "_lookup_salt", divide_by=lookup_key)
+        salts.append("_lookup_salt")
+    return left.join(right, keys + salts, how).drop(*salts)
+
+
+def _hot_keys(rows: DataFrame, keys: list[str], rows_per_salt: int) -> DataFrame:
+    """The keys that need several shares, with that number.
+
+    The list is broadcast, so it is limited to the heaviest ``MAX_HOT_KEYS``. Any further key holds
+    less than that fraction of the rows, and is joined undivided.
+    """
+    shares = rows.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {rows_per_salt}) AS _shares"))
+    return shares.where("_shares > 1").orderBy(F.desc("_shares"), *keys).limit(MAX_HOT_KEYS)
+
+
+def _salted(side: DataFrame, hot: DataFrame, name: str, divide_by: str | None = None) -> DataFrame:
+    """Give each row one of its key's shares or, without ``divide_by``, a copy in every share."""
+    shares = "coalesce(_shares, 1)"
+    one, every = f"pmod(xxhash64({divide_by}), {shares})", f"explode(sequence(0L, {shares} - 1))"
+    counted = side.join(F.broadcast(hot), hot.columns[:-1], "left")
+    return counted.withColumn(name, F.expr(one if divide_by else every)).drop("_shares")
 
 
 def with_group_figure(

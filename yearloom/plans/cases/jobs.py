@@ -18,7 +18,7 @@ from yearloom.sources.scratch import materialize
 TOTALS = MergedTable("totals", add_up_sums)
 
 _LINE_KEY = ("file_id", "line_no")
-_LINES_PER_BLOCK = 10_000
+_LINES_PER_BLOCK = 1_000
 
 
 def ingest_deliveries(

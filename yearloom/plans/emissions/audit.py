@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yearloom.operators.joins import broadcast_if_small
 from yearloom.operators.reshape import unpivot
 from yearloom.plans.emissions.extract import of_metrics, usable_cell, year_columns
 from yearloom.plans.emissions.metrics import METRICS
@@ -43,7 +44,9 @@ def load_issues(
     )
     regions = region_labels.selectExpr("code AS region_code", "true AS known_region")
     incomes = income_labels.selectExpr("code AS income_code", "true AS known_income")
-    listed = economies.join(regions, "region_code", "left").join(incomes, "income_code", "left")
+    listed = economies.join(broadcast_if_small(regions), "region_code", "left").join(
+        broadcast_if_small(incomes), "income_code", "left"
+    )
     verdicts = per_economy.join(listed, F.expr("economy = id"), "left").selectExpr(
         "economy", *(f"{condition} AS `{issue}`" for issue, condition in _ISSUES.items())
     )

@@ -39,7 +39,8 @@ def load_panel(
             return current.read("panel")
         panel = IndicatorExtract.read(spark, data_dir).panel()
         with output.publish(panel_inputs=inputs) as draft:
-            return draft.replace("panel", panel, partition_by="year")
+            # Rebalancing gives each year few files, and still splits a large one over tasks.
+            return draft.replace("panel", panel.hint("rebalance", "year"), partition_by="year")
     except (*READ_ERRORS, ValueError) as error:
         message = f"could not load the indicators in {data_dir}: {error_summary(error)}"
         log.error(message)

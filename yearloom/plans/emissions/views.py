@@ -61,15 +61,16 @@ def leaderboards(views: DataFrame, panel: DataFrame, size: int = LEADERBOARD_SIZ
 
 def trends(views: DataFrame, panel: DataFrame, size: int = COMPARISON_SIZE) -> DataFrame:
     """The histories that each resolved view compares: its countries, or else its leading ones."""
+    # Both sides of the final join are read more than once, also to find their hot names.
+    panel = materialize(panel)
     named = views.select(
         "view_id", "metric", F.explode(F.array_distinct("countries")).alias("country")
     )
     leading = _leading_rows(views.where("countries IS NULL"), panel, size, keep_missing=True)
     chosen = named.unionByName(leading.select(*named.columns).distinct())
-    # Stored because the salted join reads it twice, once to count each country's views.
     chosen = materialize(chosen.where("country IS NOT NULL"))
     value = F.coalesce(*(F.when(F.col("metric") == m.name, F.col(m.name)) for m in METRICS))
-    lines = salted_join(chosen, panel, ["country"], "view_id")
+    lines = salted_join(chosen, panel, ["country"], "view_id", lookup_key="iso3")
     return lines.select("view_id", "iso3", "year", value.alias("value"))
 
 

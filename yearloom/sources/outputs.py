@@ -74,12 +74,7 @@ class Draft(Edition):
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Store a table in place of its earlier rows and return it as read back."""
-        if partition_by is None:
-            rows.write.parquet(self.folder(name))
-        else:
-            # Rebalancing gives each value few files, and still splits a large one over tasks.
-            balanced = rows.hint("rebalance", partition_by)
-            balanced.write.partitionBy(partition_by).parquet(self.folder(name))
+        rows.write.parquet(self.folder(name), partitionBy=partition_by)
         self.schemas[name] = rows.schema.jsonValue()
         return self.read(name)
 
@@ -132,12 +127,10 @@ class OutputFolder:
         return sorted(name for name in self._folder.names() if len(name) == 8 and name.isdigit())
 
 
-def store_table(
-    rows: DataFrame, output_dir: str, name: str, partition_by: str | None = None
-) -> DataFrame:
+def store_table(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
     """Publish one table in place of its earlier rows and return it as read back."""
     with OutputFolder(rows.sparkSession, output_dir).publish() as draft:
-        return draft.replace(name, rows, partition_by)
+        return draft.replace(name, rows)
 
 
 @dataclass(frozen=True)
