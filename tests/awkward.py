@@ -61,7 +61,7 @@ CASE_CSV_LINES = [
         csv_record("Avelund", '"1995.0"', new_sp_m014='"N/A"', new_sp_f014='""', new_oth="None"),
         csv_record('"Comma,NA, ""and"" 1.0"', "2000", new_sp_m65="999999999", new_sn_m65="NaN"),
         csv_record(" padded\\", "2000", new_sp_m65="1", new_sp_f65_late="NULL"),
-        csv_record("#hash", "2000", new_sp_m65="1"),
+        csv_record('"#\x00hash"""', "2000", new_sp_m65="1"),
         csv_record('""""', "2000", new_sp_f65="-0.0"),
         csv_record('"NULL"', "2000", new_sp_m65="3"),
         csv_record("null", "NA", new_sp_m65="3"),

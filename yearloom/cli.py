@@ -112,9 +112,7 @@ def _course_site(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Follow the files that arrive in a table's folder, resuming where the last run ended."""
-    name, schema = "indicator_feed", schemas.TABLES["indicator_feed"]
     if args.job == "top-series":
-        name, schema = "cases_wide", tables.read_wide_table(spark, args.input, "cases_wide").schema
         job = stream_jobs.TopCountrySeries(spark, args.output)
     elif args.job == "region-totals":
         economies = read_labelled_economies(spark, args.input)
@@ -123,7 +121,9 @@ def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
         job = stream_jobs.LatestValues(spark, args.output)
     else:
         job = stream_jobs.ReleaseActivity(spark, args.output)
+    name = "cases_wide" if args.job == "top-series" else "indicator_feed"
     folder = tables.table_path(args.input, name)
+    schema = tables.declared_schema(spark, args.input, name)
     return job.run(watch_folder(spark, folder, schema, args.files_per_batch), args.interval)
 
 
@@ -179,7 +179,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = start_session()
     try:
         result = args.run(spark, args)
-    except (emission_jobs.PanelLoadError, *tables.READ_ERRORS) as error:
+    except (emission_jobs.PanelLoadError, ValueError, *tables.READ_ERRORS) as error:
         print(f"failed: {tables.error_summary(error)}", file=sys.stderr)
         return 1
     print(f"{result.count()} rows, {len(result.columns)} columns")

@@ -79,7 +79,8 @@ def salted_join(
     salts = ["_salt"]
     if lookup_key:
         hot_in_lookup = _hot_keys(lookup, keys, rows_per_salt)
-        left = _salted(left, hot_in_lookup, "_lookup_salt")
+        # Neither side is small, whatever Spark estimates, so a broadcast is ruled out.
+        left = _salted(left, hot_in_lookup, "_lookup_salt").hint("merge")
         right = _salted(right, hot_in_lookup, "_lookup_salt", divide_by=lookup_key)
         salts.append("_lookup_salt")
     return left.join(right, keys + salts, how).drop(*salts)

@@ -47,9 +47,12 @@ def nearest_neighbours(
     )
     sites, levels = _cut_into_cells(sites, dimensions, sites_per_cell)
     targets = sites.selectExpr("cell", "vector", "explode(keys) AS peer")
+    # Searching costs far more than its few bytes suggest, so Spark must not merge these tasks.
+    width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(width, _FAN_OUT ** len(levels))
 
-    probes = _route(_search(targets, sites, wanted), levels, dimensions)
-    found = _search(targets, probes, wanted).selectExpr(
+    probes = _route(_search(targets, sites, wanted, tasks), levels, dimensions)
+    found = _search(targets, probes, wanted, tasks).selectExpr(
         "vector", "reach", "inline(arrays_zip(peer, distance))"
     )
     within_reach = found.where("distance <= reach").withColumn("distance", F.sqrt("distance"))
@@ -135,7 +138,7 @@ def _route(sites: DataFrame, levels: list[DataFrame], dimensions: int) -> DataFr
     return probes
 
 
-def _search(targets: DataFrame, probes: DataFrame, wanted: int) -> DataFrame:
+def _search(targets: DataFrame, probes: DataFrame, wanted: int, tasks: int) -> DataFrame:
     """Per probe: arrays of the closest ``peer`` and ``distance`` in its cell, and its new reach.
 
     A task sees each cell's targets first and keeps only those in memory; the probes stream by.
@@ -173,7 +176,7 @@ def _search(targets: DataFrame, probes: DataFrame, wanted: int) -> DataFrame:
 
     both = targets.unionByName(probes.select("cell", "vector", "reach"), allowMissingColumns=True)
     return (
-        both.repartition("cell")
+        both.repartition(tasks, "cell")
         .sortWithinPartitions("cell", F.asc_nulls_last("peer"))
         .mapInPandas(
             search_cells,

@@ -22,9 +22,11 @@ def select_by_position(table: DataFrame, *positions: int | slice) -> DataFrame:
     return table.selectExpr(*map(quoted, names))
 
 
-def drop_missing(table: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
-    """Drop rows with a null or NaN in any of the columns; unlike ``dropna``, dots are safe."""
-    return table.dropna(subset=[quoted(n) for n in (table.columns if names is None else names)])
+def drop_missing(
+    table: DataFrame, names: Sequence[str] | None = None, how: str = "any"
+) -> DataFrame:
+    """``dropna`` for any column names: Spark's own takes a dot for field access."""
+    return table.dropna(how, subset=list(map(quoted, table.columns if names is None else names)))
 
 
 def conform(table: DataFrame, schema: str, defaults: Mapping | None = None) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearloom.functions import csv
+from yearloom.functions.columns import quoted
 from yearloom.functions.numbers import count_present, row_sum
-from yearloom.sources.schemas import CASE_COUNTS, CASE_KEYS, case_schema
+from yearloom.sources.schemas import CASE_COUNTS, CASE_KEYS, case_numbers_schema
 
 OK, BAD_SHAPE, BAD_NUMBER = "ok", "bad_shape", "bad_number"
 
@@ -34,9 +35,11 @@ def parse_records(lines: DataFrame, counts: Sequence[str] = CASE_COUNTS) -> Data
         "line_no",
         F.when(~is_good, F.col("line_text")).alias("line_text"),
         "status",
-        F.inline(F.array(F.when(is_good, _typed_fields(counts)))),
+        F.when(is_good, _text_fields()).alias("texts"),
+        F.inline(F.array(F.when(is_good, _numbers(counts)))),
     )
-    return parsed.withColumns({key: csv.missing_to_null(F.col(key)) for key in _TEXT_KEYS})
+    keys = (csv.missing_to_null(F.get("texts", i)).alias(key) for i, key in enumerate(_TEXT_KEYS))
+    return parsed.select(*_LINE_COLUMNS, *keys, "year", *map(quoted, counts))
 
 
 def _status(n_counts: int) -> Column:
@@ -50,11 +53,16 @@ def _status(n_counts: int) -> Column:
     )
 
 
-def _typed_fields(counts: Sequence[str]) -> Column:
+def _text_fields() -> Column:
+    # Spark's parser is not given these, as it can drop a NUL character from a quoted field.
+    return csv.split_record(F.regexp_extract("line_text", _TEXT_FIELDS, 0))
+
+
+def _numbers(counts: Sequence[str]) -> Column:
     # After the text fields of a good record, all but signs, digits and commas is a quote, a
     # missing value or '.0'. Without these, Spark's parser reads the numbers as they are declared.
-    plain = F.regexp_replace("line_text", rf"({_TEXT_FIELDS})|\.0|[^-0-9,.]++", "$1")
-    return F.from_csv(plain, case_schema(counts), csv.RFC_4180_OPTIONS)
+    plain = F.regexp_replace("line_text", rf"{_TEXT_FIELDS},|\.0|[^-0-9,.]++", "")
+    return F.from_csv(plain, case_numbers_schema(counts))
 
 
 def good_returns(records: DataFrame) -> DataFrame:

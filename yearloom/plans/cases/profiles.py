@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yearloom.functions.numbers import any_present, positive_row_sum, row_sum
+from yearloom.functions.numbers import positive_row_sum, row_sum
 from yearloom.functions.text import strip_whitespace
 from yearloom.operators.joins import with_group_figure
 from yearloom.operators.ordering import number_rows
 from yearloom.operators.ranking import first_rows_per_group, largest_first
-from yearloom.operators.reshape import unpivot
+from yearloom.operators.reshape import drop_missing, unpivot
 from yearloom.operators.summaries import estimate_distinct_by_year
 from yearloom.plans.cases.returns import (
     CountColumn,
@@ -118,7 +118,7 @@ def country_spellings(returns: DataFrame) -> DataFrame:
 
 def reporting_countries(returns: DataFrame) -> DataFrame:
     """Estimates of how many countries report in each year, and how many have reported so far."""
-    reports = attributable(returns).where(any_present(count_names(returns)))
+    reports = drop_missing(attributable(returns), count_names(returns), how="all")
     return estimate_distinct_by_year(reports, "country", "n_countries", "n_to_date")
 
 

@@ -293,7 +293,7 @@ def label_outage_drill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_outage_drill(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a tolerant load of the extract gives normally, and when the extract cannot be found."""
-    schema = tables.read_indicators(spark, data_dir).schema.toDDL()
+    schema = tables.declared_schema(spark, data_dir, "indicator_wide")
     sources = {
         "present": tables.table_path(data_dir, "indicator_wide"),
         "absent": new_folder(spark, "absent-extract"),

@@ -16,7 +16,7 @@ def write_documents(rows: DataFrame, folder: str, path: str, content: str) -> No
     A file appears under its name only when it is complete, so a retried or speculative task
     replaces it with the same bytes. Any file system that Arrow supports can be the target.
     """
-    location = Folder(rows.sparkSession, folder).path
+    location = Folder(rows.sparkSession, folder).create()
     uri = quote(re.sub(r"\As3[an]:", "s3:", location), safe="/:@")
 
     # Defined here so that it is shipped whole and executors need not have the package installed.

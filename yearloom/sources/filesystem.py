@@ -15,6 +15,11 @@ class Folder:
         self._root = self._fs.makeQualified(location)
         self.path: str = self._root.toString()
 
+    def create(self) -> str:
+        """Make the folder, and return where it really lies if its path leads through a mount."""
+        self._fs.mkdirs(self._root)
+        return self._fs.resolvePath(self._root).toString()
+
     def names(self) -> list[str]:
         """The names of the folder's entries; none if it does not exist."""
         if not self._fs.exists(self._root):

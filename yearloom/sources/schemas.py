@@ -55,10 +55,14 @@ TABLES = {
 }
 
 
+def case_numbers_schema(counts: Sequence[str]) -> str:
+    """The schema of a return's numeric fields: its year and the given counts."""
+    return ", ".join(["year int", *(f"{quoted(name)} bigint" for name in counts)])
+
+
 def case_schema(counts: Sequence[str] = CASE_COUNTS) -> str:
     """The schema of wide returns with the given count columns."""
-    keys = "country string, iso2 string, iso3 string, year int"
-    return ", ".join([keys, *(f"{quoted(name)} bigint" for name in counts)])
+    return f"country string, iso2 string, iso3 string, {case_numbers_schema(counts)}"
 
 
 def indicator_schema(year_columns: Sequence[str]) -> str:
@@ -72,5 +76,7 @@ def schema_of(table: str, columns: Sequence[str]) -> str:
     if table == "cases_wide":
         return case_schema(columns[len(CASE_KEYS) :])
     if table == "indicator_wide":
+        if absent := [key for key in INDICATOR_KEYS if key not in columns]:
+            raise ValueError(f"the indicator extract lacks the columns {absent}")
         return indicator_schema([name for name in columns if name not in INDICATOR_KEYS])
     return TABLES[table]

@@ -32,9 +32,17 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def declared_schema(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A table's schema. That of a wide table follows by rule from the names of its columns."""
+    if name in schemas.TABLES:
+        return schemas.TABLES[name]
+    return schemas.schema_of(name, read_wide_table(spark, data_dir, name).columns)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of fixed layout under its declared schema."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
+    """A table under its declared schema."""
+    reader = spark.read.schema(declared_schema(spark, data_dir, name))
+    return reader.parquet(table_path(data_dir, name))
 
 
 def read_wide_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -44,12 +52,7 @@ def read_wide_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide indicator extract: two text keys, and every other column as a double."""
-    found = read_wide_table(spark, data_dir, "indicator_wide").columns
-    absent = [key for key in schemas.INDICATOR_KEYS if key not in found]
-    if absent:
-        raise ValueError(f"the indicator extract in {data_dir} lacks the columns {absent}")
-    reader = spark.read.schema(schemas.schema_of("indicator_wide", found))
-    return reader.parquet(table_path(data_dir, "indicator_wide"))
+    return read_table(spark, data_dir, "indicator_wide")
 
 
 def read_present_columns(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -5,13 +5,12 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from yearloom.sources.scratch import new_folder
 
 
 def watch_folder(
-    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The rows of the Parquet files that are in a folder or arrive there, oldest file first."""
     reader = spark.readStream.schema(schema)
@@ -20,7 +19,7 @@ def watch_folder(
     return reader.parquet(folder)
 
 
-def replay(spark: SparkSession, path: str, schema: StructType | str, batches: int = 3) -> DataFrame:
+def replay(spark: SparkSession, path: str, schema: str, batches: int = 3) -> DataFrame:
     """A stored table as a stream of about ``batches`` batches, to backfill a streaming job.
 
     A table of enough files is read where it lies. One of fewer is first cut into more.

@@ -5,38 +5,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from yearloom.plans.emissions.economies import read_labelled_economies
-from yearloom.sources import schemas
 from yearloom.sources.scratch import new_folder
-from yearloom.sources.tables import read_wide_table, table_path
+from yearloom.sources.tables import declared_schema, table_path
 from yearloom.streaming import jobs
 from yearloom.streaming.arrivals import replay
 
 
-def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay(spark, table_path(data_dir, "indicator_feed"), schemas.TABLES["indicator_feed"])
+def _replay(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return replay(spark, table_path(data_dir, name), declared_schema(spark, data_dir, name))
 
 
 def stream_top_country_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-four case series, kept current while the returns arrive."""
-    schema = read_wide_table(spark, data_dir, "cases_wide").schema
-    returns = replay(spark, table_path(data_dir, "cases_wide"), schema)
-    return jobs.TopCountrySeries(spark, new_folder(spark, "top-series")).run(returns)
+    job = jobs.TopCountrySeries(spark, new_folder(spark, "top-series"))
+    return job.run(_replay(spark, data_dir, "cases_wide"))
 
 
 def stream_indicator_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current value of every indicator, from late, unordered and repeated releases."""
     job = jobs.LatestValues(spark, new_folder(spark, "latest-values"))
-    return job.run(_feed(spark, data_dir))
+    return job.run(_replay(spark, data_dir, "indicator_feed"))
 
 
 def stream_region_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regional emission totals that follow revisions and withdrawals."""
     economies = read_labelled_economies(spark, data_dir)
     job = jobs.RegionTotals(spark, new_folder(spark, "region-totals"), economies)
-    return job.run(_feed(spark, data_dir))
+    return job.run(_replay(spark, data_dir, "indicator_feed"))
 
 
 def stream_release_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Releases, withdrawals and late arrivals by day of release."""
     job = jobs.ReleaseActivity(spark, new_folder(spark, "release-activity"))
-    return job.run(_feed(spark, data_dir))
+    return job.run(_replay(spark, data_dir, "indicator_feed"))
