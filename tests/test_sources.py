@@ -54,14 +54,16 @@ def test_a_merged_table_compacts_itself(spark, table, tmp_path):
     def add_up(parts):
         return parts.groupBy("key").agg(F.sum("n").alias("n"))
 
-    sums, output = MergedTable("sums", add_up, max_parts=2), OutputFolder(spark, str(tmp_path))
+    sums, output = MergedTable("sums", add_up, max_parts=3), OutputFolder(spark, str(tmp_path))
     part_counts = []
     for key in "abab":
         with output.publish() as draft:
             sums.upsert(draft, table("key string, n bigint", [(key, 1)]))
         part_counts.append(len(draft.paths("sums")))
-    assert part_counts == [1, 2, 1, 2]
-    assert rows(sums.read(output.current())) == rows(sums.compact(output)) == [("a", 2), ("b", 2)]
+    assert part_counts == [1, 2, 3, 2]
+    assert rows(sums.read(output.current())) == [("a", 2), ("b", 2)]
+    with output.publish() as draft:
+        sums.compact(draft)
     assert rows(spark.read.parquet(output.current().path("sums"))) == [("a", 2), ("b", 2)]
 
 

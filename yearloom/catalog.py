@@ -31,3 +31,8 @@ def reports() -> dict[str, Report]:
         for name, function in inspect.getmembers(import_module(module), inspect.isfunction)
         if function.__module__ == module and not name.startswith("_")
     }
+
+
+def purpose_of(function: Callable) -> str:
+    """The first line of a report's or command's docstring."""
+    return inspect.getdoc(function).partition("\n")[0]

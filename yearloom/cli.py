@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import inspect
 import logging
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yearloom.catalog import reports
+from yearloom.catalog import purpose_of, reports
 from yearloom.plans.cases import dashboard as case_dashboard
 from yearloom.plans.cases import jobs as case_jobs
 from yearloom.plans.cases.returns import conform_returns, read_returns
@@ -138,8 +137,10 @@ def build_parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run: Callable[[SparkSession, Namespace], DataFrame]) -> ArgumentParser:
-        purpose = inspect.getdoc(run)
-        options = commands.add_parser(name, help=purpose, description=purpose)
+        purpose = purpose_of(run)
+        options = commands.add_parser(
+            name, help=purpose, description=purpose, formatter_class=RawDescriptionHelpFormatter
+        )
         options.set_defaults(run=run)
         options.add_argument("--input", required=True, help="folder with the input tables")
         options.add_argument("--output", required=True, help="folder to publish to")
@@ -168,7 +169,9 @@ def build_parser() -> ArgumentParser:
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--interval", help="such as '5 minutes'; default: stop when caught up")
     stream.add_argument("--files-per-batch", type=int)
-    command("report", _report).add_argument("name", choices=sorted(reports()))
+    report = command("report", _report)
+    report.add_argument("name", choices=sorted(reports()), metavar="name", help="see below")
+    report.epilog = "\n".join(f"{name}\n    {purpose_of(run)}" for name, run in reports().items())
     return parser
 
 

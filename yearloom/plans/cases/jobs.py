@@ -17,6 +17,9 @@ from yearloom.sources.scratch import materialize
 
 TOTALS = MergedTable("totals", add_up_sums)
 
+# A file enters the ledger only once, so its parts have nothing to merge.
+_LEDGER = MergedTable("files", merge=lambda files: files)
+
 _LINE_KEY = ("file_id", "line_no")
 _LINES_PER_BLOCK = 1_000
 
@@ -71,9 +74,9 @@ class CaseTotals:
         """Add whole files that are not in the ledger: those listed in ``files``, or else all."""
         offered = delivered_files(lines) if files is None else files
         with self._output.publish() as draft:
-            if draft.has("files"):
-                offered = offered.join(draft.read("files"), "file_id", "left_anti")
-            records = _stored_records(_lines_of(draft.append("files", offered), lines))
+            if draft.has(_LEDGER.name):
+                offered = offered.join(_LEDGER.read(draft), "file_id", "left_anti")
+            records = _stored_records(_lines_of(_LEDGER.upsert(draft, offered), lines))
             draft.append("quarantine", deliveries.quarantine(records))
             TOTALS.upsert(draft, sums_by_sex(deliveries.good_returns(records)))
 
@@ -88,11 +91,9 @@ class CaseTotals:
         return TOTALS.read(self._output.current())
 
     def compact(self) -> DataFrame:
-        """Rewrite the sums and the ledger as one Parquet folder each, and return the sums."""
+        """Rewrite the sums as one Parquet folder, and return them."""
         with self._output.publish() as draft:
-            if draft.has("files"):
-                draft.replace("files", draft.read("files"))
-            return draft.replace(TOTALS.name, TOTALS.read(draft))
+            return TOTALS.compact(draft)
 
 
 def delivered_files(lines: DataFrame) -> DataFrame:

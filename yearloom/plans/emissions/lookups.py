@@ -138,7 +138,7 @@ def chosen_measure(spark: SparkSession, data_dir: str, choice: str = PER_CAPITA.
 
 
 def reported_measure(spark: SparkSession, data_dir: str, choice: str = TOTAL.label) -> DataFrame:
-    """The rows of :func:`chosen_measure` that have a value."""
+    """The panel rows that have the measure of a menu entry, with it as their ``value``."""
     return drop_missing(chosen_measure(spark, data_dir, choice), ["value"])
 
 
@@ -148,7 +148,7 @@ def opening_year_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_opening_year_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the panel, and serve :func:`opening_year_rows` from that year's partition of it."""
+    """Store the panel, and serve the opening year's rows from that year's partition alone."""
     panel = jobs.load_panel(spark, data_dir, new_folder(spark, "indicator-panel"))
     return dashboard.year_in_scope(panel, default_year(latest_year_of(panel)))
 

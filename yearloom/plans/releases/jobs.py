@@ -57,7 +57,8 @@ class RevisedPanel:
 
     def compact(self) -> None:
         """Rewrite the panel as one Parquet folder, so that reading it needs no shuffle."""
-        _PANEL.compact(self._output)
+        with self._output.publish() as draft:
+            _PANEL.compact(draft)
 
     def read(self) -> DataFrame:
         """The rows that have a measure; ``revised`` tells whether a release touched the row."""

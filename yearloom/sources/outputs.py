@@ -14,6 +14,7 @@ One job writes to an output folder at a time, and nothing is ever deleted.
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -64,12 +65,17 @@ class Edition:
         return stored.selectExpr(*map(quoted, schema.names))
 
 
+@dataclass
 class Draft(Edition):
     """An edition being written. Tables that it leaves alone carry over from the one before."""
 
+    _writes: Counter = field(default_factory=Counter)
+
     def folder(self, name: str) -> str:
         """The path to which the caller writes the new content of ``name``, in any format."""
-        self.parts[name] = [f"{self.number}/{name}"]
+        self._writes[name] += 1
+        suffix = "" if self._writes[name] == 1 else f"-{self._writes[name]}"
+        self.parts[name] = [f"{self.number}/{name}{suffix}"]
         return self.path(name)
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -151,17 +157,13 @@ class MergedTable:
         rows = edition.read(self.name)
         return rows if len(edition.paths(self.name)) == 1 else self.merge(rows)
 
-    def upsert(self, draft: Draft, batch: DataFrame) -> None:
-        """Merge a batch that has one row per key into the table."""
-        if len(draft.parts.get(self.name, [])) < self.max_parts:
-            draft.append(self.name, batch)
-        else:
-            draft.replace(self.name, self.merge(draft.read(self.name).unionByName(batch)))
-
-    def compact(self, output: OutputFolder) -> DataFrame:
-        """Rewrite the table as one plain Parquet folder, and return it."""
-        edition = output.current()
-        if len(edition.paths(self.name)) == 1:
-            return self.read(edition)
-        with output.publish() as draft:
-            return draft.replace(self.name, self.read(draft))
+    def upsert(self, draft: Draft, batch: DataFrame) -> DataFrame:
+        """Merge a batch that has one row per key into the table, and return it as stored."""
+        if len(draft.parts.get(self.name, [])) >= self.max_parts:
+            self.compact(draft)
+        return draft.append(self.name, batch)
+
+    def compact(self, draft: Draft) -> DataFrame:
+        """Rewrite the table as one plain Parquet folder, unless it is one, and return it."""
+        rows = self.read(draft)
+        return rows if len(draft.paths(self.name)) == 1 else draft.replace(self.name, rows)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from yearloom.functions.choices import is_chosen
 from yearloom.operators.joins import lookup_unless_flagged
-from yearloom.operators.ranking import first_rows_per_group
-from yearloom.plans.cases.dashboard import SERIES_KEY, top_series
+from yearloom.operators.ranking import first_rows_per_group, top_groups
+from yearloom.plans.cases.dashboard import TOP_COUNTRIES, top_series
 from yearloom.plans.cases.jobs import TOTALS
 from yearloom.plans.cases.returns import conform_returns, sums_by_sex
 from yearloom.plans.emissions.extract import of_metrics
@@ -25,11 +24,6 @@ from yearloom.streaming.publishing import publish_batches
 LATE_AFTER_HOURS = 24
 
 
-def _newest_state(key: Sequence[str], rows: DataFrame) -> DataFrame:
-    """Of a key's states, the newest is the one that has seen the most releases."""
-    return first_rows_per_group(rows, key, [F.desc("n_releases")], 1)
-
-
 class StreamJob(ABC):
     """A job that keeps the tables of an output folder current from a stream."""
 
@@ -59,31 +53,55 @@ class StreamJob(ABC):
         """The table that readers of the job want."""
 
 
+def _cases_by_country(sums: DataFrame) -> DataFrame:
+    return sums.groupBy("country").agg(F.sum("agg_sum").alias("agg_sum"))
+
+
 class TopCountrySeries(StreamJob):
     """Keeps the case dashboard's ``series`` current from a stream of wide returns.
 
-    Any country can still take the lead, so the sums of all are stored; the returns themselves
-    are read only once.
+    Any country can still take the lead, so the sums of all are stored. The leaders are found in a
+    far smaller table with a row per country, and only their sums are read back.
     """
 
+    _COUNTRIES = MergedTable("countries", _cases_by_country)
+
     def changes(self, stream: DataFrame) -> DataFrame:
         return conform_returns(stream)
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
-        TOTALS.upsert(draft, sums_by_sex(batch))
-        # Ranking adds up the stored batches anyway, so only the leaders' rows need merging.
-        pieces = top_series(draft.read(TOTALS.name))
-        series = pieces.groupBy(*SERIES_KEY, "cases").agg(F.sum("agg_sum").alias("agg_sum"))
-        draft.replace("series", series.select(*pieces.columns))
+        added = TOTALS.upsert(draft, sums_by_sex(batch))
+        self._COUNTRIES.upsert(draft, _cases_by_country(added))
+        top = top_groups(self._COUNTRIES.read(draft), "country", "agg_sum", "cases", TOP_COUNTRIES)
+        is_leader = is_chosen("country", [leader.country for leader in top.collect()])
+        draft.replace("series", top_series(TOTALS.read(draft).where(is_leader)))
 
     def result(self, edition: Edition) -> DataFrame:
         return edition.read("series")
 
 
-class LatestValues(StreamJob):
+class _ReleaseTally(StreamJob):
+    """A job whose state Spark keeps, and whose changed rows are upserted into one table."""
+
+    table_name: str
+    key: Sequence[str]
+
+    def apply(self, batch: DataFrame, draft: Draft) -> None:
+        MergedTable(self.table_name, self._newest).upsert(draft, batch)
+
+    def result(self, edition: Edition) -> DataFrame:
+        return MergedTable(self.table_name, self._newest).read(edition)
+
+    def _newest(self, states: DataFrame) -> DataFrame:
+        """Of a key's states, the newest is the one that has seen the most releases."""
+        return first_rows_per_group(states, self.key, [F.desc("n_releases")], 1)
+
+
+class LatestValues(_ReleaseTally):
     """Keeps the winning release and the number of releases of every value in the feed."""
 
-    _TABLE = MergedTable("latest_values", partial(_newest_state, VALUE_KEY))
+    table_name = "latest_values"
+    key = VALUE_KEY
 
     def changes(self, stream: DataFrame) -> DataFrame:
         releases = usable_releases(stream).dropDuplicates(["obs_id"])
@@ -94,17 +112,12 @@ class LatestValues(StreamJob):
             *VALUE_KEY, "winner.obs_id", "winner.released_at", "winner.value", "n_releases"
         )
 
-    def apply(self, batch: DataFrame, draft: Draft) -> None:
-        self._TABLE.upsert(draft, batch)
-
-    def result(self, edition: Edition) -> DataFrame:
-        return self._TABLE.read(edition)
-
 
-class ReleaseActivity(StreamJob):
+class ReleaseActivity(_ReleaseTally):
     """Keeps daily counts of the feed's releases, withdrawals and late arrivals."""
 
-    _TABLE = MergedTable("release_activity", partial(_newest_state, ["release_day"]))
+    table_name = "release_activity"
+    key = ("release_day",)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         releases = stream.selectExpr(
@@ -125,12 +138,6 @@ class ReleaseActivity(StreamJob):
             )
         )
 
-    def apply(self, batch: DataFrame, draft: Draft) -> None:
-        self._TABLE.upsert(draft, batch)
-
-    def result(self, edition: Edition) -> DataFrame:
-        return self._TABLE.read(edition)
-
 
 class RegionTotals(StreamJob):
     """Keeps ``region_totals`` of CO2 by region and year current from the feed.
