@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,11 +17,17 @@ def spread(scan: DataFrame, *row_key: str) -> DataFrame:
     return scan.repartition(cores, *row_key) if scan.rdd.getNumPartitions() < cores else scan
 
 
-def time_batch(rows: DataFrame, time: str, batches: int) -> Column:
-    """The number, from 0, of the one of ``batches`` equal spans in which a row's time falls."""
-    micros = F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {time})")
-    first, last = rows.agg(F.min(micros), F.max(micros)).first()
+def time_spans(rows: DataFrame, time: str, count: int) -> list[Column]:
+    """Predicates for up to ``count`` equal, consecutive spans that cover a timestamp_ntz column."""
+    first, last = rows.agg(F.min(time), F.max(time)).first()
     if first is None:
-        return F.lit(0)
-    span = (last - first) // batches + 1
-    return F.least(F.floor((micros - first) / span), F.lit(batches - 1)).cast("int")
+        return []
+    tick = timedelta(microseconds=1)
+    length = (last - first) // count + tick
+    starts = (first + length * number for number in range(count))
+    return [is_between_times(time, at, at + length - tick) for at in starts if at <= last]
+
+
+def is_between_times(time: str, first: datetime, last: datetime) -> Column:
+    """An inclusive range on a timestamp_ntz column, by which Parquet can skip row groups."""
+    return F.expr(f"{time} BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last}'")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yearloom.operators.partitioning import spread, time_batch
+from yearloom.operators.partitioning import is_between_times, spread, time_spans
 from yearloom.plans.cases import deliveries
 from yearloom.plans.cases.dashboard import CaseFilter, top_series
 from yearloom.plans.cases.returns import add_up_sums, sums_by_sex, tidy
@@ -70,22 +70,29 @@ class CaseTotals:
             with self._output.publish(has_history=True) as draft:
                 TOTALS.upsert(draft, sums_by_sex(history))
 
-    def add_files(self, lines: DataFrame, files: DataFrame | None = None) -> None:
-        """Add whole files that are not in the ledger: those listed in ``files``, or else all."""
-        offered = delivered_files(lines) if files is None else files
+    def add_files(self, lines: DataFrame, batches: int = 1) -> None:
+        """Add the files that are not in the ledger; ``lines`` must hold each file whole.
+
+        A backlog can be taken in several batches by time of arrival, each of which is kept.
+        """
+        files, current = _delivered_files(lines), self._output.current()
+        if current.has(_LEDGER.name):
+            files = files.join(_LEDGER.read(current), "file_id", "left_anti")
+        backlog = materialize(files)
+        for in_batch in time_spans(backlog, "received_at", batches):
+            self._add_batch(backlog.where(in_batch), lines)
+
+    def _add_batch(self, files: DataFrame, lines: DataFrame) -> None:
+        first, last = files.agg(F.min("started_at"), F.max("received_at")).first()
+        if first is None:
+            return
+        # The range spares the scan the text of files that arrived at other times.
+        recent = lines.where(is_between_times("received_at", first, last))
         with self._output.publish() as draft:
-            if draft.has(_LEDGER.name):
-                offered = offered.join(_LEDGER.read(draft), "file_id", "left_anti")
-            records = _stored_records(_lines_of(_LEDGER.upsert(draft, offered), lines))
+            records = _stored_records(_lines_of(_LEDGER.upsert(draft, files), recent))
             draft.append("quarantine", deliveries.quarantine(records))
             TOTALS.upsert(draft, sums_by_sex(deliveries.good_returns(records)))
 
-    def add_in_batches(self, lines: DataFrame, batches: int) -> None:
-        """Add a backlog in order of arrival, keeping the progress made after each batch."""
-        batch = time_batch(lines, "received_at", batches)
-        for number in range(batches):
-            self.add_files(lines, delivered_files(lines).where(batch == number))
-
     def read(self) -> DataFrame:
         """The current sums, with a null sex for counts that have none."""
         return TOTALS.read(self._output.current())
@@ -96,11 +103,22 @@ class CaseTotals:
             return TOTALS.compact(draft)
 
 
-def delivered_files(lines: DataFrame) -> DataFrame:
-    """Each file with the range of its line numbers and the time at which it was complete."""
+def load_incrementally(
+    history: DataFrame, lines: DataFrame, output_dir: str, batches: int = 3
+) -> DataFrame:
+    """Bring the stored totals up to date with the deliveries, and return those that have a sex."""
+    totals = CaseTotals(lines.sparkSession, output_dir)
+    totals.start_from(history)
+    totals.add_files(lines, batches)
+    return totals.compact().where("sex IS NOT NULL")
+
+
+def _delivered_files(lines: DataFrame) -> DataFrame:
+    """Each file with the range of its line numbers and the times its arrival began and ended."""
     return lines.groupBy("file_id").agg(
         F.min("line_no").alias("first_line"),
         F.max("line_no").alias("last_line"),
+        F.min("received_at").alias("started_at"),
         F.max("received_at").alias("received_at"),
     )
 
@@ -115,16 +133,6 @@ def _lines_of(files: DataFrame, lines: DataFrame) -> DataFrame:
     return in_blocks.join(blocks, ["file_id", "block"], "left_semi").drop("block")
 
 
-def load_incrementally(
-    history: DataFrame, lines: DataFrame, output_dir: str, batches: int = 3
-) -> DataFrame:
-    """Bring the stored totals up to date with the deliveries, and return those that have a sex."""
-    totals = CaseTotals(lines.sparkSession, output_dir)
-    totals.start_from(history)
-    totals.add_in_batches(lines, batches)
-    return totals.compact().where("sex IS NOT NULL")
-
-
 def _stored_records(lines: DataFrame, counts: Sequence[str] = CASE_COUNTS) -> DataFrame:
     """Parsing is the costliest step by far, so it is done once for all outputs."""
     return materialize(deliveries.parse_records(lines, counts))

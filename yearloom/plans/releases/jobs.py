@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from yearloom.functions.numbers import any_present
 from yearloom.operators.joins import exclude_flagged
-from yearloom.operators.partitioning import time_batch
+from yearloom.operators.partitioning import time_spans
 from yearloom.plans.emissions.extract import IndicatorExtract, of_metrics
 from yearloom.plans.emissions.metrics import METRICS
 from yearloom.plans.releases import feed as releases
@@ -77,9 +77,8 @@ def merge_releases(
     """Bring the stored panel up to date with the feed, in order of arrival, and return it."""
     panel = RevisedPanel(feed.sparkSession, output_dir)
     panel.start_from(extract.panel())
-    batch = time_batch(feed, "received_at", batches)
-    for number in range(batches):
-        panel.merge(feed.where(batch == number), extract.economies)
+    for in_batch in time_spans(feed, "received_at", batches):
+        panel.merge(feed.where(in_batch), extract.economies)
     panel.compact()
     return panel.read()
 
