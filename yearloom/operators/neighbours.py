@@ -101,15 +101,15 @@ def _cuts_of_crowded_cells(sites: DataFrame, dimensions: int, limit: int) -> Dat
         .agg(F.expr("count(*) AS n_sites"), F.expr(f"array({axes}) AS axes"))
         .where(f"n_sites > {limit}")
     )
-    # A cut at the upper end separates nothing. If ties put every quantile there, halve the axis.
+    # A cut at the upper end separates nothing. If ties put every quantile there, cut just below.
+    just_below = "greatest(low, high - abs(high) * 1e-15 - 1e-300)"
     return (
         crowded.selectExpr("cell", "axes", "inline(array(array_max(axes)))")
         .withColumn("inner", F.expr("array_distinct(filter(quantiles, cut -> cut < high))"))
-        .withColumn("half", F.expr("coalesce(nullif(low + width / 2, high), low)"))
         .selectExpr(
             "cell",
             "axis",
-            "IF(array_size(inner) > 0, inner, array(half)) AS cuts",
+            f"IF(array_size(inner) > 0, inner, array({just_below})) AS cuts",
             "aggregate(axes.width, 0D, (total, side) -> total + side * side) AS diagonal",
         )
     )

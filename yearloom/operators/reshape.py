@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +47,16 @@ def conform(table: DataFrame, schema: str, defaults: Mapping | None = None) -> D
     return table.select(*columns)
 
 
+def append_rows(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all tables, repeats included, with columns matched by name."""
+    return reduce(DataFrame.unionByName, tables)
+
+
+def append_tagged(name: str, tables: Iterable[tuple[str, DataFrame]]) -> DataFrame:
+    """:func:`append_rows` for (tag, table) pairs, with the tag in a new first column."""
+    return append_rows(table.select(F.lit(tag).alias(name), "*") for tag, table in tables)
+
+
 def unpivot(
     wide: DataFrame,
     keep: Sequence[str],

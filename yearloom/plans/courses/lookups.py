@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from yearloom.functions.arrays import array_length, join_head, join_present, unpack
 from yearloom.functions.text import default_if_blank, first_words, label
-from yearloom.operators.reshape import flatten_children
+from yearloom.operators.reshape import append_tagged, flatten_children
 from yearloom.plans.courses import sessions, weeks
 from yearloom.plans.courses.sessions import read_sessions
 from yearloom.plans.courses.weeks import read_weeks
@@ -15,13 +15,10 @@ from yearloom.plans.courses.weeks import read_weeks
 
 def all_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weeks and sessions of all courses in one list, pasted entries included."""
-    planned = read_weeks(spark, data_dir).selectExpr(
-        "'weeks' AS page", "course_id", "week_no AS number", "title"
-    )
-    practised = read_sessions(spark, data_dir).selectExpr(
-        "'sessions' AS page", "course_id", "session_no AS number", "title"
-    )
-    return planned.unionByName(practised)
+    planned = read_weeks(spark, data_dir).withColumnRenamed("week_no", "number")
+    practised = read_sessions(spark, data_dir).withColumnRenamed("session_no", "number")
+    shared = ["course_id", "number", "title"]
+    return append_tagged("page", [("weeks", planned[shared]), ("sessions", practised[shared])])
 
 
 def weeks_behind_tabs(spark: SparkSession, data_dir: str) -> DataFrame:

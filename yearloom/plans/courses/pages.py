@@ -96,7 +96,9 @@ def _document() -> Column:
     )
 
 
-def _entries(rows: DataFrame, page: str, tab: Column, heading: Column, summary, content):
+def _entries(
+    rows: DataFrame, page: str, tab: Column, heading: Column, summary: Column, content: Column
+) -> DataFrame:
     """An entry's three fragments: its tab, its card in the overview and the body of its page."""
     title = escape(F.coalesce(heading, "title", F.lit("Untitled")))
     card_title = _link(_entry_file(F.col("entry_id")), title)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearloom.operators.ordering import number_rows_per_group
+from yearloom.operators.reshape import append_tagged
 from yearloom.plans.courses import sessions as session_plans
 from yearloom.plans.courses import weeks as week_plans
 
@@ -14,23 +15,15 @@ OVERVIEW_ID, OVERVIEW_LABEL = "overview", "Overview"
 
 def tab_bars(weeks: DataFrame, sessions: DataFrame) -> DataFrame:
     """Per page and course: the overview tab at position 0, then a tab per entry in page order."""
-    week_tabs = weeks.withColumns(
-        {
-            "page": F.lit("weeks"),
-            "tab_id": F.expr("string(week_no)"),
-            "label": week_plans.tab_label(),
-        }
+    entry = ["course_id", "entry_id"]
+    week_tabs = weeks.select(
+        *entry, F.expr("string(week_no) AS tab_id"), week_plans.tab_label().alias("label")
     )
-    session_tabs = sessions.withColumns(
-        {
-            "page": F.lit("sessions"),
-            "tab_id": session_plans.tab_id(),
-            "label": session_plans.tab_label(),
-        }
+    session_tabs = sessions.select(
+        *entry, session_plans.tab_id().alias("tab_id"), session_plans.tab_label().alias("label")
     )
+    entries = append_tagged("page", [("weeks", week_tabs), ("sessions", session_tabs)])
     bar = ["page", "course_id"]
-    columns = [*bar, "entry_id", "tab_id", "label"]
-    entries = week_tabs.select(*columns).unionByName(session_tabs.select(*columns))
     numbered = number_rows_per_group(entries, bar, ["entry_id"], "position")
     # Each bar's first entry brings the overview tab along, which saves a pass over the courses.
     own = "struct(int(position) AS position, tab_id, label)"

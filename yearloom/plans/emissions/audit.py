@@ -9,6 +9,7 @@ from yearloom.operators.joins import broadcast_if_small
 from yearloom.operators.reshape import unpivot
 from yearloom.plans.emissions.extract import of_metrics, usable_cell, year_columns
 from yearloom.plans.emissions.metrics import METRICS
+from yearloom.sources.tables import Load
 
 # Each issue with its condition on an economy's summary.
 _ISSUES = {
@@ -23,6 +24,16 @@ _ISSUES = {
 }
 
 
+def load_summary(load: Load) -> DataFrame:
+    """One row: whether a tolerant load found its source, what it gave and what went wrong."""
+    return load.table.agg(
+        F.lit(load.error is None).alias("loaded"),
+        F.count("*").alias("n_rows"),
+        F.lit(len(load.table.columns)).alias("n_columns"),
+        F.lit(load.error).cast("string").alias("error_text"),
+    )
+
+
 def load_issues(
     wide: DataFrame, economies: DataFrame, region_labels: DataFrame, income_labels: DataFrame
 ) -> DataFrame:

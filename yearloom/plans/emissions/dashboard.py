@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +16,7 @@ from yearloom.functions.choices import is_chosen, is_chosen_if_any
 from yearloom.functions.text import is_non_blank, label
 from yearloom.operators.ordering import number_rows, number_rows_per_group
 from yearloom.operators.ranking import first_rows, largest_first, position_by_total
+from yearloom.operators.reshape import append_tagged
 from yearloom.operators.summaries import distinct_values
 from yearloom.plans.emissions.metrics import (
     LAST_SETTLED_YEAR,
@@ -168,11 +168,9 @@ def opening_view(panel: DataFrame, year: int | None, metric: Metric = TOTAL) ->
         "top": on_map.orderBy(*largest_first("value", "iso3")).limit(LEADERBOARD_SIZE),
         "trend": default_trends(panel, year, metric),
     }
-    tagged = (
-        rows.select(F.lit(name).alias("section"), "iso3", "country", "year", "value")
-        for name, rows in sections.items()
-    )
-    return reduce(DataFrame.unionByName, tagged)
+    layout = ["iso3", "country", "year", "value"]
+    parts = ((name, rows.select(*layout)) for name, rows in sections.items())
+    return append_tagged("section", parts)
 
 
 def raw_data(panel: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from yearloom.functions.numbers import nan_to_null
 from yearloom.functions.text import is_non_blank
 from yearloom.operators.joins import exclude_flagged
 from yearloom.operators.ordering import number_rows
-from yearloom.operators.reshape import drop_missing, unpivot
+from yearloom.operators.reshape import append_tagged, drop_missing, unpivot
 from yearloom.plans.emissions import dashboard, jobs
 from yearloom.plans.emissions.dashboard import Scope
 from yearloom.plans.emissions.economies import read_coded_economies, read_labelled_economies
@@ -81,14 +81,11 @@ def economies_with_region(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry of the two label tables, with the number of economies that carry its code."""
     kinds = ["region", "income"]
-    regions, incomes = (
-        read_table(spark, data_dir, f"{kind}_labels").select(F.lit(kind).alias("kind"), "*")
-        for kind in kinds
-    )
+    labels = append_tagged("kind", ((k, read_table(spark, data_dir, f"{k}_labels")) for k in kinds))
     columns = [f"{kind}_code" for kind in kinds]
     codes = unpivot(economy_list(spark, data_dir), [], columns, "code", kind=kinds)
     usage = codes.groupBy("kind", "code").agg(F.count("*").alias("n_economies"))
-    return regions.unionByName(incomes).join(usage, ["kind", "code"], "left").fillna(0)
+    return labels.join(usage, ["kind", "code"], "left").fillna(0)
 
 
 def panel_shape(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,11 @@ panel is built. Where a year is optional, ``None`` means the year that the dashb
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from yearloom.operators.reshape import append_rows, append_tagged
 from yearloom.operators.sampling import stratified_sample
 from yearloom.plans.cases.returns import read_returns, yearly_totals
 from yearloom.plans.emissions import audit, dashboard, history, jobs, models, summaries, views
@@ -90,7 +90,7 @@ def scope_kpis(
 ) -> DataFrame:
     """One year's headline figures per scope and metric."""
     panel, year = IndicatorExtract.read(spark, data_dir).panel_of_year(year)
-    return reduce(DataFrame.unionByName, (dashboard.kpis(panel, year, s, metrics) for s in scopes))
+    return append_rows(dashboard.kpis(panel, year, scope, metrics) for scope in scopes)
 
 
 def map_snapshot(
@@ -108,11 +108,8 @@ def map_snapshot(
 def country_leaderboard(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """One year's ten largest emitters by each metric, with their places in the bar chart."""
     panel, year = _coded(spark, data_dir).panel_of_year(year)
-    boards = (
-        dashboard.leaderboard(panel, year, metric).select(F.lit(metric.name).alias("metric"), "*")
-        for metric in METRICS
-    )
-    return reduce(DataFrame.unionByName, boards)
+    boards = ((metric.name, dashboard.leaderboard(panel, year, metric)) for metric in METRICS)
+    return append_tagged("metric", boards)
 
 
 def country_trends(
@@ -136,14 +133,9 @@ def default_comparison(
     """Per scope, the whole histories of the five largest emitters of one year."""
     extract = IndicatorExtract.read(spark, data_dir)
     one_year, year = extract.panel_of_year(year)
-    leaders = (
-        dashboard.default_countries(one_year, year, metric, scope).select(
-            F.lit(scope.name).alias("scope"), "country"
-        )
-        for scope in scopes
-    )
+    leaders = ((s.name, dashboard.default_countries(one_year, year, metric, s)) for s in scopes)
     # Five names per scope. Knowing them lets the second scan skip all other economies.
-    picks = set(reduce(DataFrame.unionByName, leaders).collect())
+    picks = set(append_tagged("scope", leaders).select("scope", "country").collect())
     picked = tables.literal_table(spark, map(Row.asDict, picks), "scope string, country string")
     lines = dashboard.measure(extract.narrowed_to({p.country for p in picks}).panel(), metric)
     return lines.join(F.broadcast(picked), "country").select("scope", *lines.columns)
@@ -283,12 +275,11 @@ def label_outage_drill(spark: SparkSession, data_dir: str) -> DataFrame:
         "income_missing": new_folder(spark, "absent-labels"),
     }
     outcomes = (
-        label_economies(economies, load_labels(spark, regions, incomes)).selectExpr(
-            f"'{scenario}' AS scenario", "iso3 AS id", "region", "income_group"
-        )
+        (scenario, label_economies(economies, load_labels(spark, regions, incomes)))
         for scenario, incomes in income_sources.items()
     )
-    return reduce(DataFrame.unionByName, outcomes)
+    labelled = append_tagged("scenario", outcomes)
+    return labelled.selectExpr("scenario", "iso3 AS id", "region", "income_group")
 
 
 def extract_outage_drill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -298,16 +289,8 @@ def extract_outage_drill(spark: SparkSession, data_dir: str) -> DataFrame:
         "present": tables.table_path(data_dir, "indicator_wide"),
         "absent": new_folder(spark, "absent-extract"),
     }
-    outcomes = []
-    for scenario, path in sources.items():
-        table, error = tables.load(spark, path, schema, empty_if_missing=True)
-        outcomes.append(
-            table.agg(
-                F.lit(scenario).alias("scenario"),
-                F.lit(error is None).alias("loaded"),
-                F.count("*").alias("n_rows"),
-                F.lit(len(table.columns)).alias("n_columns"),
-                F.lit(error).cast("string").alias("error_text"),
-            )
-        )
-    return reduce(DataFrame.unionByName, outcomes)
+    outcomes = (
+        (scenario, audit.load_summary(tables.load(spark, path, schema, empty_if_missing=True)))
+        for scenario, path in sources.items()
+    )
+    return append_tagged("scenario", outcomes)

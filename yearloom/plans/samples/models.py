@@ -34,6 +34,12 @@ def _records_of(files: DataFrame, dataset: str, **columns: Column) -> DataFrame:
     return chosen.select("file_id", "line_no", *(v.alias(name) for name, v in columns.items()))
 
 
+def visitor_features() -> Column:
+    """The input of the stored purchase model, from the columns ``age`` and ``income``."""
+    # Incomes have a long tail, and one mistyped value must not set a feature's scale.
+    return array_to_vector(F.array(clamp("age", 0, 120), F.log(clamp("income", 1e3, 1e9))))
+
+
 def score_visitors(files: DataFrame, output_dir: str) -> DataFrame:
     """Learn from age and income who buys, publish the ``model`` and score everyone with it."""
     visitors = _records_of(
@@ -45,9 +51,9 @@ def score_visitors(files: DataFrame, output_dir: str) -> DataFrame:
     ).dropna(subset=["age", "income"])
     split = f"""CASE WHEN actual IS NULL THEN 'unlabelled'
                      WHEN line_no % {TEST_EVERY} = 0 THEN 'test' ELSE 'train' END"""
-    # Incomes have a long tail, and one mistyped value must not set a feature's scale.
-    features = array_to_vector(F.array(clamp("age", 0, 120), F.log(clamp("income", 1e3, 1e9))))
-    described = materialize(visitors).withColumns({"split": F.expr(split), "features": features})
+    described = materialize(visitors).withColumns(
+        {"split": F.expr(split), "features": visitor_features()}
+    )
     result = ["file_id", "line_no", "split", "actual"]
 
     training = described.where("split = 'train'")

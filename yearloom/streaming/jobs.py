@@ -157,9 +157,9 @@ class RegionTotals(StreamJob):
         return usable_releases(of_metrics(stream, [TOTAL]))
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
+        added = self._WINNERS.upsert(draft, winners(batch))
         # Years have four digits, which bounds this list.
-        touched = is_chosen("year", batch.agg(F.collect_set("year")).first()[0])
-        self._WINNERS.upsert(draft, winners(batch))
+        touched = is_chosen("year", added.agg(F.collect_set("year")).first()[0])
         values = self._WINNERS.read(draft).where(touched).where("value IS NOT NULL")
         totals = (
             lookup_unless_flagged(values, self._economies, "economy", "is_aggregate")
