@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from yearloom.functions.columns import literal_array
 from yearloom.functions.text import is_non_blank
 from yearloom.operators.joins import lookup_unless_flagged
-from yearloom.operators.ranking import first_rows_per_group, largest_first
+from yearloom.operators.ranking import contenders, first_rows_per_group, largest_first
 from yearloom.plans.emissions.dashboard import LEADERBOARD_SIZE
 from yearloom.plans.emissions.metrics import METRICS, by_metric
 from yearloom.sources.tables import literal_table
@@ -61,7 +61,8 @@ def regional_leaderboards(panel: DataFrame, size: int = LEADERBOARD_SIZE) -> Dat
     """The largest emitters of every named region, year and metric, with their ``rank``."""
     rows = by_metric(panel.where(is_non_blank("region")), ["region", "year", "iso3", "country"])
     board = ["region", "year", "metric"]
-    ranked = first_rows_per_group(rows, board, largest_first("value", "iso3"), size, "rank")
+    shortlist = contenders(rows, board, "value", "iso3", size)
+    ranked = first_rows_per_group(shortlist, board, largest_first("value", "iso3"), size, "rank")
     return ranked.select(*board, "rank", "iso3", "country", "value")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from yearloom.functions.arrays import array_length
 from yearloom.functions.choices import choice_keys, is_chosen, value_keys
 from yearloom.operators.joins import salted_join
-from yearloom.operators.ranking import first_rows_per_group, largest_first
+from yearloom.operators.ranking import contenders, first_rows_per_group, largest_first
 from yearloom.plans.emissions.dashboard import COMPARISON_SIZE, LEADERBOARD_SIZE
 from yearloom.plans.emissions.metrics import METRICS, TOTAL, by_metric
 from yearloom.sources.scratch import materialize
@@ -79,7 +79,8 @@ def _leading_rows(views: DataFrame, panel: DataFrame, size: int, keep_missing: b
     order = largest_first("value", "iso3")
     described = ["iso3", "country", "year", "region", "income_group"]
     rows = by_metric(panel, described, keep_missing=keep_missing)
-    finest = first_rows_per_group(rows, _FINEST_CELL, order, size)
+    shortlist = contenders(rows, _FINEST_CELL, "value", "iso3", size)
+    finest = first_rows_per_group(shortlist, _FINEST_CELL, order, size)
     cells = first_rows_per_group(_in_all_its_cells(finest), _CELL, order, size)
     ranked = first_rows_per_group(_selected_cells(views, cells), ["view_id"], order, size, "rank")
     return ranked.select("view_id", "metric", "rank", "iso3", "country", "value")

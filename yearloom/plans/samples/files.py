@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearloom.functions import csv
+from yearloom.functions.text import replace_literal
 from yearloom.operators.reshape import flatten_children
 
 LINES_PER_BLOCK = 500
@@ -23,8 +24,8 @@ def parsed_lines(files: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> Da
     Files are cut into blocks of lines, which are dealt out before they are parsed. One huge file
     thus keeps all tasks busy instead of one.
     """
-    text = F.regexp_replace("csv_text", _BYTE_ORDER_MARK, "")
-    lines = files.select("file_id", F.split(text, r"\r?\n").alias("lines"))
+    text = replace_literal(F.regexp_replace("csv_text", _BYTE_ORDER_MARK, ""), "\r\n", "\n")
+    lines = files.select("file_id", F.split(text, "\n").alias("lines"))
     starts = f"sequence(0, array_size(lines) - 1, {lines_per_block})"
     blocks = lines.withColumn("header", csv.split_record(F.get("lines", 0))).selectExpr(
         "file_id",
