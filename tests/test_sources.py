@@ -120,6 +120,21 @@ def test_read_csv_infers_types_past_missing_spellings(spark, tmp_path):
     assert rows(frame) == [(0.2, None, "014", 'x, "y"'), (None, 7, "65", None)]
 
 
+def test_read_csv_does_not_cut_a_long_record_short(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("a,b\n1,2,3\n")
+    with pytest.raises(tables.READ_ERRORS):
+        csv_files.read_csv(spark, str(tmp_path)).collect()
+
+
+def test_files_must_agree_on_their_header(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("a,b\n1,2", "utf-8-sig")
+    (tmp_path / "two.csv").write_text('"a","b"\n1,2')
+    assert csv_files.shared_header(csv_files.read_lines(spark, str(tmp_path))) == ["a", "b"]
+    (tmp_path / "swapped.csv").write_text("b,a\n2,1")
+    with pytest.raises(ValueError, match="do not share"):
+        csv_files.shared_header(csv_files.read_lines(spark, str(tmp_path)))
+
+
 def test_read_lines_numbers_a_file_across_its_splits(spark, many_tasks, tmp_path):
     for name, length in ("long.csv", 2_000), ("short.csv", 3):
         (tmp_path / name).write_text("\n".join(map(str, range(1, length + 1))))
@@ -143,7 +158,7 @@ def test_documents_are_written_under_their_own_names(table, tmp_path):
     documents = {"a/one.html": "é", "a/b/two.gz": "plain", "three.html": ""}
     folder = tmp_path / "odd name #1"
     frame = table("name string, text string", documents.items())
-    write_documents(frame, str(folder), "name", "text")
+    write_documents(frame.coalesce(1), str(folder), "name", "text", files_per_task=1)
     files = [path for path in folder.rglob("*") if path.is_file()]
     assert {str(path.relative_to(folder)): path.read_text("utf-8") for path in files} == documents
 

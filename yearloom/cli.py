@@ -34,8 +34,8 @@ STREAM_JOBS = ("top-series", "latest-values", "region-totals", "release-activity
 def _deliveries(spark: SparkSession, args: Namespace) -> tuple[DataFrame, Sequence[str]]:
     if not args.csv:
         return read_table(spark, args.input, "case_csv_lines"), schemas.CASE_COUNTS
-    counts = csv_files.read_header(spark, args.input)[len(schemas.CASE_KEYS) :]
-    return csv_files.read_lines(spark, args.input), counts
+    lines = csv_files.read_lines(spark, args.input)
+    return lines, csv_files.shared_header(lines)[len(schemas.CASE_KEYS) :]
 
 
 def _import_csv(spark: SparkSession, args: Namespace) -> DataFrame:

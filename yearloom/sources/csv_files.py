@@ -19,13 +19,14 @@ def read_csv(
     schema: str | None = None,
     missing: Sequence[str] = csv.MISSING_SPELLINGS,
 ) -> DataFrame:
-    """Read files that share one header.
+    """Read files that share one header. Another header, or a record of another width, is an error.
 
     Columns named in ``schema`` take its types. The others become bigint, double or string,
     judged by all of their values in one extra pass. Spark's own inference knows only one missing
     spelling, so a stray 'NA' would turn a numeric column into text.
     """
-    raw = spark.read.options(**csv.RFC_4180_OPTIONS).csv(path, header=True, enforceSchema=False)
+    reader = spark.read.options(**csv.RFC_4180_OPTIONS)
+    raw = reader.csv(path, header=True, enforceSchema=False, mode="FAILFAST")
     text = raw.select(*(csv.missing_to_null(column(n), missing).alias(n) for n in raw.columns))
     declared = StructType.fromDDL(schema) if schema else []
     types = {f.name: f.dataType.simpleString() for f in declared}
@@ -63,6 +64,15 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.selectExpr("file_id", "int(line_no) AS line_no", "received_at", "line_text")
 
 
+def shared_header(lines: DataFrame) -> list[str]:
+    """The header of files read by :func:`read_lines`, which must all have the same one."""
+    headers = lines.where("line_no = 1").select(csv.split_record(F.col("line_text"))).distinct()
+    found = [header for (header,) in headers.take(2)]
+    if len(found) != 1 or found[0] is None:
+        raise ValueError(f"the files do not share one well-formed header: {found}")
+    return found[0]
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write files with headers to a new folder: null as nothing and empty text as ``""``.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from urllib.parse import quote
 
@@ -10,8 +11,10 @@ from pyspark.sql import DataFrame
 from yearloom.sources.filesystem import Folder
 
 
-def write_documents(rows: DataFrame, folder: str, path: str, content: str) -> None:
-    """Write the ``content`` column to ``folder/<path column>`` from the executors.
+def write_documents(
+    rows: DataFrame, folder: str, path: str, content: str, files_per_task: int = 50_000
+) -> None:
+    """Write a stored table's ``content`` column to ``folder/<path column>`` from the executors.
 
     A file appears under its name only when it is complete, so a retried or speculative task
     replaces it with the same bytes. Any file system that Arrow supports can be the target.
@@ -42,5 +45,8 @@ def write_documents(rows: DataFrame, folder: str, path: str, content: str) -> No
                 files.move(f"{parent}/{pending_name}", f"{root}/{name}")
         return iter(())
 
-    written = rows.select(path, content).mapInArrow(write, "path string")
-    written.write.format("noop").mode("append").save()
+    # Markup compresses so well that a single input split can hold millions of documents.
+    documents, tasks = rows.select(path, content), math.ceil(rows.count() / files_per_task)
+    if tasks > documents.rdd.getNumPartitions():
+        documents = documents.repartition(tasks, path)
+    documents.mapInArrow(write, "path string").write.format("noop").mode("append").save()

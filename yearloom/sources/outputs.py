@@ -57,10 +57,7 @@ class Edition:
 
     def read(self, name: str) -> DataFrame:
         """All stored rows of a table, under the schema it was written with."""
-        return self._read(name, self.paths(name))
-
-    def _read(self, name: str, paths: list[str]) -> DataFrame:
-        schema = StructType.fromJson(self.schemas[name])
+        paths, schema = self.paths(name), StructType.fromJson(self.schemas[name])
         stored = self.spark.read.schema(schema).parquet(*paths)
         return stored.selectExpr(*map(quoted, schema.names))
 
