@@ -54,7 +54,7 @@ def test_a_plain_csv_file_can_be_tidied(spark, returns_file, tmp_path):
         ("indicator-panel", {"panel"}),
         ("emissions-dashboard --year 2020 --metric co2_per_capita", {"panel", "dashboard"}),
         ("export-panel", {"panel_csv"}),
-        ("merge-releases --batches 1", {"revised_panel"}),
+        ("merge-releases --batches 1 --compact", {"revised_panel"}),
         ("course-site", {"pages", "site"}),
         ("report week_topic_lists", {"week_topic_lists"}),
     ],

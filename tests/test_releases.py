@@ -3,6 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests import awkward
 from tests.support import arrow_table, assert_same_table, rows, run_sql
@@ -77,9 +78,11 @@ def test_streams_resume_after_stops_on_both_sides_of_publishing(
 def test_a_region_total_disappears_with_its_last_value(spark, awkward_dir, tmp_path):
     schema, _ = awkward.TABLES["indicator_feed"]
     arrivals, economies = tmp_path / "arrivals", read_labelled_economies(spark, awkward_dir)
-    job = jobs.RegionTotals(spark, str(tmp_path / "output"), economies)
 
     def totals_after(obs_id, period, value):
+        # Each restart comes with other regions, which must not strand an earlier value.
+        moved = economies.withColumn("region", F.lit(f"Region {obs_id}"))
+        job = jobs.RegionTotals(spark, str(tmp_path / "output"), moved)
         news = awkward.release(obs_id, "AAA", awkward.MT, period, value, f"2025-01-0{obs_id}")
         deliver(arrivals, obs_id, schema, [news])
         return rows(job.run(watch_folder(spark, str(arrivals), schema)), "year", "co2_total")

@@ -66,7 +66,7 @@ def _case_totals(spark: SparkSession, args: Namespace) -> DataFrame:
     """Add the files that are new since the last run to the stored case totals."""
     lines = read_table(spark, args.input, "case_csv_lines")
     history = read_returns(spark, args.input)
-    return case_jobs.load_incrementally(history, lines, args.output, args.batches)
+    return case_jobs.load_incrementally(history, lines, args.output, args.batches, args.compact)
 
 
 def _tidy_cases(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -100,7 +100,7 @@ def _merge_releases(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge the release feed into the stored panel."""
     extract = IndicatorExtract.read(spark, args.input, labelled=False)
     feed = read_table(spark, args.input, "indicator_feed")
-    return release_jobs.merge_releases(extract, feed, args.output, args.batches)
+    return release_jobs.merge_releases(extract, feed, args.output, args.batches, args.compact)
 
 
 def _course_site(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -157,6 +157,7 @@ def build_parser() -> ArgumentParser:
         options.add_argument("--csv", action="store_true", help="the input is CSV files of returns")
     for options in command("case-totals", _case_totals), command("merge-releases", _merge_releases):
         options.add_argument("--batches", type=int, default=3, help="steps to take a backlog in")
+        options.add_argument("--compact", action="store_true", help="end with one Parquet folder")
 
     command("indicator-panel", _indicator_panel)
     command("export-panel", _export_panel)

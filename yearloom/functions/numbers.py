@@ -26,6 +26,18 @@ def clamp(value: ColumnOrName, low: float, high: float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
+def as_exact_multiple(value: Column) -> tuple[Column, Column]:
+    """Split a double into a unit, its power of ten, and a decimal multiple of that unit.
+
+    Sums kept per unit can have a term taken out again without a trace. In a sum of doubles, a
+    value that was far too large would leave its rounding error behind. An infinity is its own unit.
+    """
+    finite = is_finite(value)
+    power_of_ten = F.pow(10, F.greatest(F.floor(F.log10(F.abs(value))), F.lit(-300)))
+    multiple = F.when(finite, value / power_of_ten).otherwise(1).cast("decimal(18, 16)")
+    return F.when(finite, power_of_ten).otherwise(value), multiple
+
+
 def any_present(names: Sequence[str]) -> Column:
     """Whether any of the named columns is non-null in this row."""
     return F.expr(f"coalesce({', '.join([*map(quoted, names), 'NULL'])}) IS NOT NULL")

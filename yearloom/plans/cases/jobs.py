@@ -104,13 +104,16 @@ class CaseTotals:
 
 
 def load_incrementally(
-    history: DataFrame, lines: DataFrame, output_dir: str, batches: int = 3
+    history: DataFrame, lines: DataFrame, output_dir: str, batches: int = 3, compact: bool = True
 ) -> DataFrame:
-    """Bring the stored totals up to date with the deliveries, and return those that have a sex."""
+    """Bring the stored totals up to date with the deliveries, and return those that have a sex.
+
+    Frequent small loads should not ``compact``, which rewrites all totals for their readers' sake.
+    """
     totals = CaseTotals(lines.sparkSession, output_dir)
     totals.start_from(history)
     totals.add_files(lines, batches)
-    return totals.compact().where("sex IS NOT NULL")
+    return (totals.compact() if compact else totals.read()).where("sex IS NOT NULL")
 
 
 def _delivered_files(lines: DataFrame) -> DataFrame:

@@ -50,10 +50,11 @@ def usable_releases(feed: DataFrame) -> DataFrame:
     return named.drop("period_code", "obs_value")
 
 
-def winners(releases: DataFrame, key: Sequence[str] = VALUE_KEY) -> DataFrame:
-    """The ``released_at``, ``obs_id`` and ``value`` that hold for each key, withdrawals too."""
-    best = releases.groupBy(*key).agg(F.expr(f"max({RANKED_RELEASE}) AS winner"))
-    return best.select(*key, "winner.*")
+def winners(releases: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """The release that holds for each value, even a withdrawal, with its ``carried`` columns."""
+    ranked = F.struct(F.expr(RANKED_RELEASE).alias("release"), *carried)
+    best = releases.groupBy(*VALUE_KEY).agg(F.max(ranked).alias("winner"))
+    return best.select(*VALUE_KEY, "winner.release.*", *(f"winner.{name}" for name in carried))
 
 
 def suspect_revisions(feed: DataFrame, panel: DataFrame, factor: float = 5) -> DataFrame:

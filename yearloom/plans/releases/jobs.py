@@ -72,14 +72,22 @@ class RevisedPanel:
 
 
 def merge_releases(
-    extract: IndicatorExtract, feed: DataFrame, output_dir: str, batches: int = 3
+    extract: IndicatorExtract,
+    feed: DataFrame,
+    output_dir: str,
+    batches: int = 3,
+    compact: bool = True,
 ) -> DataFrame:
-    """Bring the stored panel up to date with the feed, in order of arrival, and return it."""
+    """Bring the stored panel up to date with the feed, in order of arrival, and return it.
+
+    Frequent small merges should not ``compact``, which rewrites the panel for its readers' sake.
+    """
     panel = RevisedPanel(feed.sparkSession, output_dir)
     panel.start_from(extract.panel())
     for in_batch in time_spans(feed, "received_at", batches):
         panel.merge(feed.where(in_batch), extract.economies)
-    panel.compact()
+    if compact:
+        panel.compact()
     return panel.read()
 
 

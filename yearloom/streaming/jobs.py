@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from yearloom.functions.choices import is_chosen
+from yearloom.functions.numbers import as_exact_multiple
 from yearloom.operators.joins import lookup_unless_flagged
 from yearloom.operators.ranking import first_rows_per_group, top_groups
+from yearloom.operators.reshape import append_rows
 from yearloom.plans.cases.dashboard import TOP_COUNTRIES, top_series
 from yearloom.plans.cases.jobs import TOTALS
 from yearloom.plans.cases.returns import conform_returns, sums_by_sex
@@ -142,12 +145,11 @@ class ReleaseActivity(_ReleaseTally):
 class RegionTotals(StreamJob):
     """Keeps ``region_totals`` of CO2 by region and year current from the feed.
 
-    The winning releases are stored, and the years that a batch touches are summed again from
-    them. Subtracting revised values instead would let rounding errors pile up, above all after a
-    value that was far too large.
+    The winning releases are stored, each with the region that it was counted in. For every value
+    that a batch touches, the old winner is taken out of the sums and the new one put in.
     """
 
-    _WINNERS = MergedTable("winners", winners)
+    _WINNERS = MergedTable("winners", partial(winners, carried=["region"]))
 
     def __init__(self, spark: SparkSession, output_dir: str, economies: DataFrame):
         super().__init__(spark, output_dir)
@@ -157,18 +159,40 @@ class RegionTotals(StreamJob):
         return usable_releases(of_metrics(stream, [TOTAL]))
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
-        added = self._WINNERS.upsert(draft, winners(batch))
-        # Years have four digits, which bounds this list.
-        touched = is_chosen("year", added.agg(F.collect_set("year")).first()[0])
-        values = self._WINNERS.read(draft).where(touched).where("value IS NOT NULL")
-        totals = (
-            lookup_unless_flagged(values, self._economies, "economy", "is_aggregate")
-            .groupBy(F.expr("coalesce(region, '') AS region"), "year")
-            .agg(F.sum("value").alias(TOTAL.name), F.count("*").alias("reporting"))
+        offered = self._with_regions(winners(batch))
+        earlier = self._WINNERS.read(draft) if draft.has(self._WINNERS.name) else offered.limit(0)
+        added = self._WINNERS.upsert(draft, offered)
+        old = earlier.join(added, list(VALUE_KEY), "left_semi")
+        new = self._WINNERS.merge(old.unionByName(added))
+
+        terms = [_signed_terms(old, -1), _signed_terms(new, 1)]
+        if draft.has("region_sums"):
+            terms.append(draft.read("region_sums"))
+        reporting = F.sum("reporting").alias("reporting")
+        sums = (
+            append_rows(terms)
+            .groupBy("region", "year", "unit")
+            .agg(F.sum("multiple").alias("multiple"), reporting)
         )
-        if draft.has("region_totals"):
-            totals = totals.unionByName(draft.read("region_totals").where(~touched))
-        draft.replace("region_totals", totals)
+        stored = draft.replace("region_sums", sums.where("reporting > 0"))
+        total = F.expr("sum(unit * multiple)").alias(TOTAL.name)
+        draft.replace("region_totals", stored.groupBy("region", "year").agg(total, reporting))
 
     def result(self, edition: Edition) -> DataFrame:
         return edition.read("region_totals")
+
+    def _with_regions(self, releases: DataFrame) -> DataFrame:
+        concerned = self._economies.join(releases, "economy", "left_semi")
+        placed = lookup_unless_flagged(releases, concerned, "economy", "is_aggregate")
+        return placed.fillna("", "region")
+
+
+def _signed_terms(releases: DataFrame, sign: int) -> DataFrame:
+    unit, multiple = as_exact_multiple(F.col("value"))
+    return releases.where("value IS NOT NULL").select(
+        "region",
+        "year",
+        unit.alias("unit"),
+        (multiple * sign).alias("multiple"),
+        F.lit(sign).alias("reporting"),
+    )
