@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearloom.functions.columns import ColumnOrName, literal_array
+from yearloom.operators.joins import broadcast_if_small
 from yearloom.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -60,8 +61,10 @@ def number_rows_per_group(
     figures = [(up_to_run + F.expr("1 - rows - first")).alias("_shift")]
     if size:
         figures.append(F.sum("rows").over(whole_group).alias(size))
+    # With few groups, counting the runs spares the rows a second shuffle.
+    shifts = broadcast_if_small(materialize(summary.select(_RUN, *figures)))
     return (
-        runs.join(summary.select(_RUN, *figures), _RUN, "left")
+        runs.join(shifts, _RUN, "left")
         .withColumn(name, F.expr(f"{_SERIAL} + _shift"))
         .drop(_RUN, _SLICE, _SERIAL, "_shift")
     )
