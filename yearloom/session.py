@@ -1,12 +1,18 @@
-"""The Spark session that the command line, tests and timings run on."""
+"""Session settings that suit the library's jobs. Results do not depend on them."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# The JVM takes very long to optimise the one large method that Spark generates to copy a row of
+# some sixty columns, and runs it ten times slower meanwhile. This limit selects smaller methods.
+WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "4000"}
+
 SETTINGS = {
+    **WIDE_ROW_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -28,3 +34,16 @@ def start_session(
     """Start or reuse a session; master, memory and shuffle width are left to the deployment."""
     chosen = {**SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+
+
+@contextmanager
+def lend_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those settings that the session's owner has left unset."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -6,6 +6,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from yearloom.session import WIDE_ROW_SETTINGS, lend_settings
 from yearloom.sources.scratch import new_folder
 
 
@@ -28,6 +29,7 @@ def replay(spark: SparkSession, path: str, schema: str, batches: int = 3) -> Dat
     if len(table.inputFiles()) < batches:
         path = new_folder(spark, "replay")
         rows_per_file = math.ceil(table.count() / batches)
-        table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+        with lend_settings(spark, WIDE_ROW_SETTINGS):
+            table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
         table = spark.read.schema(schema).parquet(path)
     return watch_folder(spark, path, schema, math.ceil(len(table.inputFiles()) / batches))

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from yearloom.session import lend_settings
 from yearloom.sources.outputs import Draft, OutputFolder
 
 # No row is ever too late for these jobs, so their state only grows and must not live on the heap.
@@ -49,19 +49,6 @@ def publish_batches(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(publish).trigger(**trigger)
-    with _state_on_disk(stream.sparkSession):
+    # A query copies the session's settings when it starts.
+    with _settings_lock, lend_settings(stream.sparkSession, _STATE_ON_DISK):
         return writer.start(checkpointLocation=f"{output_dir}/_progress")
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Lend a session the state settings that it lacks; a query copies them when it starts."""
-    with _settings_lock:
-        unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
-        try:
-            for name in unset:
-                spark.conf.set(name, _STATE_ON_DISK[name])
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
