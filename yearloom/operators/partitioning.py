@@ -4,9 +4,28 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Fewer rows than this do not repay the start of a task.
+MIN_TASK_ROWS = 1_000
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def task_share(spark: SparkSession, n_rows: int, most: int) -> int:
+    """The rows that one task should get of ``n_rows``: an even share, and ``most`` at the most."""
+    return min(most, max(MIN_TASK_ROWS, -(-n_rows // shuffle_width(spark))))
+
+
+def deal_groups(rows: DataFrame, group: str, n_groups: int) -> DataFrame:
+    """Deal groups numbered from 0 to the tasks in turn; a hash would leave some tasks idle."""
+    tasks = max(1, min(n_groups, shuffle_width(rows.sparkSession)))
+    return rows.repartitionById(tasks, group)
+
 
 def spread(scan: DataFrame, *row_key: str) -> DataFrame:
     """Give every core a share of a scan whose rows are costly to process.

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import math
-import re
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 
@@ -19,8 +17,9 @@ def write_documents(
     A file appears under its name only when it is complete, so a retried or speculative task
     replaces it with the same bytes. Any file system that Arrow supports can be the target.
     """
-    location = Folder(rows.sparkSession, folder).create()
-    uri = quote(re.sub(r"\As3[an]:", "s3:", location), safe="/:@")
+    target = Folder(rows.sparkSession, folder)
+    target.create()
+    uri = target.arrow_uri()
 
     # Defined here so that it is shipped whole and executors need not have the package installed.
     def write(batches):

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from urllib.parse import quote
+
 from pyspark.sql import SparkSession
 
 
@@ -15,10 +18,14 @@ class Folder:
         self._root = self._fs.makeQualified(location)
         self.path: str = self._root.toString()
 
-    def create(self) -> str:
-        """Make the folder, and return where it really lies if its path leads through a mount."""
+    def create(self) -> None:
+        """Make the folder if it does not exist."""
         self._fs.mkdirs(self._root)
-        return self._fs.resolvePath(self._root).toString()
+
+    def arrow_uri(self) -> str:
+        """The address by which Arrow finds this existing folder: it knows no Hadoop mounts."""
+        location = self._fs.resolvePath(self._root).toString()
+        return quote(re.sub(r"\As3[an]:", "s3:", location), safe="/:@")
 
     def names(self) -> list[str]:
         """The names of the folder's entries; none if it does not exist."""

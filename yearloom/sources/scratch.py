@@ -8,8 +8,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from yearloom.session import lend_settings
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Without this, shuffle files outlive their query until the JVM happens to collect its garbage.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _setup_lock = threading.Lock()
 
 
@@ -39,3 +44,16 @@ def materialize(table: DataFrame) -> DataFrame:
     """Compute a table once into the shared folder, keeping its partitions and row order."""
     shared_folder(table.sparkSession)
     return table.checkpoint()
+
+
+def store(table: DataFrame, purpose: str) -> DataFrame:
+    """Compute a table once into the shared folder as Parquet, and release its shuffle files.
+
+    Unlike a checkpoint it is compressed, can be read by column, and has a size that Spark knows
+    when it chooses a join. Partitions and row order are not kept.
+    """
+    spark = table.sparkSession
+    path = new_folder(spark, purpose)
+    with lend_settings(spark, _RELEASE_SHUFFLES):
+        table.write.parquet(path, compression="zstd")
+    return spark.read.schema(table.schema).parquet(path)
