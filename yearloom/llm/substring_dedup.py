@@ -117,8 +117,9 @@ def _shared_suffixes(docs: DataFrame, window: int, seed_words: int) -> DataFrame
             for chunk in text_chunks(batch["text"]):
                 yield from _suffix_batches(batch[chunk], window, seed_words)
 
-    schema = sharing.select(*ROW_KEY).schema.toDDL() + ", position long, before string, after string"
-    return sharing.mapInArrow(take_suffixes, schema).select("*", _digest())
+    owner = sharing.select(*ROW_KEY).schema.toDDL()
+    schema = f"{owner}, position long, before string, after string"
+    return sharing.mapInArrow(take_suffixes, schema).select("*", _digest(), F.lit(1).alias("count"))
 
 
 def _suffix_batches(rows: pa.RecordBatch, window: int, seed_words: int) -> Iterator[pa.RecordBatch]:
@@ -145,15 +146,17 @@ def _spans(
 ) -> DataFrame:
     """The ``owner`` columns, ``start`` and ``stop`` of each stored suffix that lies in a repeat.
 
-    Suffixes that share a repeat must have their first ``max_prefix`` words in common.
+    A row stands for ``count`` occurrences. Suffixes that share a repeat must have their first
+    ``max_prefix`` words in common.
     """
-    distinct = store(suffixes.groupBy("digest", "before", "after").count(), "distinct-suffixes")
+    merged = suffixes.groupBy("digest", "before", "after").agg(F.sum("count").alias("count"))
+    distinct = store(merged, "distinct-suffixes")
     n_suffixes = distinct.count()
     capacity = task_share(suffixes.sparkSession, n_suffixes, group_suffixes)
     fitting, crowded = split_by_prefix(distinct, capacity, max_prefix)
     reach = _read_subtrees(fitting, max(1, math.ceil(n_suffixes / capacity)), window)
     if crowded is not None:
-        reach = reach.unionByName(_crowded_reach(crowded, window, max_prefix, group_suffixes))
+        reach = reach.unionByName(_crowded_reach(crowded, window, group_suffixes))
     places = suffixes.select("digest", *owner, "position")
     salt = ", ".join([*owner, "position"])
     found = salted_join(places, store(reach, "repeat-reach"), ["digest"], salt)
@@ -204,27 +207,26 @@ def _read_subtrees(suffixes: DataFrame, n_groups: int, window: int) -> DataFrame
     )
 
 
-def _crowded_reach(
-    crowded: DataFrame, window: int, prefix_words: int, group_suffixes: int
-) -> DataFrame:
+def _crowded_reach(crowded: DataFrame, window: int, group_suffixes: int) -> DataFrame:
     """The same for suffixes whose longest permitted prefix is too frequent for one subtree.
 
-    If that prefix is a whole window, it is itself a deep node. Otherwise it is a stock phrase in
-    ever different surroundings, and each suffix is replaced by one for each of its windows: those
-    have nothing before them, so their prefixes may grow to any length.
+    Such a prefix is a stock phrase in ever different surroundings. Each suffix is replaced by one
+    for each of its windows. Those have nothing before them, so their prefixes may grow to a whole
+    window, which only one distinct suffix can have.
     """
-    if prefix_words == window:
-        return crowded.selectExpr("digest", "0L AS back", f"{window}L AS ahead")
     words = crowded.selectExpr(
         "digest AS anchor",
+        "count",
         "size(array_remove(split(before, ' '), '')) AS n_before",
         "array_remove(split(concat_ws(' ', before, after), ' '), '') AS words",
     )
-    windows = words.selectExpr("*", f"explode(sequence(0, size(words) - {window})) AS at").selectExpr(
+    starts = words.selectExpr("*", f"explode(sequence(0, size(words) - {window})) AS start")
+    windows = starts.selectExpr(
         "anchor",
-        "CAST(at - n_before AS LONG) AS position",
+        "count",
+        "CAST(start - n_before AS LONG) AS position",
         "'' AS before",
-        f"array_join(slice(words, at + 1, {window}), ' ') AS after",
+        f"array_join(slice(words, start + 1, {window}), ' ') AS after",
     )
     windows = store(windows.select("*", _digest()), "suffixes")
     spans = _spans(windows, ["anchor"], window, window, group_suffixes)
