@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 # The JVM takes very long to optimise the one large method that Spark generates to copy a row of
@@ -36,6 +38,15 @@ def start_session(
     return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
 
 
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's or package's code along with the tasks that call it.
+
+    Executors then need not have this library installed, as long as that code uses no other of its
+    modules.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 @contextmanager
 def lend_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, those settings that the session's owner has left unset."""
