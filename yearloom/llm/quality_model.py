@@ -8,7 +8,7 @@ on out-of-fold scores turns the result into a probability. All labelled rows are
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -122,7 +122,7 @@ def fit_quality_model(
     examples: DataFrame,
     n_frequencies: int = 128,
     bandwidth: float = 1.25,
-    ridge: float = 0.1,
+    penalties: Sequence[float] = (1.0, 0.1, 0.01, 0.001),
     seed: int = 0,
 ) -> QualityModel:
     """Fit a model to rows of ``statistics`` and ``label``, which runs from 0 to 1.
@@ -130,6 +130,7 @@ def fit_quality_model(
     The table is read three times, so it should be a stored one. Rows with a null in either are
     left out, and repeated rows count repeatedly. Without examples every score is 0.5, and with one
     class it is that class. ``bandwidth`` is the kernel's, in standard deviations per statistic.
+    Of the ridge ``penalties``, the one with the least out-of-fold error is used.
     """
     examples = examples.select("statistics", F.col("label").cast("double")).dropna()
     # Copies of a document share a fold, or each would vouch for the other.
@@ -147,17 +148,23 @@ def fit_quality_model(
     if count == 0:
         return QualityModel(features, np.zeros(features.width), np.zeros(1), np.full(1, 0.5))
 
-    def solve(equations: np.ndarray) -> np.ndarray:
+    by_fold = _normal_equations(examples, features)
+    whole, identity = by_fold.sum(axis=0), np.eye(features.width)
+
+    def solve(equations: np.ndarray, penalty: float) -> np.ndarray:
         """The weights, shrunk towards the constant that predicts the mean label."""
-        towards = prior * np.eye(features.width)[-1]
         gram, moments = equations[:, :-1], equations[:, -1]
-        return np.linalg.solve(gram + ridge * np.eye(features.width), moments + ridge * towards)
+        return np.linalg.solve(gram + penalty * identity, moments + penalty * prior * identity[-1])
 
-    by_fold = _normal_equations(examples, features)
-    whole = by_fold.sum(axis=0)
-    without_fold = np.array([solve(whole - part) for part in by_fold])
+    def out_of_fold_error(penalty: float) -> float:
+        """The squared error less a constant, which the folds' equations give without a pass."""
+        fits = ((solve(whole - part, penalty), part) for part in by_fold)
+        return sum(weights @ part @ np.append(weights, -2) for weights, part in fits)
+
+    chosen = min(penalties, key=out_of_fold_error)
+    without_fold = np.array([solve(whole - part, chosen) for part in by_fold])
     curve = isotonic_curve(*_out_of_fold_counts(examples, features, without_fold))
-    return QualityModel(features, solve(whole), *curve)
+    return QualityModel(features, solve(whole, chosen), *curve)
 
 
 def _normal_equations(examples: DataFrame, features: FourierFeatures) -> np.ndarray:
