@@ -97,8 +97,9 @@ class Mix:
         id, text and source get the same number of copies.
         """
         rated = _rated(_with_plan(measured, self.plan, self.n_sources), self.max_copies)
-        rounds_up = F.expr("coalesce(priority < cutoff OR priority = closer, false)")
-        copies = (F.floor("rate") + rounds_up.cast("long")).alias("copies")
+        rounds_up = """IF(closer < cutoff, priority <= cutoff AND priority != closer,
+                          priority < cutoff OR priority = closer)"""
+        copies = F.expr(f"floor(rate) + IF({rounds_up}, 1, 0) AS copies")
         return rated.select(*measured.columns, "source_size", "target", "rate", copies)
 
     def apply(self, docs: DataFrame, source: str = "source") -> DataFrame:
@@ -212,8 +213,9 @@ def _plan_rounding(
     """Add each source's ``cutoff`` and ``closer``.
 
     Documents are rounded up in order of priority until the one at the cutoff would overshoot the
-    target. Of that one and the rest, the closer is the one that best fills the remaining gap. Sums
-    per band of priorities locate the cutoff, so that only one band's documents are sorted.
+    target. The closer is the one document that best closes the gap: a later one by being added, or
+    an earlier one by giving way to that at the cutoff. Sums per band of priorities locate the
+    cutoff, so that only one band's documents are sorted.
     """
 
     def rated(plan: DataFrame) -> DataFrame:
@@ -224,18 +226,23 @@ def _plan_rounding(
         return _stored_plan(plan.join(figures, "source_key", "left"), n_sources)
 
     def first_overshoot(rows: DataFrame, order: str, name: str) -> DataFrame:
-        """Where the running ``size`` first exceeds the ``room``, and the room left before it."""
+        """Where the running ``size`` first exceeds the ``room``; that room, and the excess."""
         running = F.sum("size").over(Window.partitionBy("source_key").orderBy(order))
         left = rows.withColumn("room", F.col("room") - running + F.col("size"))
         return (
             left.where("size > room")
             .groupBy("source_key")
-            .agg(F.min(order).alias(name), F.max("room").alias("room"))
+            .agg(
+                F.min(order).alias(name),
+                F.max("room").alias("room"),
+                F.expr("min(size - room) AS excess"),
+            )
         )
 
-    def candidates(rows: DataFrame) -> DataFrame:
+    def candidates(rows: DataFrame, *figures: str) -> DataFrame:
         """Repeated rows have one priority, and are rounded up together."""
-        return rows.groupBy("source_key", "room", "priority").agg(F.sum("size").alias("size"))
+        alike = rows.groupBy("source_key", "room", *figures, "priority")
+        return alike.agg(F.sum("size").alias("size"))
 
     bands = rated(tilts).groupBy("source_key", "target", "band")
     bands = bands.agg(F.sum("size").alias("size"), F.expr("sum(floor(rate) * size) AS certain"))
@@ -246,10 +253,11 @@ def _plan_rounding(
     in_band = candidates(rated(plan).where("band = last_band"))
     plan = extended(tilts, first_overshoot(in_band, "priority", "cutoff"))
 
-    passed_over = candidates(rated(plan).where("priority >= cutoff AND size < 2 * room"))
     closers = (
-        passed_over.where("size < 2 * room")
+        candidates(rated(plan).where("priority IS NOT NULL"), "cutoff", "excess")
+        .withColumn("miss", F.expr("abs(size - IF(priority < cutoff, excess, room))"))
+        .where("miss < room")
         .groupBy("source_key")
-        .agg(F.expr("min_by(priority, struct(abs(size - room), priority)) AS closer"))
+        .agg(F.expr("min_by(priority, struct(miss, priority)) AS closer"))
     )
-    return extended(plan.drop("room").fillna(math.inf, ["cutoff"]), closers)
+    return extended(plan.drop("room", "excess").fillna(math.inf, ["cutoff"]), closers)
