@@ -12,9 +12,6 @@ Intermediate tables are written to the folder in ``spark.checkpoint.dir``, so th
 costs only the tasks that it was running.
 """
 
-import sys
+from yearloom.session import ship_with_tasks
 
-from pyspark import cloudpickle
-
-# The array code that runs in tasks travels with them, so executors need not have this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
