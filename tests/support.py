@@ -76,6 +76,22 @@ def rows(frame, *columns):
     return in_order((frame.select(*columns) if columns else frame).collect())
 
 
+def best_clustering_cost(points, k, starts=60):
+    """The least sum of squared distances that many plain k-means++ runs reach."""
+    random, costs = np.random.default_rng(0), []
+    for _ in range(starts):
+        centres = points[random.integers(len(points), size=1)]
+        while len(centres) < k:
+            odds = np.square(points[:, None] - centres).sum(axis=2).min(axis=1)
+            centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
+        for _ in range(50):
+            distances = np.square(points[:, None] - centres).sum(axis=2)
+            own = distances.argmin(axis=1)
+            centres = np.array([points[own == index].mean(axis=0) for index in np.unique(own)])
+        costs.append(distances.min(axis=1).sum())
+    return min(costs)
+
+
 def run_sql(data_dir, sql):
     """The result of a DuckDB query over the tables of a data folder."""
     with duckdb.connect(config={"threads": 2}) as connection:

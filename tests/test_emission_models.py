@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows, run_sql
+from tests.support import best_clustering_cost, rows, run_sql
+from yearloom.operators import regression
 from yearloom.plans.emissions import models, queries
 from yearloom.plans.emissions.extract import IndicatorExtract
 from yearloom.plans.emissions.queries_sql import INDICATOR_PANEL_SQL
@@ -49,6 +50,7 @@ def test_trajectory_families_are_settled_clusters_of_shapes(spark, generated_dir
     assert distances == pytest.approx(np.linalg.norm(shapes - means[own], axis=1))
     nearest = np.linalg.norm(shapes[:, None] - means[None], axis=2).argmin(axis=1)
     assert np.mean(nearest == own) >= 0.99
+    assert np.square(distances).sum() <= 1.05 * best_clustering_cost(shapes, 5)
 
 
 def test_the_year_index_agrees_with_alternating_means(spark, generated_dir, histories):
@@ -87,6 +89,12 @@ def test_the_nowcast_cannot_see_the_years_that_it_predicts(extract):
     assert after == before
 
 
+def test_the_nowcast_learns_from_the_oldest_years_too(extract):
+    other = replace(extract, wide=extract.wide.withColumn("yr1972", F.col("yr1972") * 1.2))
+    before, after = (rows(models.nowcast(source), "predicted") for source in (extract, other))
+    assert after != before
+
+
 def test_the_nowcast_copes_with_scraps_of_history(spark, awkward_dir):
     found = rows(queries.emission_nowcast(spark, awkward_dir))
     assert Counter(row[0] for row in found) == dict.fromkeys(["AAA", "CCC", "DDD", "GGG", "ZZZ"], 3)
@@ -106,6 +114,12 @@ def test_income_groups_are_learned_without_seeing_the_held_out_ones(extract, his
     assert [row[3] for row in rows(models.classify_income(other))] == [row[3] for row in found]
 
 
+def test_an_income_model_that_has_not_converged_is_refused(extract, monkeypatch):
+    monkeypatch.setattr(regression, "MAX_OPTIMISER_STEPS", 15)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        models.classify_income(extract)
+
+
 @pytest.mark.parametrize("only_code", ["I1", "I3"])
 def test_a_single_known_income_group_is_predicted_for_all(extract, only_code):
     uniform = extract.economies.withColumn("income_group", F.lit(only_code))

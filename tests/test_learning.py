@@ -3,11 +3,11 @@
 import numpy as np
 import pytest
 
-from tests.support import rows
+from tests.support import best_clustering_cost, rows, temporary_settings
 from yearloom.operators import clustering
 from yearloom.operators.clustering import k_means
-from yearloom.operators.neighbours import nearest_neighbours
-from yearloom.operators.regression import least_squares, period_effects
+from yearloom.operators.neighbours import nearest_neighbours, place_in_leaves
+from yearloom.operators.regression import least_squares, period_effects, ridge_weights
 
 
 def point_table(table, points):
@@ -36,36 +36,68 @@ def awkward_points():
     [awkward_points(), np.array([[0.0], [1.0], [1.0]]), np.array([[0.0]])],
     ids=["awkward", "fewer than asked for", "alone"],
 )
-def test_nearest_neighbours_are_exact(table, points):
+def test_neighbours_within_one_leaf_are_exact(table, points):
     frame = point_table(table, points)
-    found = nearest_neighbours(frame, "id", "point", points.shape[1], k=5, sites_per_cell=20)
+    found = nearest_neighbours(frame, "id", "point", points.shape[1], k=5)
     assert rows(found, "id", "rank", "peer", "distance") == list(brute_force_neighbours(points, 5))
 
 
-def test_cells_are_cut_even_where_nearly_all_points_tie_on_the_widest_axis(table):
-    points = np.array([[100.0, step / 100] for step in range(60)] + [[0.0, 0.0]])
-    found = nearest_neighbours(point_table(table, points), "id", "point", 2, 2, sites_per_cell=20)
-    assert rows(found, "id", "rank", "peer", "distance") == list(brute_force_neighbours(points, 2))
+@pytest.mark.parametrize(
+    "points, leaf",
+    [
+        (np.random.default_rng(1).normal(size=(16_000, 10)), 1_024),
+        (np.random.default_rng(2).integers(0, 2, size=(3_000, 10)), 128),
+        (awkward_points(), 40),
+        (np.array([[1e18, step] for step in range(60)]), 30),
+    ],
+    ids=["ten independent axes", "heavy ties", "awkward", "equal projections"],
+)
+def test_a_forest_finds_nine_in_ten_true_neighbours(table, points, leaf):
+    frame = point_table(table, points)
+    found = nearest_neighbours(frame, "id", "point", points.shape[1], 5, sites_per_leaf=leaf)
+    own, rank, peer, distance = zip(*rows(found, "id", "rank", "peer", "distance"))
+    own, peer = (np.array([int(name[1:]) for name in names]) for names in (own, peer))
+    assert rank == (1, 2, 3, 4, 5) * len(points)
+    assert (own != peer).all() and len(set(zip(own, peer))) == len(own)
+    np.testing.assert_allclose(distance, np.linalg.norm(points[own] - points[peer], axis=1))
+    checked = np.random.default_rng(0).integers(len(own), size=1_500)
+    fifth = [np.partition(np.linalg.norm(points - points[i], axis=1), 5)[5] for i in own[checked]]
+    assert np.mean(np.array(distance)[checked] <= np.array(fifth) * (1 + 1e-12)) >= 0.9
+
+
+def test_even_the_smallest_leaves_give_every_point_its_peers(table):
+    frame = point_table(table, np.arange(12.0)[:, None])
+    assert nearest_neighbours(frame, "id", "point", 1, 5, trees=1, sites_per_leaf=2).count() == 60
+
+
+@pytest.mark.parametrize("size", [2_000, 16_000])
+def test_comparisons_per_point_do_not_grow_with_the_points(table, size):
+    sites = point_table(table, np.random.default_rng(4).normal(size=(size, 10))).toDF("id", "vector")
+    leaves = place_in_leaves(sites, 10, trees=2, limit=100).groupBy("cell").count()
+    sizes = np.array(rows(leaves, "count"))
+    assert sizes.sum() == 2 * size and sizes.max() <= 100
 
 
 def test_k_means_finds_planted_groups_however_small(table):
     random = np.random.default_rng(5)
     sizes, centres = [1_500, 900, 500, 90, 2], [[0, 0], [20, 0], [0, 20], [20, 20], [900, 900]]
     points = np.vstack([random.normal(c, size=(n, 2)) for c, n in zip(centres, sizes)])
-    found = rows(k_means(point_table(table, points), ["id"], "point", 2, k=5, sample_size=200))
+    found = rows(k_means(point_table(table, points), ["id"], "point", 2, k=5))
     assert [cluster for _, cluster, _ in found] == np.repeat([1, 2, 3, 4, 5], sizes).tolist()
 
 
 def test_k_means_settles_on_shapeless_data_whatever_the_partitioning(many_tasks, table):
     points = np.random.default_rng(6).uniform(size=(1_000, 3))
     frame = point_table(table, points)
-    _, clusters, distances = zip(*rows(k_means(frame, ["id"], "point", 3, 5, sample_size=300)))
+    _, clusters, distances = zip(*rows(k_means(frame, ["id"], "point", 3, 5)))
     own = np.array(clusters) - 1
     means = np.array([points[own == index].mean(axis=0) for index in range(5)])
     to_means = np.linalg.norm(points[:, None] - means[None], axis=2)
     assert distances == pytest.approx(to_means[np.arange(len(points)), own])
     assert np.mean(to_means.argmin(axis=1) == own) >= 0.99
-    again = k_means(frame.repartition(3), ["id"], "point", 3, 5, sample_size=300)
+    assert np.square(distances).sum() <= 1.05 * best_clustering_cost(points, 5)
+    with temporary_settings(frame.sparkSession, {"spark.sql.shuffle.partitions": "3"}):
+        again = k_means(frame.repartition(5), ["id"], "point", 3, 5)
     assert tuple(cluster for _, cluster, _ in rows(again)) == clusters
 
 
@@ -75,7 +107,14 @@ def test_k_means_makes_no_more_clusters_than_there_are_distinct_points(table):
 
 
 def test_k_means_revives_a_centre_that_has_no_points(table, monkeypatch):
-    monkeypatch.setattr(clustering, "_best_start", lambda *_: [[0.0], [500.0], [900.0]])
+    draw, far_seeds = clustering._draw, [[0.0], [500.0], [900.0]]
+
+    def seed_far_away(sites, centres, number):
+        if number < len(far_seeds):
+            return dict.fromkeys(centres, far_seeds[number])
+        return draw(sites, centres, number)
+
+    monkeypatch.setattr(clustering, "_draw", seed_far_away)
     found = k_means(point_table(table, [[0], [1], [10], [11], [30]]), ["id"], "point", 1, k=3)
     assert [cluster for _, cluster, _ in rows(found)] == [1, 1, 2, 2, 3]
 
@@ -106,6 +145,12 @@ def test_a_constant_target_has_weights_but_no_r2(table):
     assert (found.weights, found.r2) == (pytest.approx([0.1, 0, 0]), None)
 
 
+@pytest.mark.parametrize("copies, weights", [(0, [1, 5]), (2, [2, 5]), (198, [2.98, 5])])
+def test_ridge_weights_move_smoothly_from_the_prior_to_the_rows(table, copies, weights):
+    frame = table("a double, b double, y double", [(1.0, 0.0, 3.0), (1.0, 1.0, None)] * copies)
+    assert ridge_weights(frame, ["a", "b"], "y", [1, 5], strength=2) == pytest.approx(weights)
+
+
 def test_period_effects_agree_with_a_fit_on_dummies(table):
     random = np.random.default_rng(8)
     values, seen = random.normal(size=(40, 6)), random.uniform(size=(40, 6)) < 0.6

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegressionModel
 
-from tests.support import rows, run_sql
+from tests.support import best_clustering_cost, rows, run_sql
 from yearloom.plans.samples import files, models, queries
 from yearloom.plans.samples.queries_sql import CSV_SCAN_SQL
 from yearloom.sources import schemas
@@ -88,3 +88,4 @@ def test_shopper_segments_are_settled_and_tight(spark, generated_dir):
     assert [row[3] for row in found] == pytest.approx(np.linalg.norm(points - means[own], axis=1))
     assert np.mean(np.linalg.norm(points[:, None] - means, axis=2).argmin(axis=1) == own) >= 0.99
     assert np.square(points - means[own]).sum() < 0.15 * np.square(points - points.mean(0)).sum()
+    assert np.square(points - means[own]).sum() <= 1.05 * best_clustering_cost(points, 5)

@@ -1,43 +1,43 @@
-"""Repeatable k-means.
+"""Repeatable k-means over all points.
 
 MLlib's k-means depends on how rows are partitioned and makes a single start, which often ends in
-a poor local optimum. Here many starts are tried on a small weighted sample that is drawn by
-hashing, and Lloyd's iterations then refine the best one on all points in Spark. The sample is a
-lightweight coreset (Bachem, Lucic and Krause, KDD 2018), so it does not miss far, small groups.
+a poor local optimum. Here many starts are seeded by k-means++ with hashes for random numbers, and
+every pass over the points advances all of them at once. Only centres and their sums are collected.
 """
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearloom.functions.columns import literal_array
+from yearloom.session import ship_with_tasks
 from yearloom.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
+ship_with_tasks(__name__)
 
-SAMPLE_SIZE = 3_000
-STARTS = 12
-MAX_ITERATIONS = 50
+STARTS = 16
 
-# Iterating stops once no more than this share of the points would still change cluster.
+# A start is settled once no more than this share of the points would still change cluster.
 SETTLED_SHARE = 0.005
 
-Centres = list[list[float]]
 
+class _Split(NamedTuple):
+    """The points divided by their nearest centre. ``means`` omits centres that have no point."""
 
-def k_means(
-    rows: DataFrame,
-    key: Sequence[str],
-    vector: str,
-    dimensions: int,
-    k: int,
-    sample_size: int = SAMPLE_SIZE,
-) -> DataFrame:
+    centres: np.ndarray
+    means: np.ndarray
+    cost: float
+    moved_share: float
+
+
+def k_means(rows: DataFrame, key: Sequence[str], vector: str, dimensions: int, k: int) -> DataFrame:
     """The key of each row, its ``cluster`` and its ``distance`` to the mean of that cluster.
 
     Vectors must be finite. Clusters are numbered from 1 by their smallest key, and there are fewer
@@ -50,22 +50,31 @@ def k_means(
             F.count("*").alias("weight"), F.min(F.struct(*key)).alias("first_key")
         )
     )
-    sample, weights = _coreset(sites, dimensions, sample_size)
-    if not len(sample):
+    if sites.isEmpty():
         return points.selectExpr(*key, "0 AS cluster", "0D AS distance")
-    centres, clusters = _refine(sites, _best_start(sample, weights, k))
-
-    ordered = sorted(clusters.values(), key=lambda cluster: cluster.first_key)
-    numbering = literal_array([cluster.nearest for cluster in ordered], "int")
+    weighted = sites.select("vector", "weight", F.xxhash64("first_key").alias("lot"))
+    # Nine digits hide the noise of distributed sums, so that reruns choose the same start.
+    best = min(_settled_splits(weighted, dimensions, k), key=lambda s: float(f"{s.cost:.9g}"))
+
+    nearest = F.expr(_nearest("centres"))
+    owners = _with_centres(sites, centres=best.centres).groupBy(nearest.alias("nearest"))
+    ordered = sorted(owners.agg(F.min("first_key")).collect(), key=lambda row: row[1])
+    numbering = [cluster.nearest for cluster in ordered]
     return (
-        _with_centres(points, centres=centres, means=[cluster.mean for cluster in ordered])
-        .withColumn("cluster", F.array_position(numbering, F.expr(_nearest("centres"))).cast("int"))
-        .selectExpr(*key, "cluster", f"sqrt({_squared_distance('means[cluster - 1]')}) AS distance")
+        _with_centres(points, centres=best.centres, means=best.means[numbering])
+        .withColumn("cluster", F.array_position(literal_array(numbering, "int"), nearest))
+        .selectExpr(
+            *key,
+            "int(cluster) AS cluster",
+            f"sqrt({_squared_distance('means[cluster - 1]')}) AS distance",
+        )
     )
 
 
-def _with_centres(rows: DataFrame, **lists: Centres) -> DataFrame:
-    return rows.withColumns({name: literal_array(v, "array<double>") for name, v in lists.items()})
+def _with_centres(rows: DataFrame, **lists: np.ndarray) -> DataFrame:
+    return rows.withColumns(
+        {name: literal_array(vectors.tolist(), "array<double>") for name, vectors in lists.items()}
+    )
 
 
 def _squared_distance(centre: str) -> str:
@@ -73,102 +82,107 @@ def _squared_distance(centre: str) -> str:
     return f"aggregate({squares}, 0D, (total, square) -> total + square)"
 
 
-def _closest(centres: str) -> str:
-    option = f"struct({_squared_distance('centre')} AS distance, i AS index)"
-    return f"array_min(transform({centres}, (centre, i) -> {option}))"
-
-
 def _nearest(centres: str) -> str:
-    return f"{_closest(centres)}.index"
-
-
-def _weighted_mean(dimensions: int) -> str:
-    means = (f"sum(weight * vector[{axis}]) / sum(weight)" for axis in range(dimensions))
-    return f"array({', '.join(means)})"
-
-
-def _coreset(sites: DataFrame, dimensions: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """A priority sample that favours heavy and outlying sites, with weights that undo the bias."""
-    square = _squared_distance(f"array_repeat(0D, {dimensions})")
-    mean, mean_square = sites.selectExpr(
-        _weighted_mean(dimensions), f"sum(weight * {square}) / sum(weight)"
-    ).first()
-    if mean_square is None:
-        return np.empty((0, dimensions)), np.empty(0)
-    variance = max(mean_square - float(np.dot(mean, mean)), 1e-12 * mean_square) or 1.0
-    uniform = "(shiftrightunsigned(xxhash64(first_key), 11) + 1) / pow(2, 53)"
-    drawn = (
-        _with_centres(sites, means=[mean])
-        .selectExpr("*", f"weight * (1 + {_squared_distance('means[0]')} / {variance}D) AS merit")
-        .selectExpr("vector", "weight", "merit", f"merit / ({uniform}) AS priority")
-        .orderBy(F.desc("priority"))
-        .take(size + 1)
-    )
-    threshold = drawn.pop().priority if len(drawn) > size else 0
-    weights = [site.weight * max(1, threshold / site.merit) for site in drawn]
-    return np.array([site.vector for site in drawn]), np.array(weights)
-
-
-def _best_start(sample: np.ndarray, weights: np.ndarray, k: int) -> Centres:
-    """The centres of the best of several k-means++ runs on the sample."""
-    random = np.random.default_rng(0)
-
-    def distances(centres) -> np.ndarray:
-        return np.stack([np.square(sample - centre).sum(axis=1) for centre in centres])
-
-    def run() -> np.ndarray:
-        centres, odds = [], weights
-        while len(centres) < k and odds.any():
-            centres.append(sample[random.choice(len(sample), p=odds / odds.sum())])
-            odds = weights * distances(centres).min(axis=0)
-        members = None
-        for _ in range(MAX_ITERATIONS):
-            earlier, members = members, distances(centres).argmin(axis=0)
-            shares = weights * (members == np.arange(len(centres))[:, None])
-            if np.array_equal(earlier, members) or not shares.any(axis=1).all():
-                break
-            centres = shares / shares.sum(axis=1, keepdims=True) @ sample
-        return np.array(centres)
-
-    runs = (run() for _ in range(STARTS))
-    return min(runs, key=lambda centres: weights @ distances(centres).min(axis=0)).tolist()
-
-
-def _refine(sites: DataFrame, centres: Centres) -> tuple[Centres, dict[int, Row]]:
-    """Lloyd's iterations: the settled centres, and the mean and first key of each one's points."""
-    clusters = _assign(sites, centres)
-    for _ in range(MAX_ITERATIONS):
-        if len(clusters) < len(centres):
-            empty = min(set(range(len(centres))) - set(clusters))
-            centres = [*centres[:empty], _farthest(sites, centres), *centres[empty + 1 :]]
-            clusters = _assign(sites, centres)
-            continue
-        means = [clusters[index].mean for index in range(len(centres))]
-        following = _assign(sites, means, earlier=centres)
-        moved = sum(cluster.moved for cluster in following.values())
-        if moved <= SETTLED_SHARE * sum(cluster.weight for cluster in following.values()):
+    option = f"struct({_squared_distance('centre')} AS distance, i AS index)"
+    return f"array_min(transform({centres}, (centre, i) -> {option})).index"
+
+
+def _settled_splits(sites: DataFrame, dimensions: int, k: int) -> Iterator[_Split]:
+    """Lloyd's iterations for every start, until it settles. A centre left empty is drawn anew."""
+    draws = count()
+    unseeded = dict.fromkeys(range(STARTS), np.empty((0, dimensions)))
+    centres, earlier = _filled_up(sites, unseeded, k, draws), {}
+    k = len(centres[0])
+    while centres:
+        splits = _split(sites, centres, {start: own.centres for start, own in earlier.items()})
+        for start in sorted(earlier):
+            if splits[start].moved_share <= SETTLED_SHARE:
+                yield earlier[start]
+                del splits[start]
+        earlier = {start: own for start, own in splits.items() if len(own.means) == k}
+        centres = _filled_up(sites, {start: own.means for start, own in splits.items()}, k, draws)
+
+
+def _filled_up(
+    sites: DataFrame, centres: Mapping[int, np.ndarray], k: int, draws: Iterator[int]
+) -> dict[int, np.ndarray]:
+    """Give each start ``k`` centres, or one on every site if the sites are fewer."""
+    centres = dict(centres)
+    while lacking := {start: own for start, own in centres.items() if len(own) < k}:
+        drawn = _draw(sites, lacking, next(draws))
+        if not drawn:
             break
-        centres, clusters = means, following
-    else:
-        log.warning("k-means has not settled after %d iterations", MAX_ITERATIONS)
-    return centres, clusters
+        centres |= {start: np.vstack([centres[start], site]) for start, site in drawn.items()}
+    return centres
 
 
-def _assign(sites: DataFrame, centres: Centres, earlier: Centres = ()) -> dict[int, Row]:
-    """One pass: a summary of the points nearest to each centre, and how many have moved there."""
-    assigned = _with_centres(sites, centres=centres, earlier=earlier).selectExpr(
-        "*", f"{_nearest('centres')} AS nearest", f"{_nearest('earlier')} AS before"
-    )
-    summary = assigned.groupBy("nearest").agg(
-        F.expr("sum(weight) AS weight"),
-        F.expr("sum(IF(nearest <> before, weight, 0)) AS moved"),
-        F.expr(f"{_weighted_mean(len(centres[0]))} AS mean"),
-        F.expr("min(first_key) AS first_key"),
-    )
-    return {cluster.nearest: cluster for cluster in summary.collect()}
+def _draw(sites: DataFrame, centres: Mapping[int, np.ndarray], draw: int) -> dict[int, list]:
+    """For each start, a site drawn with odds of its weight times its squared distance to a centre.
 
+    Every site waits an exponential time at that rate, and the first to finish is drawn.
+    """
 
-def _farthest(sites: DataFrame, centres: Centres) -> list[float]:
-    """The vector farthest from any centre, where a centre that lost its points starts again."""
-    gap = F.expr(f"{_closest('centres')}.distance")
-    return _with_centres(sites, centres=centres).orderBy(gap.desc(), "first_key").first().vector
+    def first_of_each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors, weights = _vectors(batch), batch["weight"].to_numpy()
+            for start, own in centres.items():
+                rates = weights * (_distances(vectors, own).min(axis=1) if len(own) else 1)
+                if len(running := np.flatnonzero(rates)):
+                    lots = batch["lot"].to_numpy()[running]
+                    waits = -np.log(_uniform(lots, draw * STARTS + start)) / rates[running]
+                    site = vectors[running[waits.argmin()]]
+                    yield pa.record_batch({"start": [start], "wait": [waits.min()], "site": [site]})
+
+    firsts = sites.mapInArrow(first_of_each_batch, "start long, wait double, site array<double>")
+    return dict(firsts.groupBy("start").agg(F.min_by("site", "wait")).collect())
+
+
+def _split(
+    sites: DataFrame, centres: Mapping[int, np.ndarray], earlier: Mapping[int, np.ndarray]
+) -> dict[int, _Split]:
+    """One pass: each start's split, and the share of points that its ``earlier`` one differs in."""
+    width = 3 + next(iter(centres.values())).shape[1]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {start: np.zeros((len(own), width)) for start, own in centres.items()}
+        for batch in batches:
+            vectors, weights = _vectors(batch), batch["weight"].to_numpy()
+            for start, own in centres.items():
+                distances = _distances(vectors, own)
+                nearest = distances.argmin(axis=1)
+                moved = nearest != _distances(vectors, earlier.get(start, own)).argmin(axis=1)
+                for place, term in enumerate([1, moved, distances.min(axis=1), *vectors.T]):
+                    sums[start][:, place] += np.bincount(nearest, weights * term, len(own))
+        for start, own in sums.items():
+            keys = {"start": np.full(len(own), start), "nearest": np.arange(len(own))}
+            yield pa.record_batch({**keys, "sums": own.tolist()})
+
+    partial = sites.mapInArrow(add_up, "start long, nearest long, sums array<double>")
+    total = F.expr(f"array({', '.join(f'sum(sums[{place}])' for place in range(width))}) AS sums")
+    totals = sorted(partial.groupBy("start", "nearest").agg(total).collect())
+    splits = {}
+    for start, own in centres.items():
+        sums = np.array([row.sums for row in totals if row.start == start])
+        filled = sums[:, 0] > 0
+        weight, moved, cost = sums[filled, :3].T
+        means = sums[filled, 3:] / weight[:, None]
+        around_means = cost.sum() - weight @ np.square(means - own[filled]).sum(axis=1)
+        splits[start] = _Split(own, means, around_means, moved.sum() / weight.sum())
+    return splits
+
+
+def _vectors(batch: pa.RecordBatch) -> np.ndarray:
+    return batch["vector"].flatten().to_numpy().reshape(len(batch), -1)
+
+
+def _distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Squared distances, added up in the order of :func:`_squared_distance` so that ties agree."""
+    return sum(np.square(own[:, None] - other) for own, other in zip(vectors.T, centres.T))
+
+
+def _uniform(lots: np.ndarray, draw: int) -> np.ndarray:
+    """A number between 0 and 1 for each site that depends only on its lot and on the draw."""
+    mixed = lots.view(np.uint64)
+    for factor in np.random.default_rng(draw).integers(1 << 64, size=2, dtype=np.uint64):
+        mixed = (mixed ^ mixed >> np.uint64(32)) * (factor | np.uint64(1))
+    return ((mixed >> np.uint64(12)) + 0.5) / 2**52

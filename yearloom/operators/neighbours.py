@@ -1,29 +1,40 @@
-"""Exact nearest neighbours without comparing all pairs.
+"""Near neighbours from a forest of random-projection trees, at a bounded cost per point.
 
 1. Equal points become one *site*, which keeps only as many keys as a search can need.
-2. Space is cut at quantiles, level by level, until every *cell* holds a bounded number of sites.
-3. Each site searches its own cell, which limits how far away its true neighbours can be.
-4. It is sent down the cuts to just the cells within that limit, and the findings are merged.
+2. Each tree halves the sites at the medians of random directions, level by level, until every
+   *leaf* holds a bounded number of them. No site is ever dropped from a crowded leaf.
+3. A site is compared with the others in its leaf of each tree, by exact distance.
 
-Distances are squared until the very end.
+A point is thus compared with at most ``trees * sites_per_leaf`` others, however many there are. The
+defaults find over nine in ten of the true neighbours in ten dimensions; more dimensions need more
+trees. Distances are squared until the very end.
 """
 
 from __future__ import annotations
 
+import math
+from itertools import count
+
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yearloom.operators.joins import MAX_BROADCAST_ROWS, salted_join
+from yearloom.functions.columns import literal_array
+from yearloom.operators.joins import broadcast_if_small, salted_join
+from yearloom.operators.partitioning import shuffle_width
 from yearloom.operators.ranking import first_rows_per_group
+from yearloom.session import ship_with_tasks
 from yearloom.sources.scratch import materialize
 
-SITES_PER_CELL = 2_048
+ship_with_tasks(__name__)
+
+TREES = 16
+SITES_PER_LEAF = 1_024
 
-_FAN_OUT = 8
-_PROBES_PER_STEP = 128
-_CHILD_CELL = "IF(cuts IS NULL, cell, xxhash64(cell, child))"
+# One level halves a cell along up to this many directions at once, which saves passes.
+_CUTS_PER_LEVEL = 3
+_SITES_PER_STEP = 64
 
 
 def nearest_neighbours(
@@ -32,154 +43,116 @@ def nearest_neighbours(
     vector: str,
     dimensions: int,
     k: int,
-    sites_per_cell: int = SITES_PER_CELL,
+    trees: int = TREES,
+    sites_per_leaf: int = SITES_PER_LEAF,
 ) -> DataFrame:
-    """For each text key, the ``k`` other keys with the closest finite vectors.
+    """For each text key, ``k`` other keys whose finite vectors are closest, or nearly so.
 
-    Returns the key, ``peer``, ``rank`` and Euclidean ``distance``; ties go to the smaller peer.
+    Returns the key, ``peer``, ``rank`` and exact Euclidean ``distance``; ties go to the smaller
+    peer. Every key gets ``k`` peers if there are as many others.
     """
     points = materialize(rows.selectExpr(f"{key} AS key", f"{vector} AS vector"))
     wanted = k + 1  # a point finds itself too
-    sites = (
+    sites = materialize(
         first_rows_per_group(points, ["vector"], ["key"], wanted)
         .groupBy("vector")
         .agg(F.collect_list("key").alias("keys"))
     )
-    sites, levels = _cut_into_cells(sites, dimensions, sites_per_cell)
-    targets = sites.selectExpr("cell", "vector", "explode(keys) AS peer")
-    # Searching costs far more than its few bytes suggest, so Spark must not merge these tasks.
-    width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = min(width, _FAN_OUT ** len(levels))
-
-    probes = _route(_search(targets, sites, wanted, tasks), levels, dimensions)
-    found = _search(targets, probes, wanted, tasks).selectExpr(
-        "vector", "reach", "inline(arrays_zip(peer, distance))"
-    )
-    within_reach = found.where("distance <= reach").withColumn("distance", F.sqrt("distance"))
-    closest = first_rows_per_group(within_reach, ["vector"], ["distance", "peer"], wanted)
-
-    others = salted_join(points, closest, ["vector"], "key").where("peer <> key")
-    ranked = first_rows_per_group(others, ["key"], ["distance", "peer"], k, "rank")
-    return ranked.selectExpr(f"key AS {key}", "peer", "rank", "distance")
-
-
-def _cut_into_cells(
-    sites: DataFrame, dimensions: int, limit: int
-) -> tuple[DataFrame, list[DataFrame]]:
-    """The sites with their ``cell`` and a first ``reach``, and the cuts made at each level.
-
-    A cell may end up with too few sites to limit a search. The cell it was cut from had plenty,
-    so that one's diagonal serves as the first limit.
-    """
-    sites = materialize(sites.selectExpr("*", "0L AS cell", "double('inf') AS reach"))
-    levels = []
-    while crowded := sites.groupBy("cell").count().where(f"count > {limit}").count():
-        cuts = materialize(_cuts_of_crowded_cells(sites, dimensions, limit))
-        levels.append(F.broadcast(cuts) if crowded <= MAX_BROADCAST_ROWS else cuts)
-        placed = sites.join(levels[-1], "cell", "left").withColumn(
-            "child", F.expr("array_size(filter(cuts, cut -> cut < vector[axis]))")
-        )
-        sites = materialize(
-            placed.selectExpr(
-                "vector", "keys", f"{_CHILD_CELL} AS cell", "coalesce(diagonal, reach) AS reach"
-            )
-        )
-    return sites, levels
+    n_leaves = math.ceil(sites.count() / sites_per_leaf)
+    # Where one leaf holds all sites, every tree would be that same leaf.
+    trees = trees if n_leaves > 1 else 1
+    spare = points.orderBy("key").limit(wanted).select("vector", F.array("key").alias("keys"))
+    spare_sites = spare.toArrow()
 
+    def search_leaf(leaf: pa.Table) -> pa.Table:
+        return _search_leaf(leaf, spare_sites, wanted)
 
-def _cuts_of_crowded_cells(sites: DataFrame, dimensions: int, limit: int) -> DataFrame:
-    """Per cell above the limit: its widest ``axis``, the ``cuts`` along it and its ``diagonal``."""
-    fractions = ", ".join(f"{step / _FAN_OUT}D" for step in range(1, _FAN_OUT))
-    axes = ", ".join(
-        f"""struct(max(vector[{axis}]) - min(vector[{axis}]) AS width, {axis} AS axis,
-                   min(vector[{axis}]) AS low, max(vector[{axis}]) AS high,
-                   percentile_approx(vector[{axis}], array({fractions}), 100) AS quantiles)"""
-        for axis in range(dimensions)
-    )
-    crowded = (
-        sites.groupBy("cell")
-        .agg(F.expr("count(*) AS n_sites"), F.expr(f"array({axes}) AS axes"))
-        .where(f"n_sites > {limit}")
+    # Searching costs far more than its few bytes suggest, so Spark must not merge these tasks.
+    tasks = min(shuffle_width(rows.sparkSession), max(1, trees * n_leaves))
+    schema = "vector array<double>, found array<struct<distance: double, peer: string>>"
+    closest = (
+        place_in_leaves(sites, dimensions, trees, sites_per_leaf)
+        .repartition(tasks, "cell")
+        .groupBy("cell")
+        .applyInArrow(search_leaf, schema)
+        .groupBy("vector")
+        .agg(F.expr("sort_array(array_distinct(flatten(collect_list(found)))) AS found"))
+        .withColumn("found", F.slice("found", 1, wanted))
     )
-    # A cut at the upper end separates nothing. If ties put every quantile there, cut just below.
-    just_below = "greatest(low, high - abs(high) * 1e-15 - 1e-300)"
+    others = f"posexplode(slice(filter(found, other -> other.peer <> key), 1, {k})) AS (i, other)"
     return (
-        crowded.selectExpr("cell", "axes", "inline(array(array_max(axes)))")
-        .withColumn("inner", F.expr("array_distinct(filter(quantiles, cut -> cut < high))"))
-        .selectExpr(
-            "cell",
-            "axis",
-            f"IF(array_size(inner) > 0, inner, array({just_below})) AS cuts",
-            "aggregate(axes.width, 0D, (total, side) -> total + side * side) AS diagonal",
-        )
+        salted_join(points, closest, ["vector"], "key")
+        .selectExpr(f"key AS {key}", others)
+        .selectExpr(key, "other.peer", "i + 1 AS rank", "sqrt(other.distance) AS distance")
     )
 
 
-def _route(sites: DataFrame, levels: list[DataFrame], dimensions: int) -> DataFrame:
-    """One row per site and cell within its reach; ``gaps`` is the way there along each axis."""
-    probes = sites.selectExpr(
-        "vector", "reach", "0L AS cell", f"array_repeat(0D, {dimensions}) AS gaps"
-    )
-    outside = "greatest(get(cuts, child - 1) - vector[axis], vector[axis] - get(cuts, child), 0D)"
-    for cuts in levels:
-        probes = (
-            probes.join(cuts, "cell", "left")
-            .withColumn("child", F.expr("explode(sequence(0, coalesce(array_size(cuts), 0)))"))
-            .withColumn("gap", F.expr(f"pow({outside}, 2)"))
-            .where("gap <= reach")
-            .selectExpr(
-                "vector",
-                "reach",
-                f"{_CHILD_CELL} AS cell",
-                "transform(gaps, (old, i) -> IF(i = axis, greatest(old, gap), old)) AS gaps",
-            )
-            .where("aggregate(gaps, 0D, (total, part) -> total + part) <= reach")
+def place_in_leaves(sites: DataFrame, dimensions: int, trees: int, limit: int) -> DataFrame:
+    """Each distinct ``vector`` once per tree, in a ``cell`` that has at most ``limit`` of them."""
+    placed = sites.selectExpr("*", f"explode(sequence(0, {trees - 1})) AS tree")
+    placed = placed.withColumn("cell", F.xxhash64("tree"))
+    for level in count():
+        projected = placed.withColumn("heights", _heights(dimensions, trees, level))
+        crowded = materialize(_medians_of_crowded_cells(projected, limit))
+        if crowded.isEmpty():
+            return placed.drop("tree")
+        # A hash divides the sites that lie on a cut, so that ties cannot keep a cell crowded.
+        sides = f"""transform(medians, (median, i) -> heights[i] > median
+            OR (heights[i] = median AND xxhash64(vector, tree, {level}, i) > 0))"""
+        halved = projected.join(broadcast_if_small(crowded), "cell", "left").withColumn(
+            "cell", F.expr(f"IF(medians IS NULL, cell, xxhash64(cell, {sides}))")
         )
-    return probes
+        placed = materialize(halved.select(*placed.columns))
 
 
-def _search(targets: DataFrame, probes: DataFrame, wanted: int, tasks: int) -> DataFrame:
-    """Per probe: arrays of the closest ``peer`` and ``distance`` in its cell, and its new reach.
+def _heights(dimensions: int, trees: int, level: int) -> Column:
+    """A site's projections on its tree's directions for this level.
 
-    A task sees each cell's targets first and keeps only those in memory; the probes stream by.
+    A tree takes the axes of a random rotation in turn, so its cells stay about as wide as long.
     """
+    axes = (level * _CUTS_PER_LEVEL + np.arange(_CUTS_PER_LEVEL)) % dimensions
+    random = np.random.default_rng(0).normal(size=(trees, dimensions, dimensions))
+    directions = literal_array(np.linalg.qr(random)[0][:, axes].tolist(), "array<array<double>>")
 
-    # Defined here so that they are shipped whole and executors need not have the package.
-    def closest(block: pd.DataFrame, peers: np.ndarray, axes: np.ndarray) -> pd.DataFrame:
-        positions = np.stack(block["vector"].to_numpy())
-        table = sum(np.square(own[:, None] - other) for own, other in zip(positions.T, axes))
-        rows, picks, distances = np.arange(len(block)), [], []
-        for _ in range(min(wanted, len(peers))):
-            picks.append(table.argmin(axis=1))
-            distances.append(table[rows, picks[-1]])
-            table[rows, picks[-1]] = np.inf
-        return block[["vector"]].assign(
-            reach=np.minimum(block["reach"], distances[-1] if len(picks) == wanted else np.inf),
-            peer=list(peers[np.transpose(picks)]),
-            distance=list(np.transpose(distances)),
-        )
+    def height(direction: Column) -> Column:
+        products = F.zip_with("vector", direction, lambda own, other: own * other)
+        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
-    def search_cells(batches):
-        current, residents = None, []
-        for batch in batches:
-            for (cell, is_probe), run in batch.groupby(["cell", batch["peer"].isna()], sort=False):
-                if cell != current:
-                    current, residents = cell, []
-                if not is_probe:
-                    residents.append(run)
-                elif residents:
-                    known = pd.concat(residents)
-                    axes = np.stack(known["vector"].to_numpy(), axis=1)
-                    for start in range(0, len(run), _PROBES_PER_STEP):
-                        block = run.iloc[start : start + _PROBES_PER_STEP]
-                        yield closest(block, known["peer"].to_numpy(), axes)
-
-    both = targets.unionByName(probes.select("cell", "vector", "reach"), allowMissingColumns=True)
+    return F.transform(F.get(directions, "tree"), height)
+
+
+def _medians_of_crowded_cells(projected: DataFrame, limit: int) -> DataFrame:
+    """Per cell above the limit, the ``medians`` of as many directions as its size calls for."""
+    medians = ", ".join(f"percentile_approx(heights[{i}], 0.5, 200)" for i in range(_CUTS_PER_LEVEL))
     return (
-        both.repartition(tasks, "cell")
-        .sortWithinPartitions("cell", F.asc_nulls_last("peer"))
-        .mapInPandas(
-            search_cells,
-            "vector array<double>, reach double, peer array<string>, distance array<double>",
-        )
+        projected.groupBy("cell")
+        .agg(F.count("*").alias("size"), F.expr(f"array({medians}) AS medians"))
+        .where(f"size > {limit}")
+        .selectExpr("cell", f"slice(medians, 1, int(ceil(log2(size / {limit})))) AS medians")
+    )
+
+
+def _search_leaf(leaf: pa.Table, spare_sites: pa.Table, wanted: int) -> pa.Table:
+    """Each site's ``wanted`` closest keys in its leaf. The spare sites fill up a small leaf."""
+    known = {
+        key: vector
+        for sites in (leaf, spare_sites)
+        for vector, keys in zip(sites["vector"].to_numpy(), sites["keys"].to_pylist())
+        for key in keys
+    }
+    peers = sorted(known)
+    axes = np.stack([known[peer] for peer in peers], axis=1)
+    positions = np.stack(leaf["vector"].to_numpy())
+    picks = np.empty((len(leaf), min(wanted, len(peers))), int)
+    distances = np.empty(picks.shape)
+    for start in range(0, len(leaf), _SITES_PER_STEP):
+        step = slice(start, start + _SITES_PER_STEP)
+        table = sum(np.square(own[:, None] - other) for own, other in zip(positions[step].T, axes))
+        for place in range(picks.shape[1]):
+            best = np.arange(len(table)), table.argmin(axis=1)
+            picks[step, place], distances[step, place], table[best] = best[1], table[best], np.inf
+    found = pa.StructArray.from_arrays(
+        [distances.ravel(), pa.array(peers).take(picks.ravel())], ["distance", "peer"]
     )
+    bounds = np.arange(len(leaf) + 1, dtype=np.int32) * picks.shape[1]
+    return pa.table({"vector": leaf["vector"], "found": pa.ListArray.from_arrays(bounds, found)})

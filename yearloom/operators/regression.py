@@ -1,4 +1,4 @@
-"""Exact least-squares fits. Spark reduces the rows to normal equations of a fixed small size."""
+"""Linear fits on all rows. Least squares reduces them to normal equations of a fixed size."""
 
 from __future__ import annotations
 
@@ -6,12 +6,16 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Features count as collinear when their correlation matrix has an eigenvalue below this.
 _COLLINEARITY = 1e-12
 
+# Far more steps than a logistic fit takes. It ends at its tolerance, or else it is an error.
+MAX_OPTIMISER_STEPS = 10_000
+
 
 class LinearFit(NamedTuple):
     """A fitted line. ``weights`` starts with the intercept and is ``None`` if not unique."""
@@ -63,6 +67,29 @@ def least_squares(rows: DataFrame, features: Sequence[str], target: str) -> Line
     return LinearFit(n_rows, [float(means[-1] - slopes @ means[:-1]), *slopes.tolist()], r2)
 
 
+def ridge_weights(
+    rows: DataFrame, features: Sequence[str], target: str, prior: Sequence[float], strength: float
+) -> list[float]:
+    """Least squares without an intercept, shrunk towards the ``prior`` weights.
+
+    The penalty is ``strength`` times the squared distance to them, so it decides the fit where the
+    rows say nothing and fades as they grow in number.
+    """
+    names = [*features, target]
+    products = (f"coalesce(sum({first} * {second}), 0D)" for first in features for second in names)
+    sums = np.reshape(rows.dropna(subset=names).selectExpr(*products).first(), (len(features), -1))
+    gram, moments = sums[:, :-1] + strength * np.eye(len(features)), sums[:, -1]
+    return np.linalg.solve(gram, moments + strength * np.array(prior)).tolist()
+
+
+def logistic_fit(rows: DataFrame, **settings) -> LogisticRegressionModel:
+    """MLlib's logistic regression with these settings, run until it converges."""
+    model = LogisticRegression(maxIter=MAX_OPTIMISER_STEPS, **settings).fit(rows)
+    if model.summary.totalIterations >= MAX_OPTIMISER_STEPS:
+        raise ArithmeticError(f"the fit did not converge in {MAX_OPTIMISER_STEPS} steps")
+    return model
+
+
 def period_effects(entities: DataFrame, values: str, periods: int) -> list[PeriodEffect]:
     """Fit ``value = entity effect + period effect`` to arrays with an element or null per period.
 

@@ -6,7 +6,6 @@ import logging
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from yearloom.functions.columns import literal_array
 from yearloom.functions.numbers import clamp, is_finite
 from yearloom.operators.clustering import k_means
 from yearloom.operators.neighbours import nearest_neighbours
-from yearloom.operators.regression import least_squares, period_effects
+from yearloom.operators.regression import logistic_fit, period_effects, ridge_weights
 from yearloom.operators.reshape import flatten_children
 from yearloom.plans.emissions.extract import IndicatorExtract
 from yearloom.plans.emissions.metrics import PER_CAPITA, REPORTING_LAG, TOTAL
@@ -28,12 +27,12 @@ log = logging.getLogger(__name__)
 INCOME_CODES = ("I1", "I2", "I3", "I4")
 
 # The nowcast looks back over a short and a long span of years, and trusts no yearly growth
-# (in logarithms) beyond the bound. With too few examples to learn from, it averages both spans.
+# (in logarithms) beyond the bound. Its weights are shrunk towards averaging both spans, about as
+# strongly as a few dozen examples pull them away.
 _SHORT_SPAN, _LONG_SPAN = 4, 10
 _GROWTH_BOUND = 0.25
-_MIN_EXAMPLES = 50
 _NOWCAST_FEATURES = ("short_growth", "long_growth", "off_trend")
-_UNTRAINED_WEIGHTS = (0.0, 0.5, 0.5, 0.0)
+_PRIOR_WEIGHTS, _PRIOR_STRENGTH = (0.5, 0.5, 0.0), 0.1
 
 
 def _complete_per_capita(extract: IndicatorExtract, years: Sequence[int]) -> DataFrame:
@@ -44,7 +43,7 @@ def _complete_per_capita(extract: IndicatorExtract, years: Sequence[int]) -> Dat
 def similar_economies(
     extract: IndicatorExtract, years: Sequence[int] = range(2010, 2020), peers: int = 5
 ) -> DataFrame:
-    """The closest peers by per-capita emissions, among economies that report all of the years."""
+    """Close peers by per-capita emissions, among economies that report all of the years."""
     complete = _complete_per_capita(extract, years)
     return nearest_neighbours(complete, "iso3", PER_CAPITA.name, len(years), peers)
 
@@ -81,19 +80,17 @@ def nowcast(extract: IndicatorExtract, horizon: int = REPORTING_LAG) -> DataFram
     """Predict the totals of the newest ``horizon`` years from the years before them.
 
     Growth from the last settled year is modelled, in logarithms, on each economy's recent trends.
-    One set of weights is learned for all economies, by making the same forecast from two earlier
-    origins whose outcomes are settled. Later values appear only as ``actual``.
+    One set of weights is learned for all economies, by making the same forecast from every earlier
+    year as far as its outcomes are settled. Later values appear only as ``actual``.
     """
     totals = extract.only_metric(TOTAL)
     settled = (totals.latest_year() or 0) - horizon
-    origins = [settled - horizon * step for step in range(3)]
-    cases = materialize(_forecast_cases(totals, origins, horizon))
-
-    fit = least_squares(cases.where(f"origin < {settled}"), _NOWCAST_FEATURES, "growth")
-    trained = fit.weights is not None and fit.n_rows >= _MIN_EXAMPLES
-    weights = fit.weights if trained else _UNTRAINED_WEIGHTS
+    examples = _forecast_cases(totals.only_years(range(settled + 1)), horizon)
+    weights = ridge_weights(examples, _NOWCAST_FEATURES, "growth", _PRIOR_WEIGHTS, _PRIOR_STRENGTH)
     # Six places hide the last-digit noise of distributed sums, so that reruns agree exactly.
-    terms = (f"({weight:.6f}D) * {name}" for weight, name in zip(weights, [1, *_NOWCAST_FEATURES]))
+    terms = (f"({weight:.6f}D) * {name}" for weight, name in zip(weights, _NOWCAST_FEATURES))
+    in_sight = range(settled - _LONG_SPAN + 1, settled + horizon + 1)
+    cases = _forecast_cases(totals.only_years(in_sight), horizon)
     return cases.where(f"origin = {settled}").selectExpr(
         "iso3",
         "origin + ahead AS year",
@@ -107,23 +104,23 @@ def _bounded(growth: str, years: str = "1") -> str:
     return f"least(greatest({growth}, -{_GROWTH_BOUND}D * {years}), {_GROWTH_BOUND}D * {years})"
 
 
-def _forecast_cases(totals: IndicatorExtract, origins: Sequence[int], horizon: int) -> DataFrame:
+def _forecast_cases(totals: IndicatorExtract, horizon: int) -> DataFrame:
     """A row per economy, origin and year ahead, with what was known at the origin and came true."""
-    years = range(min(origins) - _LONG_SPAN + 1, max(origins) + horizon + 1)
-    around_origins = (
-        totals.only_years(years)
-        .panel()
-        .withColumn("origin", F.explode(literal_array(origins, "int")))
-        .selectExpr("iso3", "origin", "year - origin AS step", f"{TOTAL.name} AS total")
-    )
-    short, long = (f"FILTER (WHERE step BETWEEN {1 - n} AND 0)" for n in (_SHORT_SPAN, _LONG_SPAN))
-    outcomes = ", ".join(f"max(IF(step = {step + 1}, total, NULL))" for step in range(horizon))
-    known = around_origins.groupBy("iso3", "origin").agg(
-        F.expr("max(IF(step = 0, total, NULL)) AS baseline"),
-        F.expr(f"regr_slope(ln(total), step) {short} AS short_slope"),
-        F.expr(f"regr_intercept(ln(total), step) {short} AS trend_level"),
-        F.expr(f"regr_slope(ln(total), step) {long} AS long_slope"),
-        F.expr(f"array({outcomes}) AS outcomes"),
+
+    def over(first: int, last: int) -> str:
+        frame = f"RANGE BETWEEN {first} FOLLOWING AND {last} FOLLOWING"
+        return f"OVER (PARTITION BY iso3 ORDER BY year {frame})"
+
+    total, short, long = TOTAL.name, over(1 - _SHORT_SPAN, 0), over(1 - _LONG_SPAN, 0)
+    outcomes = ", ".join(f"max({total}) {over(step, step)}" for step in range(1, horizon + 1))
+    known = totals.panel().selectExpr(
+        "iso3",
+        "year AS origin",
+        f"{total} AS baseline",
+        f"regr_slope(ln({total}), year) {short} AS short_slope",
+        f"regr_intercept(ln({total}), year) {short} AS intercept",
+        f"regr_slope(ln({total}), year) {long} AS long_slope",
+        f"array({outcomes}) AS outcomes",
     )
     cases = flatten_children(known.where("baseline > 0"), ["*"], "outcomes", "ahead", "actual")
     return cases.selectExpr(
@@ -134,7 +131,7 @@ def _forecast_cases(totals: IndicatorExtract, origins: Sequence[int], horizon: i
         "actual",
         f"ahead * {_bounded('coalesce(short_slope, long_slope, 0)')} AS short_growth",
         f"ahead * {_bounded('coalesce(long_slope, 0)')} AS long_growth",
-        f"{_bounded('coalesce(trend_level - ln(baseline), 0)')} AS off_trend",
+        f"{_bounded('coalesce(intercept + short_slope * origin - ln(baseline), 0)')} AS off_trend",
         f"IF(actual > 0, {_bounded('ln(actual / baseline)', years='ahead')}, NULL) AS growth",
     )
 
@@ -158,7 +155,7 @@ def classify_income(extract: IndicatorExtract) -> DataFrame:
     if training.isEmpty():
         log.warning("No classified economies to learn from; all are placed in a middle group")
         return economies.select(*result, F.lit(INCOME_CODES[1]).alias("predicted"))
-    model = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=15).fit(training)
+    model = logistic_fit(training, family="multinomial", regParam=1e-3)
     predicted = F.get(codes, F.expr("int(prediction)")).alias("predicted")
     return model.transform(economies).select(*result, predicted)
 

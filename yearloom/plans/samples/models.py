@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from yearloom.functions.csv import to_number
 from yearloom.functions.numbers import clamp, is_finite
 from yearloom.operators.clustering import k_means
-from yearloom.operators.regression import least_squares
+from yearloom.operators.regression import least_squares, logistic_fit
 from yearloom.plans.samples.files import field, records
 from yearloom.sources.outputs import OutputFolder
 from yearloom.sources.scratch import materialize
@@ -60,9 +60,9 @@ def score_visitors(files: DataFrame, output_dir: str) -> DataFrame:
     if training.isEmpty():
         log.warning("No labelled visitors to learn from; everyone gets even odds")
         return described.select(*result, F.lit(0.5).alias("probability"))
-    learner = LogisticRegression(labelCol="actual", family="binomial", regParam=1e-4, tol=1e-4)
+    model = logistic_fit(training, labelCol="actual", family="binomial", regParam=1e-4, tol=1e-4)
     with OutputFolder(files.sparkSession, output_dir).publish() as draft:
-        learner.fit(training).save(draft.folder("model"))
+        model.save(draft.folder("model"))
     scored = LogisticRegressionModel.load(draft.path("model")).transform(described)
     return scored.select(*result, vector_to_array(F.col("probability"))[1].alias("probability"))
 
