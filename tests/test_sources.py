@@ -158,7 +158,7 @@ def test_documents_are_written_under_their_own_names(table, tmp_path):
     documents = {"a/one.html": "é", "a/b/two.gz": "plain", "three.html": ""}
     folder = tmp_path / "odd name #1"
     frame = table("name string, text string", documents.items())
-    write_documents(frame.coalesce(1), str(folder), "name", "text", files_per_task=1)
+    write_documents(frame.coalesce(1), str(folder), "name", "text", rows_per_task=1)
     files = [path for path in folder.rglob("*") if path.is_file()]
     assert {str(path.relative_to(folder)): path.read_text("utf-8") for path in files} == documents
 

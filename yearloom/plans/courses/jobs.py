@@ -14,13 +14,16 @@ from yearloom.sources.outputs import OutputFolder, store_table
 
 
 def publish_site(weeks: DataFrame, sessions: DataFrame, output_dir: str) -> DataFrame:
-    """Publish the folder ``site`` of HTML files, and the table ``pages`` that lists them."""
+    """Publish the folder ``site`` of HTML files, and the table ``pages`` with their parts.
+
+    Unfinished courses get their placeholder weeks.
+    """
     spark = weeks.sparkSession
     with OutputFolder(spark, output_dir).publish() as draft:
-        rendered = draft.replace("pages", pages.render_pages(weeks, sessions))
+        rendered = draft.replace("pages", pages.render_pages(pad_courses(weeks), sessions))
         site = draft.folder("site")
         Folder(spark, site).create_text(pages.STYLESHEET_NAME, pages.STYLESHEET)
-        write_documents(rendered, site, "path", "html")
+        write_documents(rendered, site, "path", "html", order="part")
     return rendered
 
 

@@ -4,10 +4,11 @@ A course's weeks and its sessions each get an overview and a page per entry::
 
     course-7/weeks/index.html
     course-7/weeks/entry-51.html
+    course-7/weeks/placeholder-10.html
 
-Every page carries a tab bar, so a very long course would cost the square of its length. It is
-therefore cut into *sheets* of a fixed number of entries, each with its own overview and tabs and
-with links to the sheets beside it. All text from the data is escaped.
+The overview has the tab and the card of every entry, and an entry's page links to the overview and
+to its two neighbours, so a site grows in proportion to its courses. An overview is rendered in
+parts, which only its file brings together. All text from the data is escaped.
 """
 
 from __future__ import annotations
@@ -23,8 +24,7 @@ from yearloom.plans.courses import sessions as session_plans
 from yearloom.plans.courses import weeks as week_plans
 from yearloom.plans.courses.tabs import OVERVIEW_LABEL
 
-ENTRIES_PER_SHEET = 50
-
+OVERVIEW_FILE = "index.html"
 STYLESHEET_NAME = "style.css"
 STYLESHEET = """\
 body { font: 1rem/1.5 system-ui, sans-serif; margin: 2rem auto; max-width: 56rem; }
@@ -35,77 +35,85 @@ td, th { border-bottom: 1px solid #ddd; padding: .3rem; text-align: left; }
 """
 
 _TRACK_TITLES = {"sql": "SQL", "python": "Python"}
-
-
-def render_pages(
-    weeks: DataFrame, sessions: DataFrame, per_sheet: int = ENTRIES_PER_SHEET
-) -> DataFrame:
-    """One row per file: course_id, page, entry_id (null for an overview), path and html."""
-    entries = _week_entries(weeks).unionByName(_session_entries(sessions))
-    course = ["course_id", "page"]
-    numbered = number_rows_per_group(entries, course, ["entry_id"], "position", size="n_entries")
-    sheets = numbered.groupBy(*course, F.expr(f"(position - 1) DIV {per_sheet} + 1 AS sheet")).agg(
-        F.sort_array(F.collect_list(F.struct("entry_id", "tab", "card", "body"))).alias("entries"),
-        F.expr("max(position) < max(n_entries) AS has_next"),
+_COURSE = ["course_id", "page"]
+_END_OF_LINKS = "</nav>\n<main>"
+_CLOSING = "</main></body></html>\n"
+
+
+def render_pages(weeks: DataFrame, sessions: DataFrame) -> DataFrame:
+    """One row per part of a file: course_id, page, entry_id, path, part and html.
+
+    A file is its parts in order. Each entry gives three rows: its own page, and its tab and its
+    card in the overview. Weeks without an ``entry_id`` are placeholders, and come last.
+    """
+    entries = _week_entries(weeks).unionByName(_session_entries(sessions), allowMissingColumns=True)
+    order = [F.asc_nulls_last("entry_id"), "week_no"]
+    numbered = number_rows_per_group(entries, _COURSE, order, "position", size="n_entries")
+    position, n_entries = F.col("position"), F.col("n_entries")
+    own_page = markup(
+        _opening(F.col("tab")),
+        _link(F.col("previous"), "Previous"),
+        _link(F.col("next"), "Next"),
+        _END_OF_LINKS,
+        F.col("body"),
+        _CLOSING,
     )
-    overview = F.struct(
-        F.lit(None).cast("bigint").alias("entry_id"),
-        F.lit(OVERVIEW_LABEL).alias("tab"),
-        F.lit("").alias("card"),
-        markup(f"<h1>{OVERVIEW_LABEL}</h1>", F.array_join("entries.card", "")).alias("body"),
+    tab = markup(
+        F.when(position == 1, _opening(OVERVIEW_LABEL)), _link(F.col("file"), F.col("tab"))
     )
-    pages = sheets.withColumn("tab_bar", _tab_bar()).select(
-        *course, "sheet", "tab_bar", F.inline(F.concat(F.array(overview), "entries"))
+    card = markup(
+        F.when(position == 1, f"{_END_OF_LINKS}<h1>{OVERVIEW_LABEL}</h1>"),
+        F.col("card"),
+        F.when(position == n_entries, _CLOSING),
     )
-    file = F.coalesce(_entry_file(F.col("entry_id")), _overview_file(F.col("sheet")))
-    path = label("course-", F.col("course_id"), "/", F.col("page"), "/", file)
-    return pages.select(*course, "entry_id", path.alias("path"), _document().alias("html"))
-
-
-def _entry_file(entry_id: Column) -> Column:
-    return label("entry-", entry_id, ".html")
+    parts = F.array(
+        _part(F.col("file"), F.lit(1), own_page),
+        _part(OVERVIEW_FILE, position, tab),
+        _part(OVERVIEW_FILE, n_entries + position, card),
+    )
+    return _with_neighbours(numbered).select(*_COURSE, "entry_id", F.inline(parts))
 
 
-def _overview_file(sheet: Column) -> Column:
-    return F.when(sheet == 1, "index.html").otherwise(label("index-", sheet, ".html"))
+def _with_neighbours(numbered: DataFrame) -> DataFrame:
+    """Add the files of the ``previous`` and ``next`` entry; a window would gather the course."""
+    place = [*_COURSE, "position"]
+    before = numbered.selectExpr(*_COURSE, "position + 1 AS position", "file AS previous")
+    after = numbered.selectExpr(*_COURSE, "position - 1 AS position", "file AS next")
+    return numbered.join(before, place, "left").join(after, place, "left")
 
 
-def _link(file: Column, text: Column | str) -> Column:
-    return markup('<a href="', file, '">', text, "</a>")
+def _part(file: Column | str, number: Column, html: Column) -> Column:
+    path = label("course-", F.col("course_id"), "/", F.col("page"), "/", file)
+    return F.struct(path.alias("path"), number.cast("bigint").alias("part"), html.alias("html"))
 
 
-def _tab_bar() -> Column:
-    sheet = F.col("sheet")
-    return markup(
-        _link(_overview_file(sheet), OVERVIEW_LABEL),
-        F.when(sheet > 1, _link(_overview_file(sheet - 1), "Earlier")),
-        each("entries", lambda entry: _link(_entry_file(entry["entry_id"]), entry["tab"])),
-        F.when(F.col("has_next"), _link(_overview_file(sheet + 1), "Later")),
-    )
+def _link(file: Column | str, text: Column | str) -> Column:
+    """A link to a file of the same course; null if there is no such file."""
+    return label('<a href="', file, '">', text, "</a>")
 
 
-def _document() -> Column:
+def _opening(title: Column | str) -> Column:
     return markup(
         '<!DOCTYPE html>\n<html><head><meta charset="utf-8"><title>',
-        label("Course ", F.col("course_id"), ": ", F.col("tab")),
+        label("Course ", F.col("course_id"), ": ", title),
         f'</title><link rel="stylesheet" href="../../{STYLESHEET_NAME}"></head>\n<body><nav>',
-        F.col("tab_bar"),
-        "</nav>\n<main>",
-        F.col("body"),
-        "</main></body></html>\n",
+        _link(OVERVIEW_FILE, OVERVIEW_LABEL),
     )
 
 
+def _entry_file() -> Column:
+    return label("entry-", F.col("entry_id"), ".html")
+
+
 def _entries(
     rows: DataFrame, page: str, tab: Column, heading: Column, summary: Column, content: Column
 ) -> DataFrame:
     """An entry's three fragments: its tab, its card in the overview and the body of its page."""
     title = escape(F.coalesce(heading, "title", F.lit("Untitled")))
-    card_title = _link(_entry_file(F.col("entry_id")), title)
+    card_title = _link(F.col("file"), title)
     return rows.select(
-        "course_id",
+        *(name for name in ("course_id", "entry_id", "week_no", "file") if name in rows.columns),
         F.lit(page).alias("page"),
-        "entry_id",
         F.coalesce(escape(tab), title).alias("tab"),
         markup("<article><h2>", card_title, "</h2>", summary, "</article>\n").alias("card"),
         markup("<h1>", title, "</h1><p>", escape("description"), "</p>", content).alias("body"),
@@ -124,7 +132,9 @@ def _week_entries(weeks: DataFrame) -> DataFrame:
         _table(["Problem", "Difficulty"], each("problems", problem_row)),
     )
     summary = markup("<p>", escape(week_plans.summary()), "</p>")
-    return _entries(weeks, "weeks", week_plans.tab_label(), week_plans.heading(), summary, content)
+    placeholder_file = label("placeholder-", F.col("week_no"), ".html")
+    filed = weeks.withColumn("file", F.coalesce(_entry_file(), placeholder_file))
+    return _entries(filed, "weeks", week_plans.tab_label(), week_plans.heading(), summary, content)
 
 
 def _session_entries(sessions: DataFrame) -> DataFrame:
@@ -137,8 +147,8 @@ def _session_entries(sessions: DataFrame) -> DataFrame:
     steps = list_items(F.transform("mock_format", lambda step: escape(step)))
     mock_exam = F.when(F.isnotnull("mock_format"), markup("<h2>Mock exam</h2><ol>", steps, "</ol>"))
     content = markup(summary, mock_exam, *map(_practice_block, session_plans.TRACKS))
-    tab = session_plans.tab_label()
-    return _entries(sessions, "sessions", tab, label(tab, ". ", F.col("title")), summary, content)
+    tab, filed = session_plans.tab_label(), sessions.withColumn("file", _entry_file())
+    return _entries(filed, "sessions", tab, label(tab, ". ", F.col("title")), summary, content)
 
 
 def _practice_block(track: str) -> Column:

@@ -60,6 +60,6 @@ def session_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def course_pages_render(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish every course's pages as static HTML, and list the files with their content."""
+    """Publish every course's pages as static HTML, and list the parts of each file."""
     tables = (spread(read(spark, data_dir), "entry_id") for read in (read_weeks, read_sessions))
     return jobs.publish_site(*tables, new_folder(spark, "course-site"))

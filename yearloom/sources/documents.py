@@ -1,51 +1,61 @@
-"""A sink that writes each row as a file of its own name, which Spark's writers cannot do."""
+"""A sink that writes rows to files that they name themselves, which Spark's writers cannot do."""
 
 from __future__ import annotations
 
 import math
-
+import posixpath
+import uuid
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
 from yearloom.sources.filesystem import Folder
 
 
 def write_documents(
-    rows: DataFrame, folder: str, path: str, content: str, files_per_task: int = 50_000
+    rows: DataFrame,
+    folder: str,
+    path: str,
+    content: str,
+    order: str | None = None,
+    rows_per_task: int = 50_000,
 ) -> None:
     """Write a stored table's ``content`` column to ``folder/<path column>`` from the executors.
 
-    A file appears under its name only when it is complete, so a retried or speculative task
-    replaces it with the same bytes. Any file system that Arrow supports can be the target.
+    Rows with one path are streamed into their file by ``order``, so no file need fit in memory. It
+    appears under its name only when it is complete, so a retried or speculative task replaces it
+    with the same bytes. Any file system that Arrow supports can be the target.
     """
     target = Folder(rows.sparkSession, folder)
     target.create()
     uri = target.arrow_uri()
 
     # Defined here so that it is shipped whole and executors need not have the package installed.
-    def write(batches):
-        import posixpath
-        import uuid
-
-        from pyarrow.fs import FileSystem
-
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(uri)
         pending_name = f".pending-{uuid.uuid4().hex}"
         created = None
-        for batch in batches:
-            for name, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                if ".." in name.split("/"):
-                    raise ValueError(f"{name!r} leads out of the target folder")
-                parent = posixpath.dirname(f"{root}/{name}")
-                if parent != created:
-                    files.create_dir(parent)
-                    created = parent
-                with files.open_output_stream(f"{parent}/{pending_name}", None) as stream:
+        parts = (part for batch in batches for part in zip(batch[path].to_pylist(), batch[content]))
+        for name, own_parts in groupby(parts, itemgetter(0)):
+            if ".." in name.split("/"):
+                raise ValueError(f"{name!r} leads out of the target folder")
+            parent = posixpath.dirname(f"{root}/{name}")
+            if parent != created:
+                files.create_dir(parent)
+                created = parent
+            with files.open_output_stream(f"{parent}/{pending_name}", None) as stream:
+                for _, text in own_parts:
                     stream.write(text.as_buffer())
-                files.move(f"{parent}/{pending_name}", f"{root}/{name}")
+            files.move(f"{parent}/{pending_name}", f"{root}/{name}")
         return iter(())
 
-    # Markup compresses so well that a single input split can hold millions of documents.
-    documents, tasks = rows.select(path, content), math.ceil(rows.count() / files_per_task)
-    if tasks > documents.rdd.getNumPartitions():
-        documents = documents.repartition(tasks, path)
-    documents.mapInArrow(write, "path string").write.format("noop").mode("append").save()
+    # Markup compresses so well that Spark would give a single task millions of documents.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(rows.count() / rows_per_task))
+    keys = [path, order] if order else [path]
+    in_order = rows.select(*keys, content).repartition(tasks, path).sortWithinPartitions(*keys)
+    in_order.mapInArrow(write, "path string").write.format("noop").mode("append").save()
