@@ -3,11 +3,9 @@
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from tests import awkward
 from tests.support import arrow_table, assert_same_table, rows, run_sql
-from yearloom.plans.emissions.economies import read_labelled_economies
 from yearloom.plans.emissions.extract import IndicatorExtract
 from yearloom.plans.releases.jobs import RevisedPanel
 from yearloom.plans.releases.queries_sql import PANEL_UPSERT_SQL
@@ -15,7 +13,10 @@ from yearloom.sources.filesystem import Folder
 from yearloom.sources.outputs import OutputFolder
 from yearloom.sources.tables import read_table, table_path
 from yearloom.streaming import jobs, queries_sql
-from yearloom.streaming.arrivals import replay, watch_folder
+from yearloom.streaming.arrivals import replay, watch_economies, watch_folder
+
+FEED, _ = awkward.TABLES["indicator_feed"]
+LISTINGS = "iso3 string, region string, is_aggregate boolean"
 
 
 def test_late_and_repeated_batches_neither_overwrite_nor_revive(spark, awkward_dir, tmp_path):
@@ -53,7 +54,7 @@ def test_streams_resume_after_stops_on_both_sides_of_publishing(
 ):
     schema, records = awkward.TABLES[source]
     arrivals, publish = tmp_path / "arrivals", Folder.publish_text
-    extras = [read_labelled_economies(spark, awkward_dir)] if job_class is jobs.RegionTotals else []
+    extras = [watch_economies(spark, awkward_dir)] if job_class is jobs.RegionTotals else []
 
     def run():
         job = job_class(spark, str(tmp_path / "output"), *extras)
@@ -75,17 +76,49 @@ def test_streams_resume_after_stops_on_both_sides_of_publishing(
     assert_same_table(run().toArrow(), run_sql(awkward_dir, sql))
 
 
-def test_a_region_total_disappears_with_its_last_value(spark, awkward_dir, tmp_path):
-    schema, _ = awkward.TABLES["indicator_feed"]
-    arrivals, economies = tmp_path / "arrivals", read_labelled_economies(spark, awkward_dir)
+@pytest.fixture
+def region_job(spark, tmp_path):
+    """Starts the regional totals on the folders ``economies`` and ``arrivals``, until they end."""
+
+    def run():
+        economies = watch_folder(spark, str(tmp_path / "economies"), LISTINGS)
+        job = jobs.RegionTotals(spark, str(tmp_path / "output"), economies)
+        query = job.start(watch_folder(spark, str(tmp_path / "arrivals"), FEED))
+        query.awaitTermination()
+        return job.result(OutputFolder(spark, str(tmp_path / "output")).current()), query
+
+    return run
+
+
+def test_a_small_batch_touches_nothing_of_a_long_history(spark, tmp_path, region_job):
+    def release(number, value):
+        return awkward.release(number, f"E{number % 500}", awkward.MT, "2020", value, "2025-01-01")
+
+    listed = [(f"E{number}", "North", False) for number in range(500)]
+    deliver(tmp_path / "economies", "all", LISTINGS, listed)
+    deliver(tmp_path / "arrivals", "history", FEED, [release(n, 1.0) for n in range(2_000)])
+    assert rows(region_job()[0]) == [("North", 2020, 500.0, 500)]
+
+    deliver(tmp_path / "arrivals", "revision", FEED, [release(2_000, 8.0)])
+    totals, query = region_job()
+    assert rows(totals) == [("North", 2020, 507.0, 500)]
+    (progress,) = [progress for progress in query.recentProgress if progress.numInputRows]
+    (state,) = progress.stateOperators
+    assert (progress.numInputRows, state.numRowsUpdated, state.numRowsTotal) == (1, 1, 500)
+    stored = OutputFolder(spark, str(tmp_path / "output")).current().parts
+    assert set(stored) == {"region_sums", "region_totals"}
+
+    deliver(tmp_path / "economies", "changes", LISTINGS, [("E0", None), ("E1", "North", True)])
+    assert rows(region_job()[0]) == [("", 2020, 8.0, 1), ("North", 2020, 498.0, 498)]
+
 
+def test_a_region_total_disappears_with_its_last_value(tmp_path, region_job):
     def totals_after(obs_id, period, value):
-        # Each restart comes with other regions, which must not strand an earlier value.
-        moved = economies.withColumn("region", F.lit(f"Region {obs_id}"))
-        job = jobs.RegionTotals(spark, str(tmp_path / "output"), moved)
+        # Each restart comes with another region, which must not strand an earlier value.
+        deliver(tmp_path / "economies", obs_id, LISTINGS, [("AAA", f"Region {obs_id}")])
         news = awkward.release(obs_id, "AAA", awkward.MT, period, value, f"2025-01-0{obs_id}")
-        deliver(arrivals, obs_id, schema, [news])
-        return rows(job.run(watch_folder(spark, str(arrivals), schema)), "year", "co2_total")
+        deliver(tmp_path / "arrivals", obs_id, FEED, [news])
+        return rows(region_job()[0], "year", "co2_total")
 
     assert totals_after(1, "2020", 1e20) == [(2020, 1e20)]
     assert totals_after(2, "2021", 5.0) == [(2020, 1e20), (2021, 5.0)]

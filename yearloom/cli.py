@@ -16,7 +16,6 @@ from yearloom.plans.cases.returns import conform_returns, read_returns
 from yearloom.plans.courses import jobs as course_jobs
 from yearloom.plans.emissions import dashboard as emission_dashboard
 from yearloom.plans.emissions import jobs as emission_jobs
-from yearloom.plans.emissions.economies import read_labelled_economies
 from yearloom.plans.emissions.extract import IndicatorExtract
 from yearloom.plans.emissions.metrics import METRICS, TOTAL, metric_named
 from yearloom.plans.releases import jobs as release_jobs
@@ -25,7 +24,7 @@ from yearloom.sources import csv_files, schemas, tables
 from yearloom.sources.outputs import OutputFolder, store_table
 from yearloom.sources.tables import read_table
 from yearloom.streaming import jobs as stream_jobs
-from yearloom.streaming.arrivals import watch_folder
+from yearloom.streaming.arrivals import watch_economies, watch_folder
 
 CSV_TABLES = ("cases_wide", "indicator_wide", "economies", "region_labels", "income_labels")
 STREAM_JOBS = ("top-series", "latest-values", "region-totals", "release-activity")
@@ -114,8 +113,7 @@ def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.job == "top-series":
         job = stream_jobs.TopCountrySeries(spark, args.output)
     elif args.job == "region-totals":
-        economies = read_labelled_economies(spark, args.input)
-        job = stream_jobs.RegionTotals(spark, args.output, economies)
+        job = stream_jobs.RegionTotals(spark, args.output, watch_economies(spark, args.input))
     elif args.job == "latest-values":
         job = stream_jobs.LatestValues(spark, args.output)
     else:

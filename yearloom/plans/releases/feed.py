@@ -50,17 +50,17 @@ def usable_releases(feed: DataFrame) -> DataFrame:
     return named.drop("period_code", "obs_value")
 
 
-def winners(releases: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
-    """The release that holds for each value, even a withdrawal, with its ``carried`` columns."""
-    ranked = F.struct(F.expr(RANKED_RELEASE).alias("release"), *carried)
-    best = releases.groupBy(*VALUE_KEY).agg(F.max(ranked).alias("winner"))
-    return best.select(*VALUE_KEY, "winner.release.*", *(f"winner.{name}" for name in carried))
+def winners(releases: DataFrame) -> DataFrame:
+    """The release that holds for each value, even a withdrawal."""
+    best = releases.groupBy(*VALUE_KEY).agg(F.expr(f"max({RANKED_RELEASE}) AS winner"))
+    return best.select(*VALUE_KEY, "winner.*")
 
 
 def suspect_revisions(feed: DataFrame, panel: DataFrame, factor: float = 5) -> DataFrame:
     """The winning releases that would change a positive panel value by ``factor`` or more.
 
-    These are mostly slipped decimal points, and worth a look before the feed is merged.
+    These are mostly slipped decimal points, and worth a look before the feed is merged. Withdrawals
+    are not listed.
     """
     names, codes = zip(*((metric.name, metric.series) for metric in METRICS))
     keyed = panel.withColumnRenamed("iso3", "economy")

@@ -6,8 +6,11 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from yearloom.plans.emissions.economies import label_economies
 from yearloom.session import WIDE_ROW_SETTINGS, lend_settings
+from yearloom.sources.labels import read_labels
 from yearloom.sources.scratch import new_folder
+from yearloom.sources.tables import read_present_columns, table_path
 
 
 def watch_folder(
@@ -20,6 +23,14 @@ def watch_folder(
     return reader.parquet(folder)
 
 
+def watch_economies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled economies of a data folder, and those of any file added to their table later."""
+    schema = read_present_columns(spark, data_dir, "economies").schema.toDDL()
+    # Spark streams a single file only if it is named by a pattern.
+    listed = watch_folder(spark, table_path(data_dir, "{economies}"), schema)
+    return label_economies(listed, read_labels(spark, data_dir))
+
+
 def replay(spark: SparkSession, path: str, schema: str, batches: int = 3) -> DataFrame:
     """A stored table as a stream of about ``batches`` batches, to backfill a streaming job.
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from yearloom.functions.choices import is_chosen
 from yearloom.functions.numbers import as_exact_multiple
-from yearloom.operators.joins import lookup_unless_flagged
 from yearloom.operators.ranking import first_rows_per_group, top_groups
 from yearloom.operators.reshape import append_rows
 from yearloom.plans.cases.dashboard import TOP_COUNTRIES, top_series
@@ -20,8 +18,9 @@ from yearloom.plans.cases.jobs import TOTALS
 from yearloom.plans.cases.returns import conform_returns, sums_by_sex
 from yearloom.plans.emissions.extract import of_metrics
 from yearloom.plans.emissions.metrics import TOTAL
-from yearloom.plans.releases.feed import RANKED_RELEASE, VALUE_KEY, usable_releases, winners
+from yearloom.plans.releases.feed import RANKED_RELEASE, VALUE_KEY, usable_releases
 from yearloom.sources.outputs import Draft, Edition, MergedTable, OutputFolder
+from yearloom.streaming.contributions import contribution_changes
 from yearloom.streaming.publishing import publish_batches
 
 LATE_AFTER_HOURS = 24
@@ -145,27 +144,20 @@ class ReleaseActivity(_ReleaseTally):
 class RegionTotals(StreamJob):
     """Keeps ``region_totals`` of CO2 by region and year current from the feed.
 
-    The winning releases are stored, each with the region that it was counted in. For every value
-    that a batch touches, the old winner is taken out of the sums and the new one put in.
+    The labelled ``economies`` are a stream too. Regions and winning releases live in keyed state,
+    so a batch reads neither of them whole: it takes the values that it replaces out of the stored
+    sums, and puts its own in.
     """
 
-    _WINNERS = MergedTable("winners", partial(winners, carried=["region"]))
-
     def __init__(self, spark: SparkSession, output_dir: str, economies: DataFrame):
         super().__init__(spark, output_dir)
-        self._economies = economies.selectExpr("iso3 AS economy", "region", "is_aggregate")
+        self._economies = economies
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return usable_releases(of_metrics(stream, [TOTAL]))
+        return contribution_changes(usable_releases(of_metrics(stream, [TOTAL])), self._economies)
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
-        offered = self._with_regions(winners(batch))
-        earlier = self._WINNERS.read(draft) if draft.has(self._WINNERS.name) else offered.limit(0)
-        added = self._WINNERS.upsert(draft, offered)
-        old = earlier.join(added, list(VALUE_KEY), "left_semi")
-        new = self._WINNERS.merge(old.unionByName(added))
-
-        terms = [_signed_terms(old, -1), _signed_terms(new, 1)]
+        terms = [_signed_terms(batch)]
         if draft.has("region_sums"):
             terms.append(draft.read("region_sums"))
         reporting = F.sum("reporting").alias("reporting")
@@ -181,18 +173,13 @@ class RegionTotals(StreamJob):
     def result(self, edition: Edition) -> DataFrame:
         return edition.read("region_totals")
 
-    def _with_regions(self, releases: DataFrame) -> DataFrame:
-        concerned = self._economies.join(releases, "economy", "left_semi")
-        placed = lookup_unless_flagged(releases, concerned, "economy", "is_aggregate")
-        return placed.fillna("", "region")
-
 
-def _signed_terms(releases: DataFrame, sign: int) -> DataFrame:
+def _signed_terms(changes: DataFrame) -> DataFrame:
     unit, multiple = as_exact_multiple(F.col("value"))
-    return releases.where("value IS NOT NULL").select(
+    return changes.select(
         "region",
         "year",
         unit.alias("unit"),
-        (multiple * sign).alias("multiple"),
-        F.lit(sign).alias("reporting"),
+        F.when(F.col("sign") > 0, multiple).otherwise(-multiple).alias("multiple"),
+        F.col("sign").alias("reporting"),
     )

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yearloom.plans.emissions.economies import read_labelled_economies
 from yearloom.sources.scratch import new_folder
 from yearloom.sources.tables import declared_schema, table_path
 from yearloom.streaming import jobs
-from yearloom.streaming.arrivals import replay
+from yearloom.streaming.arrivals import replay, watch_economies
 
 
 def _replay(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,7 +28,7 @@ def stream_indicator_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_region_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regional emission totals that follow revisions and withdrawals."""
-    economies = read_labelled_economies(spark, data_dir)
+    economies = watch_economies(spark, data_dir)
     job = jobs.RegionTotals(spark, new_folder(spark, "region-totals"), economies)
     return job.run(_replay(spark, data_dir, "indicator_feed"))
 
