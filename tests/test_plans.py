@@ -4,13 +4,16 @@ import re
 
 import pytest
 
+from tests.support import rows
 from yearloom.plans.cases import queries as cases
 from yearloom.plans.cases import returns
 from yearloom.plans.courses import queries as courses
-from yearloom.plans.emissions import lookups
+from yearloom.plans.emissions import lookups, views
 from yearloom.plans.emissions import queries as emissions
+from yearloom.plans.emissions.extract import IndicatorExtract
 from yearloom.plans.releases import queries as releases
 from yearloom.plans.samples import queries as samples
+from yearloom.sources import schemas
 
 
 def final_plan(frame):
@@ -38,6 +41,24 @@ def test_histories_shuffle_each_input_once(spark, awkward_dir, report):
     assert plan.count("Exchange") == plan.count("FileScan") == 2
 
 
+def test_coverage_scans_the_extract_once(spark, awkward_dir):
+    assert final_plan(emissions.reporting_coverage(spark, awkward_dir)).count("FileScan") == 2
+
+
+def test_saved_trends_move_only_chosen_histories_and_unfold_their_years_last(
+    spark, table, awkward_dir, monkeypatch
+):
+    stored, materialize = [], views.materialize
+    monkeypatch.setattr(views, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+    saved = table(schemas.TABLES["emission_views"], [(1, None, None, "co2_total", 2021, None)])
+    plan = final_plan(views.trends(saved, IndicatorExtract.read(spark, awkward_dir), size=1))
+    chosen, histories = stored
+    assert set(re.findall(r"yr\d{4}", final_plan(chosen))) == {"yr2021"}
+    assert "year" not in histories.columns
+    assert set(rows(histories, "country")) == set(rows(chosen, "country"))
+    assert plan.index("Generate posexplode") < plan.index("Exchange")
+
+
 def test_a_map_reads_one_year_of_two_series(spark, awkward_dir):
     plan = final_plan(emissions.map_snapshot(spark, awkward_dir))
     assert "ReadSchema: struct<economy:string,series:string,yr2021:double>" in plan

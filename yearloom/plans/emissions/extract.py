@@ -139,10 +139,14 @@ class IndicatorExtract:
 
     def panel(self) -> DataFrame:
         """One row per economy and year with a value: :meth:`histories` in long form."""
+        return self.unfold_years(self.histories(), ECONOMY_COLUMNS)
+
+    def unfold_years(self, histories: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """Rows with the arrays of :meth:`histories`, as a row for each year that has a value."""
         names = [metric.name for metric in self.metrics]
         years = F.posexplode(literal_array(self.years, "int")).alias("offset", "year")
         values = (f"{name}[offset] AS {name}" for name in names)
-        rows = self.histories().select("*", years).selectExpr(*ECONOMY_COLUMNS, "year", *values)
+        rows = histories.select("*", years).selectExpr(*keep, "year", *values)
         return rows.where(any_present(names))
 
     def latest_year(self) -> int | None:

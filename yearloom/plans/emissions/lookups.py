@@ -104,7 +104,8 @@ def panel_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panel_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct country names of the panel, with their sorted ``position``."""
-    names = drop_missing(_extract(spark, data_dir).panel().select("country")).distinct()
+    economies = _extract(spark, data_dir).reporting_economies()
+    names = drop_missing(economies.select("country")).distinct()
     return number_rows(names, ["country"], "position")
 
 

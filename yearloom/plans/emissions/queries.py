@@ -44,10 +44,10 @@ def _panel_of_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return _coded(spark, data_dir).only_metric(TOTAL).panel()
 
 
-def _saved_views(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _saved_views(spark: SparkSession, data_dir: str) -> tuple[DataFrame, IndicatorExtract]:
     extract = IndicatorExtract.read(spark, data_dir)
     saved = tables.read_table(spark, data_dir, "emission_views")
-    return views.resolve_defaults(saved, extract.default_year()), extract.panel()
+    return views.resolve_defaults(saved, extract.default_year()), extract
 
 
 def indicator_panel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,13 +87,16 @@ def reporting_coverage(panel: DataFrame, years: Sequence[int]) -> DataFrame:
         F.max("year").alias("last_year"),
         F.collect_list("year").alias("years"),
     )
+    # Marking one span of each economy lets the same pass count the economies.
+    marked = spans.withColumn("is_marked", F.expr("metric = min(metric) OVER (PARTITION BY iso3)"))
     counted = (
-        spans.withColumn("year", F.explode("years"))
+        marked.withColumn("year", F.explode("years"))
         .groupBy("year", "metric")
         .agg(
             F.expr("count(*) AS reporting"),
             F.expr("count_if(year = first_year) AS n_first"),
             F.expr("count_if(year = last_year) AS n_last"),
+            F.expr("count_if(year = first_year AND is_marked) AS n_marked"),
         )
     )
     calendar = literal_table(
@@ -101,9 +104,9 @@ def reporting_coverage(panel: DataFrame, years: Sequence[int]) -> DataFrame:
         ({"year": year, "metric": metric.name} for year in years for metric in METRICS),
         "year int, metric string",
     )
-    economies = panel.agg(F.count_distinct("iso3")).scalar()
     every_year = calendar.join(counted, ["year", "metric"], "left").fillna(0)
-    return every_year.withColumn("coverage", F.try_divide("reporting", economies))
+    coverage = F.expr("try_divide(reporting, sum(n_marked) OVER ())")
+    return every_year.withColumn("coverage", coverage).drop("n_marked")
 
 
 def map_breaks(panel: DataFrame, percents: Sequence[int] = BREAK_PERCENTS) -> DataFrame:

@@ -1,14 +1,15 @@
 """The dashboard's answers for every saved view at once.
 
-No view is compared with the panel's rows. The panel is first reduced to *cells*, one per year,
-metric, region and income group and one more for 'any region' and 'any income group'. A cell holds
-what the answer needs, a sum and a count or its leading rows. The cells that a view selects are
-disjoint and found by an equi-join, which is salted because many views keep the same settings.
+No view is compared with the panel's rows. Of the years and metrics that views ask for, the panel
+is reduced to *cells*, one per region and income group and one more for 'any region' and 'any
+income group'. A cell holds what the answer needs, a sum and a count or its leading rows. Each
+distinct *setting* of year, metric and filters is answered once, from the disjoint cells that an
+equi-join finds for it, and a salted join hands that answer to all views that share the setting.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearloom.functions.arrays import array_length
@@ -16,12 +17,12 @@ from yearloom.functions.choices import choice_keys, is_chosen, value_keys
 from yearloom.operators.joins import salted_join
 from yearloom.operators.ranking import contenders, first_rows_per_group, largest_first
 from yearloom.plans.emissions.dashboard import COMPARISON_SIZE, LEADERBOARD_SIZE
+from yearloom.plans.emissions.extract import ECONOMY_COLUMNS, IndicatorExtract
 from yearloom.plans.emissions.metrics import METRICS, TOTAL, by_metric
 from yearloom.sources.scratch import materialize
 
 _FINEST_CELL = ["year", "metric", "region", "income_group"]
-_JOIN_KEY = ["year", "metric", "region_key", "by_income"]
-_CELL = [*_JOIN_KEY, "income_group"]
+_CELL = ["year", "metric", "region_key", "income_key"]
 
 
 def resolve_defaults(views: DataFrame, default_year: int | None) -> DataFrame:
@@ -35,18 +36,18 @@ def resolve_defaults(views: DataFrame, default_year: int | None) -> DataFrame:
     return filled.where(is_chosen("metric", [metric.name for metric in METRICS]))
 
 
-def kpis(views: DataFrame, panel: DataFrame) -> DataFrame:
+def kpis(views: DataFrame, extract: IndicatorExtract) -> DataFrame:
     """The headline ``value`` of each resolved view, and how many rows are ``reporting`` it."""
     finest = (
-        by_metric(panel, ["year", "region", "income_group"])
+        _requested_rows(views, extract, keep_missing=False)
         .groupBy(*_FINEST_CELL)
         .agg(F.sum("value").alias("total"), F.count("*").alias("reporting"))
     )
     sums = F.sum("total").alias("total"), F.sum("reporting").alias("reporting")
     cells = _in_all_its_cells(finest).groupBy(*_CELL).agg(*sums)
-    answers = _selected_cells(views, cells).groupBy("view_id").agg(*sums)
+    answers = _selected_cells(views, cells).groupBy("setting").agg(*sums)
     is_sum = is_chosen("metric", [metric.name for metric in METRICS if metric.is_additive])
-    return views.join(answers, "view_id", "left").select(
+    return _answered(views, answers, "left").select(
         "view_id",
         "year",
         F.when(is_sum, F.col("total")).otherwise(F.try_divide("total", "reporting")).alias("value"),
@@ -54,56 +55,92 @@ def kpis(views: DataFrame, panel: DataFrame) -> DataFrame:
     )
 
 
-def leaderboards(views: DataFrame, panel: DataFrame, size: int = LEADERBOARD_SIZE) -> DataFrame:
+def leaderboards(
+    views: DataFrame, extract: IndicatorExtract, size: int = LEADERBOARD_SIZE
+) -> DataFrame:
     """The largest emitters of each resolved view, with their ``rank``."""
-    return _leading_rows(views, panel, size, keep_missing=False).drop("metric")
+    leaders = _leading_rows(views, extract, size, keep_missing=False)
+    return _answered(views, leaders).select("view_id", "rank", "iso3", "country", "value")
 
 
-def trends(views: DataFrame, panel: DataFrame, size: int = COMPARISON_SIZE) -> DataFrame:
-    """The histories that each resolved view compares: its countries, or else its leading ones."""
-    # Both sides of the final join are read more than once, also to find their hot names.
-    panel = materialize(panel)
+def trends(views: DataFrame, extract: IndicatorExtract, size: int = COMPARISON_SIZE) -> DataFrame:
+    """The histories that each resolved view compares: its countries, or else its leading ones.
+
+    Only the economies that some view compares are joined to the views, a row each, and their years
+    are unfolded last.
+    """
     named = views.select(
         "view_id", "metric", F.explode(F.array_distinct("countries")).alias("country")
     )
-    leading = _leading_rows(views.where("countries IS NULL"), panel, size, keep_missing=True)
-    chosen = named.unionByName(leading.select(*named.columns).distinct())
-    chosen = materialize(chosen.where("country IS NOT NULL"))
+    unnamed = views.where("countries IS NULL")
+    leaders = _leading_rows(unnamed, extract, size, keep_missing=True)
+    leading = _answered(unnamed, leaders.select("setting", "country").distinct())
+    # Both sides of the final join are read more than once, also to find their hot names.
+    chosen = materialize(named.union(leading.select(*named.columns)).where("country IS NOT NULL"))
+    compared = extract.economies.join(chosen.select("country").distinct(), "country", "left_semi")
+    histories = materialize(extract.histories().join(compared.select("iso3"), "iso3", "left_semi"))
+    lines = salted_join(chosen, histories, ["country"], "view_id", lookup_key="iso3")
     value = F.coalesce(*(F.when(F.col("metric") == m.name, F.col(m.name)) for m in METRICS))
-    lines = salted_join(chosen, panel, ["country"], "view_id", lookup_key="iso3")
-    return lines.select("view_id", "iso3", "year", value.alias("value"))
+    return extract.unfold_years(lines, ["view_id", "metric", "iso3"]).select(
+        "view_id", "iso3", "year", value.alias("value")
+    )
 
 
-def _leading_rows(views: DataFrame, panel: DataFrame, size: int, keep_missing: bool) -> DataFrame:
-    """A view's first rows are among the first rows of the cells that it selects."""
+def _requested_rows(views: DataFrame, extract: IndicatorExtract, keep_missing: bool) -> DataFrame:
+    """The panel's values in the years and metrics that views ask for; other years are not read.
+
+    What is collected is at most a pair for each year column and metric.
+    """
+    pair = F.concat_ws(" ", "year", "metric")
+    answerable = views.where(is_chosen("year", extract.years))
+    pairs = dict(answerable.select(pair, "year").distinct().collect())
+    panel = extract.only_years(pairs.values()).panel()
+    rows = by_metric(panel, [*ECONOMY_COLUMNS, "year"], keep_missing=keep_missing)
+    return rows.where(pair.isin(*pairs))
+
+
+def _leading_rows(
+    views: DataFrame, extract: IndicatorExtract, size: int, keep_missing: bool
+) -> DataFrame:
+    """A setting's first rows, which are among the first rows of the cells that it selects."""
     order = largest_first("value", "iso3")
-    described = ["iso3", "country", "year", "region", "income_group"]
-    rows = by_metric(panel, described, keep_missing=keep_missing)
+    rows = _requested_rows(views, extract, keep_missing)
     shortlist = contenders(rows, _FINEST_CELL, "value", "iso3", size)
     finest = first_rows_per_group(shortlist, _FINEST_CELL, order, size)
     cells = first_rows_per_group(_in_all_its_cells(finest), _CELL, order, size)
-    ranked = first_rows_per_group(_selected_cells(views, cells), ["view_id"], order, size, "rank")
-    return ranked.select("view_id", "metric", "rank", "iso3", "country", "value")
+    ranked = first_rows_per_group(_selected_cells(views, cells), ["setting"], order, size, "rank")
+    return ranked.select("setting", "rank", "iso3", "country", "value")
 
 
 def _in_all_its_cells(finest: DataFrame) -> DataFrame:
     """Copy each row to the cells of its own and of any region, and of its own and any income."""
-    return (
-        finest.withColumn("region_key", F.explode(value_keys("region")))
-        .withColumn("by_income", F.expr("explode(array(false, true))"))
-        .withColumn("income_group", F.expr("IF(by_income, income_group, NULL)"))
-    )
+    by_region = finest.withColumn("region_key", F.explode(value_keys("region")))
+    return by_region.withColumn("income_key", F.explode(value_keys("income_group")))
+
+
+def _filter_keys(labels: str) -> Column:
+    return F.sort_array(choice_keys(labels, allows_all=array_length(labels) == 0)).alias(labels)
+
+
+def _with_setting(views: DataFrame) -> DataFrame:
+    """Turn the views' filters into cell keys, and add a digest of all that they choose."""
+    filters = ["regions", "income_groups"]
+    keyed = views.select("view_id", "year", "metric", *map(_filter_keys, filters))
+    choices = F.to_json(F.struct("year", "metric", *filters))
+    return keyed.withColumn("setting", F.unhex(F.md5(choices)))
 
 
 def _selected_cells(views: DataFrame, cells: DataFrame) -> DataFrame:
-    region_keys = choice_keys("regions", allows_all=array_length("regions") == 0)
-    wanted = views.select(
-        "view_id",
-        "year",
-        "metric",
-        "income_groups",
-        F.explode(region_keys).alias("region_key"),
-        (array_length("income_groups") > 0).alias("by_income"),
+    wanted = (
+        _with_setting(views)
+        .drop("view_id")
+        .distinct()
+        .withColumn("region_key", F.explode("regions"))
+        .withColumn("income_key", F.explode("income_groups"))
     )
-    matched = salted_join(wanted, cells, _JOIN_KEY, "view_id")
-    return matched.where("NOT by_income OR array_contains(income_groups, income_group)")
+    return salted_join(wanted.select("setting", *_CELL), cells, _CELL, "setting")
+
+
+def _answered(views: DataFrame, answers: DataFrame, how: str = "inner") -> DataFrame:
+    asking = _with_setting(views).select("view_id", "year", "metric", "setting")
+    return salted_join(asking, answers, ["setting"], "view_id", how)
