@@ -4,10 +4,12 @@ import shutil
 
 import pytest
 
-from tests.support import rows
+from tests.support import rows, write_data_dir
+from tests.test_emissions import TABLES as WORKED_EXAMPLE
 from yearloom.cli import main
 from yearloom.plans.emissions.metrics import TOTAL
 from yearloom.sources.outputs import OutputFolder
+from yearloom.sources.tables import read_table
 
 RETURNS_CSV = """\
 "country","iso2","iso3","year","new_sp_m014","newrel_f65"
@@ -39,6 +41,8 @@ def test_the_case_dashboard_runs_on_a_plain_csv_file(spark, returns_file, tmp_pa
         ("Avel", 2020, "m", 1, 13),
         ("Borin, Upper", 1996, "f", 4, 4),
     ]
+    assert rows(edition.read("bands")) == [("Borin, Upper", 1996, "f", 4, 0, 4)]
+    assert rows(edition.read("menus"), "value") == [("Avel",), ("Borin, Upper",), ("f",), ("m",)]
 
 
 def test_a_plain_csv_file_can_be_tidied(spark, returns_file, tmp_path):
@@ -46,6 +50,16 @@ def test_a_plain_csv_file_can_be_tidied(spark, returns_file, tmp_path):
     assert rows(edition.read("tidy_cases"))[0] == ("Avel", 1995, 10, "sp", "m", "014")
 
 
+def test_tidying_takes_exponents_and_line_breaks_but_no_fraction(spark, tmp_path, capsys):
+    file, tidy = tmp_path / "returns.csv", ["tidy-cases", "--csv", "--multiline", "--input"]
+    file.write_text('country,iso2,iso3,year,new_sp_m014\n"Upper\nBorin",,,1995,1e+05\n')
+    tidied = run(spark, tmp_path, *tidy, file).read("tidy_cases")
+    assert rows(tidied) == [("Upper\nBorin", 1995, 100_000, "sp", "m", "014")]
+    file.write_text("country,iso2,iso3,year,new_sp_m014\nAvel,,,1995,2.7\n")
+    assert main([*tidy, str(file), "--output", str(tmp_path)]) == 1
+    assert "new_sp_m014 holds 2.7" in capsys.readouterr().err
+
+
 @pytest.mark.parametrize(
     "command, published",
     [
@@ -75,6 +89,31 @@ def test_csv_downloads_become_a_data_folder(spark, tmp_path):
     assert rows(edition.read("panel")) == [("AAA", "Avel", "", "", 2020, 1000.0, None)]
 
 
+def test_a_download_with_other_column_names_must_be_renamed(spark, tmp_path, capsys):
+    (tmp_path / "in.csv").write_text("id,name,aggregate,region\nWLD,World,True,007\n")
+    command = ["import-csv", "economies", "--input", str(tmp_path / "in.csv")]
+    assert main([*command, "--output", str(tmp_path)]) == 1
+    assert "lacks the columns ['is_aggregate']" in capsys.readouterr().err
+    renaming = "--rename aggregate is_aggregate --rename region region_code"
+    run(spark, tmp_path, *command, *renaming.split())
+    imported = read_table(spark, str(tmp_path), "economies")
+    assert rows(imported) == [("WLD", "World", True, "007", None)]
+
+
+def test_the_emissions_dashboard_takes_the_sidebars_choices(spark, tmp_path):
+    data_dir = write_data_dir(tmp_path / "data", WORKED_EXAMPLE)
+
+    def sections(choices):
+        edition = run(spark, tmp_path, "emissions-dashboard", "--input", data_dir, *choices.split())
+        return rows(edition.read("dashboard").where("year = 2020"), "section", "iso3", "value")
+
+    shown = [("kpi", "ALL", 20.0), ("map", "BBB", 20.0), ("top", "BBB", 20.0)]
+    choices = "--year 2020 --regions North --income-groups Low"
+    assert sections(choices) == [*shown, ("trend", "BBB", 20.0)]
+    assert sections(f"{choices} --countries Avel") == [*shown, ("trend", "AAA", 10.0)]
+    assert sections(f"{choices} --countries") == shown
+
+
 def test_a_stream_follows_a_tables_folder(spark, awkward_dir, tmp_path):
     feed = tmp_path / "input" / "indicator_feed.parquet"
     shutil.copytree(awkward_dir, feed.parent, ignore=shutil.ignore_patterns(feed.name))

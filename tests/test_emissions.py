@@ -72,6 +72,8 @@ def panel(table):
 def test_the_panel_averages_repeats_and_drops_only_rollups(spark, data_dir, output_dir, panel):
     stored = jobs.load_panel(spark, data_dir, output_dir)
     assert (rows(stored), stored.dtypes) == (PANEL, panel.dtypes)
+    plain = spark.read.parquet(OutputFolder(spark, output_dir).current().path("panel"))
+    assert (rows(plain), plain.dtypes) == (PANEL, panel.dtypes)
 
 
 def test_the_panel_keeps_its_columns_when_sources_lack_some(spark, data_dir, panel):
@@ -90,12 +92,25 @@ def test_the_panel_keeps_its_columns_when_sources_lack_some(spark, data_dir, pan
     ]
 
 
+def test_reports_without_labels_need_the_rollup_flag_too(spark, data_dir):
+    write_data_dir(data_dir, {"economies": ("id string, name string, aggregate boolean", [])})
+    with pytest.raises(ValueError, match="is_aggregate"):
+        queries.country_leaderboard(spark, data_dir)
+
+
 @pytest.mark.parametrize(
-    "schema", ["economy string, series string, note string", "economy string, yr2020 double"]
+    "name, schema",
+    [
+        ("indicator_wide", "economy string, series string, note string"),
+        ("indicator_wide", "economy string, yr2020 double"),
+        ("economies", "code string, name string, is_aggregate boolean"),
+        ("economies", "id string, is_aggregate boolean"),
+        ("economies", "id string, name string, aggregate boolean"),
+    ],
 )
-def test_a_failed_load_leaves_the_earlier_panel(spark, data_dir, output_dir, schema):
+def test_a_failed_load_leaves_the_earlier_panel(spark, data_dir, output_dir, name, schema):
     jobs.load_panel(spark, data_dir, output_dir)
-    write_data_dir(data_dir, {"indicator_wide": (schema, [])})
+    write_data_dir(data_dir, {name: (schema, [])})
     with pytest.raises(jobs.PanelLoadError, match="could not load"):
         jobs.load_panel(spark, data_dir, output_dir)
     assert rows(OutputFolder(spark, output_dir).current().read("panel")) == PANEL
@@ -107,7 +122,7 @@ def test_the_dashboard_job_reuses_its_panel_until_the_input_changes(spark, data_
         headline = rows(sections.where("section = 'kpi'"), "year", "value")
         return headline, OutputFolder(spark, output_dir).current()
 
-    jobs.load_panel(spark, data_dir, output_dir, reuse=True)
+    jobs.load_panel(spark, data_dir, output_dir, by_year=True, reuse=True)
     stored = OutputFolder(spark, output_dir).current().path("panel")
     headline, edition = publish(year=2020, metric=PER_CAPITA)
     assert (headline, edition.path("panel")) == ([(2020, 2.5)], stored)
@@ -166,6 +181,22 @@ def test_an_empty_scope_has_a_row_without_a_figure(panel):
     assert rows(figures) == [("Filtered", "co2_total", "Filtered Stats (2021)", None, None, 0)]
 
 
+def test_filtered_scopes_are_told_apart_by_their_titles(spark, data_dir):
+    scopes = [Scope(["North"], title="North"), Scope(["R9"])]
+    figures = queries.scope_kpis(spark, data_dir, scopes, metrics=[TOTAL])
+    assert rows(figures, "scope", "value") == [("Filtered", 30.0), ("North", 12.0)]
+    compared = set(rows(queries.default_comparison(spark, data_dir, scopes), "scope", "iso3"))
+    assert compared == {("North", "AAA"), ("North", "BBB"), ("Filtered", "CCC")}
+    for report in queries.scope_kpis, queries.default_comparison:
+        with pytest.raises(ValueError, match="titles"):
+            report(spark, data_dir, [Scope(["North"]), Scope(["R9"])])
+
+
+def test_the_leaderboard_follows_scope_and_metric(spark, data_dir):
+    board = queries.country_leaderboard(spark, data_dir, Scope([], ["High"]), 2020, [PER_CAPITA])
+    assert rows(board) == [("co2_per_capita", 1, "AAA", "Avel", 1.0, 1)]
+
+
 def test_missing_values_fill_the_comparison_but_not_the_leaderboard(panel):
     compared = [row.iso3 for row in dashboard.default_countries(panel, 2021).collect()]
     ranked = [iso3 for _, iso3 in rows(dashboard.leaderboard(panel, 2021), "rank", "iso3")]

@@ -120,6 +120,19 @@ def test_read_csv_infers_types_past_missing_spellings(spark, tmp_path):
     assert rows(frame) == [(0.2, None, "014", 'x, "y"'), (None, 7, "65", None)]
 
 
+def test_read_csv_takes_exponents_but_never_rounds_them(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("a,b,c\n1e+05,+3,2.5E-1\n12.0, 4,NA\n")
+    assert rows(csv_files.read_csv(spark, str(tmp_path))) == [(12.0, 4, None), (1e5, 3, 0.25)]
+    assert rows(csv_files.read_csv(spark, str(tmp_path), "a int"), "a") == [(12,), (100_000,)]
+    with pytest.raises(tables.READ_ERRORS, match="c holds 0.250*, not a whole number"):
+        csv_files.read_csv(spark, str(tmp_path), "c bigint").collect()
+
+
+def test_read_csv_takes_quoted_line_breaks_on_request(spark, tmp_path):
+    (tmp_path / "in.csv").write_text('name,n\n"two\nlines",1\n')
+    assert rows(csv_files.read_csv(spark, str(tmp_path), multiline=True)) == [("two\nlines", 1)]
+
+
 def test_read_csv_does_not_cut_a_long_record_short(spark, tmp_path):
     (tmp_path / "in.csv").write_text("a,b\n1,2,3\n")
     with pytest.raises(tables.READ_ERRORS):

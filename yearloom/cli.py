@@ -39,8 +39,10 @@ def _deliveries(spark: SparkSession, args: Namespace) -> tuple[DataFrame, Sequen
 
 def _import_csv(spark: SparkSession, args: Namespace) -> DataFrame:
     """Add downloaded CSV files to a data folder as one of its tables, which must not exist yet."""
-    header = csv_files.read_header(spark, args.input)
-    rows = csv_files.read_csv(spark, args.input, schemas.schema_of(args.table, header))
+    header = csv_files.read_header(spark, args.input, multiline=args.multiline)
+    rename = dict(args.rename)
+    schema = schemas.schema_of(args.table, csv_files.renamed(header, rename))
+    rows = csv_files.read_csv(spark, args.input, schema, rename=rename, multiline=args.multiline)
     path = tables.table_path(args.output, args.table)
     rows.write.parquet(path)
     return spark.read.parquet(path)
@@ -71,7 +73,7 @@ def _case_totals(spark: SparkSession, args: Namespace) -> DataFrame:
 def _tidy_cases(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store wide returns with one row per count."""
     if args.csv:
-        returns = conform_returns(csv_files.read_csv(spark, args.input))
+        returns = conform_returns(csv_files.read_csv(spark, args.input, multiline=args.multiline))
     else:
         returns = read_returns(spark, args.input)
     return case_jobs.publish_tidy(returns, args.output)
@@ -86,8 +88,9 @@ def _indicator_panel(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _emissions_dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store the panel, unless it is current, and publish the dashboard's sections."""
-    metric = metric_named(args.metric)
-    return emission_jobs.publish_dashboard(spark, args.input, args.output, args.year, metric)
+    scope = emission_dashboard.Scope(args.regions, args.income_groups)
+    choices = args.year, metric_named(args.metric), scope, args.countries
+    return emission_jobs.publish_dashboard(spark, args.input, args.output, *choices)
 
 
 def _export_panel(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -144,14 +147,17 @@ def build_parser() -> ArgumentParser:
         options.add_argument("--output", required=True, help="folder to publish to")
         return options
 
-    command("import-csv", _import_csv).add_argument("table", choices=CSV_TABLES)
+    importer, tidier = command("import-csv", _import_csv), command("tidy-cases", _tidy_cases)
+    importer.add_argument("table", choices=CSV_TABLES)
+    importer.add_argument("--rename", nargs=2, action="append", default=[], metavar=("OLD", "NEW"))
+    for options in importer, tidier:
+        options.add_argument("--multiline", action="store_true", help="allow quoted line breaks")
     dashboard = command("case-dashboard", _case_dashboard)
     dashboard.add_argument("--countries", nargs="*", help="default: all four")
     dashboard.add_argument("--sexes", nargs="*", help="default: all")
     years = case_dashboard.FIRST_YEAR, case_dashboard.LAST_YEAR
     dashboard.add_argument("--years", nargs=2, type=int, default=years, metavar=("FIRST", "LAST"))
-    readers = dashboard, command("case-ingest", _case_ingest), command("tidy-cases", _tidy_cases)
-    for options in readers:
+    for options in dashboard, command("case-ingest", _case_ingest), tidier:
         options.add_argument("--csv", action="store_true", help="the input is CSV files of returns")
     for options in command("case-totals", _case_totals), command("merge-releases", _merge_releases):
         options.add_argument("--batches", type=int, default=3, help="steps to take a backlog in")
@@ -162,6 +168,9 @@ def build_parser() -> ArgumentParser:
     emissions = command("emissions-dashboard", _emissions_dashboard)
     emissions.add_argument("--year", type=int, help="default: the newest settled year")
     emissions.add_argument("--metric", choices=[m.name for m in METRICS], default=TOTAL.name)
+    emissions.add_argument("--regions", nargs="*", default=(), help="labels; default: all")
+    emissions.add_argument("--income-groups", nargs="*", default=(), help="labels; default: all")
+    emissions.add_argument("--countries", nargs="*", help="to compare; default: the leading five")
 
     command("course-site", _course_site)
     stream = command("stream", _stream)

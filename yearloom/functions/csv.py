@@ -27,9 +27,14 @@ RFC_4180_OPTIONS = {
 
 ANY_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 
-_NUMBER = r"\A-?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)\z"
+_DECIMAL = r"(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
+_NUMBER = rf"\A-?+{_DECIMAL}\z"
 _WHOLE_NUMBER = r"\A-?+[0-9]{1,18}+\z"
 
+# Numbers as other programs export them: also padded, with a plus sign or with an exponent.
+_EXPORTED_NUMBER = rf"\A *+[-+]?+{_DECIMAL}(?:[eE][-+]?+[0-9]++)?+ *+\z"
+_EXPORTED_WHOLE_NUMBER = r"\A *+[-+]?+[0-9]{1,18}+ *+\z"
+
 
 def optional_field(pattern: str) -> str:
     """The pattern of a field that is missing or matches ``pattern``, quoted or not."""
@@ -67,15 +72,13 @@ def to_number(field: Column) -> Column:
     return F.when(field.rlike(_NUMBER), field.cast("double"))
 
 
-def inferred_type(field: Column) -> Column:
+def inferred_type(field: Column, *, plain_only: bool = True) -> Column:
     """Aggregate: the narrowest of bigint, double and string that holds all non-null fields.
 
-    A column without values is a double.
+    A column without values is a double. Unless ``plain_only``, '+5' and '1e+05' are numbers too.
     """
-    width = (
-        F.when(field.rlike(_WHOLE_NUMBER), 1)
-        .when(field.rlike(_NUMBER), 2)
-        .when(field.isNotNull(), 3)
-    )
+    whole = _WHOLE_NUMBER if plain_only else _EXPORTED_WHOLE_NUMBER
+    number = _NUMBER if plain_only else _EXPORTED_NUMBER
+    width = F.when(field.rlike(whole), 1).when(field.rlike(number), 2).when(field.isNotNull(), 3)
     widest = F.max(width)
     return F.when(widest == 1, "bigint").when(widest == 3, "string").otherwise("double")

@@ -21,6 +21,12 @@ def is_finite(value: ColumnOrName) -> Column:
     return F.abs(value) < float("inf")
 
 
+def as_whole(value: Column, name: str, kind: str = "bigint") -> Column:
+    """A number as an integer. A fraction, which a cast would cut off, fails the query."""
+    problem = F.concat(F.lit(f"{name} holds "), value.cast("string"), F.lit(", not a whole number"))
+    return F.when(value % 1 != 0, F.raise_error(problem)).otherwise(value.cast(kind))
+
+
 def clamp(value: ColumnOrName, low: float, high: float) -> Column:
     """The value, or the nearer bound if it lies outside them; ``low`` for null."""
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from yearloom.operators.partitioning import is_between_times, spread, time_spans
 from yearloom.plans.cases import deliveries
-from yearloom.plans.cases.dashboard import CaseFilter, top_series
+from yearloom.plans.cases.dashboard import CaseFilter, area_bands, filter_options, top_series
 from yearloom.plans.cases.returns import add_up_sums, sums_by_sex, tidy
 from yearloom.sources.outputs import MergedTable, OutputFolder, store_table
 from yearloom.sources.schemas import CASE_COUNTS
@@ -41,12 +41,18 @@ def publish_dashboard(
     choices: CaseFilter = CaseFilter(),
     counts: Sequence[str] = CASE_COUNTS,
 ) -> DataFrame:
-    """Publish the unfiltered top ``series`` and a ``quarantine``, and answer one view from it."""
+    """Publish the unfiltered top ``series`` and a ``quarantine``, and answer one view from it.
+
+    The sidebar's ``menus`` and the ``bands`` of that view's area chart are published with them.
+    """
     records = _stored_records(spread(lines, *_LINE_KEY), counts)
     with OutputFolder(lines.sparkSession, output_dir).publish() as draft:
         draft.replace("quarantine", deliveries.quarantine(records))
         series = draft.replace("series", top_series(sums_by_sex(deliveries.good_returns(records))))
-    return choices.apply(series)
+        view = choices.apply(series)
+        draft.replace("menus", filter_options(series))
+        draft.replace("bands", area_bands(view))
+    return view
 
 
 def publish_tidy(returns: DataFrame, output_dir: str) -> DataFrame:

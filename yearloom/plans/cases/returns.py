@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from yearloom.functions import text
 from yearloom.functions.columns import ColumnOrName, quoted
-from yearloom.functions.numbers import nan_to_null, row_sum
+from yearloom.functions.numbers import as_whole, nan_to_null, row_sum
 from yearloom.operators.reshape import unpivot
 from yearloom.sources.schemas import CASE_KEYS
 from yearloom.sources.tables import read_wide_table
@@ -56,12 +56,13 @@ def parse_count_name(name: ColumnOrName) -> dict[str, Column]:
 def conform_returns(wide: DataFrame) -> DataFrame:
     """Name the four leading columns, whatever the source calls them, and make counts whole.
 
-    Counts exported from a data frame with gaps arrive as floats, with NaN for a missing one.
+    Counts exported from a data frame with gaps arrive as floats, with NaN for a missing one. A
+    fractional count fails whatever reads it, instead of being rounded.
     """
     counts = wide.dtypes[len(CASE_KEYS) :]
     named = wide.toDF(*CASE_KEYS, *(name for name, _ in counts))
     floats = [name for name, kind in counts if kind in ("float", "double")]
-    return named.withColumns({name: nan_to_null(quoted(name)).cast("bigint") for name in floats})
+    return named.withColumns({name: as_whole(nan_to_null(quoted(name)), name) for name in floats})
 
 
 def read_returns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,15 +33,24 @@ COMPARISON_SIZE = 5
 
 @dataclass(frozen=True)
 class Scope:
-    """The sidebar's optional filters. An empty list does not filter."""
+    """The sidebar's optional filters. An empty list does not filter.
+
+    Filtered scopes that share a report need a ``title`` each, to tell their rows apart.
+    """
 
     regions: Sequence[str] = ()
     income_groups: Sequence[str] = ()
+    title: str | None = None
+
+    @property
+    def is_filtered(self) -> bool:
+        """Whether the scope leaves anything out."""
+        return bool(self.regions or self.income_groups)
 
     @property
     def name(self) -> str:
         """What headings call the scope."""
-        return "Filtered" if self.regions or self.income_groups else "Global"
+        return self.title or ("Filtered" if self.is_filtered else "Global")
 
     def contains(self) -> Column:
         """Whether a panel row is in the scope."""
@@ -49,6 +58,13 @@ class Scope:
         return in_regions & is_chosen_if_any("income_group", self.income_groups)
 
 
+def require_distinct_names(scopes: Sequence[Scope]) -> None:
+    """Refuse scopes whose rows would be indistinguishable in one report."""
+    names = [scope.name for scope in scopes]
+    if len(set(names)) < len(names):
+        raise ValueError(f"several scopes have one name; give them titles: {names}")
+
+
 def year_in_scope(panel: DataFrame, year: int | None, scope: Scope = Scope()) -> DataFrame:
     """The panel rows of one year and scope."""
     return panel.where(scope.contains() & (F.col("year") == year))
@@ -155,18 +171,31 @@ def default_trends(
     return measure(panel.join(picked, "country", "left_semi"), metric)
 
 
-def opening_view(panel: DataFrame, year: int | None, metric: Metric = TOTAL) -> DataFrame:
-    """Everything on the unfiltered dashboard, as the sections kpi, map, top and trend."""
+def whole_view(
+    panel: DataFrame,
+    year: int | None,
+    metric: Metric = TOTAL,
+    scope: Scope = Scope(),
+    countries: Sequence[str] | None = None,
+) -> DataFrame:
+    """Everything on the dashboard, as the sections kpi, map, top and trend.
+
+    The trends are those of ``countries`` or, if that is ``None``, of the scope's leading ones.
+    """
     in_year = F.lit(year).cast("int")
-    on_map = map_values(panel, year, metric).withColumn("year", in_year)
-    headline = kpis(panel, year, metrics=[metric]).where("reporting > 0")
+    on_map = map_values(panel, year, metric, scope).withColumn("year", in_year)
+    headline = kpis(panel, year, scope, [metric]).where("reporting > 0")
+    if countries is None:
+        lines = default_trends(panel, year, metric, scope)
+    else:
+        lines = trends(panel, countries, metric)
     sections = {
         "kpi": headline.withColumns(
             {"iso3": F.lit("ALL"), "country": F.lit(None).cast("string"), "year": in_year}
         ),
         "map": on_map,
         "top": on_map.orderBy(*largest_first("value", "iso3")).limit(LEADERBOARD_SIZE),
-        "trend": default_trends(panel, year, metric),
+        "trend": lines,
     }
     layout = ["iso3", "country", "year", "value"]
     parts = ((name, rows.select(*layout)) for name, rows in sections.items())

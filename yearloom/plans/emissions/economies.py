@@ -21,8 +21,10 @@ PANEL_NAMES = {
 def label_economies(economies: DataFrame, labels: Labels) -> DataFrame:
     """Economies under the panel's column names, with their region and income codes decoded.
 
-    A source without one of the two classifications gives empty text for it.
+    A source without one of the two classifications gives empty text for it. One without any other
+    column is an error.
     """
+    schemas.require_columns("economies", economies.columns)
     unclassified = {"region_code": "", "income_code": ""}
     coded = conform(economies, schemas.TABLES["economies"], unclassified)
     with_regions = decode(coded.withColumnsRenamed(PANEL_NAMES), "region", labels.regions)

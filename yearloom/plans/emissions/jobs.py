@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,12 +24,18 @@ class PanelLoadError(RuntimeError):
 
 
 def load_panel(
-    spark: SparkSession, data_dir: str, output_dir: str, *, reuse: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    *,
+    by_year: bool = False,
+    reuse: bool = False,
 ) -> DataFrame:
     """Publish the labelled ``panel`` and return it as read back.
 
-    It is partitioned by year, as most reports read a single year. With ``reuse``, a panel that
-    such a run has stored from the very same input files is returned instead of being built again.
+    Its files hold all seven columns in order. With ``by_year`` the year becomes a folder instead,
+    which suits reports on a single year. With ``reuse``, a panel that such a run has stored from
+    the very same input files is returned instead of being built again.
     """
     output = OutputFolder(spark, output_dir)
     try:
@@ -39,6 +46,8 @@ def load_panel(
             return current.read("panel")
         panel = IndicatorExtract.read(spark, data_dir).panel()
         with output.publish(panel_inputs=inputs) as draft:
+            if not by_year:
+                return draft.replace("panel", panel)
             # Rebalancing gives each year few files, and still splits a large one over tasks.
             return draft.replace("panel", panel.hint("rebalance", "year"), partition_by="year")
     except (*READ_ERRORS, ValueError) as error:
@@ -53,11 +62,13 @@ def publish_dashboard(
     output_dir: str,
     year: int | None = None,
     metric: Metric = TOTAL,
+    scope: dashboard.Scope = dashboard.Scope(),
+    countries: Sequence[str] | None = None,
 ) -> DataFrame:
     """Publish the ``panel``, then from it the ``dashboard`` with a folder for each section."""
-    panel = load_panel(spark, data_dir, output_dir, reuse=True)
+    panel = load_panel(spark, data_dir, output_dir, by_year=True, reuse=True)
     shown = default_year(latest_year_of(panel)) if year is None else year
-    sections = dashboard.opening_view(panel, shown, metric)
+    sections = dashboard.whole_view(panel, shown, metric, scope, countries)
     with OutputFolder(spark, output_dir).publish(year=shown, metric=metric.name) as draft:
         return draft.replace("dashboard", sections, partition_by="section")
 

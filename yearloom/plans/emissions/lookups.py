@@ -147,7 +147,7 @@ def opening_year_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_opening_year_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the panel, and serve the opening year's rows from that year's partition alone."""
-    panel = jobs.load_panel(spark, data_dir, new_folder(spark, "indicator-panel"))
+    panel = jobs.load_panel(spark, data_dir, new_folder(spark, "indicator-panel"), by_year=True)
     return dashboard.year_in_scope(panel, default_year(latest_year_of(panel)))
 
 

@@ -89,6 +89,7 @@ def scope_kpis(
     metrics: Sequence[Metric] = METRICS,
 ) -> DataFrame:
     """One year's headline figures per scope and metric."""
+    dashboard.require_distinct_names(scopes)
     panel, year = IndicatorExtract.read(spark, data_dir).panel_of_year(year)
     return append_rows(dashboard.kpis(panel, year, scope, metrics) for scope in scopes)
 
@@ -105,10 +106,17 @@ def map_snapshot(
     return dashboard.map_values(panel, year, metric, scope)
 
 
-def country_leaderboard(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
-    """One year's ten largest emitters by each metric, with their places in the bar chart."""
-    panel, year = _coded(spark, data_dir).panel_of_year(year)
-    boards = ((metric.name, dashboard.leaderboard(panel, year, metric)) for metric in METRICS)
+def country_leaderboard(
+    spark: SparkSession,
+    data_dir: str,
+    scope: Scope = Scope(),
+    year: int | None = None,
+    metrics: Sequence[Metric] = METRICS,
+) -> DataFrame:
+    """The ten largest emitters of one year and scope by each metric, placed for the bar chart."""
+    extract = IndicatorExtract.read(spark, data_dir, labelled=scope.is_filtered)
+    panel, year = extract.panel_of_year(year)
+    boards = ((m.name, dashboard.leaderboard(panel, year, m, scope)) for m in metrics)
     return append_tagged("metric", boards)
 
 
@@ -131,6 +139,7 @@ def default_comparison(
     metric: Metric = TOTAL,
 ) -> DataFrame:
     """Per scope, the whole histories of the five largest emitters of one year."""
+    dashboard.require_distinct_names(scopes)
     extract = IndicatorExtract.read(spark, data_dir)
     one_year, year = extract.panel_of_year(year)
     leaders = ((s.name, dashboard.default_countries(one_year, year, metric, s)) for s in scopes)

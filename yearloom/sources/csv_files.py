@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from yearloom.functions import csv
 from yearloom.functions.columns import column
+from yearloom.functions.numbers import as_whole
 from yearloom.operators.ordering import number_rows_per_group
 
 
@@ -18,34 +19,51 @@ def read_csv(
     path: str,
     schema: str | None = None,
     missing: Sequence[str] = csv.MISSING_SPELLINGS,
+    *,
+    rename: Mapping[str, str] | None = None,
+    multiline: bool = False,
 ) -> DataFrame:
     """Read files that share one header. Another header, or a record of another width, is an error.
 
     Columns named in ``schema`` take its types. The others become bigint, double or string,
     judged by all of their values in one extra pass. Spark's own inference knows only one missing
     spelling, so a stray 'NA' would turn a numeric column into text.
+
+    ``rename`` maps the files' column names to those of the result and of ``schema``. With
+    ``multiline``, quoted fields may hold line breaks, at the price that files cannot be split.
     """
-    reader = spark.read.options(**csv.RFC_4180_OPTIONS)
+    reader = spark.read.options(**csv.RFC_4180_OPTIONS, multiLine=multiline)
     raw = reader.csv(path, header=True, enforceSchema=False, mode="FAILFAST")
+    raw = raw.toDF(*renamed(raw.columns, rename or {}))
     text = raw.select(*(csv.missing_to_null(column(n), missing).alias(n) for n in raw.columns))
     declared = StructType.fromDDL(schema) if schema else []
     types = {f.name: f.dataType.simpleString() for f in declared}
     undeclared = [name for name in text.columns if name not in types]
     if undeclared:
-        inferred = text.agg(*(csv.inferred_type(column(name)) for name in undeclared)).first()
-        types.update(zip(undeclared, inferred))
+        inferred = (csv.inferred_type(column(name), plain_only=False) for name in undeclared)
+        types.update(zip(undeclared, text.agg(*inferred).first()))
     return text.select(*(_typed(name, types[name]) for name in text.columns))
 
 
+def renamed(header: Sequence[str], rename: Mapping[str, str]) -> list[str]:
+    """A header under new names. Renaming a column that it does not have is an error."""
+    if unknown := [name for name in rename if name not in header]:
+        raise ValueError(f"the files have no columns {unknown}")
+    return [rename.get(name, name) for name in header]
+
+
 def _typed(name: str, kind: str) -> Column:
-    # A whole-number column with gaps is often exported with '12.0' for 12.
-    text = F.regexp_replace(column(name), r"\.0+\z", "") if kind.endswith("int") else column(name)
-    return text.cast(kind).alias(name)
+    if not kind.endswith("int"):
+        return column(name).cast(kind).alias(name)
+    # Whole numbers are often exported as '12.0' or '1e+05'.
+    spelled_out = as_whole(column(name).cast("decimal(38, 18)"), name, kind)
+    return F.coalesce(column(name).try_cast(kind), spelled_out).alias(name)
 
 
-def read_header(spark: SparkSession, path: str) -> list[str]:
-    """The column names in the first line of the files."""
-    return spark.read.options(**csv.RFC_4180_OPTIONS).csv(path, header=True).columns
+def read_header(spark: SparkSession, path: str, *, multiline: bool = False) -> list[str]:
+    """The column names in the first record of the files."""
+    reader = spark.read.options(**csv.RFC_4180_OPTIONS, multiLine=multiline)
+    return reader.csv(path, header=True).columns
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -54,6 +54,16 @@ TABLES = {
     "sample_files": "file_id bigint, dataset string, csv_text string",
 }
 
+# Columns whose absence must fail a load. Read as null, a missing roll-up flag would count every
+# region and the world as one more country.
+REQUIRED_COLUMNS = {"indicator_wide": INDICATOR_KEYS, "economies": ("id", "name", "is_aggregate")}
+
+
+def require_columns(table: str, columns: Sequence[str]) -> None:
+    """Refuse a source for this table that lacks any of its ``REQUIRED_COLUMNS``."""
+    if absent := [name for name in REQUIRED_COLUMNS.get(table, ()) if name not in columns]:
+        raise ValueError(f"{table} lacks the columns {absent}")
+
 
 def case_numbers_schema(counts: Sequence[str]) -> str:
     """The schema of a return's numeric fields: its year and the given counts."""
@@ -73,10 +83,9 @@ def indicator_schema(year_columns: Sequence[str]) -> str:
 
 def schema_of(table: str, columns: Sequence[str]) -> str:
     """The schema of a table, which for a wide one depends on the columns that its files have."""
+    require_columns(table, columns)
     if table == "cases_wide":
         return case_schema(columns[len(CASE_KEYS) :])
     if table == "indicator_wide":
-        if absent := [key for key in INDICATOR_KEYS if key not in columns]:
-            raise ValueError(f"the indicator extract lacks the columns {absent}")
         return indicator_schema([name for name in columns if name not in INDICATOR_KEYS])
     return TABLES[table]

@@ -33,8 +33,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def declared_schema(spark: SparkSession, data_dir: str, name: str) -> str:
-    """A table's schema. That of a wide table follows by rule from the names of its columns."""
-    if name in schemas.TABLES:
+    """A table's schema. Its files are looked at if it is wide or has required columns."""
+    if name in schemas.TABLES and name not in schemas.REQUIRED_COLUMNS:
         return schemas.TABLES[name]
     return schemas.schema_of(name, read_wide_table(spark, data_dir, name).columns)
 
@@ -57,8 +57,8 @@ def read_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_present_columns(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Like :func:`read_table`, but columns that the files lack are left out, not null."""
-    found = set(spark.read.parquet(table_path(data_dir, name)).columns)
-    table = read_table(spark, data_dir, name)
+    found = spark.read.parquet(table_path(data_dir, name)).columns
+    table = spark.read.schema(schemas.schema_of(name, found)).parquet(table_path(data_dir, name))
     return table.drop(*(declared for declared in table.columns if declared not in found))
 
 
