@@ -104,7 +104,7 @@ class Mix:
 
     def apply(self, docs: DataFrame, source: str = "source") -> DataFrame:
         """The documents that the mix was fitted to, each as often as it is taken."""
-        row = F.struct(*map(column, docs.columns)).alias("row")
+        row = F.struct("*").alias("row")
         decided = self.decide(docs.select(row, F.inline(F.array(_measures(source)))))
         name = unused_name(docs, "copy")
         copy = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))).alias(name)

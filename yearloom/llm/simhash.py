@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yearloom.functions.columns import column, literal_array
+from yearloom.functions.columns import literal_array
 from yearloom.llm.arrays import chunks, owners, pack_lists, ranges, unpack_lists
 from yearloom.llm.components import connected_components, star_forest
 from yearloom.llm.corpus import ROW_KEY, join_notes, row_hash, text_function
@@ -51,10 +51,10 @@ def drop_near_duplicates(
     repeated = notes.where("is_representative")
     if repeated.isEmpty():
         return kept
-    joined, name = join_notes(docs, repeated)
-    content = F.xxhash64(F.to_json(F.struct(*map(column, docs.columns))))
-    once = first_rows_per_group(joined.where(F.isnotnull(name)), [name], [content], 1, name + "_1")
-    return kept.union(once.select(*map(column, docs.columns)))
+    joined, name = join_notes(docs.select("doc_id", "text", F.struct("*").alias("row")), repeated)
+    copies = joined.where(F.isnotnull(name)).select(name, "row")
+    once = first_rows_per_group(copies, [name], [F.xxhash64(F.to_json("row"))], 1)
+    return kept.union(once.select("row.*"))
 
 
 def near_duplicate_classes(
