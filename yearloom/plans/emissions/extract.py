@@ -94,7 +94,7 @@ class IndicatorExtract:
         return replace(self, wide=self.wide.selectExpr(*INDICATOR_KEYS, *kept))
 
     def narrowed_to(self, countries: Collection[str]) -> IndicatorExtract:
-        """Let the scan skip economies with other names, if only a few have one of these.
+        """Let both scans skip economies with other names, if only a few have one of these.
 
         This saves work but is no filter: the panel may still hold other countries.
         """
@@ -102,7 +102,11 @@ class IndicatorExtract:
         codes = [row.iso3 for row in named.take(_MAX_PUSHED_CODES + 1)]
         if len(codes) > _MAX_PUSHED_CODES:
             return self
-        return replace(self, wide=self.wide.where(is_chosen("economy", codes)))
+        return replace(
+            self,
+            wide=self.wide.where(is_chosen("economy", codes)),
+            economies=self.economies.where(is_chosen("iso3", codes)),
+        )
 
     def reporting_economies(self) -> DataFrame:
         """The economies that the panel has rows for, found without averaging any value."""
