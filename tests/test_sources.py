@@ -67,6 +67,16 @@ def test_a_merged_table_compacts_itself(spark, table, tmp_path):
     assert rows(spark.read.parquet(output.current().path("sums"))) == [("a", 2), ("b", 2)]
 
 
+def test_small_batches_are_merged_without_rewriting_a_large_base(spark, tmp_path):
+    keys = MergedTable("keys", lambda parts: parts.distinct(), max_parts=3)
+    output = OutputFolder(spark, str(tmp_path))
+    for batch in spark.range(50_000), *(spark.range(-n, 1, numPartitions=1) for n in (1, 2, 3, 4)):
+        with output.publish() as draft:
+            keys.upsert(draft, batch)
+    assert len(draft.parts["keys"]) == 3 and draft.parts["keys"][0] == "00000001/keys"
+    assert keys.read(output.current()).count() == 50_004
+
+
 def cluster_session(settings):
     """A stand-in for a session on a cluster, which records its checkpoint folders."""
     folders = []

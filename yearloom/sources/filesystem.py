@@ -37,6 +37,10 @@ class Folder:
         """Whether there is a file or folder at this relative path."""
         return self._fs.exists(self._child(name))
 
+    def size(self, name: str) -> int:
+        """The bytes of all files at this relative path."""
+        return self._fs.getContentSummary(self._child(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._child(name))

@@ -142,7 +142,7 @@ class MergedTable:
 
     ``merge`` reduces rows with equal keys to one, and must give the same result however the rows
     are batched. Each batch is stored beside the earlier rows and merged with them on reading;
-    once there are ``max_parts`` of them, they are rewritten as one.
+    once there are ``max_parts`` of them, the newer ones are rewritten as one.
     """
 
     name: str
@@ -157,9 +157,19 @@ class MergedTable:
     def upsert(self, draft: Draft, batch: DataFrame) -> DataFrame:
         """Merge a batch that has one row per key into the table, and return it as stored."""
         if len(draft.parts.get(self.name, [])) >= self.max_parts:
-            self.compact(draft)
+            self._compact_newer_parts(draft)
         return draft.append(self.name, batch)
 
+    def _compact_newer_parts(self, draft: Draft) -> None:
+        """Leave alone each old part that is larger than all later ones together."""
+        parts = draft.parts[self.name]
+        sizes, kept = list(map(Folder(draft.spark, draft.root).size, parts)), 0
+        while kept < len(parts) - 2 and sizes[kept] > sum(sizes[kept + 1 :]):
+            kept += 1
+        draft.parts[self.name] = parts[kept:]
+        self.compact(draft)
+        draft.parts[self.name] = [*parts[:kept], *draft.parts[self.name]]
+
     def compact(self, draft: Draft) -> DataFrame:
         """Rewrite the table as one plain Parquet folder, unless it is one, and return it."""
         rows = self.read(draft)
