@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
@@ -31,10 +33,17 @@ def shared_folder(spark: SparkSession) -> str:
                 raise RuntimeError(
                     f"set {SHARED_FOLDER_SETTING} to a folder that all executors share"
                 )
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="yearloom-"))
+            context.setCheckpointDir(configured or _temporary_folder())
     return configured or context.getCheckpointDir()
 
 
+def _temporary_folder() -> str:
+    """A new folder on this machine that lasts as long as the process."""
+    folder = tempfile.mkdtemp(prefix="yearloom-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
