@@ -72,7 +72,8 @@ def test_even_the_smallest_leaves_give_every_point_its_peers(table):
 
 @pytest.mark.parametrize("size", [2_000, 16_000])
 def test_comparisons_per_point_do_not_grow_with_the_points(table, size):
-    sites = point_table(table, np.random.default_rng(4).normal(size=(size, 10))).toDF("id", "vector")
+    points = np.random.default_rng(4).normal(size=(size, 10))
+    sites = point_table(table, points).toDF("id", "vector")
     leaves = place_in_leaves(sites, 10, trees=2, limit=100).groupBy("cell").count()
     sizes = np.array(rows(leaves, "count"))
     assert sizes.sum() == 2 * size and sizes.max() <= 100

@@ -123,10 +123,10 @@ def _heights(dimensions: int, trees: int, level: int) -> Column:
 
 def _medians_of_crowded_cells(projected: DataFrame, limit: int) -> DataFrame:
     """Per cell above the limit, the ``medians`` of as many directions as its size calls for."""
-    medians = ", ".join(f"percentile_approx(heights[{i}], 0.5, 200)" for i in range(_CUTS_PER_LEVEL))
+    medians = (F.percentile_approx(F.col("heights")[i], 0.5, 200) for i in range(_CUTS_PER_LEVEL))
     return (
         projected.groupBy("cell")
-        .agg(F.count("*").alias("size"), F.expr(f"array({medians}) AS medians"))
+        .agg(F.count("*").alias("size"), F.array(*medians).alias("medians"))
         .where(f"size > {limit}")
         .selectExpr("cell", f"slice(medians, 1, int(ceil(log2(size / {limit})))) AS medians")
     )
