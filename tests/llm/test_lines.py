@@ -121,8 +121,8 @@ def test_boilerplate_goes_and_takes_depleted_documents_along(corpus, monkeypatch
         (4, f"{menu} page 5\n{own[4]}", None, "elsewhere"),
         *((10 + copy, own[5], None, None) for copy in range(6)),
     ]
-    rules = QualityRules(max_line_documents=3)
-    assert rows(apply_quality_rules(corpus(documents * 2), rules=rules), "doc_id", "text") == sorted(
+    kept = apply_quality_rules(corpus(documents * 2), rules=QualityRules(max_line_documents=3))
+    assert rows(kept, "doc_id", "text") == sorted(
         2 * [(0, f"\n{own[0]}"), (1, own[1]), *(row[:2] for row in documents[4:])]
     )
 

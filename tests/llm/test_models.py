@@ -64,12 +64,12 @@ def test_statistics_of_a_small_text(table):
     frame = table("text string", [("a b a b A1! #\nc.",), (None,)])
     empty, found = (dict(zip(STATISTICS, row[0])) for row in rows(frame.select(statistics())))
     assert set(empty.values()) == {0}
-    once_in_the_bytes = ("capitals", "digits", "prose_marks", "exclamations", "symbols", "line_ends")
+    one_byte_each = ("capitals", "digits", "prose_marks", "exclamations", "symbols", "line_ends")
     assert found == pytest.approx(
         {
             "words": np.log(8),
             "word_length": np.log1p(10 / 7),
-            **dict.fromkeys(once_in_the_bytes, 1 / 16),
+            **dict.fromkeys(one_byte_each, 1 / 16),
             "repeated_runs_of_1": 2 / 7,
             "repeated_runs_of_2": 1 / 7,
             "repeated_runs_of_5": 0,

@@ -30,10 +30,12 @@ WORD_TOKENIZER = queries.tokenizer_file("word_bpe_49k.json")
 BYTE_TOKENIZER = queries.tokenizer_file("byte_bpe_50k.json")
 PRETOKENIZER = build_pretokenizer()
 TRICKY = "'stmdrevlS a1²!.\n\t \x1ćé語🙂"
+# Characters that normalising or lowering joins, splits or reorders.
+RESHAPED = "Σİ\u0958\ufb2c\u1100\u1161\u0323\u2000"
 
 
 def library_encoding(ranks):
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 @pytest.fixture(scope="module")
@@ -123,7 +125,7 @@ def test_decoding_keeps_nulls_and_rejects_unknown_ids(table, vocabulary):
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.lists(st.text(TRICKY + "Σİ\r\x0b\x0c<|>", max_size=20), min_size=1, max_size=4))
+@given(st.lists(st.text(TRICKY + RESHAPED + "\r\x0b\x0c<|>", max_size=20), min_size=1, max_size=4))
 def test_encoding_by_word_equals_encoding_whole_texts(word_encoder, texts):
     ids, bounds = word_encoder.encode(pa.array(texts))
     found = [ids[start:end].tolist() for start, end in pairwise(bounds)]

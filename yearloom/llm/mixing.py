@@ -115,8 +115,8 @@ def fit_mix(measured: DataFrame, targets: DataFrame, max_copies: int) -> Mix:
     """The mix of :func:`measure`'s rows that comes closest to each ``source``'s ``target``.
 
     A source without a target is left out, and one that cannot reach its target is taken
-    ``max_copies`` times. Any other misses it by less than one of its documents, with the repeats
-    of that row.
+    ``max_copies`` times. Any other misses it by no more than ``TOLERANCE``, or else by less than
+    one of its documents with the repeats of that row.
     """
     if max_copies < 1:
         raise ValueError("max_copies must be at least 1")

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 
 from yearloom.llm.arrays import pack_bytes, unpack_bytes
 
-# What the automaton is equivalent to; it is stated for reference and never run.
+# The pattern that the automaton is equivalent to. Only the tests run it.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # What may follow an apostrophe to form a piece with it.

@@ -2,7 +2,8 @@
 
 DEDUPLICATED_LINES_SQL = r"""
 WITH split AS MATERIALIZED (
-    SELECT row_number() OVER () AS row_no, doc_id, string_split(coalesce(text, ''), chr(10)) AS parts
+    SELECT row_number() OVER () AS row_no, doc_id,
+           string_split(coalesce(text, ''), chr(10)) AS parts
     FROM documents
 ), lines AS (
     SELECT row_no, doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS position
