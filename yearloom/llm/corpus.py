@@ -61,15 +61,17 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 def join_notes(docs: DataFrame, notes: DataFrame, *context: Column) -> tuple[DataFrame, str]:
     """Attach to each document its row of ``notes``, which is unique by ``ROW_KEY``, or null.
 
-    The row becomes a struct column whose name is returned too. If the notes are a stored table,
-    Spark knows their size, and broadcasts them instead of shuffling the texts where they are few.
+    The row becomes a struct column whose name is returned too. Notes grow with the corpus and are
+    far larger in memory than in their files, so they are never broadcast. They are small beside
+    their texts, though, so a hash join spares sorting those.
     """
     name = unused_name(docs, "note")
     note = F.col(name)
     same_row = column("doc_id").eqNullSafe(note["doc_id"]) & (
         row_hash(*context) == note["row_hash"]
     )
-    return docs.join(notes.select(F.struct("*").alias(name)), same_row, "left"), name
+    packed = notes.select(F.struct("*").alias(name)).hint("shuffle_hash")
+    return docs.join(packed, same_row, "left"), name
 
 
 def text_function(start: Callable[[], Callable[..., pa.Array]], returns: str) -> Callable:
