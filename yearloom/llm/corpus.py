@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
+from typing import TypeVar
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearloom.functions.columns import column
 from yearloom.llm.arrays import text_chunks
 
+T = TypeVar("T")
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 # A row is known by its id and a hash of its content, as ids alone may be null or repeated.
@@ -92,6 +95,22 @@ def text_function(start: Callable[[], Callable[..., pa.Array]], returns: str) ->
     return lambda text, *more: udf(F.struct(valid_text(text), *more))
 
 
+def per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
+    """A function by which tasks get an object that is built once in each Python worker.
+
+    A worker keeps a broadcast value for as long as its tasks use it, so a cache held there stays
+    warm from task to task. Results must not depend on that.
+    """
+    slot = spark.sparkContext.broadcast([])
+
+    def get() -> T:
+        if not slot.value:
+            slot.value.append(build())
+        return slot.value[0]
+
+    return get
+
+
 def valid_text(text: Column) -> Column:
     """Text that Python can decode: null is empty, and a malformed byte becomes U+FFFD."""
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))

@@ -20,6 +20,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack
 from itertools import accumulate, chain
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -31,14 +32,16 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from yearloom.llm.arrays import bounds_of, chunks, pack_lists, pack_uint32, text_chunks
-from yearloom.llm.corpus import ROW_KEY, row_hash, valid_text
-from yearloom.llm.words import PieceCache, Words
+from yearloom.llm.corpus import ROW_KEY, per_worker, row_hash, valid_text
+from yearloom.llm.words import SPACE, PieceCache, Words
 from yearloom.sources.filesystem import Folder
 
 MANIFEST = "manifest.json"
 
 _SHARD_SCHEMA = "number int, name string, documents long, null_ids long, tokens long"
-_WORDS_PER_CALL = 1_000
+_WORDS_PER_CALL = 250
+# About 180 MB in each Python worker.
+_CACHED_WORDS = 1_300_000
 _IDS_PER_BATCH = 1 << 20
 _PROBE = " Two  words,\tthen\n\n12 more: it's the end. "
 
@@ -46,7 +49,7 @@ _PROBE = " Two  words,\tthen\n\n12 more: it's the end. "
 class TextEncoder:
     """A tokenizer of the ``tokenizers`` library, applied without special tokens or truncation.
 
-    With ``by_word``, each distinct word is encoded once per task. That is several times faster,
+    With ``by_word``, a word that has been seen is not encoded again. That is several times faster,
     and gives the same ids if the tokenizer splits at white space and drops it.
     """
 
@@ -54,7 +57,7 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._cache = PieceCache(_word_encoder(self.tokenizer)) if by_word else None
+        self._cache = PieceCache(_word_encoder(self.tokenizer), _CACHED_WORDS) if by_word else None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds of each text among them."""
@@ -74,10 +77,13 @@ def _word_encoder(tokenizer: Tokenizer):
     def encode(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         ids, lengths = [], []
         for start in range(0, len(words), _WORDS_PER_CALL):
-            some = [word[:-1].decode() for word in words[start : start + _WORDS_PER_CALL]]
-            encoded = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            # One text of many words is faster than a list of them; offsets tell the words apart.
+            text = b"".join(words[start : start + _WORDS_PER_CALL]).decode()
+            encoded = tokenizer.encode(text, add_special_tokens=False)
+            spaces = np.flatnonzero(np.frombuffer(text.encode("utf-32-le"), "<u4") == SPACE)
+            token_starts = np.fromiter(map(itemgetter(0), encoded.offsets), np.int64)
             ids += encoded.ids
-            lengths.append(np.bincount(np.array(encoded.word_ids, int), minlength=len(some)))
+            lengths.append(np.diff(np.searchsorted(token_starts, spaces), prepend=0))
         return np.array(ids, np.int32), bounds_of(np.concatenate(lengths))
 
     return encode
@@ -102,12 +108,12 @@ def write_token_files(
         raise FileExistsError(f"{target.path} already holds token files")
     target.create()
     uri = target.arrow_uri()
+    encoder = per_worker(docs.sparkSession, lambda: TextEncoder(definition, by_word))
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = next(batches, None)
         if first is not None:
-            encoder = TextEncoder(definition, by_word)
-            yield _write_shard(chain([first], batches), uri, encoder, end_id, dtype)
+            yield _write_shard(chain([first], batches), uri, encoder(), end_id, dtype)
 
     rows = docs.select(
         F.col("doc_id").cast("long"), row_hash(), valid_text(F.col("text")).alias("text")

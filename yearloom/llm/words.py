@@ -89,16 +89,15 @@ class PieceCache:
     """Remembers the token ids of words or other pieces of text, so that each is encoded once.
 
     ``encode`` turns an array of ``bytes`` objects into their ids and bounds. The cache starts
-    afresh once it holds more than ``max_pieces`` pieces or ``max_ids`` ids.
+    afresh once it holds more than ``max_pieces`` pieces, or six times as many ids.
     """
 
     def __init__(
         self,
         encode: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]],
         max_pieces: int = 600_000,
-        max_ids: int = 4_000_000,
     ):
-        self._encode, self._max_pieces, self._max_ids = encode, max_pieces, max_ids
+        self._encode, self._max_pieces = encode, max_pieces
         self._clear()
 
     def _clear(self) -> None:
@@ -107,7 +106,7 @@ class PieceCache:
 
     def encode(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pieces, and the bounds of each piece among them."""
-        if len(self._slots) > self._max_pieces or len(self._ids) > self._max_ids:
+        if len(self._slots) > self._max_pieces or len(self._ids) > 6 * self._max_pieces:
             self._clear()
         coded = pieces.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False)
