@@ -10,7 +10,7 @@ from tests.llm.support import ASCII_LOWER, ODD_DOCUMENTS, generated, prose, word
 from tests.support import in_order, rows
 from yearloom.llm import queries
 from yearloom.llm.components import connected_components
-from yearloom.llm.simhash import drop_near_duplicates, fingerprint_links
+from yearloom.llm.simhash import candidate_lists, drop_near_duplicates, fingerprint_links
 
 
 def plain_fingerprint(text):
@@ -70,6 +70,13 @@ def test_a_dense_cluster_gives_far_fewer_links_than_pairs(table):
     assert len(links) <= 8 * len(values)
 
 
+def test_the_parts_of_a_crowded_segment_are_not_all_compared(table):
+    values = random.Random(0).sample(range(2**32), 32_768)
+    n_parts = len(values) // 16
+    distinct = table("fingerprint long", [(value,) for value in values])
+    assert candidate_lists(distinct, 3, list_length=16).count() < 0.3 * n_parts**2 / 2
+
+
 def test_components_of_a_shuffled_path_and_a_hub(table):
     path = random.Random(0).sample(range(-20, 20), 40)
     links = [*zip(path, path[1:]), *((500, leaf) for leaf in range(100, 400)), (7000, 7000)]

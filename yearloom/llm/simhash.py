@@ -5,8 +5,9 @@ segments. So the distinct fingerprints are listed by the value of each segment,
 indexed under its variants with one bit made a wildcard, and an equality join of the variants finds
 the lists whose members must be compared in full. No link is missed, and none is assumed.
 
-Copies cost nothing beyond their first fingerprint. A variant matches at most one other, a crowded
-list is cut into parts of bounded length, and a task emits a spanning forest instead of pairs.
+Copies cost nothing beyond their first fingerprint, and a variant matches at most one other. A
+crowded list is sorted and cut into parts of bounded length, and two parts are compared only if the
+bits that all their members share leave room for a link. A task emits a spanning forest, not pairs.
 """
 
 from __future__ import annotations
@@ -118,25 +119,35 @@ def fingerprint_links(
     distinct: DataFrame, max_distance: int, list_length: int = LIST_LENGTH
 ) -> DataFrame:
     """Links that connect the same distinct ``fingerprint`` values as all close pairs would."""
+    pairs = candidate_lists(distinct, max_distance, list_length)
+    candidates = pairs.repartition(F.col("left")[0], F.col("right")[0])
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_verified_links(batch, max_distance) for batch in batches)
+
+    return candidates.mapInArrow(verify, "node long, other long")
+
+
+def candidate_lists(distinct: DataFrame, max_distance: int, list_length: int) -> DataFrame:
+    """Lists of fingerprints, ``left`` and ``right``, such that some row holds any close pair."""
     if not 0 <= max_distance < 64:
         raise ValueError("max_distance must be from 0 to 63")
     segments = _segments(max_distance)
     lists = store(_segment_lists(distinct, segments, list_length), "segment-lists")
-    left, right = (lists.toDF("segment", f"{side}_value", side) for side in ("left", "right"))
-    candidates = (
+    left, right = (
+        lists.toDF("segment", f"{side}_value", f"{side}_varying", side)
+        for side in ("left", "right")
+    )
+    least_distance = "bit_count((left[0] ^ right[0]) & ~(left_varying | right_varying))"
+    return (
         _close_values(lists, segments)
         .join(left, ["segment", "left_value"])
         .join(right, ["segment", "right_value"])
         .where("left_value != right_value OR left[0] <= right[0]")
+        .where(f"{least_distance} <= {max_distance}")
         .select("left", "right")
-        .repartition(F.col("left")[0], F.col("right")[0])
     )
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_verified_links(batch, max_distance) for batch in batches)
-
-    return candidates.mapInArrow(verify, "node long, other long")
-
 
 def _segments(max_distance: int) -> Column:
     """A constant array with the ``mask`` and the ``bits`` of each segment."""
@@ -155,7 +166,8 @@ def _signed(bits: int) -> int:
 def _segment_lists(distinct: DataFrame, segments: Column, list_length: int) -> DataFrame:
     """The fingerprints by ``segment`` and ``value``, in lists of at most ``list_length``.
 
-    The ranges are cut by fingerprint too, so a crowded value is spread over tasks.
+    Each comes with the bits ``varying`` in it. The ranges are cut by fingerprint too, so a crowded
+    value is spread over tasks.
     """
     entries = distinct.select(
         "fingerprint", F.posexplode(segments["mask"]).alias("segment", "mask")
@@ -164,13 +176,30 @@ def _segment_lists(distinct: DataFrame, segments: Column, list_length: int) -> D
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             segment, value, members = (values.to_numpy() for values in batch.columns)
-            opens = np.arange(len(value)) % list_length == 0
-            opens[1:] |= (segment[1:] != segment[:-1]) | (value[1:] != value[:-1])
-            lists = pack_lists(members, np.append(np.flatnonzero(opens), len(value)))
-            yield pa.record_batch({"segment": segment[opens], "value": value[opens], "list": lists})
+            opens = np.append(True, (segment[1:] != segment[:-1]) | (value[1:] != value[:-1]))
+            bounds = _cut_long_lists(members, opens, list_length)
+            at = bounds[:-1]
+            varying = np.bitwise_or.reduceat(members, at) ^ np.bitwise_and.reduceat(members, at)
+            yield pa.record_batch(
+                [segment[at], value[at], varying, pack_lists(members, bounds)],
+                names=["segment", "value", "varying", "list"],
+            )
 
     in_order = entries.repartitionByRange(*entries.columns).sortWithinPartitions(*entries.columns)
-    return in_order.mapInArrow(gather, "segment int, value long, list array<long>")
+    return in_order.mapInArrow(gather, "segment int, value long, varying long, list array<long>")
+
+
+def _cut_long_lists(members: np.ndarray, opens: np.ndarray, list_length: int) -> np.ndarray:
+    """The bounds of sorted lists, after cutting long ones at their highest varying bit."""
+    steps = (members ^ np.roll(members, 1)).view(np.uint64)
+    while True:
+        bounds = np.append(np.flatnonzero(opens), len(members))
+        lengths = np.diff(bounds)
+        if lengths.max() <= list_length:
+            return bounds
+        steps[opens] = 0
+        is_highest = steps == np.repeat(np.maximum.reduceat(steps, bounds[:-1]), lengths)
+        opens = opens | (is_highest & np.repeat(lengths > list_length, lengths))
 
 
 def _close_values(lists: DataFrame, segments: Column) -> DataFrame:
