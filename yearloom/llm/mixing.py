@@ -142,7 +142,8 @@ def _with_plan(rows: DataFrame, plan: DataFrame, n_sources: int) -> DataFrame:
     keyed = rows.withColumn("source_key", _source_key())
     if n_sources <= MAX_BROADCAST_ROWS:
         return keyed.join(F.broadcast(plan), "source_key", "left")
-    return salted_join(keyed, plan, ["source_key"], ", ".join(rows.columns[-2:]), "left")
+    salt = "draw" if "draw" in rows.columns else "size"
+    return salted_join(keyed, plan, ["source_key"], salt, "left")
 
 
 def _stored_plan(plan: DataFrame, n_sources: int) -> DataFrame:
