@@ -154,12 +154,13 @@ def _spans(
     n_suffixes = distinct.count()
     capacity = task_share(suffixes.sparkSession, n_suffixes, group_suffixes)
     fitting, crowded = split_by_prefix(distinct, capacity, max_prefix)
-    reach = _read_subtrees(fitting, max(1, math.ceil(n_suffixes / capacity)), window)
+    n_groups = max(1, math.ceil(n_suffixes / capacity))
+    reach = store(_read_subtrees(fitting, n_groups, window), "repeat-reach")
     if crowded is not None:
-        reach = reach.unionByName(_crowded_reach(crowded, window, group_suffixes))
+        reach = reach.union(store(_crowded_reach(crowded, window, group_suffixes), "repeat-reach"))
     places = suffixes.select("digest", *owner, "position")
     salt = ", ".join([*owner, "position"])
-    found = salted_join(places, store(reach, "repeat-reach"), ["digest"], salt)
+    found = salted_join(places, reach, ["digest"], salt)
     return found.selectExpr(*owner, "position - back AS start", "position + ahead AS stop")
 
 
