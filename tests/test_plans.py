@@ -53,12 +53,18 @@ def test_saved_trends_move_only_chosen_histories_and_unfold_their_years_last(
     saved = table(schemas.TABLES["emission_views"], [(1, None, None, "co2_total", 2021, None)])
     plan = final_plan(views.trends(saved, IndicatorExtract.read(spark, awkward_dir), size=1))
     chosen, histories = stored
-    assert set(re.findall(r"yr\d{4}", final_plan(chosen))) == {"yr2021"}
+    assert not re.search(r"yr\d{4}", final_plan(chosen) + final_plan(histories))
     assert "year" not in histories.columns
     assert set(rows(histories, "country")) == set(rows(chosen, "country"))
     assert plan.index("Generate posexplode") < plan.index("Exchange")
 
 
+def test_saved_leaderboards_read_only_the_years_asked_for(spark, table, awkward_dir):
+    saved = table(schemas.TABLES["emission_views"], [(1, None, None, "co2_total", 2021, None)])
+    plan = final_plan(views.leaderboards(saved, IndicatorExtract.read(spark, awkward_dir)))
+    assert set(re.findall(r"yr\d{4}", plan)) == {"yr2021"}
+
+
 def test_a_map_reads_one_year_of_two_series(spark, awkward_dir):
     plan = final_plan(emissions.map_snapshot(spark, awkward_dir))
     assert "ReadSchema: struct<economy:string,series:string,yr2021:double>" in plan

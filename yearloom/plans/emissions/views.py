@@ -19,8 +19,9 @@ from yearloom.operators.ranking import contenders, first_rows_per_group, largest
 from yearloom.plans.emissions.dashboard import COMPARISON_SIZE, LEADERBOARD_SIZE
 from yearloom.plans.emissions.extract import ECONOMY_COLUMNS, IndicatorExtract
 from yearloom.plans.emissions.metrics import METRICS, TOTAL, by_metric
-from yearloom.sources.scratch import materialize
+from yearloom.sources.scratch import materialize, store
 
+_ROW = [*ECONOMY_COLUMNS, "year"]
 _FINEST_CELL = ["year", "metric", "region", "income_group"]
 _CELL = ["year", "metric", "region_key", "income_key"]
 
@@ -39,7 +40,7 @@ def resolve_defaults(views: DataFrame, default_year: int | None) -> DataFrame:
 def kpis(views: DataFrame, extract: IndicatorExtract) -> DataFrame:
     """The headline ``value`` of each resolved view, and how many rows are ``reporting`` it."""
     finest = (
-        _requested_rows(views, extract, keep_missing=False)
+        _requested_rows(views, extract)
         .groupBy(*_FINEST_CELL)
         .agg(F.sum("value").alias("total"), F.count("*").alias("reporting"))
     )
@@ -59,26 +60,29 @@ def leaderboards(
     views: DataFrame, extract: IndicatorExtract, size: int = LEADERBOARD_SIZE
 ) -> DataFrame:
     """The largest emitters of each resolved view, with their ``rank``."""
-    leaders = _leading_rows(views, extract, size, keep_missing=False)
+    leaders = _leading_rows(views, _requested_rows(views, extract), size)
     return _answered(views, leaders).select("view_id", "rank", "iso3", "country", "value")
 
 
 def trends(views: DataFrame, extract: IndicatorExtract, size: int = COMPARISON_SIZE) -> DataFrame:
     """The histories that each resolved view compares: its countries, or else its leading ones.
 
-    Only the economies that some view compares are joined to the views, a row each, and their years
-    are unfolded last.
+    The extract is read once, into a row per economy. Only the economies that some view compares are
+    joined to the views, and their years are unfolded last.
     """
+    everyone = store(extract.histories(), "histories")
     named = views.select(
         "view_id", "metric", F.explode(F.array_distinct("countries")).alias("country")
     )
     unnamed = views.where("countries IS NULL")
-    leaders = _leading_rows(unnamed, extract, size, keep_missing=True)
+    values = by_metric(extract.unfold_years(everyone, ECONOMY_COLUMNS), _ROW, keep_missing=True)
+    is_requested, _ = _requests(unnamed, extract)
+    leaders = _leading_rows(unnamed, values.where(is_requested), size)
     leading = _answered(unnamed, leaders.select("setting", "country").distinct())
     # Both sides of the final join are read more than once, also to find their hot names.
     chosen = materialize(named.union(leading.select(*named.columns)).where("country IS NOT NULL"))
     compared = extract.economies.join(chosen.select("country").distinct(), "country", "left_semi")
-    histories = materialize(extract.histories().join(compared.select("iso3"), "iso3", "left_semi"))
+    histories = materialize(everyone.join(compared.select("iso3"), "iso3", "left_semi"))
     lines = salted_join(chosen, histories, ["country"], "view_id", lookup_key="iso3")
     value = F.coalesce(*(F.when(F.col("metric") == m.name, F.col(m.name)) for m in METRICS))
     return extract.unfold_years(lines, ["view_id", "metric", "iso3"]).select(
@@ -86,25 +90,26 @@ def trends(views: DataFrame, extract: IndicatorExtract, size: int = COMPARISON_S
     )
 
 
-def _requested_rows(views: DataFrame, extract: IndicatorExtract, keep_missing: bool) -> DataFrame:
-    """The panel's values in the years and metrics that views ask for; other years are not read.
+def _requests(views: DataFrame, extract: IndicatorExtract) -> tuple[Column, set[int]]:
+    """Whether some view asks for a row's year and metric, and the years asked for.
 
     What is collected is at most a pair for each year column and metric.
     """
     pair = F.concat_ws(" ", "year", "metric")
     answerable = views.where(is_chosen("year", extract.years))
     pairs = dict(answerable.select(pair, "year").distinct().collect())
-    panel = extract.only_years(pairs.values()).panel()
-    rows = by_metric(panel, [*ECONOMY_COLUMNS, "year"], keep_missing=keep_missing)
-    return rows.where(pair.isin(*pairs))
+    return pair.isin(*pairs), set(pairs.values())
 
 
-def _leading_rows(
-    views: DataFrame, extract: IndicatorExtract, size: int, keep_missing: bool
-) -> DataFrame:
+def _requested_rows(views: DataFrame, extract: IndicatorExtract) -> DataFrame:
+    """The panel's values in the years and metrics that views ask for; other years are not read."""
+    is_requested, years = _requests(views, extract)
+    return by_metric(extract.only_years(years).panel(), _ROW).where(is_requested)
+
+
+def _leading_rows(views: DataFrame, rows: DataFrame, size: int) -> DataFrame:
     """A setting's first rows, which are among the first rows of the cells that it selects."""
     order = largest_first("value", "iso3")
-    rows = _requested_rows(views, extract, keep_missing)
     shortlist = contenders(rows, _FINEST_CELL, "value", "iso3", size)
     finest = first_rows_per_group(shortlist, _FINEST_CELL, order, size)
     cells = first_rows_per_group(_in_all_its_cells(finest), _CELL, order, size)
