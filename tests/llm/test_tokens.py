@@ -108,10 +108,11 @@ def test_round_trip_digests(spark, library, generated_dir, odd_corpus_dir):
 
 
 def test_offsets_point_at_each_token(corpus, library, vocabulary):
-    for row in bpe.encode(corpus(list(enumerate(ODD_TEXTS))), vocabulary).collect():
+    for row in bpe.encode(corpus(list(enumerate(ODD_TEXTS))), vocabulary, verify=True).collect():
         data = (row.text or "").encode()
         tokens = [data[start:end] for start, end in pairwise([*row.offsets, len(data)])]
         assert tokens == library.decode_tokens_bytes(row.ids)
+        assert row.round_trips
 
 
 def test_decoding_keeps_nulls_and_rejects_unknown_ids(table, vocabulary):

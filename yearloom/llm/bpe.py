@@ -14,6 +14,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -140,11 +141,12 @@ class Vocabulary:
         return pack_bytes(data, token_bounds[bounds]).cast(pa.binary())
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, *, verify: bool = False) -> DataFrame:
     """Add each text's token ``ids``, and the ``offsets`` at which they begin in its UTF-8 bytes.
 
     There are no special tokens: text that looks like one is ordinary text. A null or empty text
-    has no ids.
+    has no ids. With ``verify``, the same task decodes the ids again, and adds whether that gives
+    the text back as ``round_trips``.
     """
     pretokenizer = build_pretokenizer()
 
@@ -157,14 +159,18 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             bounds = ids_by_piece[pieces_by_text]
             places = bounds_of(vocabulary.token_lengths[ids])
             offsets = places[:-1] - np.repeat(places[bounds[:-1]], np.diff(bounds))
-            return struct_of(
-                ids=pack_lists(ids, bounds), offsets=pack_lists(offsets.astype(np.int32), bounds)
-            )
+            fields = {
+                "ids": pack_lists(ids, bounds),
+                "offsets": pack_lists(offsets.astype(np.int32), bounds),
+            }
+            if verify:
+                fields["round_trips"] = pc.equal(vocabulary.decode(ids, bounds), texts)
+            return struct_of(**fields)
 
         return encode_texts
 
-    tokens_of = text_function(start, "struct<ids: array<int>, offsets: array<int>>")
-    return with_fields(docs, tokens_of(F.col("text")))
+    schema = "ids array<int>, offsets array<int>" + (", round_trips boolean" if verify else "")
+    return with_fields(docs, text_function(start, schema)(F.col("text")))
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
