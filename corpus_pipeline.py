@@ -15,7 +15,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yearloom.llm import mixing, queries
+from yearloom.llm import bpe, mixing, queries
 from yearloom.llm.line_dedup import drop_repeated_lines
 from yearloom.llm.quality_rules import apply_quality_rules
 from yearloom.llm.simhash import drop_near_duplicates
@@ -44,8 +44,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``ids``, with their count and the digests of a round trip."""
-    return queries.with_checked_ids(docs).drop("text", "offsets")
+    """Replace each text by its ``ids``, with their count and whether they decode to the text."""
+    encoded = bpe.encode(docs, queries.production_vocabulary(), verify=True)
+    return encoded.withColumn("n_tokens", F.size("ids").cast("long")).drop("text", "offsets")
 
 
 STAGES = [
