@@ -39,9 +39,10 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, corpus):
     taken = mixed.groupBy("source").agg(F.sum(F.size(words_of(F.col("text")))))
     assert dict(rows(taken)) == pytest.approx({"a": 6_043.5, "b": 2_014.5}, abs=30)
 
-    vocabulary = bpe.Vocabulary.from_file(queries.tokenizer_file("byte_bpe_50k.tiktoken"))
+    vocabulary = queries.production_vocabulary()
     decoded = tokenized.select("doc_id", bpe.decode(F.col("ids"), vocabulary).cast("string"))
     assert rows(decoded) == rows(mixed, "doc_id", "text")
+    assert set(rows(tokenized, "round_trips")) == {(True,)}
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)

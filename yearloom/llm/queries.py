@@ -116,8 +116,13 @@ def bpe_round_trips(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Digests of each document's byte-level BPE ids, and of the bytes decoded from those."""
-    encoded = with_checked_ids(read(spark, data_dir), tokenizer_dir)
-    return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+    vocabulary, ids = production_vocabulary(tokenizer_dir), F.col("ids")
+    return bpe.encode(read(spark, data_dir), vocabulary).select(
+        "doc_id",
+        F.size(ids).cast("long").alias("n_tokens"),
+        F.sha2(bpe.packed_ids(ids), 256).alias("ids_sha256"),
+        F.sha2(bpe.decode(ids, vocabulary), 256).alias("decoded_sha256"),
+    )
 
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,17 +138,9 @@ def production_mix(measured: DataFrame) -> mixing.Mix:
     return mixing.fit_mix(measured, mixing.capped_targets(weighted, EPOCHS, MAX_COPIES), MAX_COPIES)
 
 
-def with_checked_ids(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Encode with the production vocabulary; add the count and digests of the ids, and decoded."""
-    vocabulary = bpe.Vocabulary.from_file(tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
-    ids = F.col("ids")
-    return bpe.encode(docs, vocabulary).withColumns(
-        {
-            "n_tokens": F.size(ids).cast("long"),
-            "ids_sha256": F.sha2(bpe.packed_ids(ids), 256),
-            "decoded_sha256": F.sha2(bpe.decode(ids, vocabulary), 256),
-        }
-    )
+def production_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
+    """The merge ranks that training data is encoded with."""
+    return bpe.Vocabulary.from_file(tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
 
 
 def _is_in_fold(fold: int, of: int) -> Column:
