@@ -36,6 +36,13 @@ def test_the_block_size_does_not_change_the_records(spark, awkward_dir):
     assert rows(files.parsed_lines(texts, lines_per_block=2)) == rows(files.parsed_lines(texts))
 
 
+def test_cells_know_every_exported_spelling_of_a_missing_value(table):
+    fields = ["n/a", '"<NA>"', "#N/A N/A", "-1.#IND", "-nan", "null", "na", " NA", "Null"]
+    texts = sample_files(table, "survey", "\n".join(["Land", *fields]))
+    found = [value for _, value in rows(files.cells(texts), "line_no", "text_value")]
+    assert found == [None] * 6 + ["na", " NA", "Null"]
+
+
 def test_the_purchase_model_beats_age_alone_on_held_out_visitors(spark, generated_dir, tmp_path):
     scored = models.score_visitors(read_table(spark, generated_dir, "sample_files"), str(tmp_path))
     found = scored.toArrow().to_pandas().set_index(["file_id", "line_no"]).sort_index()

@@ -18,6 +18,12 @@ from yearloom.functions.text import replace_literal
 # The ways in which delivered files write a missing value.
 MISSING_SPELLINGS = ("", "NA", "N/A", "NULL", "NaN", "None")
 
+# The ways in which spreadsheets, data frames and C runtimes export a missing value.
+EXPORTED_MISSING_SPELLINGS = (
+    "", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "-NaN", "-nan", "None", "<NA>",
+    "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
+)
+
 # Options under which Spark reads and writes quotes as RFC 4180 does and trims nothing.
 RFC_4180_OPTIONS = {
     "escape": '"',

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from yearloom.functions.columns import ColumnOrName
 
+# Unicode white space, and the file, group, record and unit separators.
+_WHITESPACE = r"[\s\x1C-\x1F]"
+
 # The look-behind starts a trailing match only once per run, so long inner runs stay linear.
-_OUTER_WHITESPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
+_OUTER_WHITESPACE = rf"(?U)\A{_WHITESPACE}++|(?<!{_WHITESPACE}){_WHITESPACE}++\z"
 
 
 def strip_whitespace(text: ColumnOrName) -> Column:
-    """Remove Unicode white space from both ends; ``F.trim`` removes only plain spaces."""
+    """Strip both ends as Python's ``str.strip`` does; ``F.trim`` removes only plain spaces."""
     return F.regexp_replace(text, _OUTER_WHITESPACE, "")
 
 

@@ -158,7 +158,8 @@ COUNTRY_SPELLINGS_SQL = r"""
 SELECT *, count(*) OVER (PARTITION BY stripped) AS n_spellings
 FROM (
     SELECT country,
-           regexp_replace(country, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g') AS stripped,
+           regexp_replace(country, '^[\pZ\t-\r\x1C-\x1F\x85]+|[\pZ\t-\r\x1C-\x1F\x85]+$', '', 'g')
+               AS stripped,
            count(*) AS n_rows
     FROM cases_wide WHERE country IS NOT NULL GROUP BY country)"""
 

@@ -25,7 +25,13 @@ cells AS (
                 THEN field::DOUBLE END AS number_value
     FROM fields JOIN headers USING (file_id, width, column_no) WHERE line_no > 1)"""
 
-CSV_SCAN_SQL = f"WITH {_CELLS} FROM cells"
+CSV_SCAN_SQL = f"""
+WITH {_CELLS}
+SELECT * REPLACE (
+    CASE WHEN text_value NOT IN ('n/a', 'null', 'nan', '-NaN', '-nan', '<NA>', '#NA', '#N/A',
+                                 '#N/A N/A', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN')
+         THEN text_value END AS text_value)
+FROM cells"""
 
 CSV_SCHEMA_INFERENCE_SQL = f"""
 WITH {_CELLS}

@@ -18,7 +18,7 @@ def read_csv(
     spark: SparkSession,
     path: str,
     schema: str | None = None,
-    missing: Sequence[str] = csv.MISSING_SPELLINGS,
+    missing: Sequence[str] = csv.EXPORTED_MISSING_SPELLINGS,
     *,
     rename: Mapping[str, str] | None = None,
     multiline: bool = False,
