@@ -101,6 +101,32 @@ def test_the_dashboard_job_stores_the_series_unfiltered(spark, lines, tmp_path):
     assert ("Avelund", 1995, "m", 12, 17) in rows(stored)
 
 
+def test_choices_change_only_the_published_chart_and_preview(table, tmp_path):
+    wide = table(
+        "country string, iso2 string, iso3 string, year int, new_sp_m014 long, newrel_f65 long",
+        [("Avel", "", "", 1990, 1), ("Avel", "", "", 2000, 2, 3), ("Avel", "", "", 2001, 4)],
+    )
+    menus = [
+        ("country", "Avel", None, None, None, None, None),
+        ("sex", None, None, "f", None, None, None),
+        ("sex", None, None, "m", None, None, None),
+        ("year_max", None, 2001, None, None, None, None),
+        ("year_min", None, 1990, None, None, None, None),
+    ]
+    shown = rows(jobs.publish_view(wide, str(tmp_path)))
+    assert [row for row in shown if row in menus] == menus
+    assert [row for row in shown if row not in menus] == [
+        ("chart", "Avel", 2000, "f", 3, 0, 3),
+        ("chart", "Avel", 2000, "m", 2, 3, 5),
+        ("chart", "Avel", 2001, "f", 0, 0, 0),
+        ("chart", "Avel", 2001, "m", 4, 0, 4),
+        ("preview", "Avel", 2000, "f", 3, None, None),
+        ("preview", "Avel", 2000, "m", 2, None, None),
+        ("preview", "Avel", 2001, "m", 4, None, None),
+    ]
+    assert rows(jobs.publish_view(wide, str(tmp_path), CaseFilter(sexes=[]))) == menus
+
+
 def test_files_are_added_once_despite_stops_and_repeats(
     spark, awkward_dir, lines, tmp_path, monkeypatch
 ):

@@ -41,7 +41,7 @@ def test_the_case_dashboard_runs_on_a_plain_csv_file(spark, returns_file, tmp_pa
         ("Avel", 2020, "m", 1, 13),
         ("Borin, Upper", 1996, "f", 4, 4),
     ]
-    assert rows(edition.read("bands")) == [("Borin, Upper", 1996, "f", 4, 0, 4)]
+    assert rows(edition.read("chart")) == [("Borin, Upper", 1996, "f", 4, 0, 4)]
     assert rows(edition.read("menus"), "value") == [("Avel",), ("Borin, Upper",), ("f",), ("m",)]
 
 
@@ -66,7 +66,12 @@ def test_tidying_takes_exponents_and_line_breaks_but_no_fraction(spark, tmp_path
         ("case-ingest", {"returns", "quarantine"}),
         ("case-totals --batches 1", {"totals", "files", "quarantine"}),
         ("indicator-panel", {"panel"}),
-        ("emissions-dashboard --year 2020 --metric co2_per_capita", {"panel", "dashboard"}),
+        (
+            "emissions-dashboard --year 2020 --metric co2_per_capita",
+            {"panel", "dashboard", "menus", "period"},
+        ),
+        ("case-view --sexes f --years 1990 2000", {"series", "menus", "chart", "preview"}),
+        ("exercise-catalog", {"exercises"}),
         ("export-panel", {"panel_csv"}),
         ("merge-releases --batches 1 --compact", {"revised_panel"}),
         ("course-site", {"pages", "site"}),

@@ -135,6 +135,23 @@ def test_the_dashboard_job_reuses_its_panel_until_the_input_changes(spark, data_
     assert edition.path("panel") != stored
 
 
+def test_other_choices_replace_the_view_and_its_menus(spark, data_dir, output_dir):
+    jobs.publish_dashboard(spark, data_dir, output_dir)
+    stored = OutputFolder(spark, output_dir).current().path("panel")
+    jobs.publish_dashboard(spark, data_dir, output_dir, 2024, TOTAL, Scope((), ["Low"]), [])
+    edition = OutputFolder(spark, output_dir).current()
+    assert edition.path("panel") == stored
+    assert rows(edition.read("dashboard")) == [("kpi", "ALL", None, 2024, None, 0)]
+    assert rows(edition.read("period"), "min_year", "max_year") == [(2020, 2024)]
+    assert rows(edition.read("menus"), "dimension", "value") == [
+        ("country", "Borin"),
+        ("income_group", "High"),
+        ("income_group", "Low"),
+        ("region", "North"),
+        ("region", "R9"),
+    ]
+
+
 def test_new_labels_alone_make_a_stored_panel_stale(spark, data_dir, output_dir):
     jobs.load_panel(spark, data_dir, output_dir, reuse=True)
     write_data_dir(data_dir, {"region_labels": (schemas.LABELS, [("R1", "Far North")])})

@@ -57,6 +57,12 @@ def _case_dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
     return view
 
 
+def _case_view(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store the top series of the wide returns, and publish its menus, chart and preview."""
+    choices = case_dashboard.CaseFilter(args.countries, args.sexes, *args.years)
+    return case_jobs.publish_view(read_returns(spark, args.input), args.output, choices)
+
+
 def _case_ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Split delivered returns into a typed table and a quarantine."""
     lines, counts = _deliveries(spark, args)
@@ -87,7 +93,7 @@ def _indicator_panel(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _emissions_dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Store the panel, unless it is current, and publish the dashboard's sections."""
+    """Store the panel, unless it is current, and publish the dashboard's sections and menus."""
     scope = emission_dashboard.Scope(args.regions, args.income_groups)
     choices = args.year, metric_named(args.metric), scope, args.countries
     return emission_jobs.publish_dashboard(spark, args.input, args.output, *choices)
@@ -111,6 +117,12 @@ def _course_site(spark: SparkSession, args: Namespace) -> DataFrame:
     return course_jobs.publish_site(*plans, args.output)
 
 
+def _exercise_catalog(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store one row per exercise that the courses link to."""
+    plans = (read_table(spark, args.input, name) for name in ("course_weeks", "course_sessions"))
+    return course_jobs.publish_exercise_catalog(*plans, args.output)
+
+
 def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Follow the files that arrive in a table's folder, resuming where the last run ended."""
     if args.job == "top-series":
@@ -153,10 +165,11 @@ def build_parser() -> ArgumentParser:
     for options in importer, tidier:
         options.add_argument("--multiline", action="store_true", help="allow quoted line breaks")
     dashboard = command("case-dashboard", _case_dashboard)
-    dashboard.add_argument("--countries", nargs="*", help="default: all four")
-    dashboard.add_argument("--sexes", nargs="*", help="default: all")
     years = case_dashboard.FIRST_YEAR, case_dashboard.LAST_YEAR
-    dashboard.add_argument("--years", nargs=2, type=int, default=years, metavar=("FIRST", "LAST"))
+    for options in dashboard, command("case-view", _case_view):
+        options.add_argument("--countries", nargs="*", help="default: all four")
+        options.add_argument("--sexes", nargs="*", help="default: all")
+        options.add_argument("--years", nargs=2, type=int, default=years, metavar=("FIRST", "LAST"))
     for options in dashboard, command("case-ingest", _case_ingest), tidier:
         options.add_argument("--csv", action="store_true", help="the input is CSV files of returns")
     for options in command("case-totals", _case_totals), command("merge-releases", _merge_releases):
@@ -173,6 +186,7 @@ def build_parser() -> ArgumentParser:
     emissions.add_argument("--countries", nargs="*", help="to compare; default: the leading five")
 
     command("course-site", _course_site)
+    command("exercise-catalog", _exercise_catalog)
     stream = command("stream", _stream)
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--interval", help="such as '5 minutes'; default: stop when caught up")

@@ -16,6 +16,7 @@ from yearloom.functions.choices import choice_keys, is_chosen, value_keys
 from yearloom.functions.text import is_non_blank
 from yearloom.operators.joins import broadcast_if_small, lookup_unless_flagged
 from yearloom.operators.ranking import first_rows, first_rows_per_group, largest_first, top_groups
+from yearloom.operators.reshape import append_tagged, conform
 from yearloom.operators.series import stack_bands
 from yearloom.operators.summaries import distinct_values
 
@@ -27,6 +28,10 @@ PREVIEW_ROWS = 20
 
 SERIES_KEY = ("country", "year", "sex")
 
+_SECTION_SCHEMA = (
+    "country string, year int, sex string, agg_sum bigint, band_low bigint, band_high bigint"
+)
+
 
 @dataclass(frozen=True)
 class CaseFilter:
@@ -89,6 +94,24 @@ def preview(series: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
     return first_rows(series, SERIES_KEY, rows, "position")
 
 
+def whole_view(menus: DataFrame, chart: DataFrame, leading_rows: DataFrame) -> DataFrame:
+    """The results of :func:`filter_options`, :func:`area_bands` and :func:`preview` as one table.
+
+    Its sections are country, sex, year_min, year_max, chart and preview. Each leaves the columns
+    that it does not use null.
+    """
+    sections = {
+        "country": menus.where("dimension = 'country'").selectExpr("value AS country"),
+        "sex": menus.where("dimension = 'sex'").selectExpr("value AS sex"),
+        "year_min": menus.selectExpr("min_year AS year").distinct(),
+        "year_max": menus.selectExpr("max_year AS year").distinct(),
+        "chart": chart,
+        "preview": leading_rows,
+    }
+    parts = ((name, conform(rows, _SECTION_SCHEMA)) for name, rows in sections.items())
+    return append_tagged("section", parts)
+
+
 def series_of_views(views: DataFrame, series: DataFrame) -> DataFrame:
     """The rows of a stored top series that each saved view shows.
 

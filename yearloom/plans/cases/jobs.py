@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearloom.operators.partitioning import is_between_times, spread, time_spans
-from yearloom.plans.cases import deliveries
-from yearloom.plans.cases.dashboard import CaseFilter, area_bands, filter_options, top_series
+from yearloom.plans.cases import dashboard, deliveries
+from yearloom.plans.cases.dashboard import CaseFilter
 from yearloom.plans.cases.returns import add_up_sums, sums_by_sex, tidy
-from yearloom.sources.outputs import MergedTable, OutputFolder, store_table
+from yearloom.sources.outputs import Draft, MergedTable, OutputFolder, store_table
 from yearloom.sources.schemas import CASE_COUNTS
 from yearloom.sources.scratch import materialize
 
@@ -41,18 +41,36 @@ def publish_dashboard(
     choices: CaseFilter = CaseFilter(),
     counts: Sequence[str] = CASE_COUNTS,
 ) -> DataFrame:
-    """Publish the unfiltered top ``series`` and a ``quarantine``, and answer one view from it.
+    """:func:`publish_view` for delivered lines, of which the bad ones go to a ``quarantine``.
 
-    The sidebar's ``menus`` and the ``bands`` of that view's area chart are published with them.
+    Returns the rows of the stored series that the choices allow.
     """
     records = _stored_records(spread(lines, *_LINE_KEY), counts)
     with OutputFolder(lines.sparkSession, output_dir).publish() as draft:
         draft.replace("quarantine", deliveries.quarantine(records))
-        series = draft.replace("series", top_series(sums_by_sex(deliveries.good_returns(records))))
-        view = choices.apply(series)
-        draft.replace("menus", filter_options(series))
-        draft.replace("bands", area_bands(view))
-    return view
+        _write_view(draft, deliveries.good_returns(records), choices)
+    return choices.apply(draft.read("series"))
+
+
+def publish_view(
+    returns: DataFrame, output_dir: str, choices: CaseFilter = CaseFilter()
+) -> DataFrame:
+    """Publish the unfiltered top ``series``, and from it the ``menus``, ``chart`` and ``preview``.
+
+    The choices change only the last two. Returns all three as read back, section by section.
+    """
+    with OutputFolder(returns.sparkSession, output_dir).publish() as draft:
+        return _write_view(draft, returns, choices)
+
+
+def _write_view(draft: Draft, returns: DataFrame, choices: CaseFilter) -> DataFrame:
+    series = draft.replace("series", dashboard.top_series(sums_by_sex(returns)))
+    chosen = choices.apply(series)
+    return dashboard.whole_view(
+        draft.replace("menus", dashboard.filter_options(series)),
+        draft.replace("chart", dashboard.area_bands(chosen)),
+        draft.replace("preview", dashboard.preview(chosen)),
+    )
 
 
 def publish_tidy(returns: DataFrame, output_dir: str) -> DataFrame:

@@ -21,6 +21,13 @@ def case_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.publish_dashboard(lines, new_folder(spark, "case-dashboard"))
 
 
+def case_dashboard_publish(
+    spark: SparkSession, data_dir: str, choices: CaseFilter = CaseFilter()
+) -> DataFrame:
+    """Store the top series, and publish the dashboard's menus, chart and preview from it."""
+    return jobs.publish_view(read_returns(spark, data_dir), new_folder(spark, "case-view"), choices)
+
+
 def case_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load delivered CSV returns, set bad records aside and account for every record."""
     lines = read_table(spark, data_dir, "case_csv_lines")

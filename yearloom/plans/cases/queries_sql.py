@@ -99,6 +99,16 @@ WITH {TIDY}, {SERIES}
 SELECT row_number() OVER (ORDER BY country, year, sex)::INT AS position, *
 FROM opening ORDER BY position LIMIT 20"""
 
+CASE_DASHBOARD_PUBLISH_SQL = f"""
+WITH {TIDY}, {SERIES}
+SELECT section, country, year, sex, agg_sum, band_low, band_high
+FROM (SELECT DISTINCT 'country' AS section, country FROM series
+      UNION ALL BY NAME SELECT DISTINCT 'sex' AS section, sex FROM series
+      UNION ALL BY NAME SELECT 'year_min' AS section, min(year) AS year FROM series GROUP BY 1
+      UNION ALL BY NAME SELECT 'year_max' AS section, max(year) AS year FROM series GROUP BY 1
+      UNION ALL BY NAME SELECT 'chart' AS section, * FROM ({STACKED_SERIES_SQL})
+      UNION ALL BY NAME SELECT 'preview' AS section, * FROM ({CASE_SERIES_PREVIEW_SQL}))"""
+
 VIEW_CASE_SERIES_SQL = f"""
 WITH {TIDY}, {SERIES}
 SELECT view_id, series.*

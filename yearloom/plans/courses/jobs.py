@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from yearloom.plans.courses import pages
+from yearloom.plans.courses import exercises, pages
 from yearloom.plans.courses.sessions import practice_items
 from yearloom.plans.courses.weeks import pad_courses
 from yearloom.sources import json_files, schemas
@@ -37,6 +37,11 @@ def publish_practice_items(sessions: DataFrame, output_dir: str) -> DataFrame:
     return store_table(practice_items(sessions), output_dir, "practice_items")
 
 
+def publish_exercise_catalog(weeks: DataFrame, sessions: DataFrame, output_dir: str) -> DataFrame:
+    """Publish the table ``exercises``, with a row per url that any course links to."""
+    return store_table(exercises.catalog(weeks, sessions), output_dir, "exercises")
+
+
 def export_sessions(sessions: DataFrame, output_dir: str) -> DataFrame:
     """Publish ``sessions_json`` with one record per line, and return it as read back."""
     spark = sessions.sparkSession

@@ -53,6 +53,12 @@ def session_details(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.details(read_sessions(spark, data_dir))
 
 
+def exercise_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every linked exercise with its usual title, and how widely courses assign it."""
+    plans = read_weeks(spark, data_dir), read_sessions(spark, data_dir)
+    return jobs.publish_exercise_catalog(*plans, new_folder(spark, "exercise-catalog"))
+
+
 def session_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the sessions as nested JSON, and outline what reading the export gives."""
     folder = new_folder(spark, "session-export")

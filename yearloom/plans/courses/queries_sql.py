@@ -90,3 +90,29 @@ SELECT entry_id, course_id, session_no, title, description, len(sql_items)::INT
        len(python_items)::INT AS n_python, len(mock_format)::INT AS n_mock,
        sql_items[1].url AS first_sql_url, python_items[-1].concept AS last_python_concept
 FROM course_sessions"""
+
+EXERCISE_CATALOG_SQL = """
+WITH items AS (
+    SELECT 'sql' AS kind, course_id, entry_id, unnest(sql_items) AS item FROM course_sessions
+    UNION ALL SELECT 'python', course_id, entry_id, unnest(python_items) FROM course_sessions),
+links AS (
+    FROM (SELECT 'week' AS kind, course_id, 'w' || entry_id AS entry,
+                 p[1] AS title, p[2] AS difficulty, p[3] AS url
+          FROM (SELECT course_id, entry_id, unnest(problems) AS p FROM course_weeks)
+          UNION ALL SELECT kind, course_id, 's' || entry_id, item.title, NULL, item.url FROM items)
+    WHERE url NOT IN ('', '#')),
+titles AS (
+    SELECT url, title FROM links WHERE title <> '' GROUP BY url, title
+    QUALIFY row_number() OVER (PARTITION BY url ORDER BY count(*) DESC, title) = 1),
+difficulties AS (
+    SELECT url, difficulty FROM links WHERE difficulty <> '' GROUP BY url, difficulty
+    QUALIFY row_number() OVER (PARTITION BY url ORDER BY count(*) DESC, difficulty) = 1),
+counted AS (
+    SELECT url, count(*) FILTER (kind = 'week') AS n_week, count(*) FILTER (kind = 'sql') AS n_sql,
+           count(*) FILTER (kind = 'python') AS n_python, count(DISTINCT course_id) AS n_courses,
+           count(DISTINCT course_id) FILTER (n_entries > 1) AS n_revisiting
+    FROM (SELECT *, count(DISTINCT entry) OVER (PARTITION BY url, course_id) AS n_entries
+          FROM links)
+    GROUP BY url)
+SELECT url, title, difficulty, n_week, n_sql, n_python, n_courses, n_revisiting
+FROM counted LEFT JOIN titles USING (url) LEFT JOIN difficulties USING (url)"""

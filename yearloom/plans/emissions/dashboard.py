@@ -16,7 +16,7 @@ from yearloom.functions.choices import is_chosen, is_chosen_if_any
 from yearloom.functions.text import is_non_blank, label
 from yearloom.operators.ordering import number_rows, number_rows_per_group
 from yearloom.operators.ranking import first_rows, largest_first, position_by_total
-from yearloom.operators.reshape import append_tagged
+from yearloom.operators.reshape import append_tagged, conform
 from yearloom.operators.summaries import distinct_values
 from yearloom.plans.emissions.metrics import (
     LAST_SETTLED_YEAR,
@@ -30,6 +30,8 @@ from yearloom.plans.emissions.metrics import (
 LEADERBOARD_SIZE = 10
 COMPARISON_SIZE = 5
 
+_SECTION_SCHEMA = "iso3 string, country string, year int, value double, reporting bigint"
+
 
 @dataclass(frozen=True)
 class Scope:
@@ -180,25 +182,23 @@ def whole_view(
 ) -> DataFrame:
     """Everything on the dashboard, as the sections kpi, map, top and trend.
 
-    The trends are those of ``countries`` or, if that is ``None``, of the scope's leading ones.
+    The kpi is always one row, and the only one to say how many economies are ``reporting``. The
+    trends are those of ``countries`` or, if that is ``None``, of the scope's leading ones.
     """
     in_year = F.lit(year).cast("int")
     on_map = map_values(panel, year, metric, scope).withColumn("year", in_year)
-    headline = kpis(panel, year, scope, [metric]).where("reporting > 0")
+    headline = kpis(panel, year, scope, [metric])
     if countries is None:
         lines = default_trends(panel, year, metric, scope)
     else:
         lines = trends(panel, countries, metric)
     sections = {
-        "kpi": headline.withColumns(
-            {"iso3": F.lit("ALL"), "country": F.lit(None).cast("string"), "year": in_year}
-        ),
+        "kpi": headline.withColumns({"iso3": F.lit("ALL"), "year": in_year}),
         "map": on_map,
         "top": on_map.orderBy(*largest_first("value", "iso3")).limit(LEADERBOARD_SIZE),
         "trend": lines,
     }
-    layout = ["iso3", "country", "year", "value"]
-    parts = ((name, rows.select(*layout)) for name, rows in sections.items())
+    parts = ((name, conform(rows, _SECTION_SCHEMA)) for name, rows in sections.items())
     return append_tagged("section", parts)
 
 

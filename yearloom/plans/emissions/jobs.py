@@ -8,8 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from yearloom.plans.emissions import dashboard
-from yearloom.plans.emissions.extract import IndicatorExtract, latest_year_of
-from yearloom.plans.emissions.metrics import TOTAL, Metric, default_year
+from yearloom.plans.emissions.extract import IndicatorExtract
+from yearloom.plans.emissions.metrics import TOTAL, Metric
 from yearloom.sources.csv_files import write_csv
 from yearloom.sources.outputs import OutputFolder
 from yearloom.sources.tables import READ_ERRORS, error_summary, fingerprint
@@ -65,11 +65,17 @@ def publish_dashboard(
     scope: dashboard.Scope = dashboard.Scope(),
     countries: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Publish the ``panel``, then from it the ``dashboard`` with a folder for each section."""
+    """Publish one view as the ``dashboard``, with a folder for each section, and return it.
+
+    The sidebar's ``menus`` and the ``period`` of its year slider are published with it. All come
+    from the unfiltered ``panel``, which is stored once and then serves any other choices too.
+    """
     panel = load_panel(spark, data_dir, output_dir, by_year=True, reuse=True)
-    shown = default_year(latest_year_of(panel)) if year is None else year
-    sections = dashboard.whole_view(panel, shown, metric, scope, countries)
-    with OutputFolder(spark, output_dir).publish(year=shown, metric=metric.name) as draft:
+    with OutputFolder(spark, output_dir).publish(metric=metric.name) as draft:
+        period = draft.replace("period", dashboard.period_summary(panel))
+        draft.replace("menus", dashboard.filter_options(panel, scope))
+        shown = draft.notes["year"] = period.first().default_year if year is None else year
+        sections = dashboard.whole_view(panel, shown, metric, scope, countries)
         return draft.replace("dashboard", sections, partition_by="section")
 
 

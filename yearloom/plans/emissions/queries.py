@@ -30,6 +30,9 @@ FOCUS_HIGH_INCOME = Scope(FOCUS_REGIONS.regions, income_groups=("High tier",))
 UPPER_INCOMES = Scope(income_groups=("High tier", "Upper middle tier"))
 POLAR_STATIONS = Scope(regions=("Polar Stations",))
 COMPARED_COUNTRIES = ("Avelund", "Dovrék", "Fenn d'Oru", "Mirk Station", "borinthe")
+SIDEBAR_SCOPE = Scope(("Northreach", "Sunder Coast"), UPPER_INCOMES.income_groups)
+SIDEBAR_YEAR = 2015
+SIDEBAR_COUNTRIES = ("Borinthe", "Elvarra", "Hathorin")
 
 
 def _coded(spark: SparkSession, data_dir: str) -> IndicatorExtract:
@@ -57,7 +60,21 @@ def indicator_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def emissions_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the panel and publish the opening view's headline, map, ranking and trends."""
-    return jobs.publish_dashboard(spark, data_dir, new_folder(spark, "emissions-dashboard"))
+    sections = jobs.publish_dashboard(spark, data_dir, new_folder(spark, "emissions-dashboard"))
+    return sections.where("section <> 'kpi' OR reporting > 0").drop("reporting")
+
+
+def emissions_sidebar_job(
+    spark: SparkSession,
+    data_dir: str,
+    scope: Scope = SIDEBAR_SCOPE,
+    year: int | None = SIDEBAR_YEAR,
+    metric: Metric = PER_CAPITA,
+    countries: Sequence[str] | None = SIDEBAR_COUNTRIES,
+) -> DataFrame:
+    """Store the panel and publish the whole dashboard under a user's sidebar choices."""
+    folder = new_folder(spark, "emissions-sidebar")
+    return jobs.publish_dashboard(spark, data_dir, folder, year, metric, scope, countries)
 
 
 def panel_sorted_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,6 +59,18 @@ UNION ALL
 SELECT 'trend', iso3, country, year, co2_total FROM panel
 WHERE country IN (SELECT country FROM shown WHERE place <= 5)"""
 
+EMISSIONS_SIDEBAR_JOB_SQL = f"""
+WITH {PANEL},
+shown AS (
+    SELECT iso3, country, year, co2_per_capita AS value, NULL::BIGINT AS reporting FROM panel
+    WHERE year = 2015 AND co2_per_capita IS NOT NULL AND region IN ('Northreach', 'Sunder Coast')
+      AND income_group IN ('High tier', 'Upper middle tier'))
+SELECT 'map' AS section, * FROM shown
+UNION ALL (SELECT 'top', * FROM shown ORDER BY value DESC, iso3 LIMIT 10)
+UNION ALL SELECT 'kpi', 'ALL', NULL, 2015, avg(value), count(*) FROM shown
+UNION ALL SELECT 'trend', iso3, country, year, co2_per_capita, NULL FROM panel
+          WHERE country IN ('Borinthe', 'Elvarra', 'Hathorin')"""
+
 PANEL_SORTED_EXPORT_SQL = f"""
 WITH {PANEL}
 SELECT row_number() OVER (ORDER BY country NULLS LAST, year, iso3) AS position, * FROM panel"""
