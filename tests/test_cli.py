@@ -71,6 +71,7 @@ def test_tidying_takes_exponents_and_line_breaks_but_no_fraction(spark, tmp_path
             {"panel", "dashboard", "menus", "period"},
         ),
         ("case-view --sexes f --years 1990 2000", {"series", "menus", "chart", "preview"}),
+        ("match-cases", {"matched", "quarantine"}),
         ("exercise-catalog", {"exercises"}),
         ("export-panel", {"panel_csv"}),
         ("merge-releases --batches 1 --compact", {"revised_panel"}),
@@ -105,6 +106,20 @@ def test_a_download_with_other_column_names_must_be_renamed(spark, tmp_path, cap
     assert rows(imported) == [("WLD", "World", True, "007", None)]
 
 
+def test_exported_returns_can_be_imported(spark, returns_file, tmp_path):
+    edition = run(spark, tmp_path / "output", "import-cases", "--input", returns_file)
+    assert rows(edition.read("returns"))[0] == ("Avel", None, "AAA", 1995, 10, None)
+
+
+def test_the_panel_load_reads_imported_economies(spark, tmp_path):
+    data_dir, stored = write_data_dir(tmp_path / "data", WORKED_EXAMPLE), tmp_path / "economies"
+    download = tmp_path / "download.csv"
+    download.write_text("code,name,aggregate,region\nAAA,New Avel,False,R1\n")
+    run(spark, stored, "import-economies", "--input", download, "--header", "id", "code")
+    edition = run(spark, tmp_path, "indicator-panel", "--input", data_dir, "--economies", stored)
+    assert rows(edition.read("panel"))[0] == ("AAA", "New Avel", "North", "", 2020, 10.0, 1.0)
+
+
 def test_the_emissions_dashboard_takes_the_sidebars_choices(spark, tmp_path):
     data_dir = write_data_dir(tmp_path / "data", WORKED_EXAMPLE)
 

@@ -16,6 +16,7 @@ from yearloom.plans.cases.returns import conform_returns, read_returns
 from yearloom.plans.courses import jobs as course_jobs
 from yearloom.plans.emissions import dashboard as emission_dashboard
 from yearloom.plans.emissions import jobs as emission_jobs
+from yearloom.plans.emissions.downloads import import_economies
 from yearloom.plans.emissions.extract import IndicatorExtract
 from yearloom.plans.emissions.metrics import METRICS, TOTAL, metric_named
 from yearloom.plans.releases import jobs as release_jobs
@@ -48,6 +49,22 @@ def _import_csv(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _import_economies(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Replace the stored economies by a CSV download, unless it lacks a required column."""
+    return import_economies(spark, args.input, args.output, dict(args.header))
+
+
+def _import_cases(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Split a folder of exported CSV returns into a typed table and a quarantine."""
+    return case_jobs.import_files(spark, args.input, args.output)
+
+
+def _match_cases(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Assign each return to an economy, and set aside those that fit none or several."""
+    economies = read_table(spark, args.input, "economies")
+    return case_jobs.assign_economies(read_returns(spark, args.input), economies, args.output)
+
+
 def _case_dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
     """Validate delivered returns, store their top series and show one view of it."""
     lines, counts = _deliveries(spark, args)
@@ -87,7 +104,7 @@ def _tidy_cases(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _indicator_panel(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store the labelled country-year panel."""
-    panel = emission_jobs.load_panel(spark, args.input, args.output)
+    panel = emission_jobs.load_panel(spark, args.input, args.output, economies_dir=args.economies)
     emission_dashboard.preview(panel).show(truncate=False)
     return panel
 
@@ -95,7 +112,7 @@ def _indicator_panel(spark: SparkSession, args: Namespace) -> DataFrame:
 def _emissions_dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store the panel, unless it is current, and publish the dashboard's sections and menus."""
     scope = emission_dashboard.Scope(args.regions, args.income_groups)
-    choices = args.year, metric_named(args.metric), scope, args.countries
+    choices = args.year, metric_named(args.metric), scope, args.countries, args.economies
     return emission_jobs.publish_dashboard(spark, args.input, args.output, *choices)
 
 
@@ -164,6 +181,11 @@ def build_parser() -> ArgumentParser:
     importer.add_argument("--rename", nargs=2, action="append", default=[], metavar=("OLD", "NEW"))
     for options in importer, tidier:
         options.add_argument("--multiline", action="store_true", help="allow quoted line breaks")
+    command("import-economies", _import_economies).add_argument(
+        "--header", nargs=2, action="append", default=[], metavar=("COLUMN", "HEADER")
+    )
+    command("import-cases", _import_cases)
+    command("match-cases", _match_cases)
     dashboard = command("case-dashboard", _case_dashboard)
     years = case_dashboard.FIRST_YEAR, case_dashboard.LAST_YEAR
     for options in dashboard, command("case-view", _case_view):
@@ -176,9 +198,10 @@ def build_parser() -> ArgumentParser:
         options.add_argument("--batches", type=int, default=3, help="steps to take a backlog in")
         options.add_argument("--compact", action="store_true", help="end with one Parquet folder")
 
-    command("indicator-panel", _indicator_panel)
     command("export-panel", _export_panel)
     emissions = command("emissions-dashboard", _emissions_dashboard)
+    for options in command("indicator-panel", _indicator_panel), emissions:
+        options.add_argument("--economies", help="output of import-economies; default: the input's")
     emissions.add_argument("--year", type=int, help="default: the newest settled year")
     emissions.add_argument("--metric", choices=[m.name for m in METRICS], default=TOTAL.name)
     emissions.add_argument("--regions", nargs="*", default=(), help="labels; default: all")

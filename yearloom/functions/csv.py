@@ -36,6 +36,7 @@ ANY_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 _DECIMAL = r"(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
 _NUMBER = rf"\A-?+{_DECIMAL}\z"
 _WHOLE_NUMBER = r"\A-?+[0-9]{1,18}+\z"
+_SCIENTIFIC_NUMBER = rf"\A[-+]?+{_DECIMAL}(?:[eE][-+]?+[0-9]{{1,3}}+)?+\z"
 
 # Numbers as other programs export them: also padded, with a plus sign or with an exponent.
 _EXPORTED_NUMBER = rf"\A *+[-+]?+{_DECIMAL}(?:[eE][-+]?+[0-9]++)?+ *+\z"
@@ -78,6 +79,21 @@ def to_number(field: Column) -> Column:
     return F.when(field.rlike(_NUMBER), field.cast("double"))
 
 
+def to_whole_number(field: Column) -> Column:
+    """The exact bigint that a field such as '120', '120.0' or '1.2e+02' spells.
+
+    Null for a fraction however small, for a number out of range and for any other text.
+    """
+    rounded = field.try_cast("decimal(38, 0)").try_cast("bigint")
+    # Rounding has changed a number unless its significant digits are still the same.
+    digits = F.btrim(F.regexp_replace(field, "[eE].*+|[^0-9]", ""), F.lit("0"))
+    is_exact = digits == F.btrim(rounded.cast("string"), F.lit("-0"))
+    return (
+        F.when(field.rlike(_WHOLE_NUMBER), field.cast("bigint"))
+        .when(field.rlike(_SCIENTIFIC_NUMBER), F.when(digits == "", 0).when(is_exact, rounded))
+    )
+
+
 def inferred_type(field: Column, *, plain_only: bool = True) -> Column:
     """Aggregate: the narrowest of bigint, double and string that holds all non-null fields.
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +22,19 @@ def strip_whitespace(text: ColumnOrName) -> Column:
     return F.regexp_replace(text, _OUTER_WHITESPACE, "")
 
 
+def name_key(name: ColumnOrName) -> Column:
+    """What the spellings of a name share: it stripped, lower-cased and composed; null if empty.
+
+    Spark has no Unicode normalisation, so that step runs in Python. Apply this to distinct names.
+    """
+
+    @F.pandas_udf("string")
+    def compose(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: unicodedata.normalize("NFC", text), na_action="ignore")
+
+    return compose(F.nullif(F.lower(strip_whitespace(name)), F.lit("")))
+
+
 def replace_literal(text: ColumnOrName, old: str, new: str) -> Column:
     """Replace every occurrence of ``old`` in one pass, without reading it as a pattern."""
     return F.replace(text, F.lit(old), F.lit(new))

@@ -13,6 +13,7 @@ from yearloom.functions.columns import column, literal_array
 CodeLabels = Mapping[str, str | None] | DataFrame
 
 MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_BYTES = 16 * 2**20
 ROWS_PER_SALT = 5_000
 MAX_HOT_KEYS = 10_000
 
@@ -22,6 +23,28 @@ def broadcast_if_small(stored: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return F.broadcast(stored) if stored.count() <= max_rows else stored
 
 
+def join_stored(
+    rows: DataFrame,
+    stored: DataFrame,
+    on: Sequence[str],
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
+    """An inner join with a stored lookup, in which null keys match and any key may be hot.
+
+    The lookup is measured. If its rows and bytes are few it is broadcast, and ``rows`` are not
+    shuffled at all. Otherwise the join is salted.
+    """
+    size = F.coalesce(F.sum(F.octet_length(F.struct("*").cast("string"))), F.lit(0))
+    n_rows, n_bytes = stored.agg(F.count("*"), size).first()
+    # Structs are equal even where their fields are null.
+    key = F.struct(*map(column, on))
+    keyed, lookup = rows.withColumn("_key", key), stored.withColumn("_key", key).drop(*on)
+    if n_rows <= MAX_BROADCAST_ROWS and n_bytes <= max_broadcast_bytes:
+        return keyed.join(F.broadcast(lookup), "_key").drop("_key")
+    hashed = keyed.withColumn("_row", F.xxhash64(*map(column, rows.columns)))
+    return salted_join(hashed, lookup, ["_key"], "_row").drop("_key", "_row")
+
+
 def lookup_unless_flagged(rows: DataFrame, dimension: DataFrame, key: str, flag: str) -> DataFrame:
     """Attach a dimension with unique keys, and drop the rows whose ``flag`` there is true.
 

@@ -7,13 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yearloom.operators.joins import join_stored
 from yearloom.operators.partitioning import is_between_times, spread, time_spans
-from yearloom.plans.cases import dashboard, deliveries
+from yearloom.plans.cases import dashboard, deliveries, matching
+from yearloom.plans.cases import files as case_files
 from yearloom.plans.cases.dashboard import CaseFilter
 from yearloom.plans.cases.returns import add_up_sums, sums_by_sex, tidy
+from yearloom.sources.csv_files import read_records
 from yearloom.sources.outputs import Draft, MergedTable, OutputFolder, store_table
 from yearloom.sources.schemas import CASE_COUNTS
-from yearloom.sources.scratch import materialize
+from yearloom.sources.scratch import materialize, store
 
 TOTALS = MergedTable("totals", add_up_sums)
 
@@ -35,6 +38,36 @@ def ingest_deliveries(
     return deliveries.account_for(records)
 
 
+def import_files(spark: SparkSession, csv_dir: str, output_dir: str) -> DataFrame:
+    """Publish a folder of CSV files as the tables ``returns`` and ``quarantine``.
+
+    Each record is parsed once and lands in exactly one of them. Returns an account of both.
+    """
+    header, records = read_records(spark, csv_dir)
+    counts = case_files.counts_in(header)
+    judged = store(case_files.judge_records(records), "case-records")
+    with OutputFolder(spark, output_dir).publish() as draft:
+        return case_files.account_for(
+            draft.replace("returns", case_files.good_returns(judged, counts)),
+            draft.replace("quarantine", case_files.quarantine(judged)),
+        )
+
+
+def assign_economies(returns: DataFrame, economies: DataFrame, output_dir: str) -> DataFrame:
+    """Publish the ``matched`` returns with their economy, and all others as a ``quarantine``.
+
+    Returns an account of both, with a row per distinct country and code.
+    """
+    verdicts = store(matching.match_pairs(returns, economies), "economy-matches")
+    found = verdicts.where("economy IS NOT NULL")
+    not_found = verdicts.where("economy IS NULL").select(*matching.PAIR, "status")
+    with OutputFolder(returns.sparkSession, output_dir).publish() as draft:
+        return matching.account_for(
+            draft.replace("matched", join_stored(returns, found, matching.PAIR)),
+            draft.replace("quarantine", join_stored(returns, not_found, matching.PAIR)),
+        )
+
+
 def publish_dashboard(
     lines: DataFrame,
     output_dir: str,

@@ -34,6 +34,12 @@ def case_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.ingest_deliveries(lines, new_folder(spark, "case-ingest"))
 
 
+def case_economy_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assign every return to an economy by code or name, and set aside those that fit none."""
+    returns, economies = read_returns(spark, data_dir), read_table(spark, data_dir, "economies")
+    return jobs.assign_economies(returns, economies, new_folder(spark, "case-matching"))
+
+
 def case_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the totals of the returns on hand, then add each delivered file once."""
     lines = read_table(spark, data_dir, "case_csv_lines")

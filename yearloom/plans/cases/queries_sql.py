@@ -164,15 +164,32 @@ SELECT column_name, parts[2] AS type, substr(parts[3], 1, 1) AS sex, substr(part
        sum(cases)::BIGINT AS total, max(cases) AS largest
 FROM names LEFT JOIN ({counts_of("cases_wide")}) USING (column_name) GROUP BY column_name, parts"""
 
-COUNTRY_SPELLINGS_SQL = r"""
+_OUTER_SPACE = r"'^[\pZ\t-\r\x1C-\x1F\x85]+|[\pZ\t-\r\x1C-\x1F\x85]+$'"
+
+COUNTRY_SPELLINGS_SQL = f"""
 SELECT *, count(*) OVER (PARTITION BY stripped) AS n_spellings
 FROM (
-    SELECT country,
-           regexp_replace(country, '^[\pZ\t-\r\x1C-\x1F\x85]+|[\pZ\t-\r\x1C-\x1F\x85]+$', '', 'g')
-               AS stripped,
-           count(*) AS n_rows
+    SELECT country, regexp_replace(country, {_OUTER_SPACE}, '', 'g') AS stripped, count(*) AS n_rows
     FROM cases_wide WHERE country IS NOT NULL GROUP BY country)"""
 
+CASE_ECONOMY_MATCHING_SQL = f"""
+WITH candidates AS (
+    SELECT id, name, nfc_normalize(lower(regexp_replace(name, {_OUTER_SPACE}, '', 'g'))) AS key
+    FROM economies WHERE is_aggregate IS NOT TRUE),
+pairs AS (
+    SELECT country, iso3, count(*) AS n_returns,
+           coalesce(sum(list_sum([{", ".join(CASE_COUNTS)}])), 0)::BIGINT AS cases,
+           nullif(nfc_normalize(lower(regexp_replace(country, {_OUTER_SPACE}, '', 'g'))), '') AS key
+    FROM cases_wide GROUP BY country, iso3),
+verdicts AS (
+    SELECT *,
+           CASE WHEN iso3 IN (SELECT id FROM candidates) THEN 'code' WHEN len(named) = 1 THEN 'name'
+                WHEN len(named) > 1 THEN 'ambiguous' ELSE 'unmatched' END AS status
+    FROM pairs LEFT JOIN (SELECT key, list(id) AS named FROM candidates GROUP BY key) USING (key))
+SELECT country, iso3, status, id AS economy, name AS economy_name, n_returns, cases
+FROM verdicts
+LEFT JOIN candidates ON id = CASE status WHEN 'code' THEN iso3 WHEN 'name' THEN named[1] END"""
+
 APPROX_HEAVY_COUNTRIES_SQL = f"""
 WITH {TIDY}
 SELECT year, country, sum(cases)::BIGINT AS est_cases,

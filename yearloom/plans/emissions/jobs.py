@@ -7,12 +7,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yearloom.plans.emissions import dashboard
+from yearloom.plans.emissions import dashboard, downloads
+from yearloom.plans.emissions.economies import label_economies
 from yearloom.plans.emissions.extract import IndicatorExtract
 from yearloom.plans.emissions.metrics import TOTAL, Metric
 from yearloom.sources.csv_files import write_csv
-from yearloom.sources.outputs import OutputFolder
-from yearloom.sources.tables import READ_ERRORS, error_summary, fingerprint
+from yearloom.sources.labels import read_labels
+from yearloom.sources.outputs import Edition, OutputFolder
+from yearloom.sources.tables import READ_ERRORS, error_summary, fingerprint, read_indicators
 
 log = logging.getLogger(__name__)
 
@@ -30,21 +32,24 @@ def load_panel(
     *,
     by_year: bool = False,
     reuse: bool = False,
+    economies_dir: str | None = None,
 ) -> DataFrame:
     """Publish the labelled ``panel`` and return it as read back.
 
     Its files hold all seven columns in order. With ``by_year`` the year becomes a folder instead,
     which suits reports on a single year. With ``reuse``, a panel that such a run has stored from
-    the very same input files is returned instead of being built again.
+    the very same input files is returned instead of being built again. With ``economies_dir``,
+    the economies are those last imported to that folder, and not the data folder's.
     """
     output = OutputFolder(spark, output_dir)
     try:
-        inputs = fingerprint(spark, data_dir, _PANEL_INPUTS) if reuse else None
+        imported = OutputFolder(spark, economies_dir).current() if economies_dir else None
+        inputs = _input_token(spark, data_dir, imported) if reuse else None
         current = output.current()
         if reuse and current.notes.get("panel_inputs") == inputs:
             log.info("Reusing the panel in %s", current.path("panel"))
             return current.read("panel")
-        panel = IndicatorExtract.read(spark, data_dir).panel()
+        panel = _read_extract(spark, data_dir, imported).panel()
         with output.publish(panel_inputs=inputs) as draft:
             if not by_year:
                 return draft.replace("panel", panel)
@@ -56,6 +61,19 @@ def load_panel(
         raise PanelLoadError(message) from error
 
 
+def _input_token(spark: SparkSession, data_dir: str, imported: Edition | None) -> str:
+    """An imported table is never rewritten, so its path stands for its content."""
+    token = fingerprint(spark, data_dir, _PANEL_INPUTS)
+    return f"{token}:{imported.path(downloads.TABLE)}" if imported else token
+
+
+def _read_extract(spark: SparkSession, data_dir: str, imported: Edition | None) -> IndicatorExtract:
+    if imported is None:
+        return IndicatorExtract.read(spark, data_dir)
+    economies = label_economies(imported.read(downloads.TABLE), read_labels(spark, data_dir))
+    return IndicatorExtract(read_indicators(spark, data_dir), economies)
+
+
 def publish_dashboard(
     spark: SparkSession,
     data_dir: str,
@@ -64,13 +82,16 @@ def publish_dashboard(
     metric: Metric = TOTAL,
     scope: dashboard.Scope = dashboard.Scope(),
     countries: Sequence[str] | None = None,
+    economies_dir: str | None = None,
 ) -> DataFrame:
     """Publish one view as the ``dashboard``, with a folder for each section, and return it.
 
     The sidebar's ``menus`` and the ``period`` of its year slider are published with it. All come
     from the unfiltered ``panel``, which is stored once and then serves any other choices too.
     """
-    panel = load_panel(spark, data_dir, output_dir, by_year=True, reuse=True)
+    panel = load_panel(
+        spark, data_dir, output_dir, by_year=True, reuse=True, economies_dir=economies_dir
+    )
     with OutputFolder(spark, output_dir).publish(metric=metric.name) as draft:
         period = draft.replace("period", dashboard.period_summary(panel))
         draft.replace("menus", dashboard.filter_options(panel, scope))

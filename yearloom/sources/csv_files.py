@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from yearloom.functions import csv
 from yearloom.functions.columns import column
@@ -66,6 +67,35 @@ def read_header(spark: SparkSession, path: str, *, multiline: bool = False) -> l
     return reader.csv(path, header=True).columns
 
 
+def read_records(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
+    """The header that files share, and their records as file, fields and malformed_text.
+
+    Fields are unquoted and otherwise as delivered: nothing at all is null, and ``""`` is empty
+    text. Only a record of another width than the header has a ``malformed_text``. A file with
+    another header is an error.
+
+    Quoted fields may hold line breaks, so each file is streamed by one task. Where a file's lines
+    end in CRLF, Spark reads a quoted CRLF as a line feed.
+    """
+    # Spark reads any field that equals its null value as null, quoted or not.
+    options = {**csv.RFC_4180_OPTIONS, "multiLine": True, "nullValue": uuid.uuid4().hex}
+    found = spark.read.options(**options).csv(path, header=True)
+    malformed = "_malformed_text"
+    records = spark.read.options(**options).csv(
+        path,
+        StructType([*found.schema, StructField(malformed, StringType())]),
+        header=True,
+        # A lone file has no header to differ from, and the check would refuse an unnamed column.
+        enforceSchema=len(found.inputFiles()) == 1,
+        columnNameOfCorruptRecord=malformed,
+    )
+    return found.columns, records.select(
+        F.input_file_name().alias("file"),
+        F.array(*map(column, found.columns)).alias("fields"),
+        F.col(malformed).alias("malformed_text"),
+    )
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Files as numbered lines: file_id (a hash of the path), line_no, received_at and line_text.
 

@@ -59,10 +59,18 @@ TABLES = {
 REQUIRED_COLUMNS = {"indicator_wide": INDICATOR_KEYS, "economies": ("id", "name", "is_aggregate")}
 
 
+class MissingColumnsError(ValueError):
+    """A source cannot be loaded, because it lacks these ``columns``."""
+
+    def __init__(self, source: str, columns: Sequence[str]):
+        super().__init__(f"{source} lacks the columns {list(columns)}")
+        self.columns = list(columns)
+
+
 def require_columns(table: str, columns: Sequence[str]) -> None:
     """Refuse a source for this table that lacks any of its ``REQUIRED_COLUMNS``."""
     if absent := [name for name in REQUIRED_COLUMNS.get(table, ()) if name not in columns]:
-        raise ValueError(f"{table} lacks the columns {absent}")
+        raise MissingColumnsError(table, absent)
 
 
 def case_numbers_schema(counts: Sequence[str]) -> str:
