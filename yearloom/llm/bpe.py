@@ -141,12 +141,17 @@ class Vocabulary:
         return pack_bytes(data, token_bounds[bounds]).cast(pa.binary())
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, *, verify: bool = False) -> DataFrame:
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, *, verify: bool = False, as_bytes: bool = False
+) -> DataFrame:
     """Add each text's token ``ids``, and the ``offsets`` at which they begin in its UTF-8 bytes.
 
     There are no special tokens: text that looks like one is ordinary text. A null or empty text
     has no ids. With ``verify``, the same task decodes the ids again, and adds whether that gives
     the text back as ``round_trips``.
+
+    With ``as_bytes``, the ids are packed as little-endian unsigned 32-bit integers, and the bytes
+    ``decoded`` from them are added. A later :func:`decode` would cost a second Python worker.
     """
     pretokenizer = build_pretokenizer()
 
@@ -160,16 +165,19 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, *, verify: bool = False) ->
             places = bounds_of(vocabulary.token_lengths[ids])
             offsets = places[:-1] - np.repeat(places[bounds[:-1]], np.diff(bounds))
             fields = {
-                "ids": pack_lists(ids, bounds),
+                "ids": pack_uint32(ids, bounds) if as_bytes else pack_lists(ids, bounds),
                 "offsets": pack_lists(offsets.astype(np.int32), bounds),
             }
+            if as_bytes:
+                fields["decoded"] = vocabulary.decode(ids, bounds)
             if verify:
                 fields["round_trips"] = pc.equal(vocabulary.decode(ids, bounds), texts)
             return struct_of(**fields)
 
         return encode_texts
 
-    schema = "ids array<int>, offsets array<int>" + (", round_trips boolean" if verify else "")
+    schema = f"ids {'binary' if as_bytes else 'array<int>'}, offsets array<int>"
+    schema += (", decoded binary" if as_bytes else "") + (", round_trips boolean" if verify else "")
     return with_fields(docs, text_function(start, schema)(F.col("text")))
 
 
@@ -178,24 +186,15 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
 
     The result is binary because part of an encoding can end within a character.
     """
-    return _bytes_function(vocabulary.decode)(ids)
-
-
-def packed_ids(ids: Column) -> Column:
-    """An array of ids as the bytes of little-endian unsigned 32-bit integers; null for null."""
-    return _bytes_function(pack_uint32)(ids)
-
-
-def _bytes_function(convert):
-    """A column function from arrays to binaries, out of one on their values and bounds."""
 
     def compute(lists: pa.Array) -> pa.Array:
         sizes = lists.value_lengths().fill_null(0).to_numpy()
-        parts = [convert(*unpack_lists(lists[part])) for part in chunks(sizes, CHUNK_BYTES // 4)]
+        cuts = chunks(sizes, CHUNK_BYTES // 4)
+        parts = [vocabulary.decode(*unpack_lists(lists[cut])) for cut in cuts]
         result = pa.concat_arrays([pa.array([], pa.binary()), *parts])
         if lists.null_count:
             is_null = lists.is_null().to_numpy(zero_copy_only=False)
             return result.take(pa.array(np.arange(len(lists)), mask=is_null))
         return result
 
-    return F.arrow_udf(compute, "binary")
+    return F.arrow_udf(compute, "binary")(ids)

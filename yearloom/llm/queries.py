@@ -116,12 +116,12 @@ def bpe_round_trips(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Digests of each document's byte-level BPE ids, and of the bytes decoded from those."""
-    vocabulary, ids = production_vocabulary(tokenizer_dir), F.col("ids")
-    return bpe.encode(read(spark, data_dir), vocabulary).select(
+    encoded = bpe.encode(read(spark, data_dir), production_vocabulary(tokenizer_dir), as_bytes=True)
+    return encoded.select(
         "doc_id",
-        F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(bpe.packed_ids(ids), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(ids, vocabulary), 256).alias("decoded_sha256"),
+        F.size("offsets").cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
