@@ -64,17 +64,22 @@ def decode(rows: DataFrame, name: str, labels: CodeLabels) -> DataFrame:
     """Replace the codes in a column by their labels.
 
     A code that the table lacks stays as it is, while a listed code with a null label becomes
-    null, which ``coalesce`` could not tell apart.
+    null, which ``coalesce`` could not tell apart. One code may hold most rows, so the join with a
+    table is salted, except in a stream, whose rows cannot be counted beforehand.
     """
     code = column(name)
     if isinstance(labels, Mapping):
         place = F.array_position(literal_array(labels, "string"), code).cast("int")
         label = F.element_at(literal_array(labels.values(), "string"), place)
         return rows.withColumn(name, F.when(place > 0, label).otherwise(code))
-    known = labels.selectExpr("code AS _code", "label AS _label")
-    decoded = F.when(F.isnull("_code"), code).otherwise(F.col("_label"))
-    joined = rows.join(known, code == F.col("_code"), "left")
-    return joined.withColumn(name, decoded).drop("_code", "_label")
+    known = labels.selectExpr("code AS _code", "struct(label) AS _entry")
+    coded = rows.withColumns({"_code": code, "_row": F.xxhash64(*map(column, rows.columns))})
+    if rows.isStreaming:
+        joined = coded.join(known, "_code", "left")
+    else:
+        joined = salted_join(coded, known, ["_code"], "_row", "left")
+    decoded = F.when(F.isnull("_entry"), code).otherwise(F.col("_entry.label"))
+    return joined.withColumn(name, decoded).drop("_code", "_row", "_entry")
 
 
 def salted_join(
