@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import local_path, rows, temporary_settings, write_data_dir
 from yearloom.sources import csv_files, json_files, labels, schemas, scratch, tables
 from yearloom.sources.documents import write_documents
+from yearloom.sources.filesystem import Folder
 from yearloom.sources.outputs import MergedTable, OutputFolder, store_table
 
 
@@ -45,6 +46,29 @@ def test_a_job_does_not_publish_over_one_that_overtook_it(spark, tmp_path):
     assert output.current().notes == {"by": "fast"}
 
 
+def test_a_job_does_not_publish_over_one_that_began_before_it(spark, tmp_path):
+    output = OutputFolder(spark, str(tmp_path))
+    earlier = output.publish(by="earlier")
+    earlier.__enter__()
+    with pytest.raises(RuntimeError, match="another job"), output.publish(by="later"):
+        earlier.__exit__(None, None, None)
+    assert output.current().notes == {"by": "earlier"}
+
+
+def test_a_job_that_follows_its_own_edition_lists_no_others(spark, tmp_path, monkeypatch):
+    listings, names = [], Folder.names
+    monkeypatch.setattr(Folder, "names", lambda folder: listings.append(folder) or names(folder))
+    output, draft = OutputFolder(spark, str(tmp_path)), None
+    for step in range(3):
+        with output.publish(draft, **{f"step_{step}": True}) as draft:
+            pass
+    assert (len(listings), draft.number, len(draft.notes)) == (1, "00000003", 3)
+    with output.publish(by="another job"):
+        pass
+    with pytest.raises(tables.READ_ERRORS, match="exists"), output.publish(draft):
+        pass
+
+
 def test_reading_before_any_run_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="panel"):
         OutputFolder(spark, str(tmp_path / "new")).current().read("panel")

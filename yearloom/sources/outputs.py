@@ -18,6 +18,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -98,23 +99,26 @@ class OutputFolder:
 
     def current(self) -> Edition:
         """The newest complete edition; one without tables if nothing has been published."""
-        for number in reversed(self._numbers()):
-            if self._folder.has(f"{number}/{_MANIFEST}"):
-                manifest = json.loads(self._folder.read_text(f"{number}/{_MANIFEST}"))
-                return Edition(self._spark, self._folder.path, number, **manifest)
-        return Edition(self._spark, self._folder.path)
+        return self._newest_complete(self._numbers())
 
     @contextmanager
-    def publish(self, **notes) -> Iterator[Draft]:
-        """Write an edition, which becomes current only if the block ends without an error."""
-        before = self.current()
-        number = f"{max(map(int, self._numbers()), default=0) + 1:08d}"
+    def publish(self, after: Draft | None = None, /, **notes) -> Iterator[Draft]:
+        """Write an edition, which becomes current only if the block ends without an error.
+
+        The folder is listed once, or not at all if the job names the edition that it has just
+        published as ``after``.
+        """
+        known = [after.number] if after else self._numbers()
+        before = self._newest_complete(known)
+        unused = map("{:08d}".format, count(max(map(int, known), default=0) + 1))
+        number = next(unused)
         self._folder.create_text(f"{number}/{_CLAIM}", "")
         draft = Draft(
             self._spark, before.root, number, before.parts, before.schemas, before.notes | notes
         )
         yield draft
-        if self.current().number != before.number:
+        begun_since = takewhile(self._folder.has, unused)
+        if self._newest_complete([*known, *begun_since]).number != before.number:
             raise RuntimeError(f"another job published to {before.root} in the meantime")
         manifest = {"parts": draft.parts, "schemas": draft.schemas, "notes": draft.notes}
         self._folder.publish_text(f"{number}/{_MANIFEST}", json.dumps(manifest))
@@ -126,6 +130,13 @@ class OutputFolder:
         unused = [n for n in self._numbers() if n < current.number and n not in in_use]
         return [f"{current.root}/{number}" for number in unused]
 
+    def _newest_complete(self, numbers: list[str]) -> Edition:
+        for number in reversed(numbers):
+            if self._folder.has(f"{number}/{_MANIFEST}"):
+                manifest = json.loads(self._folder.read_text(f"{number}/{_MANIFEST}"))
+                return Edition(self._spark, self._folder.path, number, **manifest)
+        return Edition(self._spark, self._folder.path)
+
     def _numbers(self) -> list[str]:
         return sorted(name for name in self._folder.names() if len(name) == 8 and name.isdigit())
 

@@ -34,18 +34,22 @@ def publish_batches(
     is kept inside the output folder, so starting it again resumes it. An edition notes its batch:
     one that Spark replays after a stop, although it was published, is not applied twice.
     """
+    # Remembering its own last edition spares a long-running query a listing of all the others.
+    latest: Draft | None = None
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        nonlocal latest
         output = OutputFolder(batch.sparkSession, output_dir)
-        published = output.current().notes.get("batch_id", -1)
+        published = (latest or output.current()).notes.get("batch_id", -1)
         if batch_id < published:
             raise RuntimeError(f"{output_dir} is ahead of its stream's checkpoint")
         if batch_id == published:
             # The batch must still run to its end, for the stream's state to take it in.
             batch.write.format("noop").mode("append").save()
             return
-        with output.publish(batch_id=batch_id) as draft:
+        with output.publish(latest, batch_id=batch_id) as draft:
             apply_batch(batch, draft)
+        latest = draft
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(publish).trigger(**trigger)
