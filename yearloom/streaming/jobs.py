@@ -11,17 +11,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from yearloom.functions.choices import is_chosen
 from yearloom.functions.numbers import as_exact_multiple
-from yearloom.operators.ranking import first_rows_per_group, top_groups
+from yearloom.operators.ranking import first_rows_per_group
 from yearloom.operators.reshape import append_rows
 from yearloom.plans.cases.dashboard import TOP_COUNTRIES, top_series
 from yearloom.plans.cases.jobs import TOTALS
-from yearloom.plans.cases.returns import conform_returns, sums_by_sex
+from yearloom.plans.cases.returns import add_up_sums, conform_returns, sums_by_sex
 from yearloom.plans.emissions.extract import of_metrics
 from yearloom.plans.emissions.metrics import TOTAL
 from yearloom.plans.releases.feed import RANKED_RELEASE, VALUE_KEY, usable_releases
 from yearloom.sources.outputs import Draft, Edition, MergedTable, OutputFolder
 from yearloom.streaming.contributions import contribution_changes
 from yearloom.streaming.publishing import publish_batches
+from yearloom.streaming.standing import Standing
 
 LATE_AFTER_HOURS = 24
 
@@ -62,8 +63,9 @@ def _cases_by_country(sums: DataFrame) -> DataFrame:
 class TopCountrySeries(StreamJob):
     """Keeps the case dashboard's ``series`` current from a stream of wide returns.
 
-    Any country can still take the lead, so the sums of all are stored. The leaders are found in a
-    far smaller table with a row per country, and only their sums are read back.
+    Any country can still take the lead, so the sums of all are stored. A batch reads back only
+    the ``leader_sums``, though, for as long as the :class:`Standing` proves that no other country
+    has caught up. Only then are all countries ranked again.
     """
 
     _COUNTRIES = MergedTable("countries", _cases_by_country)
@@ -73,10 +75,17 @@ class TopCountrySeries(StreamJob):
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
         added = TOTALS.upsert(draft, sums_by_sex(batch))
-        self._COUNTRIES.upsert(draft, _cases_by_country(added))
-        top = top_groups(self._COUNTRIES.read(draft), "country", "agg_sum", "cases", TOP_COUNTRIES)
-        is_leader = is_chosen("country", [leader.country for leader in top.collect()])
-        draft.replace("series", top_series(TOTALS.read(draft).where(is_leader)))
+        gains = self._COUNTRIES.upsert(draft, _cases_by_country(added))
+        noted = draft.notes.get("standing")
+        standing = noted and Standing(**noted).after(gains, "country", "agg_sum")
+        if standing and standing.holds(TOP_COUNTRIES):
+            sums = add_up_sums(draft.read("leader_sums").unionByName(added))
+        else:
+            standing = Standing.of(self._COUNTRIES.read(draft), "country", "agg_sum", TOP_COUNTRIES)
+            sums = TOTALS.read(draft)
+        draft.notes["standing"] = standing._asdict()
+        leading = draft.replace("leader_sums", sums.where(is_chosen("country", standing.leaders)))
+        draft.replace("series", top_series(leading))
 
     def result(self, edition: Edition) -> DataFrame:
         return edition.read("series")
