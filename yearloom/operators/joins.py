@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType, StructField
 
 from yearloom.functions.columns import column, literal_array
 
@@ -18,9 +19,24 @@ ROWS_PER_SALT = 5_000
 MAX_HOT_KEYS = 10_000
 
 
+def is_small(
+    stored: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES
+) -> bool:
+    """Whether a stored table's rows and bytes are both few. Columns of numbers are not read."""
+    row_bytes = sum(map(_width, stored.schema), F.lit(0).cast("long"))
+    n_rows, n_bytes = stored.agg(F.count("*"), F.sum(row_bytes)).first()
+    return n_rows <= max_rows and (n_bytes or 0) <= max_bytes
+
+
+def _width(field: StructField) -> Column:
+    if isinstance(field.dataType, (BooleanType, NumericType)):
+        return F.lit(8)
+    return F.coalesce(F.octet_length(column(field.name).cast("string")), F.lit(0))
+
+
 def broadcast_if_small(stored: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Count a stored table of narrow rows, and mark it for broadcast only if they are few."""
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
+    """Measure a stored table, and mark it for broadcast only if it :func:`is_small`."""
+    return F.broadcast(stored) if is_small(stored, max_rows) else stored
 
 
 def join_stored(
@@ -34,24 +50,25 @@ def join_stored(
     The lookup is measured. If its rows and bytes are few it is broadcast, and ``rows`` are not
     shuffled at all. Otherwise the join is salted.
     """
-    size = F.coalesce(F.sum(F.octet_length(F.struct("*").cast("string"))), F.lit(0))
-    n_rows, n_bytes = stored.agg(F.count("*"), size).first()
     # Structs are equal even where their fields are null.
     key = F.struct(*map(column, on))
     keyed, lookup = rows.withColumn("_key", key), stored.withColumn("_key", key).drop(*on)
-    if n_rows <= MAX_BROADCAST_ROWS and n_bytes <= max_broadcast_bytes:
+    if is_small(stored, max_bytes=max_broadcast_bytes):
         return keyed.join(F.broadcast(lookup), "_key").drop("_key")
     hashed = keyed.withColumn("_row", F.xxhash64(*map(column, rows.columns)))
     return salted_join(hashed, lookup, ["_key"], "_row").drop("_key", "_row")
 
 
-def lookup_unless_flagged(rows: DataFrame, dimension: DataFrame, key: str, flag: str) -> DataFrame:
+def lookup_unless_flagged(
+    rows: DataFrame, dimension: DataFrame, key: str, flag: str, *, known_small: bool = False
+) -> DataFrame:
     """Attach a dimension with unique keys, and drop the rows whose ``flag`` there is true.
 
     Rows whose key is unlisted or whose flag is null stay; an inner join would lose them. Both
-    sides grow with the data and Spark underrates the size of arrays, so neither is broadcast.
+    sides grow with the data and Spark underrates the size of arrays, so nothing is broadcast but a
+    dimension that the caller has found to be small.
     """
-    joined = rows.join(dimension.hint("merge"), key, "left")
+    joined = rows.join(dimension.hint("broadcast" if known_small else "merge"), key, "left")
     return joined.where(f"{flag} IS NOT TRUE").drop(flag)
 
 
@@ -96,40 +113,54 @@ def salted_join(
 
     The rows of a hot key are divided by a hash of ``row_key`` into as many shares as their number
     calls for, and only that key's lookup rows are copied to each share. If the lookup of an inner
-    join can have hot keys too, ``lookup_key`` divides those in the same way.
+    join can have hot keys too, ``lookup_key`` divides those in the same way. A null key matches
+    nothing, but is divided like any other.
     """
     if how != "inner" and (how != "left" or lookup_key):
         raise ValueError("a salted join is inner, or left without a lookup_key")
     keys = list(on)
-    hot_in_rows = _hot_keys(rows, keys, rows_per_salt)
-    left = _salted(rows, hot_in_rows, "_salt", divide_by=row_key)
-    right = _salted(lookup, hot_in_rows, "_salt")
+    key_hash = _key_hash(rows, lookup, keys)
+    hot_in_rows = _hot_keys(rows, key_hash, rows_per_salt)
+    left = _salted(rows, key_hash, hot_in_rows, "_salt", divide_by=row_key)
+    right = _salted(lookup, key_hash, hot_in_rows, "_salt")
     salts = ["_salt"]
     if lookup_key:
-        hot_in_lookup = _hot_keys(lookup, keys, rows_per_salt)
+        hot_in_lookup = _hot_keys(lookup, key_hash, rows_per_salt)
         # Neither side is small, whatever Spark estimates, so a broadcast is ruled out.
-        left = _salted(left, hot_in_lookup, "_lookup_salt").hint("merge")
-        right = _salted(right, hot_in_lookup, "_lookup_salt", divide_by=lookup_key)
+        left = _salted(left, key_hash, hot_in_lookup, "_lookup_salt").hint("merge")
+        right = _salted(right, key_hash, hot_in_lookup, "_lookup_salt", divide_by=lookup_key)
         salts.append("_lookup_salt")
     return left.join(right, keys + salts, how).drop(*salts)
 
 
-def _hot_keys(rows: DataFrame, keys: list[str], rows_per_salt: int) -> DataFrame:
-    """The keys that need several shares, with that number.
+def _key_hash(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> Column:
+    """A hash on which both sides agree, as it is taken of the keys' common types.
 
-    The list is broadcast, so it is limited to the heaviest ``MAX_HOT_KEYS``. Any further key holds
-    less than that fraction of the rows, and is joined undivided.
+    Keys with one hash are divided into the same number of shares, which changes no result.
     """
-    shares = rows.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {rows_per_salt}) AS _shares"))
-    return shares.where("_shares > 1").orderBy(F.desc("_shares"), *keys).limit(MAX_HOT_KEYS)
+    common = rows.select(*keys).union(lookup.select(*keys)).schema
+    return F.xxhash64(*(column(key.name).cast(key.dataType) for key in common))
 
 
-def _salted(side: DataFrame, hot: DataFrame, name: str, divide_by: str | None = None) -> DataFrame:
+def _hot_keys(rows: DataFrame, key_hash: Column, rows_per_salt: int) -> DataFrame:
+    """The hashes of the keys that need several shares, with that number.
+
+    The list is broadcast, so it is limited to the heaviest ``MAX_HOT_KEYS``, at 16 bytes each. Any
+    further key holds less than that fraction of the rows, and is joined undivided.
+    """
+    n_shares = F.expr(f"ceil(count(*) / {rows_per_salt}) AS _shares")
+    shares = rows.groupBy(key_hash.alias("_hot")).agg(n_shares)
+    return shares.where("_shares > 1").orderBy(F.desc("_shares"), "_hot").limit(MAX_HOT_KEYS)
+
+
+def _salted(
+    side: DataFrame, key_hash: Column, hot: DataFrame, name: str, divide_by: str | None = None
+) -> DataFrame:
     """Give each row one of its key's shares or, without ``divide_by``, a copy in every share."""
     shares = "coalesce(_shares, 1)"
     one, every = f"pmod(xxhash64({divide_by}), {shares})", f"explode(sequence(0L, {shares} - 1))"
-    counted = side.join(F.broadcast(hot), hot.columns[:-1], "left")
-    return counted.withColumn(name, F.expr(one if divide_by else every)).drop("_shares")
+    counted = side.join(F.broadcast(hot), key_hash == F.col("_hot"), "left")
+    return counted.withColumn(name, F.expr(one if divide_by else every)).drop("_hot", "_shares")
 
 
 def with_group_figure(

@@ -27,6 +27,14 @@ def deal_groups(rows: DataFrame, group: str, n_groups: int) -> DataFrame:
     return rows.repartitionById(tasks, group)
 
 
+def gather_in_shares(rows: DataFrame, group: str, row_key: str, n_shares: int) -> DataFrame:
+    """Bring each group's rows together, but in ``n_shares`` parts by a hash of ``row_key``.
+
+    A writer then makes few files per group, and still no task gets all of a large one.
+    """
+    return rows.repartition(F.col(group), F.pmod(F.xxhash64(row_key), F.lit(max(1, n_shares))))
+
+
 def spread(scan: DataFrame, *row_key: str) -> DataFrame:
     """Give every core a share of a scan whose rows are costly to process.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearloom.functions.columns import ColumnOrName
-from yearloom.operators.joins import MAX_BROADCAST_ROWS
+from yearloom.operators.joins import MAX_BROADCAST_BYTES, MAX_BROADCAST_ROWS
 
 
 def largest_first(measure: str, key: str) -> list[ColumnOrName]:
@@ -53,17 +53,19 @@ def contenders(rows: DataFrame, group: Sequence[str], measure: str, key: str, k:
     """Drop most of the rows that cannot be among their group's ``k`` largest, without sorting.
 
     A hash of ``key`` deals each group into ``k`` hands. The hands' maxima are ``k`` different
-    rows, so no row below the least of them can place. Only the floors of the largest groups are
-    broadcast; any other group keeps all its rows.
+    rows, so no row below the least of them can place. Only the floors of the largest groups with
+    short names are broadcast; any other group keeps all its rows.
     """
     hands = rows.groupBy(*group, F.expr(f"pmod(xxhash64({key}), {k}) AS hand")).agg(
         F.max(measure).alias("best"), F.count("*").alias("size")
     )
+    name_bytes = F.octet_length(F.struct(*(f"_{name}" for name in group)).cast("string"))
     floors = (
         hands.groupBy(*(F.col(name).alias(f"_{name}") for name in group))
         .agg(F.expr(f"IF(count(best) = {k}, min(best), NULL) AS _floor"), F.sum("size").alias("_n"))
         .orderBy(F.desc("_n"))
         .limit(MAX_BROADCAST_ROWS)
+        .where(name_bytes <= MAX_BROADCAST_BYTES // MAX_BROADCAST_ROWS)
     )
     same_group = F.expr(" AND ".join(f"{name} <=> _{name}" for name in group))
     # The margin allows for a measure whose last digit differs between its two evaluations.

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from yearloom.operators.partitioning import gather_in_shares
 from yearloom.plans.emissions import dashboard, downloads
 from yearloom.plans.emissions.economies import label_economies
 from yearloom.plans.emissions.extract import IndicatorExtract
@@ -18,6 +20,8 @@ from yearloom.sources.tables import READ_ERRORS, error_summary, fingerprint, rea
 
 log = logging.getLogger(__name__)
 
+ROWS_PER_YEAR_FILE = 2_000_000
+
 _PANEL_INPUTS = ("indicator_wide", "economies", "region_labels", "income_labels")
 
 
@@ -49,12 +53,14 @@ def load_panel(
         if reuse and current.notes.get("panel_inputs") == inputs:
             log.info("Reusing the panel in %s", current.path("panel"))
             return current.read("panel")
-        panel = _read_extract(spark, data_dir, imported).panel()
+        extract = _read_extract(spark, data_dir, imported)
+        panel = extract.panel()
+        if by_year:
+            # A year has at most as many rows as the extract, which its files' footers tell.
+            n_files = math.ceil(extract.wide.count() / ROWS_PER_YEAR_FILE)
+            panel = gather_in_shares(panel, "year", "iso3", n_files)
         with output.publish(panel_inputs=inputs) as draft:
-            if not by_year:
-                return draft.replace("panel", panel)
-            # Rebalancing gives each year few files, and still splits a large one over tasks.
-            return draft.replace("panel", panel.hint("rebalance", "year"), partition_by="year")
+            return draft.replace("panel", panel, partition_by="year" if by_year else None)
     except (*READ_ERRORS, ValueError) as error:
         message = f"could not load the indicators in {data_dir}: {error_summary(error)}"
         log.error(message)
