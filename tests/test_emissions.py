@@ -285,3 +285,16 @@ def test_the_sample_holds_whole_histories_of_a_tenth_of_each_region(request, spa
     sizes = Counter(stratum for stratum, _ in everyone)
     assert Counter(s for s, _ in drawn) == {s: math.ceil(n / 10) for s, n in sizes.items()}
     assert sample == [pytest.approx(row) for row in whole if row[:2] in drawn]
+
+
+@pytest.mark.parametrize("n_rollup_rows, latest", [(1, 2023), (1_500, 2023), (1, 2019)])
+def test_the_latest_year_is_found_behind_rollups_and_empty_columns(table, n_rollup_rows, latest):
+    schema = schemas.indicator_schema([f"YR{year}" for year in range(2019, 2025)])
+    rollup = {"economy": "WLD", "series": TOTAL.series, "YR2024": 1.0}
+    unlisted = {"economy": "AAA", "series": TOTAL.series, f"YR{latest}": 0.0, "YR2024": math.nan}
+    economies = table(
+        "iso3 string, is_aggregate boolean, country string, region string, income_group string",
+        [("WLD", True)],
+    )
+    wide = table(schema, [*[rollup] * n_rollup_rows, unlisted])
+    assert IndicatorExtract(wide, economies).latest_year() == latest

@@ -71,6 +71,11 @@ def test_a_map_reads_one_year_of_two_series(spark, awkward_dir):
     assert "PushedFilters: [In(series" in plan
 
 
+def test_trends_of_a_few_countries_sort_nothing(spark, awkward_dir):
+    plan = final_plan(emissions.country_trends(spark, awkward_dir))
+    assert "BroadcastHashJoin" in plan and "Sort" not in plan
+
+
 def test_a_stored_panel_is_pruned_to_the_year(spark, awkward_dir):
     plan = final_plan(lookups.stored_opening_year_rows(spark, awkward_dir))
     assert re.search(r"PartitionFilters: \[[^]]*year#\d+ = 2021", plan)

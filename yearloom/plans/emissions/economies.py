@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yearloom.operators.joins import decode
 from yearloom.operators.reshape import conform
+from yearloom.session import side_by_side
 from yearloom.sources import schemas
 from yearloom.sources.labels import Labels, read_labels
 from yearloom.sources.tables import read_present_columns, read_table
@@ -33,8 +34,12 @@ def label_economies(economies: DataFrame, labels: Labels) -> DataFrame:
 
 def read_labelled_economies(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`label_economies` for the tables of a data folder."""
-    economies = read_present_columns(spark, data_dir, "economies")
-    return label_economies(economies, read_labels(spark, data_dir))
+    economies, labels = side_by_side(
+        spark,
+        lambda: read_present_columns(spark, data_dir, "economies"),
+        lambda: read_labels(spark, data_dir),
+    )
+    return label_economies(economies, labels)
 
 
 def read_coded_economies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,17 +18,19 @@ from yearloom.functions.choices import is_chosen
 from yearloom.functions.columns import literal_array, quoted
 from yearloom.functions.numbers import any_present, nan_to_null
 from yearloom.functions.periods import year_of_column
-from yearloom.operators.joins import lookup_unless_flagged
+from yearloom.operators.joins import exclude_flagged, lookup_unless_flagged
 from yearloom.operators.reshape import unpivot
 from yearloom.plans.emissions.economies import read_coded_economies, read_labelled_economies
 from yearloom.plans.emissions.metrics import METRICS, Metric, default_year
+from yearloom.session import side_by_side
 from yearloom.sources.schemas import INDICATOR_KEYS
 from yearloom.sources.tables import read_indicators
 
 ECONOMY_COLUMNS = ("iso3", "country", "region", "income_group")
 
-# The search for the latest year with data reads this many columns before it reads the rest.
+# The search for the latest year with data tries this many columns and rows before the whole panel.
 _NEWEST_YEARS = 4
+_NEWEST_ROWS = 1_000
 
 # The longest list of economies that is handed to the scan as a filter.
 _MAX_PUSHED_CODES = 100
@@ -67,12 +69,14 @@ class IndicatorExtract:
     wide: DataFrame
     economies: DataFrame
     metrics: Sequence[Metric] = METRICS
+    has_few_economies: bool = False
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, *, labelled: bool = True) -> IndicatorExtract:
         """The extract of a data folder. Unless ``labelled``, classifications stay as codes."""
         read_economies = read_labelled_economies if labelled else read_coded_economies
-        return cls(read_indicators(spark, data_dir), read_economies(spark, data_dir))
+        reads = (partial(read, spark, data_dir) for read in (read_indicators, read_economies))
+        return cls(*side_by_side(spark, *reads))
 
     @cached_property
     def _columns(self) -> dict[int, str]:
@@ -106,6 +110,7 @@ class IndicatorExtract:
             self,
             wide=self.wide.where(is_chosen("economy", codes)),
             economies=self.economies.where(is_chosen("iso3", codes)),
+            has_few_economies=True,
         )
 
     def reporting_economies(self) -> DataFrame:
@@ -132,7 +137,9 @@ class IndicatorExtract:
         return of_metrics(self.wide, self.metrics).where("economy IS NOT NULL")
 
     def _described(self, rows: DataFrame) -> DataFrame:
-        return lookup_unless_flagged(rows, self.economies, "iso3", "is_aggregate")
+        return lookup_unless_flagged(
+            rows, self.economies, "iso3", "is_aggregate", known_small=self.has_few_economies
+        )
 
     def _yearly_means(self, metric: Metric) -> str:
         means = ", ".join(
@@ -154,12 +161,20 @@ class IndicatorExtract:
         return rows.where(any_present(names))
 
     def latest_year(self) -> int | None:
-        """The panel's latest year, found from the newest columns alone if they hold any value."""
-        for years in (self.years[-_NEWEST_YEARS:], self.years[:-_NEWEST_YEARS]):
-            latest = latest_year_of(self.only_years(years).panel())
-            if latest is not None:
-                return latest
-        return None
+        """The panel's latest year; ``None`` if it is empty.
+
+        No row reaches further than those that reach furthest, so any of these that is no roll-up
+        settles it, and the extract is not shuffled. Without one, the whole panel is searched.
+        """
+        reported = (
+            f"IF({usable_cell(self._columns[year])} IS NULL, NULL, {year})"
+            for year in reversed(self.years[-_NEWEST_YEARS:])
+        )
+        reach = f"coalesce({', '.join([*reported, 'int(NULL)'])}) AS year"
+        rows = self._rows().selectExpr("economy AS iso3", reach)
+        furthest = rows.orderBy(F.desc("year")).limit(_NEWEST_ROWS)
+        latest = latest_year_of(exclude_flagged(furthest, self.economies, "iso3", "is_aggregate"))
+        return latest_year_of(self.panel()) if latest is None else latest
 
     def default_year(self) -> int | None:
         """The year that reports open on; ``None`` if the panel is empty."""

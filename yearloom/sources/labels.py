@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 from yearloom.operators.joins import CodeLabels
+from yearloom.session import side_by_side
 from yearloom.sources import schemas
 from yearloom.sources.tables import READ_ERRORS, error_summary, table_path
 
@@ -29,8 +31,9 @@ def load_labels(spark: SparkSession, regions_path: str, income_groups_path: str)
 
     Reports then show codes throughout rather than a mixture of codes and labels.
     """
+    reads = (partial(_read_whole, spark, path) for path in (regions_path, income_groups_path))
     try:
-        return Labels(_read_whole(spark, regions_path), _read_whole(spark, income_groups_path))
+        return Labels(*side_by_side(spark, *reads))
     except READ_ERRORS as error:
         log.warning("Labels are unavailable, so codes are shown: %s", error_summary(error))
         return Labels({}, {})
