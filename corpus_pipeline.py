@@ -20,7 +20,9 @@ from yearloom.llm.line_dedup import drop_repeated_lines
 from yearloom.llm.quality_rules import apply_quality_rules
 from yearloom.llm.simhash import drop_near_duplicates
 from yearloom.session import start_session
+from yearloom.sources.outputs import Edition, OutputFolder
 from yearloom.sources.scratch import store
+from yearloom.sources.tables import fingerprint
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,6 +68,25 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def publish(spark: SparkSession, data_dir: str, output_dir: str) -> Edition:
+    """Like :func:`run`, but publish each stage's result as a table of the stage's name.
+
+    The note ``rows`` has the row count of each stage that is done. A rerun on the same files goes
+    on after the last of those, so a stop costs one stage at most, and one on other files starts
+    over. After a change of settings or vocabulary, use a new output folder.
+    """
+    output, inputs = OutputFolder(spark, output_dir), fingerprint(spark, data_dir, ["documents"])
+    edition, docs = output.current(), queries.read(spark, data_dir)
+    done = edition.notes["rows"] if edition.notes.get("documents") == inputs else {}
+    for name, stage in STAGES:
+        if name not in done:
+            with output.publish(documents=inputs) as edition:
+                done[name] = edition.replace(name, stage(spark, docs, data_dir)).count()
+                edition.notes["rows"] = done
+        docs = edition.read(name)
+    return edition
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
@@ -76,9 +97,11 @@ def _recounted(docs: DataFrame) -> DataFrame:
 def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into a mix of token ids.")
     parser.add_argument("data", help="the folder that holds documents.parquet")
-    parser.add_argument("output", help="a new folder for the result, as Parquet")
+    parser.add_argument("output", help="the folder for all stages; a stopped run resumes there")
     arguments = parser.parse_args()
-    run(start_session("corpus-pipeline"), arguments.data).write.parquet(arguments.output)
+    edition = publish(start_session("corpus-pipeline"), arguments.data, arguments.output)
+    for name, n_rows in edition.notes["rows"].items():
+        print(f"{name}\t{n_rows} rows\t{edition.path(name)}")
 
 
 if __name__ == "__main__":

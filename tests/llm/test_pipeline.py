@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.support import ODD_DOCUMENTS, prose
-from tests.support import rows
+from tests.llm.support import DOCUMENTS, ODD_DOCUMENTS, prose
+from tests.support import rows, write_data_dir
 from yearloom.llm import bpe, queries
 from yearloom.llm.corpus import words_of
 from yearloom.sources.scratch import store
@@ -54,6 +54,33 @@ def test_each_stage_takes_odd_rows_and_foreign_columns(spark, corpus, name, stag
     assert all((row.n_lines, row.note) == ("own", {"a": 1}) for row in found)
 
 
+def test_a_stopped_run_resumes_unless_the_documents_have_changed(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def dropping(doc_id):
+        def stage(spark, docs, data_dir):
+            calls.append(doc_id)
+            if calls == [1, 2]:
+                raise InterruptedError
+            return docs.where(F.col("doc_id") != doc_id)
+
+        return f"without_{doc_id}", stage
+
+    def deliver(n_documents):
+        documents = [(doc_id, "text") for doc_id in range(n_documents)]
+        return write_data_dir(tmp_path / "data", {"documents": (DOCUMENTS, documents)})
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(1), dropping(2)])
+    data_dir, output_dir = deliver(4), str(tmp_path / "output")
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.publish(spark, data_dir, output_dir)
+    for _ in range(2):
+        edition = corpus_pipeline.publish(spark, data_dir, output_dir)
+        assert (calls, rows(edition.read("without_2"), "doc_id")) == ([1, 2, 2], [(0,), (3,)])
+    edition = corpus_pipeline.publish(spark, deliver(9), output_dir)
+    assert edition.notes["rows"] == {"without_1": 8, "without_2": 7}
+
+
 def test_an_empty_corpus_stays_empty(spark, empty_corpus_dir):
     result = corpus_pipeline.run(spark, empty_corpus_dir)
     assert {"doc_id", "ids", "n_tokens"} <= set(result.columns)
