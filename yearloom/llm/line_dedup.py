@@ -1,7 +1,8 @@
 """Dropping lines that many documents share, from all of those documents but one.
 
-Only hashes are sorted, and only bitmaps come back, so no line's text is ever shuffled. Everything
-here is built from Spark's own functions.
+Only hashes are sorted, and only bitmaps come back, so deciding moves no text. Applying the bitmaps
+shuffles each text once, unsorted, to meet its own. Everything here is built from Spark's own
+functions.
 """
 
 from __future__ import annotations
