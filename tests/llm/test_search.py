@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from tests.support import rows
+from yearloom.llm import threshold_search
 from yearloom.llm.threshold_search import SortedLists, top_inner_products
 
 VECTORS = "vec_id long, vector array<long>"
@@ -38,6 +39,27 @@ def test_the_search_stops_once_the_bound_cannot_beat_the_kth_score():
     assert lists.n_scored < len(vectors) / 8
 
 
+def test_a_shard_that_cannot_beat_the_kth_so_far_is_left_at_once():
+    vectors = np.random.default_rng(0).integers(-10, 11, (5_000, 8))
+    lists = SortedLists(np.arange(len(vectors)), vectors)
+    found, _ = lists.search(np.array([-1]), np.ones((1, 8), int), 10, least=np.array([100]))
+    assert (found == -1).all() and lists.n_scored <= 8
+
+
+@pytest.mark.parametrize("largest", [0, 128])
+def test_later_waves_pass_on_only_what_beats_the_kth_so_far(table, monkeypatch, largest):
+    waves, search = [], threshold_search._search_wave
+    monkeypatch.setattr(
+        threshold_search, "_search_wave", lambda *args: waves.append(search(*args)) or waves[-1]
+    )
+    matrix = np.random.default_rng(1).integers(-largest, largest + 1, (3_200, 4))
+    vectors = list(enumerate(matrix.tolist()))
+    found = top_inner_products(table(VECTORS, vectors[:40]), table(VECTORS, vectors), 5, 50)
+    assert rows(found) == sorted(brute_force(vectors[:40], vectors, 5))
+    from_every_shard = 40 * 5 * 64
+    assert len(waves) == 3 and sum(wave.count() for wave in waves) < from_every_shard / 2
+
+
 def test_odd_vectors(table):
     usable = [(1, [1, 2]), (2, [3]), (3, []), (4, [-1, -1, 5]), (4, [2, 2]), (5, [1, 2])]
     unusable = [(None, [9, 9]), (6, None), (7, [9, None])]

@@ -1,8 +1,9 @@
 """Exact top-k search by integer inner product, with Fagin's threshold algorithm.
 
 The candidates are dealt into shards and the queries into blocks, both of bounded size. A task
-sorts its shard by every dimension and answers one block from those lists; the best of all shards
-are then merged per query.
+sorts its shard by every dimension and answers one block from those lists. Shards are searched in
+ever larger waves, each of which starts from the kth result of all before it. A query thus gets
+results in proportion to the number of waves to merge, not ``k`` from every shard.
 
 The algorithm stops early where a few dimensions decide the score. On dense vectors without such
 structure its bound stays loose, and it ends up scoring nearly every candidate.
@@ -11,6 +12,7 @@ structure its bound stays loose, and it ends up scoring nearly every candidate.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +22,23 @@ from pyspark.sql import functions as F
 from yearloom.llm.arrays import padded_rows, unpack_lists
 from yearloom.operators.partitioning import deal_groups
 from yearloom.operators.ranking import first_rows_per_group
+from yearloom.sources.scratch import store
+from yearloom.sources.tables import empty_table
 
 SHARD_ROWS = 32_768
 BLOCK_ROWS = 16_384
+# Each wave multiplies the number of shards that have been searched by this.
+WAVE_GROWTH = 8
 
 # Queries that walk down the lists together, so that scoring is a matrix product.
 _QUERIES_IN_STEP = 128
-_UNFILLED = np.iinfo(np.int64).min + 1
+# Below every permitted score, yet safe to lower and to negate.
+_LOWEST = -(3 << 61)
+_NARROW_TYPES = {"tinyint": 1 << 7, "smallint": 1 << 15, "int": 1 << 31, "long": 1 << 63}
+
+# A ``variant`` tells apart queries that share an id.
+_QUERY_KEY = ["query_id", "variant"]
+_FOUND = "query_id long, variant long, vec_id long, score long"
 
 
 def quantize(vector: Column, scale: int) -> Column:
@@ -50,31 +62,65 @@ def top_inner_products(
     candidates each take a place; a repeated query is answered once. Scores that might not fit in
     64 bits are an error.
     """
-    queries, candidates = _usable(queries).distinct(), _usable(candidates)
-    n_queries = queries.count()
-    n_shards = max(1, math.ceil(candidates.count() / shard_rows))
+    queries, n_queries = _narrowed(store(_usable(queries).distinct(), "search-queries"))
+    queries = queries.selectExpr("vec_id AS query_id", "xxhash64(vector) AS variant", "vector")
+    candidates, n_candidates = _narrowed(_usable(candidates))
+    n_shards = max(1, math.ceil(n_candidates / shard_rows))
+    sharded = candidates.selectExpr("*", f"pmod(xxhash64(vec_id, vector), {n_shards}) AS shard")
+    best = empty_table(queries.sparkSession, f"{_FOUND}, rank int")
+    for wave in _waves(n_shards):
+        if wave.start:
+            best = store(best, "best-so-far")
+        kth = best.where(F.col("rank") == k).selectExpr(
+            *_QUERY_KEY, "score AS kth_score", "vec_id AS kth_id"
+        )
+        asking = queries.join(kth, _QUERY_KEY, "left")
+        found = _search_wave(asking, n_queries, sharded, wave, k, block_rows)
+        both = found.union(best.drop("rank"))
+        best = first_rows_per_group(both, _QUERY_KEY, [F.desc("score"), "vec_id"], k, "rank")
+    return best.select("query_id", "rank", "vec_id", "score")
+
+
+def _waves(n_shards: int) -> Iterator[range]:
+    wave = range(1)
+    while wave:
+        yield wave
+        wave = range(wave.stop, min(n_shards, WAVE_GROWTH * wave.stop))
+
+
+def _search_wave(
+    queries: DataFrame, n_queries: int, sharded: DataFrame, wave: range, k: int, block_rows: int
+) -> DataFrame:
+    """From each shard of the wave, a query's best ``k`` of those that beat its kth so far."""
     cores = queries.sparkSession.sparkContext.defaultParallelism
-    to_fill_cores = min(math.ceil(cores / n_shards), math.ceil(n_queries / _QUERIES_IN_STEP))
+    to_fill_cores = min(math.ceil(cores / len(wave)), math.ceil(n_queries / _QUERIES_IN_STEP))
     n_blocks = max(1, math.ceil(n_queries / block_rows), to_fill_cores)
 
-    def by_cell(rows: DataFrame, shard: str, block: str):
-        cells = rows.selectExpr("*", f"{shard} AS shard", f"{block} AS block").selectExpr(
-            "vec_id", "vector", f"CAST(shard * {n_blocks} + block AS INT) AS cell"
-        )
-        return deal_groups(cells, "cell", n_shards * n_blocks).groupBy("cell")
+    def by_cell(rows: DataFrame):
+        cell = ((F.col("shard") - wave.start) * n_blocks + F.col("block")).cast("int")
+        cells = rows.withColumn("cell", cell).drop("shard", "block")
+        return deal_groups(cells, "cell", len(wave) * n_blocks).groupBy("cell")
 
     def search_cell(block: pa.Table, shard: pa.Table) -> pa.Table:
         return _search_cell(block, shard, k)
 
-    one, every = "pmod(xxhash64(vec_id, vector), {})".format, "explode(sequence(0, {} - 1))".format
-    found = (
-        by_cell(queries, every(n_shards), one(n_blocks))
-        .cogroup(by_cell(candidates, one(n_shards), every(n_blocks)))
-        .applyInArrow(search_cell, "query_id long, variant long, vec_id long, score long")
+    blocks = queries.selectExpr(
+        "*",
+        f"pmod(xxhash64(query_id, variant), {n_blocks}) AS block",
+        f"explode(sequence({wave[0]}, {wave[-1]})) AS shard",
     )
-    order = [F.desc("score"), "vec_id"]
-    best = first_rows_per_group(found, ["query_id", "variant"], order, k, "rank")
-    return best.select("query_id", "rank", "vec_id", "score")
+    shards = sharded.where(F.col("shard").between(wave[0], wave[-1])).selectExpr(
+        "*", f"explode(sequence(0, {n_blocks - 1})) AS block"
+    )
+    return by_cell(blocks).cogroup(by_cell(shards)).applyInArrow(search_cell, _FOUND)
+
+
+def _narrowed(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The vectors in the narrowest type that holds them, as they are copied often; their count."""
+    extremes = "greatest(max(array_max(vector)), ~min(array_min(vector)), 0)"
+    n_rows, largest = rows.selectExpr("count(*)", extremes).first()
+    narrow = next(name for name, limit in _NARROW_TYPES.items() if largest < limit)
+    return rows.withColumn("vector", F.col("vector").cast(f"array<{narrow}>")), n_rows
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -92,18 +138,19 @@ class SortedLists:
         self.lists = np.argsort(np.ascontiguousarray(vectors.T), axis=1).astype(np.int32)
         self.n_scored = 0
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int):
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, least=_LOWEST):
         """The rows and scores of each query's best ``k``, in order; spare places hold row -1.
 
         Lists are read from the top where a query's weight is positive and from the bottom where it
         is negative, twice as deep in each step, and every vector met is scored in full. No unmet
         vector can score more than the list entries at that depth would together, so a query is
         finished once its kth score is above that. Being level is not enough, as an unmet vector
-        might tie and have the smaller id.
+        might tie and have the smaller id. Scores below a query's ``least`` are not wanted, so it is
+        also finished once the bound is below that.
         """
         size, width = self.vectors.shape
         rows = np.full((len(queries), k), -1)
-        scores = np.full((len(queries), k), _UNFILLED)
+        scores = np.full((len(queries), k), np.reshape(least, (-1, 1)) - 1)
         active, unmet, depth = np.arange(len(queries)), np.ones(size, bool), 0
         while len(active) and unmet.any():
             weights = queries[active]
@@ -142,27 +189,24 @@ class SortedLists:
 
 
 def _search_cell(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
-    """Each query's best ``k`` of one shard. ``variant`` tells apart queries that share an id."""
+    """Each query's best ``k`` of one shard, without those that cannot beat its kth so far."""
     shard = shard.sort_by("vec_id")
     queries, vectors = _matrices(block["vector"], shard["vector"])
-    # Every shard gets the same block, so a query's place in this order is the same in all.
-    order = np.lexsort((*queries.T, block["vec_id"].to_numpy()))
-    query_ids, queries = block["vec_id"].to_numpy()[order], queries[order]
+    query_ids, variants, kth_scores, kth_ids = (
+        block[name].fill_null(_LOWEST).to_numpy() for name in (*_QUERY_KEY, "kth_score", "kth_id")
+    )
     exact = _exact_type(queries, vectors)
     lists = SortedLists(shard["vec_id"].to_numpy(), vectors.astype(exact))
     rows, scores = np.empty((2, len(queries), k), np.int64)
     for start in range(0, len(queries), _QUERIES_IN_STEP):
         step = slice(start, start + _QUERIES_IN_STEP)
-        rows[step], scores[step] = lists.search(query_ids[step], queries[step].astype(exact), k)
+        weights = queries[step].astype(exact)
+        rows[step], scores[step] = lists.search(query_ids[step], weights, k, kth_scores[step])
     query, place = np.nonzero(rows >= 0)
-    return pa.table(
-        {
-            "query_id": query_ids[query],
-            "variant": query,
-            "vec_id": lists.ids[rows[query, place]],
-            "score": scores[query, place],
-        }
-    )
+    ids, score = lists.ids[rows[query, place]], scores[query, place]
+    found = [query_ids[query], variants[query], ids, score]
+    beats_kth = (score > kth_scores[query]) | (ids < kth_ids[query])
+    return pa.table(found, names=[*_QUERY_KEY, "vec_id", "score"]).filter(beats_kth)
 
 
 def _matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
