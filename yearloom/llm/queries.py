@@ -20,6 +20,7 @@ from yearloom.llm.simhash import near_duplicate_classes
 from yearloom.llm.substring_dedup import remove_repeated_passages
 from yearloom.llm.threshold_search import quantize, top_inner_products
 from yearloom.llm.token_files import read_token_files, write_token_files
+from yearloom.llm.toxicity import fit_toxicity_model, score_toxicity
 from yearloom.sources.scratch import new_folder, store
 from yearloom.sources.tables import table_path
 
@@ -29,7 +30,7 @@ MAX_COPIES = 2
 
 
 def read(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
-    """One of the tables ``documents``, ``labels`` and ``embeddings``."""
+    """One of the tables ``documents``, ``labels``, ``embeddings`` and ``conversations``."""
     return spark.read.parquet(table_path(data_dir, table))
 
 
@@ -132,6 +133,19 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return shortened.select("doc_id", "n_words", "n_removed", digest)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and its worst window, learned without a fifth of the labels."""
+    docs, held_out = read(spark, data_dir).select("doc_id", "text"), _is_in_fold(0, of=5)
+    labels = read(spark, data_dir, "labels").where(~held_out).selectExpr("doc_id", "toxic AS label")
+    return score_toxicity(docs, fit_toxicity_model(docs, labels)).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "worst_window",
+    )
+
+
 def production_mix(measured: DataFrame) -> mixing.Mix:
     """``EPOCHS`` times the corpus, shared by ``SOURCE_WEIGHTS``, with up to ``MAX_COPIES``."""
     weighted = mixing.cycled_weights(mixing.source_sizes(measured), SOURCE_WEIGHTS)
