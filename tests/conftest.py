@@ -33,6 +33,24 @@ def many_tasks(spark):
         yield
 
 
+@pytest.fixture
+def output_dir(tmp_path):
+    return str(tmp_path / "output")
+
+
+@pytest.fixture
+def csv_folder(tmp_path_factory):
+    """Writes texts as the files 1.csv, 2.csv and so on of a new folder."""
+
+    def write(*texts):
+        folder = tmp_path_factory.mktemp("files")
+        for number, text in enumerate(texts, start=1):
+            (folder / f"{number}.csv").write_bytes(text.encode())
+        return str(folder)
+
+    return write
+
+
 @pytest.fixture(scope="session")
 def generated_dir():
     """A folder with thousands of generated rows per table."""

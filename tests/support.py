@@ -1,5 +1,6 @@
 """Building small tables, and comparing results with expected ones and with DuckDB."""
 
+import re
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -76,6 +77,56 @@ def rows(frame, *columns):
     return in_order((frame.select(*columns) if columns else frame).collect())
 
 
+def final_plan(frame):
+    """The plan that Spark settled on while it ran the query."""
+    frame.collect()
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    return re.split(r"^\+- == Initial Plan ==", plan, flags=re.MULTILINE)[0]
+
+
+def plan_metric(frame, node_name, metric):
+    """A metric of a query that has been collected, summed over the plan nodes of some name."""
+
+    def total(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return total(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return total(node.plan())
+        own = node.metrics().apply(metric).value() if node.nodeName().startswith(node_name) else 0
+        children = node.children()
+        return own + sum(total(children.apply(i)) for i in range(children.size()))
+
+    return total(frame._jdf.queryExecution().executedPlan())
+
+
+def rows_scanned(frame):
+    return plan_metric(frame, "Scan parquet", "numOutputRows")
+
+
+def rows_shuffled(frame):
+    return plan_metric(frame, "Exchange", "shuffleRecordsWritten")
+
+
+@contextmanager
+def shuffled_columns(spark):
+    """A list that gets the column names of each shuffle of all queries that run within a block."""
+
+    def executions():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(listed)
+
+    before, found = max((run.executionId() for run in executions()), default=-1), []
+    yield found
+    for run in executions():
+        if run.executionId() > before:
+            plan = run.physicalPlanDescription()
+            settled = re.split(r"^\+- == Initial Plan ==|\n\n", plan, flags=re.MULTILINE)[0]
+            for number in set(re.findall(r"- Exchange \((\d+)\)", settled)):
+                columns = re.search(rf"\({number}\) Exchange\nInput.*", plan).group()
+                found.append(set(re.findall(r"(\w+)#\d+", columns)))
+
+
 def best_clustering_cost(points, k, starts=60):
     """The least sum of squared distances that many plain k-means++ runs reach."""
     random, costs = np.random.default_rng(0), []

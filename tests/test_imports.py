@@ -24,24 +24,6 @@ HEADER = "Country,ISO2,ISO3,Year,new_sp_m014,late.count"
 RETURNS = schemas.case_schema(["new_sp_m014", "late.count"])
 
 
-@pytest.fixture
-def output_dir(tmp_path):
-    return str(tmp_path / "output")
-
-
-@pytest.fixture
-def csv_folder(tmp_path_factory):
-    """Writes texts as the files 1.csv, 2.csv and so on of a new folder."""
-
-    def write(*texts):
-        folder = tmp_path_factory.mktemp("files")
-        for number, text in enumerate(texts, start=1):
-            (folder / f"{number}.csv").write_bytes(text.encode())
-        return str(folder)
-
-    return write
-
-
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_whole_numbers_agree_with_exact_arithmetic(spark, table, ansi):
     mantissas = ["0", "0.0", ".5", "7.", "007", "1.2", "9.9", "1200", f"1.{'0' * 40}1"]

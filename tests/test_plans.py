@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tests.support import rows
+from tests.support import final_plan, rows
 from yearloom.plans.cases import queries as cases
 from yearloom.plans.cases import returns
 from yearloom.plans.courses import queries as courses
@@ -16,13 +16,6 @@ from yearloom.plans.samples import queries as samples
 from yearloom.sources import schemas
 
 
-def final_plan(frame):
-    """The plan that Spark settled on while it ran the query."""
-    frame.collect()
-    plan = frame._jdf.queryExecution().executedPlan().toString()
-    return re.split(r"^\+- == Initial Plan ==", plan, flags=re.MULTILINE)[0]
-
-
 def test_tidying_needs_no_shuffle(spark, awkward_dir):
     assert "Exchange" not in final_plan(returns.tidy(returns.read_returns(spark, awkward_dir)))
 

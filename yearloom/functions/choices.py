@@ -7,7 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from yearloom.functions.columns import ColumnOrName, column
+from yearloom.functions.columns import ColumnOrName, column, quoted
 
 # Join keys: real values carry a prefix, so that none of them can be mistaken for the wildcard.
 _WILDCARD = "*"
@@ -16,7 +16,13 @@ _VALUE_PREFIX = "="
 
 def is_chosen(name: str, values: Collection | None) -> Column:
     """A required choice: ``None`` keeps every row and an empty list keeps none."""
-    return F.lit(True) if values is None else column(name).isin(*values)
+    if values is None:
+        return F.lit(True)
+    if not values or any(type(value) not in (str, int) for value in values):
+        return column(name).isin(*values)
+    # One text crosses to the JVM, where ``isin`` would make several calls per value.
+    literals = (f"string(X'{v.encode().hex()}')" if type(v) is str else str(v) for v in values)
+    return F.expr(f"{quoted(name)} IN ({', '.join(literals)})")
 
 
 def is_chosen_if_any(name: str, values: Collection | None) -> Column:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,3 +28,8 @@ def literal_array(values: Iterable, element_type: str) -> Column:
     ``F.lit`` would make a call per element.
     """
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, even where ``body`` uses it per element."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

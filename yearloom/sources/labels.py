@@ -26,6 +26,9 @@ class Labels(NamedTuple):
     income_groups: CodeLabels
 
 
+NO_LABELS = Labels({}, {})
+
+
 def load_labels(spark: SparkSession, regions_path: str, income_groups_path: str) -> Labels:
     """Both label tables, or no labels at all if either cannot be read.
 
@@ -36,7 +39,7 @@ def load_labels(spark: SparkSession, regions_path: str, income_groups_path: str)
         return Labels(*side_by_side(spark, *reads))
     except READ_ERRORS as error:
         log.warning("Labels are unavailable, so codes are shown: %s", error_summary(error))
-        return Labels({}, {})
+        return NO_LABELS
 
 
 def read_labels(spark: SparkSession, data_dir: str) -> Labels:

@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 
 from yearloom.functions.columns import quoted
 from yearloom.sources.filesystem import Folder
+from yearloom.sources.layouts import Layout
 
 _MANIFEST = "_manifest.json"
 _CLAIM = "_started"
@@ -76,16 +77,25 @@ class Draft(Edition):
         self.parts[name] = [f"{self.number}/{name}{suffix}"]
         return self.path(name)
 
-    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        layout: Layout | None = None,
+    ) -> DataFrame:
         """Store a table in place of its earlier rows and return it as read back."""
-        rows.write.parquet(self.folder(name), partitionBy=partition_by)
+        if layout:
+            layout.write(rows, self.folder(name))
+        else:
+            rows.write.parquet(self.folder(name), partitionBy=partition_by)
         self.schemas[name] = rows.schema.jsonValue()
         return self.read(name)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, layout: Layout | None = None) -> DataFrame:
         """Add rows to a table without rewriting it, and return those rows as read back."""
         earlier = self.parts.get(name, [])
-        added = self.replace(name, rows)
+        added = self.replace(name, rows, layout=layout)
         self.parts[name] = [*earlier, *self.parts[name]]
         return added
 
@@ -159,6 +169,7 @@ class MergedTable:
     name: str
     merge: Callable[[DataFrame], DataFrame]
     max_parts: int = 16
+    layout: Layout | None = None
 
     def read(self, edition: Edition) -> DataFrame:
         """The table with one row per key."""
@@ -169,7 +180,7 @@ class MergedTable:
         """Merge a batch that has one row per key into the table, and return it as stored."""
         if len(draft.parts.get(self.name, [])) >= self.max_parts:
             self._compact_newer_parts(draft)
-        return draft.append(self.name, batch)
+        return draft.append(self.name, batch, self.layout)
 
     def _compact_newer_parts(self, draft: Draft) -> None:
         """Leave alone each old part that is larger than all later ones together."""
@@ -184,4 +195,5 @@ class MergedTable:
     def compact(self, draft: Draft) -> DataFrame:
         """Rewrite the table as one plain Parquet folder, unless it is one, and return it."""
         rows = self.read(draft)
-        return rows if len(draft.paths(self.name)) == 1 else draft.replace(self.name, rows)
+        is_whole = len(draft.paths(self.name)) == 1
+        return rows if is_whole else draft.replace(self.name, rows, layout=self.layout)

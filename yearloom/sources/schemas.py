@@ -58,6 +58,9 @@ TABLES = {
 # region and the world as one more country.
 REQUIRED_COLUMNS = {"indicator_wide": INDICATOR_KEYS, "economies": ("id", "name", "is_aggregate")}
 
+# The keys by which tables are looked up. One that repeats would multiply the rows that use it.
+UNIQUE_KEYS = {"economies": ("id",), "region_labels": ("code",), "income_labels": ("code",)}
+
 
 class MissingColumnsError(ValueError):
     """A source cannot be loaded, because it lacks these ``columns``."""

@@ -7,10 +7,12 @@ import shutil
 import tempfile
 import threading
 import uuid
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from yearloom.session import lend_settings
+from yearloom.sources.layouts import Buckets, read_bucketed
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -18,6 +20,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _setup_lock = threading.Lock()
+_workspace: ContextVar[Workspace | None] = ContextVar("workspace", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,14 +58,57 @@ def materialize(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
-def store(table: DataFrame, purpose: str) -> DataFrame:
+def store(table: DataFrame, purpose: str, buckets: Buckets | None = None) -> DataFrame:
     """Compute a table once into the shared folder as Parquet, and release its shuffle files.
 
     Unlike a checkpoint it is compressed, can be read by column, and has a size that Spark knows
-    when it chooses a join. Partitions and row order are not kept.
+    when it chooses a join. Row order is not kept, and partitions only as ``buckets``. The table
+    stays until the :class:`Workspace` in which it was stored, if any, releases it.
     """
-    spark = table.sparkSession
+    spark, workspace = table.sparkSession, _workspace.get()
     path = new_folder(spark, purpose)
+    made = workspace._tables if workspace else {}
+    made[path] = None
     with lend_settings(spark, _RELEASE_SHUFFLES):
-        table.write.parquet(path, compression="zstd")
-    return spark.read.schema(table.schema).parquet(path)
+        if buckets:
+            buckets.write(table, path)
+            made[path] = read_bucketed(spark, path)
+        else:
+            table.write.parquet(path, compression="zstd")
+            made[path] = spark.read.schema(table.schema).parquet(path)
+    return made[path]
+
+
+class Workspace:
+    """A block whose intermediate tables are removed when it ends, but for those that it keeps.
+
+    It knows only the folders that :func:`store` has made within it, on the same thread, and so can
+    remove nothing else. Kept tables pass to the workspace around it. After an error none is kept.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._tables: dict[str, DataFrame | None] = {}
+        self._kept: tuple[DataFrame, ...] = ()
+
+    def __enter__(self) -> Workspace:
+        self._entered = _workspace.set(self)
+        return self
+
+    def __exit__(self, error_type, *_) -> None:
+        _workspace.reset(self._entered)
+        self.keep_only(*(() if error_type else self._kept))
+        if outer := _workspace.get():
+            outer._tables.update(self._tables)
+
+    def keep_only(self, *tables: DataFrame) -> None:
+        """Remove now all tables stored so far, except these very results of :func:`store`."""
+        if not {*map(id, tables)} <= {*map(id, self._tables.values())}:
+            raise ValueError("only a table that was stored in this workspace can be kept")
+        self._kept = tables
+        settings = self._spark._jsparkSession.sessionState().newHadoopConf()
+        for path, table in list(self._tables.items()):
+            if not any(table is kept for kept in tables):
+                made = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(path)
+                made.getFileSystem(settings).delete(made, True)
+                del self._tables[path]
