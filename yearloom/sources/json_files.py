@@ -1,8 +1,17 @@
-"""Nested records as JSON lines."""
+"""Nested records as JSON lines: strictly under a schema, or keeping what has outgrown it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from yearloom.functions import variants
+from yearloom.operators.partitioning import spread
+from yearloom.sources.outputs import Edition, OutputFolder
+from yearloom.sources.scratch import Workspace, store
+
+OK, MALFORMED, BAD_TYPE = "ok", "malformed", "bad_type"
 
 
 def write_records(records: DataFrame, path: str) -> None:
@@ -13,3 +22,61 @@ def write_records(records: DataFrame, path: str) -> None:
 def read_records(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read JSON lines under a schema. Absent fields are null; a malformed line is an error."""
     return spark.read.json(path, schema=schema, mode="FAILFAST")
+
+
+def import_records(spark: SparkSession, path: str, schema: str, output_dir: str) -> Edition:
+    """Publish hand-kept JSON lines as typed ``records`` and a ``quarantine``, in place of the last.
+
+    Each line is parsed once and lands in exactly one of them, so no bad line fails the load. Fields
+    that the schema lacks are kept at any depth, as :mod:`yearloom.functions.variants` describes.
+    The table ``drift`` counts the records that have each of them, by JSON type.
+    """
+    declared = StructType.fromDDL(schema)
+    with Workspace(spark), OutputFolder(spark, output_dir).publish(declared=schema) as draft:
+        judged = store(judge_lines(spark, path, declared), "json-lines")
+        records = draft.replace("records", judged.where(F.col("status") == OK).select("record.*"))
+        draft.replace("quarantine", judged.where(F.col("status") != OK).drop("record"))
+        whole = records.select(F.struct("*").alias("record"))
+        found = F.array_distinct(variants.undeclared_fields(F.col("record"), declared))
+        drift = whole.select(F.inline(found)).groupBy("field", "type")
+        draft.replace("drift", drift.agg(F.count("*").alias("n_records")))
+    return draft
+
+
+def judge_lines(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
+    """Each line's ``file`` and ``status``, with the ``record`` of a good one or else its ``text``.
+
+    A line is 'malformed' unless it is one complete JSON object, and else of a 'bad_type' if any
+    declared field has another type.
+    """
+    lines = spark.read.text(path, lineSep="\n").selectExpr("_metadata.file_path AS file", "value")
+    # Behind a generator, the optimizer cannot copy the parser into each use of its result.
+    parsed = F.explode(F.array(variants.parse_object(F.col("value")))).alias("parsed")
+    status = (
+        F.when(F.isnull("parsed"), MALFORMED)
+        .when(variants.fits(F.col("parsed"), declared), OK)
+        .otherwise(BAD_TYPE)
+    )
+    is_good = F.col("status") == OK
+    judged = spread(lines).select("*", parsed).withColumn("status", status)
+    return judged.select(
+        "file",
+        F.when(~is_good, F.col("value")).alias("text"),
+        "status",
+        F.when(is_good, variants.split(F.col("parsed"), declared)).alias("record"),
+    )
+
+
+def as_lines(records: DataFrame, schema: str) -> DataFrame:
+    """Imported records as JSON texts, each equal in value to its line unless it was changed."""
+    whole = records.select(F.struct("*").alias("record"))
+    value = variants.rejoin(F.col("record"), StructType.fromDDL(schema))
+    return whole.select(F.to_json(value).alias("value"))
+
+
+def export_records(spark: SparkSession, output_dir: str) -> str:
+    """Publish the imported records as a folder ``export`` of JSON lines, and return its path."""
+    with OutputFolder(spark, output_dir).publish() as draft:
+        lines = as_lines(draft.read("records"), draft.notes["declared"])
+        lines.write.text(draft.folder("export"), lineSep="\n")
+    return draft.path("export")
