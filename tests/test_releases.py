@@ -5,14 +5,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import awkward
-from tests.support import arrow_table, assert_same_table, rows, run_sql
+from tests.support import arrow_table, assert_same_table, rows, rows_scanned, run_sql
 from yearloom.plans.emissions.extract import IndicatorExtract
 from yearloom.plans.releases.jobs import RevisedPanel
 from yearloom.plans.releases.queries_sql import PANEL_UPSERT_SQL
+from yearloom.sources import layouts
 from yearloom.sources.filesystem import Folder
 from yearloom.sources.outputs import OutputFolder
 from yearloom.sources.tables import read_table, table_path
-from yearloom.streaming import jobs, queries_sql
+from yearloom.streaming import contributions, jobs, queries_sql
 from yearloom.streaming.arrivals import replay, watch_economies, watch_folder
 
 FEED, _ = awkward.TABLES["indicator_feed"]
@@ -90,26 +91,37 @@ def region_job(spark, tmp_path):
     return run
 
 
-def test_a_small_batch_touches_nothing_of_a_long_history(spark, tmp_path, region_job):
+def test_a_small_batch_touches_nothing_of_a_long_history(spark, tmp_path, region_job, monkeypatch):
     def release(number, value):
-        return awkward.release(number, f"E{number % 500}", awkward.MT, "2020", value, "2025-01-01")
+        return awkward.release(number, f"E{number % size}", awkward.MT, "2020", value, "2025-01-01")
 
-    listed = [(f"E{number}", "North", False) for number in range(500)]
+    def measured(*arguments):
+        states = look_up(*arguments)
+        lookups.append((len(states.collect()), rows_scanned(states)))
+        return states
+
+    size, lookups, look_up = 5_000, [], contributions.stored_states
+    monkeypatch.setattr(contributions, "stored_states", measured)
+    monkeypatch.setattr(layouts, "ROWS_PER_PAGE", 100)
+    listed = [(f"E{number}", "North", False) for number in range(size)]
     deliver(tmp_path / "economies", "all", LISTINGS, listed)
-    deliver(tmp_path / "arrivals", "history", FEED, [release(n, 1.0) for n in range(2_000)])
-    assert rows(region_job()[0]) == [("North", 2020, 500.0, 500)]
+    deliver(tmp_path / "arrivals", "history", FEED, [release(n, 1.0) for n in range(4 * size)])
+    assert rows(region_job()[0]) == [("North", 2020, 5_000.0, 5_000)]
 
-    deliver(tmp_path / "arrivals", "revision", FEED, [release(2_000, 8.0)])
+    deliver(tmp_path / "arrivals", "revision", FEED, [release(4 * size, 8.0)])
     totals, query = region_job()
-    assert rows(totals) == [("North", 2020, 507.0, 500)]
-    (progress,) = [progress for progress in query.recentProgress if progress.numInputRows]
-    (state,) = progress.stateOperators
-    assert (progress.numInputRows, state.numRowsUpdated, state.numRowsTotal) == (1, 1, 500)
-    stored = OutputFolder(spark, str(tmp_path / "output")).current().parts
-    assert set(stored) == {"region_sums", "region_totals"}
+    assert rows(totals) == [("North", 2020, 5_007.0, 5_000)]
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 1
+    n_found, n_scanned = lookups[-1]
+    assert n_found == 1 and n_scanned <= layouts.ROWS_PER_PAGE
+    parts = OutputFolder(spark, str(tmp_path / "output")).current().paths("contributions")
+    assert spark.read.parquet(parts[-1]).count() == 1
 
     deliver(tmp_path / "economies", "changes", LISTINGS, [("E0", None), ("E1", "North", True)])
-    assert rows(region_job()[0]) == [("", 2020, 8.0, 1), ("North", 2020, 498.0, 498)]
+    assert rows(region_job()[0]) == [("", 2020, 8.0, 1), ("North", 2020, 4_998.0, 4_998)]
+
+    deliver(tmp_path / "arrivals", "many", FEED, [release(5 * size + n, 2.0) for n in range(1_500)])
+    assert rows(region_job()[0]) == [("", 2020, 2.0, 1), ("North", 2020, 6_496.0, 4_998)]
 
 
 def test_a_region_total_disappears_with_its_last_value(tmp_path, region_job):

@@ -1,88 +1,76 @@
-"""What each economy contributes to its region's totals, kept in Spark's keyed state.
+"""What each economy contributes to its region's totals, kept in a table that is looked up by key.
 
-The state of an economy is its region and the winning release of each year. Whatever arrives for it
-is answered with the values to take out of the totals and those to put in, so a batch reads only
-the state of the economies that it mentions.
+An economy's row has its listing and the winning release of each year, so the calendar bounds its
+size. A batch fetches the rows of the economies that it mentions, and appends their successors. The
+files are clustered by economy: a small batch reads a few pages of them, and a large one shuffles
+little but the rows that it replaces. Everything here is built from Spark's own functions.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import functions as F
 
-from yearloom.session import ship_with_tasks
+from yearloom.operators.membership import keep_chosen
+from yearloom.operators.ranking import first_rows_per_group
+from yearloom.sources.layouts import Clusters
+from yearloom.sources.outputs import Draft, MergedTable
+from yearloom.sources.tables import empty_table
 
-ship_with_tasks(__name__)
+_LISTING = "struct<region: string, is_aggregate: boolean>"
+_WINNERS = "array<struct<year: int, released_at: timestamp_ntz, obs_id: bigint, value: double>>"
+_STATE = f"struct<listing: {_LISTING}, winners: {_WINNERS}>"
 
-_STATE = (
-    "region string, is_aggregate boolean, "
-    "winners array<struct<year: int, released: long, obs_id: long, value: double>>"
-)
-_CHANGES = "region string, year int, value double, sign int"
 
+def _newest(versions: DataFrame) -> DataFrame:
+    return first_rows_per_group(versions, ["economy"], [F.desc("edition")], 1)
 
-def contribution_changes(releases: DataFrame, economies: DataFrame) -> DataFrame:
-    """``region``, ``year`` and ``value``, with a ``sign`` of 1 to add it or -1 to take it back.
 
-    Both inputs are streams, and either may come first. An economy counts under the empty region
-    until it is listed, and its values move if it is listed again.
-    """
-    ranked = releases.selectExpr(
-        "economy",
-        "year",
-        "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', released_at) AS released",
-        "obs_id",
-        "value",
+CONTRIBUTIONS = MergedTable("contributions", _newest, layout=Clusters(["economy"]))
+
+
+def news_of(releases: DataFrame, economies: DataFrame) -> DataFrame:
+    """Both streams as one: an ``economy`` with either a ``release`` or a ``listing``."""
+    released = releases.selectExpr("economy", "struct(year, released_at, obs_id, value) AS release")
+    listed = economies.where("iso3 IS NOT NULL").selectExpr(
+        "iso3 AS economy", "struct(region, is_aggregate) AS listing"
     )
-    # Zeros instead of nulls keep pandas from turning the integer columns into floats.
-    listings = economies.where("iso3 IS NOT NULL").selectExpr(
-        "iso3 AS economy",
-        "0 AS year",
-        "0L AS released",
-        "0L AS obs_id",
-        "coalesce(region, '') AS region",
-        "is_aggregate IS TRUE AS is_aggregate",
+    return released.unionByName(listed, allowMissingColumns=True)
+
+
+def apply_news(batch: DataFrame, draft: Draft) -> DataFrame:
+    """Take in a batch of :func:`news_of`, and return what that does to the totals.
+
+    That is a ``region``, ``year`` and ``value``, with a ``sign`` of 1 to add it or -1 to take it
+    back. An economy counts under the empty region until it is listed, and its values move if it is
+    listed again. Of several listings in one batch, the one with the last region holds.
+    """
+    listing = F.max("listing").alias("listing")
+    by_year = batch.groupBy("economy", "release.year").agg(F.max("release").alias("best"), listing)
+    news = by_year.groupBy("economy").agg(F.collect_list("best").alias("releases"), listing)
+    news = draft.replace("last_batch", news)
+    winners = "filter(ranked, (one, i) -> NOT one.year <=> get(ranked, i + 1).year)"
+    successors = (
+        news.join(stored_states(draft, news), "economy", "left")
+        .selectExpr("*", "sort_array(concat(releases, coalesce(state.winners, array()))) AS ranked")
+        .selectExpr(
+            "economy",
+            f"{int(draft.number)} AS edition",
+            f"CAST(struct(coalesce(listing, state.listing), {winners}) AS {_STATE}) AS state",
+            "state AS replaced",
+        )
     )
-    news = ranked.mapInPandas(_best_of_each_batch, ranked.schema)
-    return (
-        news.unionByName(listings, allowMissingColumns=True)
-        .groupBy("economy")
-        .applyInPandasWithState(_update, _CHANGES, _STATE, "update", GroupStateTimeout.NoTimeout)
+    added = CONTRIBUTIONS.upsert(draft, successors)
+    signed = added.selectExpr("stack(2, 1, state, -1, replaced) AS (sign, state)")
+    values = signed.where("state.listing.is_aggregate IS NOT TRUE").selectExpr(
+        "coalesce(state.listing.region, '') AS region", "sign", "inline(state.winners)"
     )
+    return values.where("value IS NOT NULL").select("region", "year", "value", "sign")
 
 
-def _best_of_each_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Combine before the shuffle, so that a much-revised economy does not flood its task."""
-    for batch in batches:
-        in_order = batch.sort_values(["released", "obs_id"])
-        keys = zip(in_order["economy"], in_order["year"])
-        yield in_order.iloc[list({key: place for place, key in enumerate(keys)}.values())]
-
-
-def _update(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    region, is_aggregate, stored = state.get if state.exists else ("", False, [])
-    winners = {year: tuple(release) for year, *release in stored}
-    before = _contributions(region, is_aggregate, winners)
-    for batch in batches:
-        names = ("year", "released", "obs_id", "value", "region", "is_aggregate")
-        for year, *release, listed_in, flag in zip(*(batch[name].tolist() for name in names)):
-            if isinstance(listed_in, str):
-                region, is_aggregate = listed_in, flag
-            elif year not in winners or tuple(release[:2]) > winners[year][:2]:
-                winners[year] = tuple(release)
-    state.update((region, is_aggregate, [(year, *release) for year, release in winners.items()]))
-    after = _contributions(region, is_aggregate, winners)
-    if before != after:
-        changes = [(*each, 1 if each in after else -1) for each in before ^ after]
-        yield pd.DataFrame(changes, columns=["region", "year", "value", "sign"])
-
-
-def _contributions(region: str, is_aggregate: bool, winners: dict[int, tuple]) -> set[tuple]:
-    """A roll-up contributes nothing, and neither does a withdrawal, which arrives here as NaN."""
-    if is_aggregate:
-        return set()
-    return {(region, year, value) for year, (*_, value) in winners.items() if not math.isnan(value)}
+def stored_states(draft: Draft, economies: DataFrame) -> DataFrame:
+    """The current ``state`` of those of these economies that have one."""
+    if not draft.has(CONTRIBUTIONS.name):
+        return empty_table(draft.spark, f"economy string, state {_STATE}")
+    versions = draft.read(CONTRIBUTIONS.name).drop("replaced")
+    return _newest(keep_chosen(versions, "economy", economies)).drop("edition")

@@ -20,7 +20,7 @@ from yearloom.plans.emissions.extract import of_metrics
 from yearloom.plans.emissions.metrics import TOTAL
 from yearloom.plans.releases.feed import RANKED_RELEASE, VALUE_KEY, usable_releases
 from yearloom.sources.outputs import Draft, Edition, MergedTable, OutputFolder
-from yearloom.streaming.contributions import contribution_changes
+from yearloom.streaming.contributions import apply_news, news_of
 from yearloom.streaming.publishing import publish_batches
 from yearloom.streaming.standing import Standing
 
@@ -153,9 +153,9 @@ class ReleaseActivity(_ReleaseTally):
 class RegionTotals(StreamJob):
     """Keeps ``region_totals`` of CO2 by region and year current from the feed.
 
-    The labelled ``economies`` are a stream too. Regions and winning releases live in keyed state,
-    so a batch reads neither of them whole: it takes the values that it replaces out of the stored
-    sums, and puts its own in.
+    The labelled ``economies`` are a stream too. Regions and winning releases are looked up by
+    economy, so a small batch reads neither of them whole: it takes the values that it replaces out
+    of the stored sums, and puts its own in.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, economies: DataFrame):
@@ -163,10 +163,10 @@ class RegionTotals(StreamJob):
         self._economies = economies
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return contribution_changes(usable_releases(of_metrics(stream, [TOTAL])), self._economies)
+        return news_of(usable_releases(of_metrics(stream, [TOTAL])), self._economies)
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
-        terms = [_signed_terms(batch)]
+        terms = [_signed_terms(apply_news(batch, draft))]
         if draft.has("region_sums"):
             terms.append(draft.read("region_sums"))
         reporting = F.sum("reporting").alias("reporting")
