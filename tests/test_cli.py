@@ -73,6 +73,7 @@ def test_tidying_takes_exponents_and_line_breaks_but_no_fraction(spark, tmp_path
         ("case-view --sexes f --years 1990 2000", {"series", "menus", "chart", "preview"}),
         ("match-cases", {"matched", "quarantine"}),
         ("exercise-catalog", {"exercises"}),
+        ("pivot-series", {"pivot", "series"}),
         ("export-panel", {"panel_csv"}),
         ("merge-releases --batches 1 --compact", {"revised_panel"}),
         ("course-site", {"pages", "site"}),
@@ -106,6 +107,40 @@ def test_a_download_with_other_column_names_must_be_renamed(spark, tmp_path, cap
     assert rows(imported) == [("WLD", "World", True, "007", None)]
 
 
+def test_an_imported_lookup_table_gets_unique_keys_or_is_refused(spark, tmp_path, capsys):
+    command = ["import-csv", "region_labels", "--input", str(tmp_path / "in.csv")]
+    (tmp_path / "in.csv").write_text("code,label\nR1,North\nR1,South\n")
+    assert main([*command, "--output", str(tmp_path)]) == 1
+    assert "shared_key: 2" in capsys.readouterr().err
+    (tmp_path / "in.csv").write_text("code,label\nR1,North\nR1,North\n")
+    run(spark, tmp_path, *command)
+    assert rows(read_table(spark, str(tmp_path), "region_labels")) == [("R1", "North")]
+
+
+def test_a_refreshed_extract_reaches_the_panel_load(spark, tmp_path, capsys):
+    data_dir, stored = write_data_dir(tmp_path / "data", WORKED_EXAMPLE), tmp_path / "stored"
+    download = tmp_path / "download.csv"
+    download.write_text(f"economy,series,YR2030\nAAA,{TOTAL.series},7\nNEW,{TOTAL.series},1\n")
+    run(spark, stored, "refresh", "indicator_wide", download, "--input", data_dir)
+    assert "1 of 2 economies are unlisted" in capsys.readouterr().out
+    edition = run(spark, tmp_path, "indicator-panel", "--input", data_dir, "--imported", stored)
+    assert rows(edition.read("panel"), "iso3", "year") == [("AAA", 2030), ("NEW", 2030)]
+
+
+def test_damaged_files_and_lines_are_set_aside(spark, tmp_path, capsys):
+    folder = write_data_dir(tmp_path / "files", {"sound": ("id int", [(1,)])})
+    (tmp_path / "files" / "empty.parquet").touch()
+    assert main(["load-files", "id int", "--input", folder, "--output", str(tmp_path)]) == 1
+    assert "empty.parquet" in capsys.readouterr().err
+    edition = run(spark, tmp_path, "load-files", "id int", "--skip-damaged", "--input", folder)
+    assert rows(edition.read("rows")) == [(1,)]
+
+    lines = tmp_path / "lines.json"
+    lines.write_text('{"code": "R1", "colour": "red"}\n{"code"\n')
+    edition = run(spark, tmp_path, "import-json", "region_labels", "--export", "--input", lines)
+    assert rows(spark.read.text(edition.path("export"))) == [('{"code":"R1","colour":"red"}',)]
+
+
 def test_exported_returns_can_be_imported(spark, returns_file, tmp_path):
     edition = run(spark, tmp_path / "output", "import-cases", "--input", returns_file)
     assert rows(edition.read("returns"))[0] == ("Avel", None, "AAA", 1995, 10, None)

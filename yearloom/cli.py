@@ -16,13 +16,17 @@ from yearloom.plans.cases.returns import conform_returns, read_returns
 from yearloom.plans.courses import jobs as course_jobs
 from yearloom.plans.emissions import dashboard as emission_dashboard
 from yearloom.plans.emissions import jobs as emission_jobs
+from yearloom.plans.emissions import refresh
 from yearloom.plans.emissions.downloads import import_economies
 from yearloom.plans.emissions.extract import IndicatorExtract
 from yearloom.plans.emissions.metrics import METRICS, TOTAL, metric_named
 from yearloom.plans.releases import jobs as release_jobs
 from yearloom.session import start_session
-from yearloom.sources import csv_files, schemas, tables
+from yearloom.sources import csv_files, file_health, json_files, schemas, tables
+from yearloom.sources.constraints import inspect
+from yearloom.sources.labels import read_labels
 from yearloom.sources.outputs import OutputFolder, store_table
+from yearloom.sources.scratch import Workspace
 from yearloom.sources.tables import read_table
 from yearloom.streaming import jobs as stream_jobs
 from yearloom.streaming.arrivals import watch_economies, watch_folder
@@ -43,17 +47,62 @@ def _import_csv(spark: SparkSession, args: Namespace) -> DataFrame:
     header = csv_files.read_header(spark, args.input, multiline=args.multiline)
     rename = dict(args.rename)
     schema = schemas.schema_of(args.table, csv_files.renamed(header, rename))
-    rows = csv_files.read_csv(spark, args.input, schema, rename=rename, multiline=args.multiline)
-    path = tables.table_path(args.output, args.table)
-    rows.write.parquet(path)
+    path, options = tables.table_path(args.output, args.table), {"multiline": args.multiline}
+    with Workspace(spark):
+        rows = csv_files.read_csv(spark, args.input, schema, rename=rename, **options)
+        if key := schemas.UNIQUE_KEYS.get(args.table):
+            rows = inspect(rows, key=key).admit(args.input)
+        rows.write.parquet(path)
     return spark.read.parquet(path)
 
 
 def _import_economies(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Replace the stored economies by a CSV download, unless it lacks a required column."""
+    """Replace the stored economies by a CSV download, unless it lacks a column or unique ids."""
     return import_economies(spark, args.input, args.output, dict(args.header))
 
 
+def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Replace the stored extract or economies by a CSV download, and rebuild the panel."""
+    is_first = not OutputFolder(spark, args.output).current().has("histories")
+    labels = read_labels(spark, args.input)
+    if args.table == "economies":
+        extract = tables.read_indicators(spark, args.input) if is_first else None
+        edition = refresh.refresh_economies(spark, args.download, extract, args.output, labels)
+    else:
+        economies = read_table(spark, args.input, "economies") if is_first else None
+        edition = refresh.refresh_extract(spark, args.download, economies, args.output, labels)
+    if edition.has("changes"):
+        edition.read("changes").groupBy("change").count().orderBy("change").show()
+    return edition.read("panel")
+
+
+def _load_files(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Check each Parquet file of a folder, and store the rows of those that are new and sound."""
+    load = file_health.load_files(
+        spark, args.input, _schema(args), args.output, skip_damaged=args.skip_damaged
+    )
+    return load.rows
+
+
+def _import_json(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store JSON lines with their undeclared fields, and set broken ones aside."""
+    edition = json_files.import_records(spark, args.input, _schema(args), args.output)
+    if args.export:
+        json_files.export_records(spark, args.output)
+    edition.read("drift").orderBy("n_records", ascending=False).show(truncate=False)
+    return edition.read("records")
+
+
+def _schema(args: Namespace) -> str:
+    return schemas.TABLES.get(args.schema, args.schema)
+
+
+def _pivot_series(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store one record per economy and year with every series of the extract."""
+    extract = tables.read_indicators(spark, args.input)
+    return emission_jobs.publish_pivot(extract, args.output).records
+
+
 def _import_cases(spark: SparkSession, args: Namespace) -> DataFrame:
     """Split a folder of exported CSV returns into a typed table and a quarantine."""
     return case_jobs.import_files(spark, args.input, args.output)
@@ -112,7 +161,8 @@ def _indicator_panel(spark: SparkSession, args: Namespace) -> DataFrame:
 def _emissions_dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store the panel, unless it is current, and publish the dashboard's sections and menus."""
     scope = emission_dashboard.Scope(args.regions, args.income_groups)
-    choices = args.year, metric_named(args.metric), scope, args.countries, args.economies
+    countries = spark.read.text(args.countries_file) if args.countries_file else args.countries
+    choices = args.year, metric_named(args.metric), scope, countries, args.economies
     return emission_jobs.publish_dashboard(spark, args.input, args.output, *choices)
 
 
@@ -184,6 +234,15 @@ def build_parser() -> ArgumentParser:
     command("import-economies", _import_economies).add_argument(
         "--header", nargs=2, action="append", default=[], metavar=("COLUMN", "HEADER")
     )
+    refresher = command("refresh", _refresh)
+    refresher.add_argument("table", choices=("indicator_wide", "economies"))
+    refresher.add_argument("download", help="a CSV file or a folder of them")
+    loader, reader = command("load-files", _load_files), command("import-json", _import_json)
+    for options in loader, reader:
+        options.add_argument("schema", help="a table's name, or columns such as 'id int, x string'")
+    loader.add_argument("--skip-damaged", action="store_true", help="load the other files anyway")
+    reader.add_argument("--export", action="store_true", help="also write the records as JSON")
+    command("pivot-series", _pivot_series)
     command("import-cases", _import_cases)
     command("match-cases", _match_cases)
     dashboard = command("case-dashboard", _case_dashboard)
@@ -201,12 +260,13 @@ def build_parser() -> ArgumentParser:
     command("export-panel", _export_panel)
     emissions = command("emissions-dashboard", _emissions_dashboard)
     for options in command("indicator-panel", _indicator_panel), emissions:
-        options.add_argument("--economies", help="output of import-economies; default: the input's")
+        options.add_argument("--economies", "--imported", help="output of an import or a refresh")
     emissions.add_argument("--year", type=int, help="default: the newest settled year")
     emissions.add_argument("--metric", choices=[m.name for m in METRICS], default=TOTAL.name)
     emissions.add_argument("--regions", nargs="*", default=(), help="labels; default: all")
     emissions.add_argument("--income-groups", nargs="*", default=(), help="labels; default: all")
     emissions.add_argument("--countries", nargs="*", help="to compare; default: the leading five")
+    emissions.add_argument("--countries-file", help="any number of them, one name per line")
 
     command("course-site", _course_site)
     command("exercise-catalog", _exercise_catalog)
@@ -232,6 +292,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 1
     print(f"{result.count()} rows, {len(result.columns)} columns")
     edition = OutputFolder(spark, args.output).current()
+    if "n_unlisted" in edition.notes:
+        print("{n_unlisted} of {n_economies} economies are unlisted".format_map(edition.notes))
     for name in edition.parts:
         print(f"{name}: {' '.join(edition.paths(name))}")
     return 0

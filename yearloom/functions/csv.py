@@ -33,6 +33,10 @@ RFC_4180_OPTIONS = {
 
 ANY_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 
+# As most readers have it, a quote is special only at a field's start and up to its partner.
+_OPEN_QUOTE = r'"(?:[^"]++|"")*+'
+_LENIENT_FIELD = rf'(?:{_OPEN_QUOTE}"|(?!"))[^,]*+'
+
 _DECIMAL = r"(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
 _NUMBER = rf"\A-?+{_DECIMAL}\z"
 _WHOLE_NUMBER = r"\A-?+[0-9]{1,18}+\z"
@@ -69,6 +73,28 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), replace_literal(inner, '""', '"')).otherwise(field)
 
 
+def ends_inside_quotes(text: Column) -> Column:
+    """Whether a text that begins a record ends within a quoted field."""
+    return text.rlike(rf"\A(?:{_LENIENT_FIELD},)*+{_OPEN_QUOTE}\z")
+
+
+def split_leniently(record: Column) -> Column:
+    """The unquoted fields of any record: nothing at all is null, and ``""`` is empty text.
+
+    A stray quote within a field is text, and so is whatever follows a closing quote.
+    """
+
+    def unquoted(field: Column) -> Column:
+        inside, after = (F.regexp_extract(field, rf'(?s)({_OPEN_QUOTE})"?(.*)', i) for i in (1, 2))
+        text = F.concat(replace_literal(F.substr(inside, F.lit(2)), '""', '"'), after)
+        return F.when(field.startswith('"'), text).when(field != "", field)
+
+    raw_fields = F.when(~record.contains('"'), F.split(record, ",")).otherwise(
+        F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",((?:{_OPEN_QUOTE})?+[^,]*+)"))
+    )
+    return F.transform(raw_fields, unquoted)
+
+
 def missing_to_null(field: Column, spellings: Sequence[str] = MISSING_SPELLINGS) -> Column:
     """The field, or null where it spells a missing value."""
     return F.when(~field.isin(*spellings), field)
@@ -79,6 +105,13 @@ def to_number(field: Column) -> Column:
     return F.when(field.rlike(_NUMBER), field.cast("double"))
 
 
+def to_exported_number(field: Column) -> Column:
+    """The value of a number such as ' +1.5E-3' or '-inf'; null for any other text."""
+    # A cast alone would also take Java's own literals, such as '7d' and '0x1p3'.
+    is_number = field.rlike(_EXPORTED_NUMBER) | field.rlike(r"(?i)\A[-+]?+inf(?:inity)?+\z")
+    return F.when(is_number, field.cast("double"))
+
+
 def to_whole_number(field: Column) -> Column:
     """The exact bigint that a field such as '120', '120.0' or '1.2e+02' spells.
 

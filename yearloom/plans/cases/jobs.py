@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +13,12 @@ from yearloom.operators.partitioning import is_between_times, spread, time_spans
 from yearloom.plans.cases import dashboard, deliveries, matching
 from yearloom.plans.cases import files as case_files
 from yearloom.plans.cases.dashboard import CaseFilter
-from yearloom.plans.cases.returns import add_up_sums, sums_by_sex, tidy
-from yearloom.sources.csv_files import read_records
+from yearloom.plans.cases.returns import add_up_sums, read_returns, sums_by_sex, tidy
+from yearloom.sources.csv_files import first_record, read_records
 from yearloom.sources.outputs import Draft, MergedTable, OutputFolder, store_table
 from yearloom.sources.schemas import CASE_COUNTS
-from yearloom.sources.scratch import materialize, store
+from yearloom.sources.scratch import Workspace, materialize, store
+from yearloom.sources.tables import fingerprint
 
 TOTALS = MergedTable("totals", add_up_sums)
 
@@ -43,10 +45,10 @@ def import_files(spark: SparkSession, csv_dir: str, output_dir: str) -> DataFram
 
     Each record is parsed once and lands in exactly one of them. Returns an account of both.
     """
-    header, records = read_records(spark, csv_dir)
+    header = first_record(spark, csv_dir)
     counts = case_files.counts_in(header)
-    judged = store(case_files.judge_records(records), "case-records")
-    with OutputFolder(spark, output_dir).publish() as draft:
+    with Workspace(spark), OutputFolder(spark, output_dir).publish() as draft:
+        judged = store(case_files.judge_records(read_records(spark, csv_dir, header)), "returns")
         return case_files.account_for(
             draft.replace("returns", case_files.good_returns(judged, counts)),
             draft.replace("quarantine", case_files.quarantine(judged)),
@@ -96,11 +98,47 @@ def publish_view(
         return _write_view(draft, returns, choices)
 
 
+class ServedView(NamedTuple):
+    """The chosen rows of the ``series``, all ``sections``, and whether it was ``rebuilt``."""
+
+    series: DataFrame
+    sections: DataFrame
+    rebuilt: bool
+
+
+def serve_view(
+    spark: SparkSession, data_dir: str, output_dir: str, choices: CaseFilter = CaseFilter()
+) -> ServedView:
+    """:func:`publish_view` for a data folder, which reads the returns only if they have changed.
+
+    The series is published with the names, sizes and times of the files that it was computed from.
+    A rebuild that fails therefore leaves the earlier series readable, but still known to be stale.
+    """
+    # The files are listed first: one that arrives during a rebuild then causes another.
+    inputs = fingerprint(spark, data_dir, ["cases_wide"])
+    with OutputFolder(spark, output_dir).publish() as draft:
+        rebuilt = draft.notes.get("series_inputs") != inputs
+        if rebuilt:
+            _write_series(draft, read_returns(spark, data_dir), inputs)
+        sections = _write_sections(draft, choices)
+        return ServedView(choices.apply(draft.read("series")), sections, rebuilt)
+
+
 def _write_view(draft: Draft, returns: DataFrame, choices: CaseFilter) -> DataFrame:
+    _write_series(draft, returns)
+    return _write_sections(draft, choices)
+
+
+def _write_series(draft: Draft, returns: DataFrame, inputs: str | None = None) -> None:
     series = draft.replace("series", dashboard.top_series(sums_by_sex(returns)))
-    chosen = choices.apply(series)
+    draft.replace("menus", dashboard.filter_options(series))
+    draft.notes["series_inputs"] = inputs
+
+
+def _write_sections(draft: Draft, choices: CaseFilter) -> DataFrame:
+    chosen = choices.apply(draft.read("series"))
     return dashboard.whole_view(
-        draft.replace("menus", dashboard.filter_options(series)),
+        draft.read("menus"),
         draft.replace("chart", dashboard.area_bands(chosen)),
         draft.replace("preview", dashboard.preview(chosen)),
     )

@@ -12,8 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yearloom.functions.choices import is_chosen, is_chosen_if_any
+from yearloom.functions.choices import is_chosen_if_any
 from yearloom.functions.text import is_non_blank, label
+from yearloom.operators.membership import Choice, keep_chosen
 from yearloom.operators.ordering import number_rows, number_rows_per_group
 from yearloom.operators.ranking import first_rows, largest_first, position_by_total
 from yearloom.operators.reshape import append_tagged, conform
@@ -160,17 +161,20 @@ def default_countries(
     return rows.orderBy(*largest_first("value", "iso3")).limit(size)
 
 
-def trends(panel: DataFrame, countries: Sequence[str], metric: Metric = TOTAL) -> DataFrame:
-    """The whole histories of the named countries, missing values included."""
-    return measure(panel.where(is_chosen("country", countries)), metric)
+def trends(panel: DataFrame, countries: Choice, metric: Metric = TOTAL) -> DataFrame:
+    """The whole histories of the countries in a list or table of names, missing values included."""
+    return keep_chosen(measure(panel, metric), "country", countries)
 
 
 def default_trends(
     panel: DataFrame, year: int | None, metric: Metric = TOTAL, scope: Scope = Scope()
 ) -> DataFrame:
-    """:func:`trends` for the names of the :func:`default_countries`."""
-    picked = F.broadcast(default_countries(panel, year, metric, scope))
-    return measure(panel.join(picked, "country", "left_semi"), metric)
+    """:func:`trends` for the names of the :func:`default_countries`.
+
+    Those few are fetched first, as a scan can skip by known names but not by a join.
+    """
+    picked = default_countries(panel, year, metric, scope).collect()
+    return trends(panel, [row.country for row in picked if row.country is not None], metric)
 
 
 def whole_view(
@@ -178,7 +182,7 @@ def whole_view(
     year: int | None,
     metric: Metric = TOTAL,
     scope: Scope = Scope(),
-    countries: Sequence[str] | None = None,
+    countries: Choice | None = None,
 ) -> DataFrame:
     """Everything on the dashboard, as the sections kpi, map, top and trend.
 

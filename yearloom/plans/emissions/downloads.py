@@ -1,4 +1,4 @@
-"""Importing the economies from a CSV download in its source's own layout."""
+"""Reading CSV downloads of the economies and of the extract, in their source's own layout."""
 
 from __future__ import annotations
 
@@ -8,12 +8,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearloom.functions import csv
+from yearloom.functions.arrays import unpack
+from yearloom.functions.columns import literal_array
+from yearloom.functions.periods import year_of_column
 from yearloom.functions.text import label
 from yearloom.sources import schemas
-from yearloom.sources.csv_files import read_records
-from yearloom.sources.outputs import store_table
+from yearloom.sources.constraints import QUARANTINE, inspect
+from yearloom.sources.csv_files import first_record, read_records, whole_records
+from yearloom.sources.outputs import OutputFolder
+from yearloom.sources.scratch import Workspace
 
 TABLE = "economies"
+EXTRACT = "indicator_wide"
 
 # The header under which a download has each column of the table, in the table's order.
 SOURCE_HEADERS = {
@@ -30,9 +36,25 @@ def import_economies(
 ) -> DataFrame:
     """Publish a download as the table ``economies``, in place of the one before, and return it.
 
-    A download that :func:`read_download` refuses changes nothing.
+    A download that :func:`admit_economies` refuses leaves that table as it was.
     """
-    return store_table(read_download(spark, download, headers), output_dir, TABLE)
+    output = OutputFolder(spark, output_dir)
+    with Workspace(spark):
+        economies = admit_economies(spark, download, output, headers)
+        with output.publish(refused=None) as draft:
+            draft.parts.pop(QUARANTINE, None)
+            return draft.replace(TABLE, economies)
+
+
+def admit_economies(
+    spark: SparkSession, download: str, output: OutputFolder, headers: Mapping[str, str] | None
+) -> DataFrame:
+    """The rows of :func:`read_download`, each id once, so that no lookup can multiply rows.
+
+    Equal rows are merged, over all files. If an id is then null or shared, those rows go to the
+    output's quarantine and ``RefusedError`` is raised.
+    """
+    return inspect(read_download(spark, download, headers), key=["id"]).admit(download, output)
 
 
 def read_download(
@@ -48,23 +70,56 @@ def read_download(
     if unknown := [name for name in headers or {} if name not in SOURCE_HEADERS]:
         raise ValueError(f"{TABLE} has no columns {unknown}")
     wanted = {**SOURCE_HEADERS, **(headers or {})}
-    found, records = read_records(spark, download)
+    found = first_record(spark, download)
     required = (wanted[name] for name in schemas.REQUIRED_COLUMNS[TABLE])
     if absent := [header for header in required if header not in found]:
         raise schemas.MissingColumnsError(download, absent)
 
-    problem = F.raise_error(label("a record does not fit the header: ", F.col("malformed_text")))
-    fields = F.when(F.isnull("malformed_text"), F.col("fields")).otherwise(problem)
     columns = (
         (F.get("fields", found.index(header)) if header in found else F.lit("")).alias(name)
         for name, header in wanted.items()
     )
-    texts = records.select(fields.alias("fields")).select(*columns)
+    texts = whole_records(read_records(spark, download, found)).select(*columns)
     return texts.withColumn("is_aggregate", _flag(F.col("is_aggregate")))
 
 
 def _flag(field: Column) -> Column:
     """A garbled flag must not pass as null, which would count a roll-up as a country."""
-    text = csv.missing_to_null(field, csv.EXPORTED_MISSING_SPELLINGS)
+    text = _unless_missing(field)
     problem = F.raise_error(label("a roll-up flag is neither true nor false: ", text))
     return F.when(text.isNotNull(), F.coalesce(text.try_cast("boolean"), problem))
+
+
+def admit_extract(spark: SparkSession, download: str, output: OutputFolder) -> DataFrame:
+    """A download of the extract, with a column such as ``yr2020`` for each year of its header.
+
+    Codes stay as they are, even 'NA'. If any record has the wrong width, or a value that is neither
+    a number nor missing, those records go to the output's quarantine with their file and fields,
+    and ``RefusedError`` is raised. So is a ``ValueError`` for a header without the two keys, or
+    with another column that names no year or the year of another.
+    """
+    header, keys = first_record(spark, download), schemas.INDICATOR_KEYS
+    schemas.require_columns(EXTRACT, header)
+    places = {year_of_column(name): i for i, name in enumerate(header) if name not in keys}
+    if len(keys) + len(places) != len(header):
+        raise ValueError(f"{download} has several columns for one key or year")
+    texts = F.transform(
+        literal_array(places.values(), "int"), lambda i: _unless_missing(F.get("fields", i))
+    )
+    records = read_records(spark, download, header).withColumn("texts", texts)
+    typed = records.withColumn("values", F.transform("texts", csv.to_exported_number))
+    is_garbled = F.size(F.array_compact("values")) < F.size(F.array_compact("texts"))
+    judged = typed.select(
+        "file",
+        *(F.get("fields", header.index(key)).alias(key) for key in keys),
+        "values",
+        F.when(is_garbled | F.isnotnull("malformed_text"), F.col("fields")).alias("fields"),
+        "malformed_text",
+    )
+    rules = {"bad_shape": F.isnotnull("malformed_text"), "bad_number": F.isnotnull("fields")}
+    good = inspect(judged, rules).admit(download, output)
+    return good.select(*keys, *unpack("values", *(f"yr{year:04d}" for year in places)))
+
+
+def _unless_missing(field: Column) -> Column:
+    return csv.missing_to_null(field, csv.EXPORTED_MISSING_SPELLINGS)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from yearloom.operators.joins import decode
 from yearloom.operators.reshape import conform
@@ -11,6 +14,8 @@ from yearloom.sources import schemas
 from yearloom.sources.labels import Labels, read_labels
 from yearloom.sources.tables import read_present_columns, read_table
 
+log = logging.getLogger(__name__)
+
 PANEL_NAMES = {
     "id": "iso3",
     "name": "country",
@@ -19,6 +24,27 @@ PANEL_NAMES = {
 }
 
 
+class Coverage:
+    """Counts a panel's economies and the unlisted among them while it is written, at no cost."""
+
+    def __init__(self):
+        self._tally = Observation()
+
+    def watch(self, described: DataFrame) -> DataFrame:
+        """Pass on a row per economy, without its ``is_listed``, which is null or true."""
+        counts = F.expr("count(*) AS n_economies"), F.expr("count(is_listed) AS n_listed")
+        return described.observe(self._tally, *counts).drop("is_listed")
+
+    def report(self) -> dict[str, int]:
+        """``n_economies`` and ``n_unlisted`` of the written panel. Warns if none is listed."""
+        n_all, n_listed = (self._tally.get.get(name, 0) for name in ("n_economies", "n_listed"))
+        if n_all and not n_listed:
+            log.warning("All %d economies are unlisted, so roll-ups count as countries", n_all)
+        else:
+            log.info("%d of %d economies are unlisted", n_all - n_listed, n_all)
+        return {"n_economies": n_all, "n_unlisted": n_all - n_listed}
+
+
 def label_economies(economies: DataFrame, labels: Labels) -> DataFrame:
     """Economies under the panel's column names, with their region and income codes decoded.
 

@@ -7,7 +7,7 @@ partitioned for the join to the economies and for any window over an economy's y
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
@@ -19,11 +19,18 @@ from yearloom.functions.columns import literal_array, quoted
 from yearloom.functions.numbers import any_present, nan_to_null
 from yearloom.functions.periods import year_of_column
 from yearloom.operators.joins import exclude_flagged, lookup_unless_flagged
+from yearloom.operators.membership import BloomFilter, Choice, keep_chosen
+from yearloom.operators.pivots import gather_cells
 from yearloom.operators.reshape import unpivot
-from yearloom.plans.emissions.economies import read_coded_economies, read_labelled_economies
+from yearloom.plans.emissions.economies import (
+    Coverage,
+    read_coded_economies,
+    read_labelled_economies,
+)
 from yearloom.plans.emissions.metrics import METRICS, Metric, default_year
 from yearloom.session import side_by_side
 from yearloom.sources.schemas import INDICATOR_KEYS
+from yearloom.sources.scratch import store
 from yearloom.sources.tables import read_indicators
 
 ECONOMY_COLUMNS = ("iso3", "country", "region", "income_group")
@@ -62,6 +69,69 @@ def long_cells(wide: DataFrame) -> DataFrame:
     return cells.withColumn("value", nan_to_null("value"))
 
 
+def pivot_all_series(wide: DataFrame) -> DataFrame:
+    """One record per economy and year with a value, which holds the mean of every series found.
+
+    Both shuffles move wide rows. The first combines repeated ones, so the second brings together
+    only one row per series of an economy.
+    """
+    columns = year_columns(wide)
+    means = ", ".join(f"avg({usable_cell(name)})" for name in columns.values())
+    named = wide.dropna(subset=list(INDICATOR_KEYS))
+    series = named.groupBy(*INDICATOR_KEYS).agg(F.expr(f"array({means}) AS means"))
+    cells = series.repartition("economy").select(
+        *INDICATOR_KEYS, F.posexplode(F.col("means").cast("array<double>")).alias("offset", "value")
+    )
+    dated = cells.withColumn("year", F.get(literal_array(columns, "int"), "offset"))
+    return gather_cells(dated.where("value IS NOT NULL"), ["economy", "year"], "series", "value")
+
+
+def yearly_means(wide: DataFrame, metrics: Sequence[Metric] = METRICS) -> DataFrame:
+    """One row per economy, as ``iso3``, with an array of its means by year for each metric."""
+    cells = list(map(usable_cell, year_columns(wide).values()))
+
+    def means_of(metric: Metric) -> str:
+        means = ", ".join(f"avg(IF(is_{metric.name}, {cell}, NULL))" for cell in cells)
+        return f"CAST(array({means}) AS array<double>) AS {metric.name}"
+
+    flags = {f"is_{metric.name}": F.col("series") == metric.series for metric in metrics}
+    return (
+        of_metrics(wide, metrics)
+        .where("economy IS NOT NULL")
+        .withColumns(flags)
+        .groupBy(F.col("economy").alias("iso3"))
+        .agg(*(F.expr(means_of(metric)) for metric in metrics))
+    )
+
+
+def describe_economies(
+    rows: DataFrame, economies: DataFrame, coverage: Coverage | None = None, *, few: bool = False
+) -> DataFrame:
+    """Label a row per economy and drop the roll-ups.
+
+    A ``coverage`` needs the rows of :func:`yearly_means`, and counts those that have any value.
+    """
+    if coverage is None:
+        return lookup_unless_flagged(rows, economies, "iso3", "is_aggregate", known_small=few)
+    marked = economies.withColumn("is_listed", F.lit(True))
+    has_value = " OR ".join(f"array_max({name}) IS NOT NULL" for name in rows.drop("iso3").columns)
+    return coverage.watch(describe_economies(rows.where(has_value), marked, few=few))
+
+
+def unfold_years(
+    histories: DataFrame,
+    keep: Sequence[str],
+    years: Sequence[int],
+    metrics: Sequence[Metric] = METRICS,
+) -> DataFrame:
+    """Rows with the arrays of :func:`yearly_means`, as a row for each year that has a value."""
+    names = [metric.name for metric in metrics]
+    each_year = F.posexplode(literal_array(years, "int")).alias("offset", "year")
+    values = (f"{name}[offset] AS {name}" for name in names)
+    rows = histories.select("*", each_year).selectExpr(*keep, "year", *values)
+    return rows.where(any_present(names))
+
+
 @dataclass(frozen=True)
 class IndicatorExtract:
     """A wide extract with its economies, narrowed to the metrics and years that a report needs."""
@@ -97,15 +167,21 @@ class IndicatorExtract:
         kept = [quoted(name) for year, name in self._columns.items() if year in wanted]
         return replace(self, wide=self.wide.selectExpr(*INDICATOR_KEYS, *kept))
 
-    def narrowed_to(self, countries: Collection[str]) -> IndicatorExtract:
-        """Let both scans skip economies with other names, if only a few have one of these.
+    def narrowed_to(self, countries: Choice) -> IndicatorExtract:
+        """Leave out economies with other names before anything is averaged or shuffled.
 
-        This saves work but is no filter: the panel may still hold other countries.
+        A few codes become a filter that both scans can skip by, and any more a Bloom filter. This
+        saves work but is not exact: the panel may still hold other countries.
         """
-        named = self.economies.where(is_chosen("country", countries)).select("iso3")
-        codes = [row.iso3 for row in named.take(_MAX_PUSHED_CODES + 1)]
+        named = keep_chosen(self.economies.select("iso3", "country"), "country", countries)
+        codes = [row.iso3 for row in named.select("iso3").take(_MAX_PUSHED_CODES + 1)]
         if len(codes) > _MAX_PUSHED_CODES:
-            return self
+            likely = BloomFilter.of(store(named.select("iso3"), "chosen-economies"))
+            return replace(
+                self,
+                wide=likely.narrow(self.wide, "economy"),
+                economies=likely.narrow(self.economies, "iso3"),
+            )
         return replace(
             self,
             wide=self.wide.where(is_chosen("economy", codes)),
@@ -119,46 +195,26 @@ class IndicatorExtract:
         filled = self._rows().where(f"coalesce({cells}) IS NOT NULL")
         return self._described(filled.selectExpr("economy AS iso3").distinct())
 
-    def histories(self) -> DataFrame:
+    def histories(self, coverage: Coverage | None = None) -> DataFrame:
         """One row per economy that is not a roll-up, with an array over :attr:`years` per metric.
 
         Each element is the mean of the economy's values for that year, or null without any.
         """
-        flags = {f"is_{metric.name}": F.col("series") == metric.series for metric in self.metrics}
-        means = (
-            self._rows()
-            .withColumns(flags)
-            .groupBy(F.col("economy").alias("iso3"))
-            .agg(*(F.expr(self._yearly_means(metric)) for metric in self.metrics))
-        )
-        return self._described(means)
+        return self._described(yearly_means(self.wide, self.metrics), coverage)
 
     def _rows(self) -> DataFrame:
         return of_metrics(self.wide, self.metrics).where("economy IS NOT NULL")
 
-    def _described(self, rows: DataFrame) -> DataFrame:
-        return lookup_unless_flagged(
-            rows, self.economies, "iso3", "is_aggregate", known_small=self.has_few_economies
-        )
-
-    def _yearly_means(self, metric: Metric) -> str:
-        means = ", ".join(
-            f"avg(IF(is_{metric.name}, {usable_cell(name)}, NULL))"
-            for name in self._columns.values()
-        )
-        return f"CAST(array({means}) AS array<double>) AS {metric.name}"
+    def _described(self, rows: DataFrame, coverage: Coverage | None = None) -> DataFrame:
+        return describe_economies(rows, self.economies, coverage, few=self.has_few_economies)
 
-    def panel(self) -> DataFrame:
+    def panel(self, coverage: Coverage | None = None) -> DataFrame:
         """One row per economy and year with a value: :meth:`histories` in long form."""
-        return self.unfold_years(self.histories(), ECONOMY_COLUMNS)
+        return self.unfold_years(self.histories(coverage), ECONOMY_COLUMNS)
 
     def unfold_years(self, histories: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Rows with the arrays of :meth:`histories`, as a row for each year that has a value."""
-        names = [metric.name for metric in self.metrics]
-        years = F.posexplode(literal_array(self.years, "int")).alias("offset", "year")
-        values = (f"{name}[offset] AS {name}" for name in names)
-        rows = histories.select("*", years).selectExpr(*keep, "year", *values)
-        return rows.where(any_present(names))
+        return unfold_years(histories, keep, self.years, self.metrics)
 
     def latest_year(self) -> int | None:
         """The panel's latest year; ``None`` if it is empty.

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from yearloom.operators.membership import Choice
 from yearloom.operators.partitioning import gather_in_shares
+from yearloom.operators.pivots import Pivot, find_columns
 from yearloom.plans.emissions import dashboard, downloads
-from yearloom.plans.emissions.economies import label_economies
-from yearloom.plans.emissions.extract import IndicatorExtract
+from yearloom.plans.emissions.economies import Coverage, label_economies
+from yearloom.plans.emissions.extract import IndicatorExtract, pivot_all_series
 from yearloom.plans.emissions.metrics import TOTAL, Metric
 from yearloom.sources.csv_files import write_csv
 from yearloom.sources.labels import read_labels
+from yearloom.sources.layouts import Clusters
 from yearloom.sources.outputs import Edition, OutputFolder
 from yearloom.sources.tables import READ_ERRORS, error_summary, fingerprint, read_indicators
 
@@ -41,9 +43,13 @@ def load_panel(
     """Publish the labelled ``panel`` and return it as read back.
 
     Its files hold all seven columns in order. With ``by_year`` the year becomes a folder instead,
-    which suits reports on a single year. With ``reuse``, a panel that such a run has stored from
-    the very same input files is returned instead of being built again. With ``economies_dir``,
-    the economies are those last imported to that folder, and not the data folder's.
+    and the files are clustered by name and code, so that reports on one year or on a few countries
+    read little else. With ``reuse``, a panel that such a run has stored from the very same input
+    files is returned instead of being built again. With ``economies_dir``, the economies are those
+    last imported to that folder, and so is the extract if it has one.
+
+    The notes ``n_economies`` and ``n_unlisted`` say how many of the panel's economies the table of
+    economies lacks. If it lacks all, no roll-up can be told from a country, and a warning says so.
     """
     output = OutputFolder(spark, output_dir)
     try:
@@ -54,13 +60,17 @@ def load_panel(
             log.info("Reusing the panel in %s", current.path("panel"))
             return current.read("panel")
         extract = _read_extract(spark, data_dir, imported)
-        panel = extract.panel()
+        coverage, layout = Coverage(), None
+        panel = extract.panel(coverage)
         if by_year:
             # A year has at most as many rows as the extract, which its files' footers tell.
-            n_files = math.ceil(extract.wide.count() / ROWS_PER_YEAR_FILE)
-            panel = gather_in_shares(panel, "year", "iso3", n_files)
+            most = extract.wide.count()
+            panel = gather_in_shares(panel, "year", "iso3", math.ceil(most / ROWS_PER_YEAR_FILE))
+            layout = Clusters(["country", "iso3"], partition_by=["year"], distinct_keys=most)
         with output.publish(panel_inputs=inputs) as draft:
-            return draft.replace("panel", panel, partition_by="year" if by_year else None)
+            stored = draft.replace("panel", panel, layout=layout)
+            draft.notes.update(coverage.report())
+            return stored
     except (*READ_ERRORS, ValueError) as error:
         message = f"could not load the indicators in {data_dir}: {error_summary(error)}"
         log.error(message)
@@ -69,17 +79,26 @@ def load_panel(
 
 def _input_token(spark: SparkSession, data_dir: str, imported: Edition | None) -> str:
     """An imported table is never rewritten, so its path stands for its content."""
-    token = fingerprint(spark, data_dir, _PANEL_INPUTS)
-    return f"{token}:{imported.path(downloads.TABLE)}" if imported else token
+    paths = [imported.path(name) for name in _PANEL_INPUTS if imported and imported.has(name)]
+    return ":".join([fingerprint(spark, data_dir, _PANEL_INPUTS), *paths])
 
 
 def _read_extract(spark: SparkSession, data_dir: str, imported: Edition | None) -> IndicatorExtract:
     if imported is None:
         return IndicatorExtract.read(spark, data_dir)
     economies = label_economies(imported.read(downloads.TABLE), read_labels(spark, data_dir))
+    if imported.has(downloads.EXTRACT):
+        return IndicatorExtract(imported.read(downloads.EXTRACT), economies)
     return IndicatorExtract(read_indicators(spark, data_dir), economies)
 
 
+def publish_pivot(wide: DataFrame, output_dir: str) -> Pivot:
+    """Publish all series of an extract as the ``pivot``, with the list of those ``series``."""
+    with OutputFolder(wide.sparkSession, output_dir).publish() as draft:
+        records = draft.replace("pivot", pivot_all_series(wide))
+        return Pivot(records, draft.replace("series", find_columns(records)))
+
+
 def publish_dashboard(
     spark: SparkSession,
     data_dir: str,
@@ -87,7 +106,7 @@ def publish_dashboard(
     year: int | None = None,
     metric: Metric = TOTAL,
     scope: dashboard.Scope = dashboard.Scope(),
-    countries: Sequence[str] | None = None,
+    countries: Choice | None = None,
     economies_dir: str | None = None,
 ) -> DataFrame:
     """Publish one view as the ``dashboard``, with a folder for each section, and return it.

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from yearloom.operators.membership import Choice, keep_chosen
 from yearloom.operators.reshape import append_rows, append_tagged
 from yearloom.operators.sampling import stratified_sample
 from yearloom.plans.cases.returns import read_returns, yearly_totals
@@ -22,7 +23,7 @@ from yearloom.plans.emissions.metrics import METRICS, PER_CAPITA, TOTAL, Metric
 from yearloom.sources import tables
 from yearloom.sources.labels import load_labels
 from yearloom.sources.outputs import store_table
-from yearloom.sources.scratch import new_folder
+from yearloom.sources.scratch import new_folder, store
 
 # The choices that the reports make unless they are given others.
 FOCUS_REGIONS = Scope(regions=("Northreach", "Vestmerrow"))
@@ -87,6 +88,13 @@ def indicator_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
     return long_cells(of_metrics(tables.read_indicators(spark, data_dir)))
 
 
+def all_series_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a record per economy and year with every series found, and list its filled cells."""
+    wide = tables.read_indicators(spark, data_dir)
+    pivot = jobs.publish_pivot(wide, new_folder(spark, "series-pivot"))
+    return pivot.filled_cells().withColumnRenamed("code", "series")
+
+
 def filter_options(spark: SparkSession, data_dir: str, scope: Scope = FOCUS_REGIONS) -> DataFrame:
     """The dashboard's menus of regions, income groups and the countries left in the scope."""
     economies = IndicatorExtract.read(spark, data_dir).reporting_economies()
@@ -140,11 +148,30 @@ def country_leaderboard(
 def country_trends(
     spark: SparkSession,
     data_dir: str,
-    countries: Sequence[str] = COMPARED_COUNTRIES,
+    countries: Choice = COMPARED_COUNTRIES,
+    metric: Metric = TOTAL,
+) -> DataFrame:
+    """The whole histories of the chosen countries, however many they are."""
+    extract = _coded(spark, data_dir).narrowed_to(countries)
+    chosen = keep_chosen(extract.histories(), "country", countries)
+    return dashboard.measure(extract.unfold_years(chosen, ["iso3", "country"]), metric)
+
+
+def saved_country_trends(spark: SparkSession, data_dir: str, metric: Metric = TOTAL) -> DataFrame:
+    """The whole histories of all countries that any saved view names, each of them once."""
+    saved = tables.read_table(spark, data_dir, "emission_views")
+    names = store(saved.select(F.explode("countries")).distinct(), "saved-countries")
+    return country_trends(spark, data_dir, names, metric)
+
+
+def stored_country_trends(
+    spark: SparkSession,
+    data_dir: str,
+    countries: Choice = COMPARED_COUNTRIES,
     metric: Metric = TOTAL,
 ) -> DataFrame:
-    """The whole histories of the chosen countries."""
-    panel = _coded(spark, data_dir).narrowed_to(countries).panel()
+    """Store the panel clustered by name, and read the chosen countries' histories from it."""
+    panel = jobs.load_panel(spark, data_dir, new_folder(spark, "indicator-panel"), by_year=True)
     return dashboard.trends(panel, countries, metric)
 
 

@@ -284,3 +284,19 @@ WITH {LABELLED_ECONOMIES}
 SELECT 'complete' AS scenario, iso3 AS id, region, income_group FROM labelled
 UNION ALL
 SELECT 'income_missing', id, region_code, income_code FROM economies"""
+
+STORED_COUNTRY_TRENDS_SQL = COUNTRY_TRENDS_SQL
+
+SAVED_COUNTRY_TRENDS_SQL = f"""
+WITH {PANEL}
+SELECT iso3, country, year, co2_total AS value FROM panel
+WHERE country IN (SELECT unnest(countries) FROM emission_views)"""
+
+ALL_SERIES_PIVOT_SQL = """
+WITH means AS (
+    SELECT economy, name[3:]::INT AS year, series, avg(cell) AS value
+    FROM indicator_wide UNPIVOT (cell FOR name IN (COLUMNS(* EXCLUDE (economy, series))))
+    WHERE economy IS NOT NULL AND series IS NOT NULL AND NOT isnan(cell) GROUP BY ALL)
+SELECT economy, year, series, (dense_rank() OVER (ORDER BY series))::INT AS column_no,
+       (count(*) OVER (PARTITION BY economy, year))::INT AS n_filled, value
+FROM means"""

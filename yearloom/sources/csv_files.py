@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from yearloom.functions import csv
-from yearloom.functions.columns import column
+from yearloom.functions.arrays import unpack
+from yearloom.functions.columns import column, literal_array
 from yearloom.functions.numbers import as_whole
+from yearloom.functions.text import label, replace_literal
 from yearloom.operators.ordering import number_rows_per_group
+from yearloom.sources.csv_records import record_texts
 
 
 def read_csv(
@@ -31,10 +33,14 @@ def read_csv(
     spelling, so a stray 'NA' would turn a numeric column into text.
 
     ``rename`` maps the files' column names to those of the result and of ``schema``. With
-    ``multiline``, quoted fields may hold line breaks, at the price that files cannot be split.
+    ``multiline``, quoted fields may hold line breaks, at the price of storing the lines once.
     """
-    reader = spark.read.options(**csv.RFC_4180_OPTIONS, multiLine=multiline)
-    raw = reader.csv(path, header=True, enforceSchema=False, mode="FAILFAST")
+    if multiline:
+        fields = whole_records(read_records(spark, path, first_record(spark, path)))
+        raw = fields.select(*unpack("fields", *read_header(spark, path, multiline=True)))
+    else:
+        reader = spark.read.options(**csv.RFC_4180_OPTIONS)
+        raw = reader.csv(path, header=True, enforceSchema=False, mode="FAILFAST")
     raw = raw.toDF(*renamed(raw.columns, rename or {}))
     text = raw.select(*(csv.missing_to_null(column(n), missing).alias(n) for n in raw.columns))
     declared = StructType.fromDDL(schema) if schema else []
@@ -67,35 +73,46 @@ def read_header(spark: SparkSession, path: str, *, multiline: bool = False) -> l
     return reader.csv(path, header=True).columns
 
 
-def read_records(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
-    """The header that files share, and their records as file, fields and malformed_text.
+def first_record(spark: SparkSession, path: str) -> list[str]:
+    """The header of one of the files, as it is written; no names if the files are empty."""
+    reader = spark.read.options(**csv.RFC_4180_OPTIONS, multiLine=True)
+    return [name or "" for name in reader.csv(path).first() or ()]
+
+
+def read_records(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
+    """The records of files that all have this header, as file, fields and malformed_text.
 
     Fields are unquoted and otherwise as delivered: nothing at all is null, and ``""`` is empty
-    text. Only a record of another width than the header has a ``malformed_text``. A file with
-    another header is an error.
+    text. Only a record of another width than the header, or one whose last quote is never closed,
+    has a ``malformed_text``; a short one is filled up with nulls. Another header is an error.
 
-    Quoted fields may hold line breaks, so each file is streamed by one task. Where a file's lines
-    end in CRLF, Spark reads a quoted CRLF as a line feed.
+    Quoted fields may hold line breaks, and a large file is still read by many tasks.
     """
-    # Spark reads any field that equals its null value as null, quoted or not.
-    options = {**csv.RFC_4180_OPTIONS, "multiLine": True, "nullValue": uuid.uuid4().hex}
-    found = spark.read.options(**options).csv(path, header=True)
-    malformed = "_malformed_text"
-    records = spark.read.options(**options).csv(
-        path,
-        StructType([*found.schema, StructField(malformed, StringType())]),
-        header=True,
-        # A lone file has no header to differ from, and the check would refuse an unnamed column.
-        enforceSchema=len(found.inputFiles()) == 1,
-        columnNameOfCorruptRecord=malformed,
-    )
-    return found.columns, records.select(
-        F.input_file_name().alias("file"),
-        F.array(*map(column, found.columns)).alias("fields"),
-        F.col(malformed).alias("malformed_text"),
+    text, fields = F.col("text"), F.col("fields")
+
+    def plain(names: Column) -> Column:
+        return F.transform(names, lambda name: replace_literal(F.concat_ws("", name), "\r", ""))
+
+    fits = plain(csv.split_leniently(text)) == plain(literal_array(header, "string"))
+    problem = F.raise_error(label("the header differs from the others in ", F.col("file")))
+    is_data = F.when(~F.col("is_first"), True).when(fits, False).otherwise(problem)
+    records = record_texts(spark, path).where(is_data)
+    shortfall = len(header) - F.size(fields)
+    is_malformed = (shortfall != 0) | (text.contains('"') & csv.ends_inside_quotes(text))
+    return records.withColumn("fields", csv.split_leniently(text)).select(
+        "file",
+        F.concat(fields, F.array_repeat(F.lit(None).cast("string"), shortfall)).alias("fields"),
+        F.when(is_malformed, text).alias("malformed_text"),
     )
 
 
+def whole_records(records: DataFrame) -> DataFrame:
+    """Only the ``fields`` of :func:`read_records`. A malformed record fails whatever reads it."""
+    problem = F.raise_error(label("a record does not fit the header: ", F.col("malformed_text")))
+    fields = F.when(F.isnull("malformed_text"), F.col("fields")).otherwise(problem)
+    return records.select(fields.alias("fields"))
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Files as numbered lines: file_id (a hash of the path), line_no, received_at and line_text.
 
