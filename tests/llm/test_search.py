@@ -39,6 +39,17 @@ def test_the_search_stops_once_the_bound_cannot_beat_the_kth_score():
     assert lists.n_scored < len(vectors) / 8
 
 
+@pytest.mark.parametrize("largest, most_scored", [(1_000, 0.1), (1, 1.5)], ids=["spread", "tied"])
+def test_each_of_a_batch_of_sparse_queries_stops_on_its_own(largest, most_scored):
+    random, vectors = np.random.default_rng(0), np.zeros((20_000, 64), int)
+    places = random.integers(0, 64, (len(vectors), 3))
+    np.put_along_axis(vectors, places, random.integers(-largest, largest + 1, places.shape), 1)
+    lists, products = SortedLists(np.arange(len(vectors)), vectors), vectors[:128] @ vectors.T
+    found, _ = lists.search(np.full(128, -1), vectors[:128], 20)
+    assert np.array_equal(found, np.argsort(-products, axis=1, kind="stable")[:, :20])
+    assert lists.n_scored < most_scored * products.size
+
+
 def test_a_shard_that_cannot_beat_the_kth_so_far_is_left_at_once():
     vectors = np.random.default_rng(0).integers(-10, 11, (5_000, 8))
     lists = SortedLists(np.arange(len(vectors)), vectors)

@@ -32,6 +32,9 @@ WAVE_GROWTH = 8
 
 # Queries that walk down the lists together, so that scoring is a matrix product.
 _QUERIES_IN_STEP = 128
+# A product costs about this many times more on its own than within a matrix product.
+_LONE_PRODUCT_COST = 4
+_PRODUCTS_AT_ONCE = 1 << 14
 # Below every permitted score, yet safe to lower and to negate.
 _LOWEST = -(3 << 61)
 _NARROW_TYPES = {"tinyint": 1 << 7, "smallint": 1 << 15, "int": 1 << 31, "long": 1 << 63}
@@ -147,21 +150,30 @@ class SortedLists:
         finished once its kth score is above that. Being level is not enough, as an unmet vector
         might tie and have the smaller id. Scores below a query's ``least`` are not wanted, so it is
         also finished once the bound is below that.
+
+        Dense queries read the same lists, so each is scored against all that any of them has met.
+        Sparse ones are scored only against what they have met themselves, while that is cheaper.
         """
         size, width = self.vectors.shape
         rows = np.full((len(queries), k), -1)
         scores = np.full((len(queries), k), np.reshape(least, (-1, 1)) - 1)
         active, unmet, depth = np.arange(len(queries)), np.ones(size, bool), 0
+        are_sparse = _LONE_PRODUCT_COST * np.count_nonzero(queries) <= queries.size
+        scored = np.zeros((len(queries), size), bool) if are_sparse else None
         while len(active) and unmet.any():
             weights = queries[active]
             read = slice(depth, depth := min(size, 2 * depth + 1))
-            met = np.full(size, depth == size)
-            met[self.lists[:, ::-1][(weights > 0).any(axis=0), read]] = True
-            met[self.lists[(weights < 0).any(axis=0), read]] = True
-            new = np.flatnonzero(met & unmet)
-            unmet[new] = False
-            rows[active], scores[active] = self._with_rows(
-                rows[active], scores[active], query_ids[active], weights, new
+            n_met = np.count_nonzero(weights) * (read.stop - read.start)
+            if are_sparse and depth < size and _LONE_PRODUCT_COST * n_met < len(active) * size:
+                query, row, score = self._own_products(weights, read)
+            else:
+                query, row, score = self._all_products(weights, read, unmet, scores[active, -1:])
+            counts = self.ids[row] != query_ids[active[query]]
+            if are_sparse:
+                counts &= ~scored[active[query], row]
+                scored[active[query], row] = True
+            rows[active], scores[active] = _merged(
+                rows[active], scores[active], query[counts], row[counts], score[counts]
             )
             highest, lowest = (
                 self.vectors[self.lists[:, place], np.arange(width)]
@@ -171,21 +183,43 @@ class SortedLists:
             active = active[scores[active, -1] <= bound.astype(np.int64)]
         return rows, scores
 
-    def _with_rows(self, rows, scores, query_ids, weights, new):
-        """Score the ``new`` rows, and merge those that can place into each query's best."""
-        n_queries, k = rows.shape
+    def _own_products(self, weights: np.ndarray, read: slice):
+        """The query, row and score of each pair that these places of the query's lists give."""
+        size, places = len(self.ids), np.arange(read.start, read.stop)
+        query, dimension = (part[:, None] for part in np.nonzero(weights))
+        places = np.where(weights[query, dimension] > 0, size - 1 - places, places)
+        query, row = np.divmod(np.unique(query * size + self.lists[dimension, places]), size)
+        score = np.empty(len(row), np.int64)
+        for start in range(0, len(row), _PRODUCTS_AT_ONCE):
+            some = slice(start, start + _PRODUCTS_AT_ONCE)
+            score[some] = np.einsum("ij,ij->i", weights[query[some]], self.vectors[row[some]])
+        self.n_scored += len(row)
+        return query, row, score
+
+    def _all_products(self, weights: np.ndarray, read: slice, unmet: np.ndarray, kth: np.ndarray):
+        """The same for all rows that any query newly meets, as far as they reach its ``kth``."""
+        met = np.full(len(unmet), read.stop == len(unmet))
+        met[self.lists[:, ::-1][(weights > 0).any(axis=0), read]] = True
+        met[self.lists[(weights < 0).any(axis=0), read]] = True
+        new = np.flatnonzero(met & unmet)
+        unmet[new] = False
         products = weights @ self.vectors[new].T
         self.n_scored += products.size
-        query, place = np.nonzero(products >= scores[:, -1:].astype(products.dtype))
-        row, score = new[place], products[query, place].astype(np.int64)
-        places = (score > scores[query, -1]) | (row < rows[query, -1])
-        places &= self.ids[row] != query_ids[query]
-        query = np.concatenate([np.repeat(np.arange(n_queries), k), query[places]])
-        row = np.concatenate([rows.ravel(), row[places]])
-        score = np.concatenate([scores.ravel(), score[places]])
-        order = np.lexsort((row, -score, query))
-        best = order[np.searchsorted(query[order], np.arange(n_queries))[:, None] + np.arange(k)]
-        return row[best], score[best]
+        query, place = np.nonzero(products >= kth.astype(products.dtype))
+        return query, new[place], products[query, place].astype(np.int64)
+
+
+def _merged(rows, scores, query, row, score):
+    """Each query's best ``rows`` and ``scores``, once the given further pairs have had a chance."""
+    n_queries, k = rows.shape
+    kth = scores[query, -1]
+    places = (score > kth) | ((score == kth) & (row < rows[query, -1]))
+    query = np.concatenate([np.repeat(np.arange(n_queries), k), query[places]])
+    row = np.concatenate([rows.ravel(), row[places]])
+    score = np.concatenate([scores.ravel(), score[places]])
+    order = np.lexsort((row, -score, query))
+    best = order[np.searchsorted(query[order], np.arange(n_queries))[:, None] + np.arange(k)]
+    return row[best], score[best]
 
 
 def _search_cell(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
