@@ -3,6 +3,8 @@
 import base64
 import hashlib
 import json
+import random
+import tracemalloc
 import zlib
 from itertools import accumulate, pairwise
 from pathlib import Path
@@ -88,6 +90,18 @@ def test_merging_follows_any_order_of_ranks(tokens, text):
     assert encoded(text, bpe.Vocabulary(ranks)) == library_encoding(ranks).encode_ordinary(text)
 
 
+@pytest.mark.parametrize("letters", ["a", "ab", "etaoinshrd", "é語"])
+def test_a_long_unbroken_run_is_merged_in_little_memory(library, vocabulary, letters):
+    text = "".join(random.Random(0).choices(letters, k=30_000))
+    assert encoded(text, vocabulary) == library.encode_ordinary(text)
+    pieces = np.array([text.encode()], object)
+    tracemalloc.start()
+    vocabulary.merge(pieces)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 50 * len(pieces[0])
+
+
 def test_a_full_cache_starts_afresh_without_changing_ids(library, vocabulary):
     cache = PieceCache(vocabulary.merge, max_pieces=30)
     for seed in range(6):

@@ -7,7 +7,9 @@ distinct piece once, and looks up the rest.
 from __future__ import annotations
 
 import base64
+import hashlib
 import heapq
+from array import array
 from collections.abc import Mapping
 from itertools import repeat
 from pathlib import Path
@@ -37,6 +39,8 @@ from yearloom.llm.words import PieceCache
 SHORT_PIECE_BYTES = 64
 
 _NO_MERGE = (1 << 31) - 1
+# The pairs of a long piece wait for their turn in blocks of this many bytes.
+_BLOCK = 32
 
 
 class Vocabulary:
@@ -67,6 +71,10 @@ class Vocabulary:
         entries = (line.split() for line in Path(path).read_bytes().splitlines() if line.strip())
         return cls({base64.b64decode(token): int(rank) for token, rank in entries})
 
+    def digest(self) -> str:
+        """A checksum that changes with any token or rank."""
+        return hashlib.sha256(self.token_bounds.tobytes() + self.token_bytes.tobytes()).hexdigest()
+
     def merge(self, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids and bounds of pieces: the leftmost pair of lowest rank is merged, repeatedly.
 
@@ -79,7 +87,7 @@ class Vocabulary:
         found += self._merge_short(pieces, np.flatnonzero((own_ids < 0) & ~is_long))
         for index in np.flatnonzero((own_ids < 0) & is_long):
             ids = self._merge_long(pieces[index])
-            found.append((np.full(len(ids), index), np.array(ids)))
+            found.append((np.full(len(ids), index), ids))
         owner, ids = map(np.concatenate, zip(*found))
         lengths = np.bincount(owner, minlength=len(pieces))
         return ids[np.argsort(owner, kind="stable")], bounds_of(lengths)
@@ -110,27 +118,44 @@ class Vocabulary:
             ids, ranks = ids[~goes], ranks[~goes]
             active, lengths = active[~done], lengths[~done] - 1
 
-    def _merge_long(self, piece: bytes) -> list[int]:
-        """Merge one piece with a heap of its pairs, in time near its length."""
-        size = len(piece)
-        end_of, start_before = list(range(1, size + 1)), list(range(-1, size))
-        pending: list[tuple[int, int, int, int]] = []
-
-        def offer(start: int) -> None:
-            if start >= 0 and (middle := end_of[start]) < size:
-                rank = self.ranks.get(piece[start : end_of[middle]])
-                if rank is not None:
-                    heapq.heappush(pending, (rank, start, middle, end_of[middle]))
+    def _merge_long(self, piece: bytes) -> np.ndarray:
+        """Merge one piece in time near its length, and with about 14 bytes for each of its own.
 
-        for start in range(size):
-            offer(start)
+        Its tokens are linked in arrays of 32-bit integers, where each has the rank of merging it
+        with the next. A heap holds only the lowest of those ranks in each block.
+        """
+        size, rank_of = len(piece), self.ranks.get
+        end_of, start_before = array("i", range(1, size + 2)), array("i", range(-1, size))
+
+        def pair_rank(start: int) -> int:
+            end = end_of[end_of[start]]
+            return rank_of(piece[start:end], _NO_MERGE) if end <= size else _NO_MERGE
+
+        def offer(block: int) -> None:
+            rank = min(ranks[block * _BLOCK : (block + 1) * _BLOCK])
+            if rank != offered[block]:
+                offered[block] = rank
+                if rank != _NO_MERGE:
+                    heapq.heappush(pending, rank << 32 | block)
+
+        ranks, pending = array("i", map(pair_rank, range(size))), []
+        offered = array("i", [_NO_MERGE]) * -(-size // _BLOCK)
+        for block in range(len(offered)):
+            offer(block)
         while pending:
-            _, start, middle, end = heapq.heappop(pending)
-            if end_of[start] == middle and end_of[middle] == end:
-                end_of[start], end_of[middle], start_before[end] = end, 0, start
-                offer(start_before[start])
-                offer(start)
-        return [self.ranks[piece[start:end]] for start, end in enumerate(end_of) if end]
+            rank, block = divmod(heapq.heappop(pending), 1 << 32)
+            if offered[block] != rank:
+                continue
+            start = ranks.index(rank, block * _BLOCK)
+            before, middle = max(start_before[start], 0), end_of[start]
+            end = end_of[middle]
+            end_of[start], end_of[middle], start_before[end] = end, 0, start
+            ranks[before], ranks[start] = pair_rank(before), pair_rank(start)
+            ranks[middle] = offered[block] = _NO_MERGE
+            for touched in {before // _BLOCK, block, middle // _BLOCK}:
+                offer(touched)
+        tokens = (piece[start:end] for start, end in zip(range(size), end_of) if end)
+        return np.fromiter(map(rank_of, tokens), np.int64)
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
         """The bytes that each part of ``ids`` stands for."""
@@ -142,13 +167,18 @@ class Vocabulary:
 
 
 def encode(
-    docs: DataFrame, vocabulary: Vocabulary, *, verify: bool = False, as_bytes: bool = False
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    *,
+    offsets: bool = True,
+    verify: bool = False,
+    as_bytes: bool = False,
 ) -> DataFrame:
     """Add each text's token ``ids``, and the ``offsets`` at which they begin in its UTF-8 bytes.
 
     There are no special tokens: text that looks like one is ordinary text. A null or empty text
-    has no ids. With ``verify``, the same task decodes the ids again, and adds whether that gives
-    the text back as ``round_trips``.
+    has no ids. The offsets can be left out. With ``verify``, the same task decodes the ids again,
+    and adds whether that gives the text back as ``round_trips``.
 
     With ``as_bytes``, the ids are packed as little-endian unsigned 32-bit integers, and the bytes
     ``decoded`` from them are added. A later :func:`decode` would cost a second Python worker.
@@ -162,12 +192,11 @@ def encode(
             pieces, pieces_by_text = pretokenizer.split(texts)
             ids, ids_by_piece = cache.encode(pieces)
             bounds = ids_by_piece[pieces_by_text]
-            places = bounds_of(vocabulary.token_lengths[ids])
-            offsets = places[:-1] - np.repeat(places[bounds[:-1]], np.diff(bounds))
-            fields = {
-                "ids": pack_uint32(ids, bounds) if as_bytes else pack_lists(ids, bounds),
-                "offsets": pack_lists(offsets.astype(np.int32), bounds),
-            }
+            fields = {"ids": pack_uint32(ids, bounds) if as_bytes else pack_lists(ids, bounds)}
+            if offsets:
+                places = bounds_of(vocabulary.token_lengths[ids])
+                in_text = places[:-1] - np.repeat(places[bounds[:-1]], np.diff(bounds))
+                fields["offsets"] = pack_lists(in_text.astype(np.int32), bounds)
             if as_bytes:
                 fields["decoded"] = vocabulary.decode(ids, bounds)
             if verify:
@@ -176,7 +205,8 @@ def encode(
 
         return encode_texts
 
-    schema = f"ids {'binary' if as_bytes else 'array<int>'}, offsets array<int>"
+    schema = f"ids {'binary' if as_bytes else 'array<int>'}"
+    schema += ", offsets array<int>" if offsets else ""
     schema += (", decoded binary" if as_bytes else "") + (", round_trips boolean" if verify else "")
     return with_fields(docs, text_function(start, schema)(F.col("text")))
 
