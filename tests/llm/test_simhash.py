@@ -77,6 +77,12 @@ def test_the_parts_of_a_crowded_segment_are_not_all_compared(table):
     assert candidate_lists(distinct, 3, list_length=16).count() < 0.3 * n_parts**2 / 2
 
 
+def test_a_crowded_value_costs_few_comparisons_for_each_of_its_fingerprints(spark):
+    distinct = spark.range(100_000).selectExpr("shiftleft(xxhash64(id), 32) + 7 AS fingerprint")
+    lists = candidate_lists(distinct.distinct(), 3, list_length=1_024)
+    assert lists.selectExpr("sum(size(left) * size(right))").first()[0] < 40 * 100_000
+
+
 def test_components_of_a_shuffled_path_and_a_hub(table):
     path = random.Random(0).sample(range(-20, 20), 40)
     links = [*zip(path, path[1:]), *((500, leaf) for leaf in range(100, 400)), (7000, 7000)]

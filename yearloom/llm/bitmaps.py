@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from yearloom.llm.corpus import let, lines_of
+from yearloom.functions.columns import let
+from yearloom.llm.corpus import lines_of
 
 
 def keep_runs(dropped: Column) -> Column:

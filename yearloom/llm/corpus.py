@@ -19,6 +19,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 # A row is known by its id and a hash of its content, as ids alone may be null or repeated.
 ROW_KEY = ("doc_id", "row_hash")
 
+_ROW_NUMBER = "corpus_row"
+
 
 def whole_text() -> Column:
     """A document's text; empty if it is null."""
@@ -40,9 +42,25 @@ def row_hash(*context: Column) -> Column:
     return F.xxhash64(whole_text(), *context).alias("row_hash")
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, even where ``body`` uses it per element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+def with_row_numbers(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Add a marked column that gives each row a number of its own, and return its name too.
+
+    Store the result at once, bucketed by that column. Notes then carry the number and are sent to
+    their documents, which stay where they are. Null and repeated ids spread like any others.
+    """
+    name = unused_name(docs, _ROW_NUMBER)
+    number = F.monotonically_increasing_id().alias(name, metadata={_ROW_NUMBER: True})
+    return docs.select("*", number), name
+
+
+def row_numbers(rows: DataFrame) -> list[str]:
+    """The name of the column of :func:`with_row_numbers`, if the table has one."""
+    return [field.name for field in rows.schema if _ROW_NUMBER in field.metadata][:1]
+
+
+def row_key(rows: DataFrame) -> list[str]:
+    """``ROW_KEY``, followed by the row's number if the table has one."""
+    return [*ROW_KEY, *row_numbers(rows)]
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
@@ -62,17 +80,20 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 def join_notes(docs: DataFrame, notes: DataFrame, *context: Column) -> tuple[DataFrame, str]:
-    """Attach to each document its row of ``notes``, which is unique by ``ROW_KEY``, or null.
+    """Attach to each document its row of ``notes``, which is unique by :func:`row_key`, or null.
 
     The row becomes a struct column whose name is returned too. Notes grow with the corpus and are
     far larger in memory than in their files, so they are never broadcast. They are small beside
-    their texts, though, so a hash join spares sorting those.
+    their texts, though, so a hash join spares sorting those. Texts that are bucketed by their row
+    numbers are not even shuffled.
     """
     name = unused_name(docs, "note")
     note = F.col(name)
     same_row = column("doc_id").eqNullSafe(note["doc_id"]) & (
         row_hash(*context) == note["row_hash"]
     )
+    for number in row_numbers(notes):
+        same_row = column(number) == note[number]
     packed = notes.select(F.struct("*").alias(name)).hint("shuffle_hash")
     return docs.join(packed, same_row, "left"), name
 

@@ -1,19 +1,20 @@
 """Dropping lines that many documents share, from all of those documents but one.
 
 Only hashes are sorted, and only bitmaps come back, so deciding moves no text. Applying the bitmaps
-shuffles each text once, unsorted, to meet its own. Everything here is built from Spark's own
-functions.
+shuffles each text once, unsorted, to meet its own, unless the texts are bucketed by their row
+numbers. Everything here is built from Spark's own functions.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearloom.llm.bitmaps import keep_runs, kept_text
-from yearloom.llm.corpus import ROW_KEY, join_notes, lines_of, row_hash, whole_text
+from yearloom.llm.corpus import join_notes, lines_of, row_hash, row_key, row_numbers, whole_text
 from yearloom.llm.words import WHITESPACE
 from yearloom.operators.partitioning import task_share
 from yearloom.sources.scratch import store
@@ -33,15 +34,19 @@ def drop_repeated_lines(
     lines_per_task: int = LINES_PER_TASK,
     *,
     counts: bool = True,
+    rejects: Callable[[Column, Column], Column] | None = None,
 ) -> DataFrame:
     """Shorten ``text`` by the lines that :func:`keep_bitmaps` drops.
 
-    With ``counts``, adds ``n_lines`` before dropping and ``n_dropped``. Every row stays. A null or
-    empty text has one line and is left as it is; a text that loses all its lines becomes empty.
+    With ``counts``, adds ``n_lines`` before dropping and ``n_dropped``. A null or empty text has
+    one line and is left as it is; a text that loses all its lines becomes empty. Every row stays,
+    but for those that lose lines and whose texts before and after that ``rejects`` is true of.
     """
     bitmaps = store(keep_bitmaps(docs, min_chars, min_documents, lines_per_task), "keep-bitmaps")
     joined, name = join_notes(docs, bitmaps)
     changes = {"text": kept_text(F.col("text"), F.col(name)["keep_runs"])}
+    if rejects:
+        joined = joined.where(F.isnull(name) | ~rejects(whole_text(), changes["text"]))
     if counts:
         changes["n_lines"] = F.size(lines_of(whole_text())).cast("long")
         changes["n_dropped"] = F.coalesce(F.col(name)["n_dropped"], F.lit(0)).cast("long")
@@ -71,10 +76,10 @@ def keep_bitmaps(
     )
     dropped = judged.where(f"n_documents >= {min_documents} AND NOT doc_id <=> first_document")
     return (
-        dropped.groupBy(*ROW_KEY)
+        dropped.groupBy(*row_key(docs))
         .agg(F.collect_set("position").alias("dropped"))
         .select(
-            *ROW_KEY,
+            *row_key(docs),
             keep_runs(F.col("dropped")).alias("keep_runs"),
             F.size("dropped").alias("n_dropped"),
         )
@@ -83,13 +88,14 @@ def keep_bitmaps(
 
 def _keyed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
     """The hash, document and position of every line that is long enough."""
-    lines = docs.select("doc_id", row_hash(), lines_of(whole_text()).alias("lines")).select(
-        *ROW_KEY, F.posexplode("lines").alias("position", "line")
+    key, split = row_key(docs), lines_of(whole_text()).alias("lines")
+    lines = docs.select("doc_id", row_hash(), *row_numbers(docs), split).select(
+        *key, F.posexplode("lines").alias("position", "line")
     )
     stripped = F.btrim("line", F.lit(WHITESPACE))
     keyed = lines.where(F.length(stripped) >= min_chars).withColumn("key", _lower_ascii(stripped))
     hashes = F.xxhash64("key"), F.xxhash64(F.lit("second"), "key")
-    return keyed.select(*(h.alias(name) for h, name in zip(hashes, _KEY)), *ROW_KEY, "position")
+    return keyed.select(*(h.alias(name) for h, name in zip(hashes, _KEY)), *key, "position")
 
 
 def _lower_ascii(text: Column) -> Column:

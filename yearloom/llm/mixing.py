@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearloom.functions.columns import column, literal_array
-from yearloom.llm.corpus import WORD, named_struct, unused_name, whole_text
+from yearloom.llm.corpus import WORD, named_struct, whole_text
 from yearloom.operators.joins import MAX_BROADCAST_ROWS, salted_join
 from yearloom.operators.ordering import number_rows
 from yearloom.sources.scratch import store
@@ -104,11 +104,12 @@ class Mix:
 
     def apply(self, docs: DataFrame, source: str = "source") -> DataFrame:
         """The documents that the mix was fitted to, each as often as it is taken."""
-        row = F.struct("*").alias("row")
-        decided = self.decide(docs.select(row, F.inline(F.array(_measures(source)))))
-        name = unused_name(docs, "copy")
-        copy = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))).alias(name)
-        return decided.select("row.*", copy).drop(name)
+        # Renaming avoids clashes and, unlike a struct, lets Spark see that buckets are kept.
+        own = [f"own_{place}" for place in range(len(docs.columns))]
+        renamed = (column(name).alias(alias) for name, alias in zip(docs.columns, own))
+        decided = self.decide(docs.select(*renamed, F.inline(F.array(_measures(source)))))
+        copy = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
+        return decided.select(*own, copy).select(*own).toDF(*docs.columns)
 
 
 def fit_mix(measured: DataFrame, targets: DataFrame, max_copies: int) -> Mix:

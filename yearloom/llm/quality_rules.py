@@ -11,15 +11,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from yearloom.functions.columns import column
+from yearloom.functions.columns import column, let
 from yearloom.llm.bitmaps import keep_runs, kept_text
 from yearloom.llm.corpus import (
     ROW_KEY,
+    WORD,
     join_notes,
-    let,
     lines_of,
     named_struct,
     row_hash,
+    row_key,
+    row_numbers,
     whole_text,
     words_of,
 )
@@ -54,14 +56,22 @@ class QualityRules:
     max_line_share: float = 0.01
     min_remaining_share: float = 0.25
 
+    def is_too_few(self, n_left: Column, n_words: Column) -> Column:
+        """Whether so few words left of so many make a document depleted."""
+        return n_left < F.greatest(F.lit(self.min_words), self.min_remaining_share * n_words)
+
+    def depletes(self, before: Column, after: Column) -> Column:
+        """Whether shortening a text in this way leaves it depleted."""
+        return self.is_too_few(*(F.regexp_count(text, F.lit(WORD)) for text in (after, before)))
+
 
 def apply_quality_rules(
     docs: DataFrame, host: str = "source", rules: QualityRules = QualityRules()
 ) -> DataFrame:
     """The rows that :func:`assess_quality` keeps, with the boilerplate taken out of ``text``."""
     verdicts = assess_quality(docs, host, rules).where("NOT kept OR keep_runs IS NOT NULL")
-    notes = store(verdicts.select(*ROW_KEY, "kept", "keep_runs").distinct(), "quality-verdicts")
-    joined, name = join_notes(docs, notes, column(host))
+    notes = verdicts.select(*row_key(docs), "kept", "keep_runs").distinct()
+    joined, name = join_notes(docs, store(notes, "quality-verdicts"), column(host))
     kept = joined.where(F.coalesce(F.col(name)["kept"], F.lit(True)))
     return kept.withColumn("text", kept_text(F.col("text"), F.col(name)["keep_runs"])).drop(name)
 
@@ -86,8 +96,7 @@ def assess_quality(
     base_failed = (n_words < rules.min_words) | (
         100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
     )
-    needed = F.greatest(F.lit(rules.min_words), rules.min_remaining_share * n_words)
-    depleted = (removed > 0) & (n_words - removed < needed)
+    depleted = (removed > 0) & rules.is_too_few(n_words - removed, n_words)
     return joined.select(
         "doc_id",
         *MEASURES,
@@ -98,6 +107,7 @@ def assess_quality(
         removed.alias("n_boilerplate_words"),
         "keep_runs",
         "row_hash",
+        *row_numbers(docs),
     )
 
 
@@ -126,6 +136,7 @@ def _profiles(docs: DataFrame, host: Column, repeat_window: int) -> DataFrame:
     return docs.select(
         "doc_id",
         row_hash(host),
+        *row_numbers(docs),
         F.xxhash64(host).alias("host_hash"),
         F.inline(F.array(let(lines_of(text), of_lines))),
     )

@@ -5,8 +5,9 @@ segments. So the distinct fingerprints are listed by the value of each segment,
 indexed under its variants with one bit made a wildcard, and an equality join of the variants finds
 the lists whose members must be compared in full. No link is missed, and none is assumed.
 
-Copies cost nothing beyond their first fingerprint, and a variant matches at most one other. A
-crowded list is sorted and cut into parts of bounded length, and two parts are compared only if the
+Copies cost nothing beyond their first fingerprint, and a variant matches at most one other. Where
+very many fingerprints share a value, their other bits are cut into segments again. A list that is
+still long is sorted and cut into parts of bounded length, and two parts are compared only if the
 bits that all their members share leave room for a link. A task emits a spanning forest, not pairs.
 """
 
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from yearloom.functions.columns import literal_array
 from yearloom.llm.arrays import chunks, owners, pack_lists, ranges, unpack_lists
 from yearloom.llm.components import connected_components, star_forest
-from yearloom.llm.corpus import ROW_KEY, join_notes, row_hash, text_function
+from yearloom.llm.corpus import join_notes, row_hash, row_key, row_numbers, text_function
 from yearloom.llm.words import Words
 from yearloom.operators.joins import salted_join, with_group_figure
 from yearloom.operators.ranking import first_rows_per_group
@@ -35,6 +36,7 @@ SEED = 42
 LIST_LENGTH = 1_024
 
 _COMPARISONS_AT_ONCE = 1 << 20
+_VALUE = ["segment", "value"]
 
 
 def drop_near_duplicates(
@@ -45,7 +47,7 @@ def drop_near_duplicates(
     If the representative's id and text are repeated in several rows, one of those stays.
     """
     classes = near_duplicate_classes(docs, shingle_words, max_distance)
-    counted = classes.groupBy(*ROW_KEY, "is_representative").count()
+    counted = classes.groupBy(*row_key(docs), "is_representative").count()
     notes = store(counted.where("NOT is_representative OR count > 1"), "near-duplicates")
     joined, name = join_notes(docs, notes)
     kept = joined.where(F.isnull(name)).drop(name)
@@ -68,11 +70,10 @@ def near_duplicate_classes(
     null ids come last, and equal ones are ordered by a hash of the text. Texts without words have
     the fingerprint 0 and are linked like any other. Other columns are ignored.
     """
-    marked = docs.select(
-        "doc_id", row_hash(), fingerprint(F.col("text"), shingle_words).alias("fingerprint")
-    )
+    bits = fingerprint(F.col("text"), shingle_words).alias("fingerprint")
+    marked = docs.select("doc_id", row_hash(), *row_numbers(docs), bits)
     rows = store(marked, "fingerprints").withColumn(
-        "row", F.struct(F.isnull("doc_id").alias("is_unnamed"), *ROW_KEY)
+        "row", F.struct(F.isnull("doc_id").alias("is_unnamed"), *row_key(docs))
     )
     distinct = store(rows.groupBy("fingerprint").agg(F.min("row").alias("row")), "fingerprints")
     roots = connected_components(fingerprint_links(distinct, max_distance))
@@ -86,6 +87,7 @@ def near_duplicate_classes(
         F.col("first.doc_id").alias("component_id"),
         (F.col("first") == F.col("row")).alias("is_representative"),
         "row_hash",
+        *row_numbers(docs),
     )
 
 
@@ -133,7 +135,16 @@ def candidate_lists(distinct: DataFrame, max_distance: int, list_length: int) ->
     if not 0 <= max_distance < 64:
         raise ValueError("max_distance must be from 0 to 63")
     segments = _segments(max_distance)
-    lists = store(_segment_lists(distinct, segments, list_length), "segment-lists")
+    n_segments = max_distance // 2 + 1
+    whole = distinct.selectExpr("fingerprint", "0 AS first", "0L AS shared")
+    lists = _segment_lists(whole, segments, n_segments, list_length)
+    sizes = lists.groupBy(*_VALUE).agg(F.sum(F.size("list")).alias("crowd"))
+    crowded = store(sizes.where(F.col("crowd") > list_length), "crowded-values")
+    if not crowded.isEmpty():
+        crowds = _crowds(lists, crowded, segments, n_segments)
+        others = salted_join(lists, crowded, _VALUE, "list[0]", "left").where("crowd IS NULL")
+        recut = _segment_lists(crowds, segments, n_segments, list_length)
+        lists = others.drop("crowd").union(recut)
     left, right = (
         lists.toDF("segment", f"{side}_value", f"{side}_varying", side)
         for side in ("left", "right")
@@ -150,28 +161,59 @@ def candidate_lists(distinct: DataFrame, max_distance: int, list_length: int) ->
 
 
 def _segments(max_distance: int) -> Column:
-    """A constant array with the ``mask`` and the ``bits`` of each segment."""
+    """A constant array with the ``mask`` and the ``bits`` of each segment.
+
+    Those of the whole fingerprint come first, and then for each of them those of all other bits.
+    """
     count = max_distance // 2 + 1
+
+    def cut(bits: list[int]) -> list[list[int]]:
+        return [bits[a:b] for a, b in pairwise(len(bits) * i // count for i in range(count + 1))]
+
+    whole = cut(list(range(64)))
+    further = [part for own in whole for part in cut([bit for bit in range(64) if bit not in own])]
     segments = [
-        {"mask": _signed((1 << stop) - (1 << start)), "bits": list(range(start, stop))}
-        for start, stop in pairwise(64 * cut // count for cut in range(count + 1))
+        {"mask": _signed(sum(1 << bit for bit in bits)), "bits": bits} for bits in whole + further
     ]
     return literal_array(segments, "struct<mask: long, bits: array<int>>")
 
 
+def _crowds(lists: DataFrame, crowded: DataFrame, segments: Column, n_segments: int) -> DataFrame:
+    """The fingerprints at or one bit from each crowded value, which becomes their ``shared`` one.
+
+    A close pair among them also differs by at most one bit in some segment of the other bits. Of
+    two crowded values one bit apart, only the smaller takes in the other's fingerprints.
+    """
+    bits = F.get(segments, "segment")["bits"].alias("bits")
+    near = crowded.select("segment", F.col("value").alias("shared"), bits).selectExpr(
+        "segment",
+        "shared",
+        "explode(array_append(transform(bits, bit -> shared ^ shiftleft(1L, bit)), shared)) value",
+    )
+    near = near.join(crowded, _VALUE, "left").where("crowd IS NULL OR shared <= value")
+    return salted_join(lists, near, _VALUE, "list[0]").selectExpr(
+        "explode(list) AS fingerprint", f"(segment + 1) * {n_segments} AS first", "shared"
+    )
+
+
 def _signed(bits: int) -> int:
     return bits - (1 << 64) if bits >> 63 else bits
 
 
-def _segment_lists(distinct: DataFrame, segments: Column, list_length: int) -> DataFrame:
-    """The fingerprints by ``segment`` and ``value``, in lists of at most ``list_length``.
+def _segment_lists(
+    members: DataFrame, segments: Column, n_segments: int, list_length: int
+) -> DataFrame:
+    """Store fingerprints by ``segment`` and ``value``, in lists of at most ``list_length``.
 
-    Each comes with the bits ``varying`` in it. The ranges are cut by fingerprint too, so a crowded
-    value is spread over tasks.
+    A fingerprint is listed under the segments from its ``first`` on, and its ``shared`` bits are
+    part of each value. A list comes with the bits ``varying`` in it. The ranges are cut by
+    fingerprint too, so a crowded value is spread over tasks.
     """
-    entries = distinct.select(
-        "fingerprint", F.posexplode(segments["mask"]).alias("segment", "mask")
-    ).selectExpr("segment", "fingerprint & mask AS value", "fingerprint")
+    own = F.expr(f"explode(sequence(first, first + {n_segments - 1})) AS segment")
+    value = F.col("fingerprint").bitwiseAND(F.get(segments["mask"], "segment"))
+    entries = members.select("*", own).select(
+        "segment", value.bitwiseOR(F.col("shared")).alias("value"), "fingerprint"
+    )
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -186,7 +228,8 @@ def _segment_lists(distinct: DataFrame, segments: Column, list_length: int) -> D
             )
 
     in_order = entries.repartitionByRange(*entries.columns).sortWithinPartitions(*entries.columns)
-    return in_order.mapInArrow(gather, "segment int, value long, varying long, list array<long>")
+    lists = in_order.mapInArrow(gather, "segment int, value long, varying long, list array<long>")
+    return store(lists, "segment-lists")
 
 
 def _cut_long_lists(members: np.ndarray, opens: np.ndarray, list_length: int) -> np.ndarray:
