@@ -4,40 +4,57 @@ Each stage takes a session, all that the stage before it kept, and the data fold
 written as Parquet and read again, so no stage depends on the executors of an earlier one. All but
 the last return the columns that they were given, with ``n_chars`` kept true where texts change.
 
+A stage works on any table. A whole run first deals the documents into buckets, which every stage
+keeps: that is the only shuffle of the texts, as each stage's decisions are then sent to them.
+
 Null and empty texts, having too few words, go in the first stage, and repeated rows in the third.
-Nulls elsewhere and extra columns pass through. An empty table stays empty.
+Nulls elsewhere and extra columns pass through, except that the last stage replaces any ``ids``,
+``n_tokens`` and ``round_trips``. An empty table stays empty.
 """
 
 from __future__ import annotations
 
 import argparse
+import hashlib
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearloom.llm import bpe, mixing, queries
+from yearloom.llm.corpus import row_numbers, with_row_numbers
 from yearloom.llm.line_dedup import drop_repeated_lines
-from yearloom.llm.quality_rules import apply_quality_rules
+from yearloom.llm.quality_rules import QualityRules, apply_quality_rules
 from yearloom.llm.simhash import drop_near_duplicates
 from yearloom.session import start_session
+from yearloom.sources.layouts import Buckets, buckets_of, read_bucketed
 from yearloom.sources.outputs import Edition, OutputFolder
-from yearloom.sources.scratch import store
+from yearloom.sources.scratch import Workspace, store
 from yearloom.sources.tables import fingerprint
 
+RULES = QualityRules()
+SHARED_LINES = {"min_chars": 40, "min_documents": 5}
+NEAR_DUPLICATES = {"shingle_words": 3, "max_distance": 3}
+
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove each source's boilerplate, and the short, repetitive and depleted documents."""
-    return _recounted(apply_quality_rules(docs, host="source"))
+    return _recounted(apply_quality_rules(docs, "source", RULES))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each long line that five documents share in only one of them. No document goes."""
-    return _recounted(drop_repeated_lines(docs, min_chars=40, min_documents=5, counts=False))
+    """Leave each long line that five documents share in only one of them.
+
+    A document that this depletes goes, by the same rule as in the first stage, so that no fragment
+    or empty text reaches the mix.
+    """
+    shortened = drop_repeated_lines(docs, **SHARED_LINES, counts=False, rejects=RULES.depletes)
+    return _recounted(shortened)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
-    return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
+    return drop_near_duplicates(docs, **NEAR_DUPLICATES)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,8 +64,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its ``ids``, with their count and whether they decode to the text."""
-    encoded = bpe.encode(docs, queries.production_vocabulary(), verify=True)
-    return encoded.withColumn("n_tokens", F.size("ids").cast("long")).drop("text", "offsets")
+    encoded = bpe.encode(docs, queries.production_vocabulary(), offsets=False, verify=True)
+    counted = encoded.withColumn("n_tokens", F.size("ids").cast("long"))
+    return counted.drop("text", *row_numbers(docs))
 
 
 STAGES = [
@@ -61,32 +79,65 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a data folder, and return the last one's result."""
-    docs = queries.read(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+    """Apply all stages to the ``documents`` of a data folder, and return the last one's result.
+
+    Once a stage's result is stored, its input and its intermediate tables are removed.
+    """
+    with Workspace(spark) as workspace:
+        docs, buckets = _bucketed_documents(spark, sf_dir)
+        for name, stage in STAGES:
+            result = stage(spark, docs, sf_dir)
+            docs = store(result, name, buckets if row_numbers(result) else None)
+            workspace.keep_only(docs)
     return docs
 
 
 def publish(spark: SparkSession, data_dir: str, output_dir: str) -> Edition:
     """Like :func:`run`, but publish each stage's result as a table of the stage's name.
 
-    The note ``rows`` has the row count of each stage that is done. A rerun on the same files goes
-    on after the last of those, so a stop costs one stage at most, and one on other files starts
-    over. After a change of settings or vocabulary, use a new output folder.
+    All but the last have the row numbers that they are bucketed by. The note ``rows`` has the row
+    count of each stage that is done. A rerun goes on with the first stage that is not, or whose
+    input files, settings or vocabulary have changed, so a stop costs one stage at most.
     """
-    output, inputs = OutputFolder(spark, output_dir), fingerprint(spark, data_dir, ["documents"])
-    edition, docs = output.current(), queries.read(spark, data_dir)
-    done = edition.notes["rows"] if edition.notes.get("documents") == inputs else {}
-    for name, stage in STAGES:
-        if name not in done:
-            with output.publish(documents=inputs) as edition:
-                done[name] = edition.replace(name, stage(spark, docs, data_dir)).count()
-                edition.notes["rows"] = done
-        docs = edition.read(name)
+    output = OutputFolder(spark, output_dir)
+    edition, previous, keys, counts = output.current(), None, {}, {}
+    for (name, stage), key in zip(STAGES, _resume_keys(spark, data_dir)):
+        keys[name] = key
+        if edition.notes.get("keys", {}).get(name) != key:
+            with Workspace(spark), output.publish(keys=dict(keys)) as edition:
+                if previous:
+                    docs, buckets = read_bucketed(spark, previous), buckets_of(spark, previous)
+                else:
+                    docs, buckets = _bucketed_documents(spark, data_dir)
+                result = stage(spark, docs, data_dir)
+                layout = buckets if row_numbers(result) else None
+                kept = edition.replace(name, result, layout=layout)
+                edition.notes["rows"] = {**counts, name: kept.count()}
+        previous, counts[name] = edition.path(name), edition.notes["rows"][name]
     return edition
 
 
+def _bucketed_documents(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Buckets]:
+    numbered, number = with_row_numbers(queries.read(spark, data_dir))
+    buckets = Buckets.fitting(numbered, number)
+    return store(numbered, "documents", buckets), buckets
+
+
+def _resume_keys(spark: SparkSession, data_dir: str) -> Iterator[str]:
+    """For each stage, a digest of the input files and of all settings up to its own."""
+    settings = {
+        filter_by_quality: RULES,
+        deduplicate_lines: SHARED_LINES,
+        deduplicate_documents: NEAR_DUPLICATES,
+        mix_sources: (queries.SOURCE_WEIGHTS, queries.EPOCHS, queries.MAX_COPIES),
+        tokenize: queries.production_vocabulary().digest(),
+    }
+    digest = hashlib.sha256(fingerprint(spark, data_dir, ["documents"]).encode())
+    for name, stage in STAGES:
+        digest.update(repr((name, settings.get(stage))).encode())
+        yield digest.hexdigest()
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
