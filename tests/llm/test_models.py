@@ -48,7 +48,11 @@ def mislabelled_dir(spark, tmp_path_factory):
 
 
 def test_held_out_quality(spark, generated_dir, mislabelled_dir):
-    found = rows(queries.quality_scores(spark, generated_dir))
+    scored = rows(queries.quality_scores(spark, generated_dir))
+    by_ridge = sorted((row[-1], row[2]) for row in scored)
+    assert np.all(np.diff([score for _, score in by_ridge]) >= -1e-12)
+    assert len({ridge for ridge, _ in by_ridge}) > 0.8 * len(scored)
+    found = [row[:-1] for row in scored]
     assert [row[:2] for row in found] == [(i, remainder(i, 3) == 1) for i in range(len(found))]
     assert all(0 <= score <= 1 and predicted == (score >= 0.5) for *_, score, predicted in found)
     labels = {row["doc_id"]: row["quality"] for row in generated("labels")}

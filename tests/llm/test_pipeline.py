@@ -5,23 +5,30 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.support import DOCUMENTS, ODD_DOCUMENTS, prose
-from tests.support import rows, write_data_dir
+from tests.support import local_path, rows, shuffled_columns, write_data_dir
 from yearloom.llm import bpe, queries
 from yearloom.llm.corpus import words_of
-from yearloom.sources.scratch import store
+from yearloom.sources.scratch import shared_folder, store
 
 
-def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, corpus):
-    licence, long_text = prose("licence", 12), prose("long", 2_000)
-    documents = [
+def staged_documents():
+    """Some documents for each stage to act on. Those from 30 to 35 are little but shared lines."""
+    licence, long_text, template = prose("licence", 12), prose("long", 2_000), prose("form", 48)
+    return [
         *((i, f"{prose(i, 60)}\n{licence}", "en", "ab"[i % 2], 0) for i in range(6)),
         (10, long_text, "en", "a", 0),
         (11, long_text + " edited", "en", "b", 0),
         (12, long_text, "en", "b", 0),
         (20, "too short", "en", "a", 0),
         (21, "buy now " * 50, "en", "a", 0),
-        *((100 + i, prose(100 + i, 100), "en", "ab"[i % 2], 0) for i in range(30)),
+        *((30 + i, f"{template}\n{prose(30 + i, i)}".strip(), "en", "a", 0) for i in range(6)),
+        *((100 + i, prose(100 + i, 100), "en", "ab"[i % 2], 0) for i in range(29)),
+        (129, f"{template}\n{prose(129, 52)}", "en", "b", 0),
     ]
+
+
+def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, corpus, tmp_path):
+    documents = staged_documents()
     results = [corpus(documents)]
     for name, stage in corpus_pipeline.STAGES:
         results.append(store(stage(spark, results[-1], "unused"), name))
@@ -30,6 +37,7 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, corpus):
 
     texts = {doc_id: text for doc_id, text, *_ in documents if doc_id not in (20, 21)}
     assert dict(rows(filtered, "doc_id", "text")) == texts
+    texts = {doc_id: text for doc_id, text in texts.items() if not 30 <= doc_id <= 35}
     texts |= {i: prose(i, 60) for i in range(5)}
     assert rows(shortened, "doc_id", "text", "n_chars") == [
         (doc_id, text, len(text)) for doc_id, text in texts.items()
@@ -44,14 +52,33 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, corpus):
     assert rows(decoded) == rows(mixed, "doc_id", "text")
     assert set(rows(tokenized, "round_trips")) == {(True,)}
 
+    data_dir = write_data_dir(tmp_path, {"documents": (DOCUMENTS, documents)})
+    assert rows(corpus_pipeline.run(spark, data_dir)) == rows(tokenized)
+
+
+def test_a_run_shuffles_the_texts_once_and_leaves_only_its_result(spark, tmp_path):
+    documents = [*staged_documents(), *ODD_DOCUMENTS[:-1]]
+    data_dir = write_data_dir(tmp_path, {"documents": (DOCUMENTS, documents)})
+    shared = local_path(shared_folder(spark))
+    before = set(shared.glob("*/_SUCCESS"))
+    with shuffled_columns(spark) as shuffles:
+        result = corpus_pipeline.run(spark, data_dir)
+    assert len(shuffles) > 20 and sum("text" in columns for columns in shuffles) == 1
+    left = {marker.parent for marker in set(shared.glob("*/_SUCCESS")) - before}
+    assert left == {local_path(file).parent for file in result.inputFiles()}
+    assert result.columns == "doc_id lang source n_chars ids round_trips n_tokens".split()
+    copies = rows(result.groupBy("ids", "n_tokens").count(), "n_tokens", "count")
+    assert all(n_tokens >= 20 and count <= 2 for n_tokens, count in copies)
+
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows_and_foreign_columns(spark, corpus, name, stage):
     foreign = {"n_lines": F.lit("own"), "note": F.create_map(F.lit("a"), F.lit(1))}
+    foreign |= {"offsets": F.lit(7), "corpus_row": F.lit(0)}
     result = stage(spark, corpus(ODD_DOCUMENTS).withColumns(foreign), "unused")
     found = store(result, name).select("doc_id", *foreign).collect()
     assert 2**62 in {row.doc_id for row in found}
-    assert all((row.n_lines, row.note) == ("own", {"a": 1}) for row in found)
+    assert all(row[1:] == ("own", {"a": 1}, 7, 0) for row in found)
 
 
 def test_a_stopped_run_resumes_unless_the_documents_have_changed(spark, tmp_path, monkeypatch):
@@ -81,6 +108,24 @@ def test_a_stopped_run_resumes_unless_the_documents_have_changed(spark, tmp_path
     assert edition.notes["rows"] == {"without_1": 8, "without_2": 7}
 
 
+def test_a_changed_vocabulary_or_setting_reruns_its_stage_and_the_later_ones(
+    spark, tmp_path, monkeypatch
+):
+    def published(merged=b"ab"):
+        ranks = {bytes([byte]): byte for byte in range(256)} | {merged: 256}
+        monkeypatch.setattr(queries, "production_vocabulary", lambda: bpe.Vocabulary(ranks))
+        edition = corpus_pipeline.publish(spark, data_dir, str(tmp_path / "output"))
+        return edition.path("line_dedup"), rows(edition.read("byte_bpe"), "ids")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[1::3])
+    data_dir = write_data_dir(tmp_path / "data", {"documents": (DOCUMENTS, [(1, "abc")])})
+    lines, ids = published()
+    assert ids == [([256, 99],)]
+    assert published(b"bc") == (lines, [([97, 256],)])
+    monkeypatch.setitem(corpus_pipeline.SHARED_LINES, "min_documents", 2)
+    assert published(b"bc")[0] != lines
+
+
 def test_an_empty_corpus_stays_empty(spark, empty_corpus_dir):
     result = corpus_pipeline.run(spark, empty_corpus_dir)
     assert {"doc_id", "ids", "n_tokens"} <= set(result.columns)

@@ -26,6 +26,7 @@ LEADING_COLUMNS = {
     "source_mix": "doc_id:bigint,size:bigint,source_size:bigint,target:double,taken:bigint",
     "bpe_round_trips": "doc_id:bigint,n_tokens:bigint,ids_sha256:string,decoded_sha256:string",
     "deduplicated_passages": "doc_id:bigint,n_words:bigint,n_removed:bigint,kept_sha256:string",
+    "toxicity_scores": "doc_id:bigint,held_out:boolean,score:double,predicted:int",
 }
 # Names that the operators use inside or for results, and some that are awkward to refer to.
 FOREIGN = (

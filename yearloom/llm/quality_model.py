@@ -117,6 +117,14 @@ class QualityModel:
 
         return F.arrow_udf(probability, "double")(statistics)
 
+    def ridge_score(self, statistics: Column) -> Column:
+        """The score before calibration, which still ranks documents of equal probability."""
+
+        def uncalibrated(arrays: pa.Array) -> pa.Array:
+            return pa.array(self.features.of(arrays) @ self.weights)
+
+        return F.arrow_udf(uncalibrated, "double")(statistics)
+
 
 def fit_quality_model(
     examples: DataFrame,

@@ -74,7 +74,10 @@ def simhash_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's probability of being good, learned without a third of the labels."""
+    """Each document's probability of being good, learned without a third of the labels.
+
+    A repeated label counts once, and a document with both labels is an example of each.
+    """
     described = read(spark, data_dir).select(
         "doc_id",
         _is_in_fold(1, of=3).alias("held_out"),
@@ -84,8 +87,10 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
     examples = described.where("NOT held_out").join(labels.distinct(), "doc_id")
     model = fit_quality_model(store(examples, "quality-examples"))
-    scored = described.select("doc_id", "held_out", model.score("statistics").alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    scores = {"score": model.score("statistics"), "ridge_score": model.ridge_score("statistics")}
+    return described.withColumns(scores).selectExpr(
+        "doc_id", "held_out", "score", "int(score >= 0.5) AS predicted", "ridge_score"
+    )
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
