@@ -13,7 +13,7 @@ from tests.llm.plain_conversations import ODD_TURNS, TURNS, made_up_turns
 from tests.support import in_order, rows, temporary_settings
 from yearloom.llm import conversation_repair
 from yearloom.llm.conversation_repair import cheapest_edits, plan_repairs
-from yearloom.llm.conversation_trie import build_trie, locate_exits, two_fattest
+from yearloom.llm.conversation_trie import LAYER_TURNS, build_trie, locate_exits, two_fattest
 from yearloom.llm.conversations import joined_sha256
 
 FIGURES = "conv_id depth parent_conv_id n_convs n_children n_leaves saved_tokens".split()
@@ -31,22 +31,24 @@ def forking_turns():
 
 def assert_plain_trie(trie, turns, turnless=()):
     said = {c: [t[1:] for t in own] for c, own in plain.by_conversation(turns).items()}
-    ends = trie.ends.groupBy("node").agg(F.sort_array(F.collect_list("conv_id")).alias("ends"))
+    ends = trie.ends().groupBy("node").agg(F.sort_array(F.collect_list("conv_id")).alias("ends"))
     found = trie.nodes().join(ends, "node", "left").select(*FIGURES, F.coalesce("ends", F.array()))
     assert rows(found) == in_order(plain.trie_nodes(dict.fromkeys(turnless, []) | said))
 
 
 @pytest.mark.parametrize(
-    "turns, growth", [(forking_turns(), 6), (forking_turns(), 999), (made_up_turns(0, 400, 5), 8)]
+    "turns, growth, layer_turns",
+    [(forking_turns(), 10, 256), (forking_turns(), 999, 5), (made_up_turns(0, 400, 6), 9, 3)],
 )
-def test_trie_equals_listing_every_prefix_however_it_is_batched(table, turns, growth):
-    assert_plain_trie(build_trie(table(TURNS, turns).repartition(3), growth=growth), turns)
+def test_trie_equals_listing_every_prefix_however_it_is_cut(table, turns, growth, layer_turns):
+    trie = build_trie(table(TURNS, turns).repartition(3), growth=growth, layer_turns=layer_turns)
+    assert_plain_trie(trie, turns)
 
 
 def test_trie_of_odd_turns_among_foreign_columns(table):
     turns = table(TURNS, ODD_TURNS).withColumns({name: F.lit("own") for name in FOREIGN})
     listed = table("conv_id long", [(1,), (77,), (77,), (78,), (None,)])
-    assert_plain_trie(build_trie(turns, listed, growth=4), ODD_TURNS, [77, 78])
+    assert_plain_trie(build_trie(turns, listed, growth=4, layer_turns=1), ODD_TURNS, [77, 78])
 
 
 @pytest.mark.parametrize("turnless", [[], [5, 6]])
@@ -126,21 +128,21 @@ def test_a_worked_repair(table):
         (1, 0, "system", "Be brief."),
         (1, 1, "user", "Hello?"),
         (1, 2, "user", "Hello?"),
-        (1, 4, "tool", "Hi, how can"),
+        (1, 4, "tool", "Hi!"),
         (1, 5, "user", "Bye."),
         (1, 6, "user", "For now."),
-        (1, 7, "assistant", "Bye."),
+        (1, 7, "assistant", "See you"),
     ]
     repairs = plan_repairs(table(TURNS, turns))
     assert rows(repairs.report()) == [(1, 1, 0, 1, 1, 4, 8, "KKDRKIKK")]
     assert rows(repairs.repaired_turns().drop("conv_id")) == [
         (0, "system", "Be brief.", "K", 0),
         (1, "user", "Hello?", "K", 1),
-        (2, "assistant", "Hi, how can", "R", 4),
+        (2, "assistant", "Hi!", "R", 4),
         (3, "user", "Bye.", "K", 5),
         (4, "assistant", "", "I", None),
         (5, "user", "For now.", "K", 6),
-        (6, "assistant", "Bye.", "K", 7),
+        (6, "assistant", "See you", "K", 7),
     ]
 
 
@@ -155,7 +157,9 @@ def test_one_conversation_may_hold_most_turns(spark):
     assert set(rows(repairs.report(), "cost", "audit")) == {(0, "KK"), (0, "K" * 20_000)}
     assert repairs.repaired_turns().where("conv_id = 0 AND turn = original_turn").count() == 20_000
     figures = F.count("*"), F.max("depth"), F.max("saved_tokens")
-    assert build_trie(turns, growth=100).nodes().agg(*figures).first() == (29_999, 20_000, 2)
+    trie = build_trie(turns, growth=100)
+    assert trie.nodes().agg(*figures).first() == (29_999, 20_000, 2)
+    assert trie.layers.agg(F.max(F.size("prefixes"))).first()[0] == LAYER_TURNS + 1
 
 
 def test_digests_run_on_across_batches(spark, table):

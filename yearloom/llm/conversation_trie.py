@@ -12,6 +12,9 @@ Paths are inserted in random batches that grow geometrically. An opening that ma
 therefore in the trie before most of them arrive, and those of one batch that leave it at the same
 place by the same turn are few: about ``growth`` times the logarithm of their number at most. Copies
 of a conversation are one path, and the joins on popular nodes are salted.
+
+A long conversation is cut into *layers* of bounded depth. Each is a path of its own that begins at
+the end of the one before, so all layers are inserted together and no task gets all its turns.
 """
 
 from __future__ import annotations
@@ -25,29 +28,34 @@ from pyspark.sql import functions as F
 from yearloom.llm.conversations import TURN_ORDER, turn_marks
 from yearloom.llm.corpus import WORD
 from yearloom.operators.joins import salted_join
+from yearloom.operators.ordering import number_rows_per_group
 from yearloom.operators.reshape import append_rows
-from yearloom.sources.scratch import store
+from yearloom.sources.scratch import Workspace, store
 from yearloom.sources.tables import empty_table
 
 BATCH_GROWTH = 32
+LAYER_TURNS = 256
 
 # The hashes and running word counts of an edge run from its parent, at depth ``top``, to its node.
-_EDGES = "top int, prefixes array<binary>, words array<bigint>, is_inner boolean"
+# Depths count from the ``base`` of the layer.
+_EDGES = "base bigint, top int, prefixes array<binary>, words array<bigint>, is_inner boolean"
 _DEPTH = "top + size(prefixes) - 1"
 _NODE = "element_at(prefixes, -1)"
 _ROOT = "unhex(repeat('0', 32))"
+_LAYER = ["conversation", "base"]
 
 
 @dataclass(frozen=True)
 class ConversationTrie:
-    """The compacted ``edges``, the distinct ``paths`` in them, and each conversation's end.
-
-    ``ends`` has a ``conv_id`` and the ``node`` at which that conversation stops.
-    """
+    """The compacted ``edges``, the distinct ``paths`` in them, and all members' ``layers``."""
 
     edges: DataFrame
     paths: DataFrame
-    ends: DataFrame
+    layers: DataFrame
+
+    def ends(self) -> DataFrame:
+        """Each ``conv_id`` with the ``node`` at which that conversation stops."""
+        return self.layers.where("is_last").select("conversation.conv_id", "node")
 
     def nodes(self) -> DataFrame:
         """One row for the root and for each distinct sequence of first turns; none without any.
@@ -56,9 +64,9 @@ class ConversationTrie:
         begin so, and ``parent_conv_id`` the parent's. ``n_leaves`` and ``saved_tokens`` cover the
         subtree with its top: a node saves the words of its last turn for all its members but one.
         """
-        totals = store(_subtree_totals(self.paths, self.edges), "trie-totals")
+        totals = store(_subtree_totals(self), "trie-totals")
         root = self.edges.sparkSession.range(1).selectExpr(
-            "-1", f"array(NULL, {_ROOT})", "array(0L, 0L)", "true"
+            "0L", "-1", f"array(NULL, {_ROOT})", "array(0L, 0L)", "true"
         )
         ends = f"{_NODE} AS node", "prefixes[0] AS fork", "element_at(words, -1) AS all_words"
         compacted = self.edges.union(root).selectExpr("*", *ends)
@@ -69,7 +77,7 @@ class ConversationTrie:
         expanded = """inline(transform(sequence(1, size(prefixes) - 1), i -> named_struct(
             'node', prefixes[i],
             'parent', prefixes[i - 1],
-            'depth', bigint(top + i),
+            'depth', base + top + i,
             'parent_conv_id', IF(i = 1, fork_conv_id, conv_id),
             'n_children', IF(i = size(prefixes) - 1, coalesce(count, 0L), 1L),
             'saved_tokens', saved_below + (n_convs - 1) * (all_words - words[i - 1]))))"""
@@ -77,54 +85,75 @@ class ConversationTrie:
 
 
 def build_trie(
-    turns: DataFrame, turnless: DataFrame | None = None, growth: int = BATCH_GROWTH
+    turns: DataFrame,
+    turnless: DataFrame | None = None,
+    growth: int = BATCH_GROWTH,
+    layer_turns: int = LAYER_TURNS,
 ) -> ConversationTrie:
     """The trie of a table of turns. Two turns are the same if their roles and texts are.
 
     Any ``conv_id`` of ``turnless`` that has no turns is a member too, and ends at the root.
     Repeated rows are turns like any other; :mod:`yearloom.llm.conversations` says how nulls, ties
-    and other columns are treated. The first batch has about ``growth`` paths, and the trie does not
-    depend on that number. A path is one row, of 32 bytes per turn.
+    and other columns are treated. The first batch has about ``growth`` paths. The nodes depend
+    neither on that number nor on ``layer_turns``.
     """
-    if growth < 2:
-        raise ValueError("batches must grow by a factor of at least 2")
-    members = store(_paths(turns, turnless), "conversation-paths")
-    distinct = members.groupBy("node").agg(
-        F.count("*").alias("copies"),
-        F.min("conv_id").alias("conv_id"),
-        *(F.any_value(name).alias(name) for name in ("prefixes", "words")),
-    )
-    edges, inserted = empty_table(turns.sparkSession, _EDGES), []
-    for batch in _batches(store(distinct, "distinct-paths"), growth):
-        inserted.append(store(_settle_rivals(locate_exits(batch, edges)), "placed-paths"))
-        edges = store(_insert(inserted[-1], edges), "trie-edges")
-    return ConversationTrie(edges, append_rows(inserted), members.select("conv_id", "node"))
+    if growth < 2 or layer_turns < 1:
+        raise ValueError("batches must at least double, and a layer must hold a turn")
+    with Workspace(turns.sparkSession) as workspace:
+        layers = store(_layers(turns, turnless, layer_turns), "conversation-layers")
+        distinct = layers.groupBy("node").agg(
+            F.count("*").alias("copies"),
+            F.min("conversation.conv_id").alias("conv_id"),
+            F.bool_and("is_last").alias("is_last"),
+            *(F.any_value(name).alias(name) for name in ("base", "prefixes", "words")),
+        )
+        distinct = store(distinct, "distinct-paths")
+        edges, inserted = empty_table(turns.sparkSession, _EDGES), []
+        for batch in _batches(distinct, growth):
+            inserted.append(store(_settle_rivals(locate_exits(batch, edges)), "placed-paths"))
+            edges = store(_insert(inserted[-1], edges), "trie-edges")
+        workspace.keep_only(layers, edges, *inserted)
+    return ConversationTrie(edges, append_rows(inserted), layers)
 
 
-def _paths(turns: DataFrame, turnless: DataFrame | None) -> DataFrame:
-    """Each conversation's ``prefixes`` and running ``words`` by depth, and its last ``node``.
+def _layers(turns: DataFrame, turnless: DataFrame | None, layer_turns: int) -> DataFrame:
+    """Each layer's ``prefixes`` and running ``words`` by depth, and its last ``node``.
 
-    A prefix's hash is the exclusive or of its turns' hashes, each taken with its depth.
+    A prefix's hash is the exclusive or of its turns' hashes, each taken with its depth. So layers
+    are hashed apart, and then shifted by the sum of those before them.
     """
-    in_order = Window.partitionBy("conv_id").orderBy(*TURN_ORDER)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    halves = (F.expr(f"bit_xor(xxhash64({half}, depth, content))").over(so_far) for half in (0, 1))
-    marks = turn_marks(turns, F.regexp_count("text", F.lit(WORD)).alias("words"))
-    step = F.struct(
+    marks = store(turn_marks(turns, F.regexp_count("text", F.lit(WORD)).alias("words")), "turns")
+    hashed = number_rows_per_group(marks, ["conv_id"], TURN_ORDER, "depth").selectExpr(
+        "struct(conv_id) AS conversation",
+        f"(depth - 1) DIV {layer_turns} * {layer_turns} AS base",
         "depth",
-        F.unhex(F.concat(*(F.lpad(F.hex(half), 16, "0") for half in halves))).alias("prefix"),
-        F.sum("words").over(so_far).alias("words"),
+        "xxhash64(0, depth, content) AS high",
+        "xxhash64(1, depth, content) AS low",
+        "words",
+    )
+    sums = {"high": F.bit_xor("high"), "low": F.bit_xor("low"), "words": F.sum("words")}
+    in_layer = Window.partitionBy(*_LAYER).orderBy("depth")
+    step = F.struct("depth", *(total.over(in_layer).alias(name) for name, total in sums.items()))
+    stepped = hashed.withColumn("step", step)
+    gathered = stepped.groupBy(*_LAYER).agg(F.sort_array(F.collect_list("step")).alias("steps"))
+
+    in_order = Window.partitionBy("conversation").orderBy("base")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    totals = hashed.groupBy(*_LAYER).agg(*(total.alias(name) for name, total in sums.items()))
+    shifts = totals.select(
+        *_LAYER,
+        *(sums[half].over(earlier).alias(half) for half in ("high", "low")),
+        F.lead("base").over(in_order).isNull().alias("is_last"),
     )
-    steps = marks.withColumn("depth", F.row_number().over(in_order)).withColumn("step", step)
-    gathered = steps.groupBy("conv_id").agg(F.sort_array(F.collect_list("step")).alias("steps"))
     if turnless is not None:
-        listed = turnless.select("conv_id").dropna().distinct()
-        gathered = gathered.join(listed, "conv_id", "full")
-    return gathered.selectExpr(
-        "conv_id",
-        f"concat(array({_ROOT}), coalesce(steps.prefix, array())) AS prefixes",
-        "concat(array(0L), coalesce(steps.words, array())) AS words",
-    ).withColumn("node", F.expr(_NODE))
+        listed = turnless.select("conv_id").dropna().distinct().selectExpr("struct(conv_id)", "0L")
+        shifts = shifts.join(listed.toDF(*_LAYER), _LAYER, "full")
+    shifts = shifts.fillna({"high": 0, "low": 0, "is_last": True})
+    prefix = "unhex(lpad(hex(high ^ h), 16, '0') || lpad(hex(low ^ l), 16, '0'))"
+    high, low, words = (f"concat(array(0L), coalesce(steps.{name}, array()))" for name in sums)
+    path = f"zip_with({high}, {low}, (h, l) -> {prefix}) AS prefixes", f"{words} AS words"
+    layers = shifts.join(gathered.hint("merge"), _LAYER, "left")
+    return layers.selectExpr(*_LAYER, "is_last", *path).withColumn("node", F.expr(_NODE))
 
 
 def _batches(paths: DataFrame, growth: int) -> Iterator[DataFrame]:
@@ -201,6 +230,7 @@ def _settle_rivals(located: DataFrame) -> DataFrame:
 def _insert(placed: DataFrame, edges: DataFrame) -> DataFrame:
     """Add an edge for the rest of each path, and cut all edges where a path forks or ends."""
     rests = placed.where("shared < size(prefixes) - 1").selectExpr(
+        "base",
         "shared",
         *(f"slice({name}, shared + 1, size({name}))" for name in ("prefixes", "words")),
         "false",
@@ -218,29 +248,54 @@ def _insert(placed: DataFrame, edges: DataFrame) -> DataFrame:
         'words', slice(words, ends[i] + 1, last - ends[i] + 1),
         'is_inner', is_inner OR i < coalesce(array_size(cuts), 0))))"""
     cut = named.join(cuts.hint("merge"), "name", "left")
-    return cut.withColumn("ends", F.expr(ends)).selectExpr(pieces)
-
+    return cut.withColumn("ends", F.expr(ends)).selectExpr("base", pieces)
 
-def _subtree_totals(paths: DataFrame, edges: DataFrame) -> DataFrame:
-    """Sums over the members of each ``node`` at a depth where edges can end.
 
-    Below a node, a path saves all its words for each copy, less those that it added to the trie.
-    """
-    leaves = edges.where("NOT is_inner").selectExpr(f"{_NODE} AS node", "true AS is_leaf")
-    forks = f"sequence(0, least(size(prefixes) - 1, {_deepest_fork(edges)}))"
-    depths = f"array_union({forks}, array(size(prefixes) - 1))"
-    shares = f"""inline(transform({depths}, d -> named_struct(
-        'node', prefixes[d],
-        'saved', copies * (element_at(words, -1) - words[d])
-                 - (element_at(words, -1) - words[greatest(d, shared)]))))"""
-    marked = paths.join(leaves.hint("merge"), "node", "left")
+def _subtree_totals(trie: ConversationTrie) -> DataFrame:
+    """Sums over the members of each ``node`` at a depth where edges can end."""
+    tips = trie.edges.where("NOT is_inner").selectExpr(f"{_NODE} AS node", "true AS is_tip")
+    paths = trie.paths.join(tips.hint("merge"), "node", "left").withColumn(
+        "leaves", F.expr("int(is_last AND is_tip IS NOT NULL)")
+    )
+    forks = f"sequence(0, least(size(prefixes) - 1, {_deepest_fork(trie.edges)}))"
+    depths = f"filter(array_union({forks}, array(size(prefixes) - 1)), d -> d > 0 OR base = 0)"
+    share = f"struct(prefixes[d] AS node, {_saved_below('d')} AS saved)"
+    shares = f"inline(transform({depths}, d -> {share}))"
     return (
-        marked.selectExpr("conv_id", "copies", "is_leaf", shares)
+        paths.join(_beyond(paths, trie.layers).hint("merge"), "node", "left")
+        .fillna(0, ["leaves_beyond", "saved_beyond"])
+        .selectExpr("conv_id", "copies", "leaves + leaves_beyond AS leaves", "saved_beyond", shares)
         .groupBy("node")
         .agg(
             F.min("conv_id").alias("conv_id"),
             F.sum("copies").alias("n_convs"),
-            F.greatest(F.count("is_leaf"), F.lit(1)).alias("n_leaves"),
-            F.sum("saved").alias("saved_below"),
+            F.expr("greatest(sum(leaves), 1) AS n_leaves"),
+            F.expr("sum(saved + saved_beyond) AS saved_below"),
         )
     )
+
+
+def _saved_below(depth: str) -> str:
+    """Below a depth, a path saves all its words for each copy, less those that it has inserted."""
+    last = "element_at(words, -1)"
+    return f"copies * ({last} - words[{depth}]) - ({last} - words[greatest({depth}, shared)])"
+
+
+def _beyond(paths: DataFrame, layers: DataFrame) -> DataFrame:
+    """For each ``node`` at which conversations go on, the sums over all deeper layers below it.
+
+    A distinct path is counted by its smallest member, which hands its figures up its own layers.
+    """
+    counted = paths.where("base > 0").selectExpr(
+        "struct(conv_id) AS conversation", "base", "leaves", f"{_saved_below('0')} AS saved"
+    )
+    of_long_ones = layers.where("base > 0 OR NOT is_last").select(*_LAYER, "node")
+    deeper = Window.partitionBy("conversation").orderBy(F.desc("base"))
+    deeper = deeper.rowsBetween(Window.unboundedPreceding, -1)
+    figures = "leaves", "saved"
+    return (
+        of_long_ones.join(counted.hint("merge"), _LAYER, "left")
+        .select("node", *(F.sum(name).over(deeper).alias(name) for name in figures))
+        .groupBy("node")
+        .agg(*(F.sum(name).alias(f"{name}_beyond") for name in figures))
+    )
