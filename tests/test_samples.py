@@ -41,6 +41,8 @@ def test_cells_know_every_exported_spelling_of_a_missing_value(table):
     texts = sample_files(table, "survey", "\n".join(["Land", *fields]))
     found = [value for _, value in rows(files.cells(texts), "line_no", "text_value")]
     assert found == [None] * 6 + ["na", " NA", "Null"]
+    numbers = sample_files(table, "pay", "\n".join(["Pay", "7", *fields[:6]]))
+    assert rows(files.column_types(numbers)) == [(1, 1, "Pay", "bigint", 1, 6)]
 
 
 def test_the_purchase_model_beats_age_alone_on_held_out_visitors(spark, generated_dir, tmp_path):

@@ -6,8 +6,6 @@ another width than the header are skipped, but still count in ``line_no``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,17 +61,17 @@ def cells(files: DataFrame) -> DataFrame:
 
     Every spelling under which other programs export a missing value gives null.
     """
-    text = _cells(records(files), csv.EXPORTED_MISSING_SPELLINGS)
+    text = _cells(records(files))
     return text.withColumn("number_value", csv.to_number(F.col("text_value")))
 
 
 def column_types(files: DataFrame) -> DataFrame:
     """Per file and column: the type that fits all its values, and how many are there or missing.
 
-    Only the usual ``MISSING_SPELLINGS`` count as missing, so a rarer one shows as a text column.
+    The same spellings count as missing as in :func:`cells`.
     """
     # Header cells take part without a value, so that a file without records keeps its columns.
-    values = _cells(parsed_lines(files), csv.MISSING_SPELLINGS).withColumn(
+    values = _cells(parsed_lines(files)).withColumn(
         "value", F.expr("IF(line_no > 1, text_value, NULL)")
     )
     return values.groupBy("file_id", "column_no", "column_name").agg(
@@ -83,12 +81,10 @@ def column_types(files: DataFrame) -> DataFrame:
     )
 
 
-def _cells(lines: DataFrame, missing: Sequence[str]) -> DataFrame:
+def _cells(lines: DataFrame) -> DataFrame:
     place = ["file_id", "line_no"]
     named = flatten_children(lines, place, F.arrays_zip("header", "fields"), "column_no", "cell")
+    text = csv.missing_to_null(F.col("cell.fields"), csv.EXPORTED_MISSING_SPELLINGS)
     return named.select(
-        *place,
-        "column_no",
-        F.expr("cell.header AS column_name"),
-        csv.missing_to_null(F.col("cell.fields"), missing).alias("text_value"),
+        *place, "column_no", F.expr("cell.header AS column_name"), text.alias("text_value")
     )

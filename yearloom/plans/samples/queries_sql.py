@@ -19,19 +19,15 @@ fields AS MATERIALIZED (
 headers AS (SELECT file_id, width, column_no, field AS column_name FROM fields WHERE line_no = 1),
 cells AS (
     SELECT file_id, line_no, column_no, column_name,
-           CASE WHEN field NOT IN ('', 'NA', 'N/A', 'NULL', 'NaN', 'None') THEN field END
-               AS text_value,
+           CASE WHEN field NOT IN (
+               '', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', '-NaN', '-nan', 'None', '<NA>',
+               '#NA', '#N/A', '#N/A N/A', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN')
+                THEN field END AS text_value,
            CASE WHEN regexp_full_match(field, '-?([0-9]+\.?[0-9]*|\.[0-9]+)')
                 THEN field::DOUBLE END AS number_value
     FROM fields JOIN headers USING (file_id, width, column_no) WHERE line_no > 1)"""
 
-CSV_SCAN_SQL = f"""
-WITH {_CELLS}
-SELECT * REPLACE (
-    CASE WHEN text_value NOT IN ('n/a', 'null', 'nan', '-NaN', '-nan', '<NA>', '#NA', '#N/A',
-                                 '#N/A N/A', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN')
-         THEN text_value END AS text_value)
-FROM cells"""
+CSV_SCAN_SQL = f"WITH {_CELLS} FROM cells"
 
 CSV_SCHEMA_INFERENCE_SQL = f"""
 WITH {_CELLS}
