@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 
 from tests.awkward import MT, PC, case_return
 from tests.support import final_plan, rows, shuffled_columns, write_data_dir
+from tests.test_emissions import PANEL
 from tests.test_emissions import TABLES as WORKED_EXAMPLE
 from yearloom.plans.cases import jobs as case_jobs
 from yearloom.plans.cases.dashboard import CaseFilter
 from yearloom.plans.emissions import refresh
 from yearloom.plans.emissions.downloads import import_economies
-from yearloom.plans.emissions.jobs import load_panel
+from yearloom.plans.emissions.jobs import PanelLoadError, load_panel
 from yearloom.sources import schemas
 from yearloom.sources.constraints import RefusedError, inspect
 from yearloom.sources.filesystem import Folder
 from yearloom.sources.labels import NO_LABELS
+from yearloom.sources.layouts import buckets_of
 from yearloom.sources.outputs import OutputFolder
 from yearloom.sources.tables import READ_ERRORS
 
@@ -98,6 +100,28 @@ def test_the_plain_import_and_panel_load_are_guarded_too(spark, csv_folder, tmp_
     assert OutputFolder(spark, output_dir).current().notes["n_unlisted"] == n_economies
 
 
+def test_economies_that_bypass_the_import_cannot_multiply_the_panel_either(spark, tmp_path):
+    def load_with(*further):
+        schema, listed = WORKED_EXAMPLE["economies"]
+        tables = {**WORKED_EXAMPLE, "economies": (schema, [*listed, *listed, *further])}
+        return load_panel(spark, write_data_dir(tmp_path / "data", tables), str(tmp_path))
+
+    assert rows(load_with((None, "Nameless"), (None, "Another"))) == PANEL
+    with pytest.raises(PanelLoadError, match="different rows have the iso3 AAA"):
+        load_with(("AAA", "Other", False))
+    assert rows(OutputFolder(spark, str(tmp_path)).current().read("panel")) == PANEL
+
+
+def test_the_buckets_grow_with_the_extract(spark, table, csv_folder, output_dir):
+    extract = table(schemas.indicator_schema(["yr2020"]), [("AAA", MT, 1.0)])
+    cores, counts = spark.sparkContext.defaultParallelism, []
+    for n_splits in 1, 2 * cores + 1:
+        given = extract.repartition(n_splits)
+        edition = refresh.refresh_economies(spark, csv_folder(ECONOMIES), given, output_dir)
+        counts += {buckets_of(spark, edition.path(name)).count for name in edition.parts}
+    assert counts == [cores, 2 * cores + 1] and edition.read("changes").isEmpty()
+
+
 def test_a_newer_extract_replaces_the_last_unless_it_is_broken_or_stopped(
     spark, table, csv_folder, output_dir, monkeypatch
 ):

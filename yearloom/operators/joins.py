@@ -59,6 +59,18 @@ def join_stored(
     return salted_join(hashed, lookup, ["_key"], "_row").drop("_key", "_row")
 
 
+def one_row_per_key(dimension: DataFrame, key: str) -> DataFrame:
+    """A dimension that no join can multiply rows by: equal rows are merged, and null keys dropped.
+
+    Different rows under one key fail whatever reads them. The shuffle is the one that a join on
+    the key needs anyway.
+    """
+    row = F.struct(*(column(name) for name in dimension.columns if name != key))
+    ends = dimension.dropna(subset=key).groupBy(key).agg(F.min(row), F.max(row)).toDF(key, "a", "b")
+    problem = F.raise_error(F.format_string(f"different rows have the {key} %s", key))
+    return ends.where(F.when(F.expr("a = b"), True).otherwise(problem)).select(key, "a.*")
+
+
 def lookup_unless_flagged(
     rows: DataFrame, dimension: DataFrame, key: str, flag: str, *, known_small: bool = False
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Collection
 from dataclasses import dataclass
 
@@ -72,9 +73,10 @@ def semi_join(
     join is salted, as one key may hold most of the rows.
     """
     listed = store(keys.select(column(keys.columns[0]).alias("_key")).distinct(), "chosen-keys")
-    likely, own = BloomFilter.of(listed, max_words).narrow(rows, key), [*map(column, rows.columns)]
-    keyed = likely.withColumns({"_key": column(key), "_row": F.xxhash64(*own)})
-    return salted_join(keyed, listed, ["_key"], "_row").select(*own)
+    likely = BloomFilter.of(listed, max_words).narrow(rows, key)
+    hashable = (column(name) for name, kind in rows.dtypes if not re.search("map<|variant", kind))
+    keyed = likely.withColumns({"_key": column(key), "_row": F.xxhash64(*hashable)})
+    return salted_join(keyed, listed, ["_key"], "_row").select(*map(column, rows.columns))
 
 
 def keep_chosen(rows: DataFrame, key: str, chosen: Choice) -> DataFrame:

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import logging
 import math
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from yearloom.operators.joins import one_row_per_key
 from yearloom.operators.membership import Choice
 from yearloom.operators.partitioning import gather_in_shares
 from yearloom.operators.pivots import Pivot, find_columns
@@ -50,6 +52,7 @@ def load_panel(
 
     The notes ``n_economies`` and ``n_unlisted`` say how many of the panel's economies the table of
     economies lacks. If it lacks all, no roll-up can be told from a country, and a warning says so.
+    An economy that is listed twice counts once, and fails the load if its rows differ.
     """
     output = OutputFolder(spark, output_dir)
     try:
@@ -61,7 +64,8 @@ def load_panel(
             return current.read("panel")
         extract = _read_extract(spark, data_dir, imported)
         coverage, layout = Coverage(), None
-        panel = extract.panel(coverage)
+        economies = one_row_per_key(extract.economies, "iso3")
+        panel = replace(extract, economies=economies).panel(coverage)
         if by_year:
             # A year has at most as many rows as the extract, which its files' footers tell.
             most = extract.wide.count()

@@ -14,7 +14,7 @@ from yearloom.functions.choices import is_chosen
 from yearloom.functions.columns import literal_array
 from yearloom.functions.numbers import clamp, is_finite
 from yearloom.operators.clustering import k_means
-from yearloom.operators.neighbours import nearest_neighbours
+from yearloom.operators.neighbours import SITES_PER_LEAF, TREES, nearest_neighbours
 from yearloom.operators.regression import logistic_fit, period_effects, ridge_weights
 from yearloom.operators.reshape import flatten_children
 from yearloom.plans.emissions.extract import IndicatorExtract
@@ -41,11 +41,18 @@ def _complete_per_capita(extract: IndicatorExtract, years: Sequence[int]) -> Dat
 
 
 def similar_economies(
-    extract: IndicatorExtract, years: Sequence[int] = range(2010, 2020), peers: int = 5
+    extract: IndicatorExtract,
+    years: Sequence[int] = range(2010, 2020),
+    peers: int = 5,
+    trees: int = TREES,
+    sites_per_leaf: int = SITES_PER_LEAF,
 ) -> DataFrame:
-    """Close peers by per-capita emissions, among economies that report all of the years."""
-    complete = _complete_per_capita(extract, years)
-    return nearest_neighbours(complete, "iso3", PER_CAPITA.name, len(years), peers)
+    """Close peers by per-capita emissions, among economies that report all of the years.
+
+    More ``trees`` or ``sites_per_leaf`` find more of the very closest, at a cost in proportion.
+    """
+    complete, forest = _complete_per_capita(extract, years), (trees, sites_per_leaf)
+    return nearest_neighbours(complete, "iso3", PER_CAPITA.name, len(years), peers, *forest)
 
 
 def trajectory_clusters(

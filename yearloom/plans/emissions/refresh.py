@@ -25,9 +25,10 @@ from yearloom.plans.emissions.extract import (
     yearly_means,
 )
 from yearloom.plans.emissions.metrics import METRICS, TOTAL
+from yearloom.session import lend_settings
 from yearloom.sources.constraints import QUARANTINE, inspect
 from yearloom.sources.labels import NO_LABELS, Labels
-from yearloom.sources.layouts import Buckets, buckets_of, read_bucketed
+from yearloom.sources.layouts import BUCKET_SETTINGS, Buckets, buckets_of, read_bucketed
 from yearloom.sources.outputs import Draft, Edition, OutputFolder
 from yearloom.sources.scratch import Workspace
 
@@ -83,13 +84,17 @@ def refresh_economies(
 def _rebuild(
     draft: Draft, extract: DataFrame | None, economies: DataFrame | None, labels: Labels
 ) -> None:
-    """Store whichever inputs are new, and the panel. The first import fixes the bucket count."""
-    earlier = _in_buckets(draft, "panel") if draft.has("histories") else None
-    if earlier is None and extract is not None:
-        buckets = Buckets.fitting(extract, "iso3")
-    else:
+    """Store whichever inputs are new, and the panel."""
+    earlier, buckets = None, None
+    if draft.has("histories") or extract is None:
         buckets = buckets_of(draft.spark, draft.path("histories"))
+        earlier = _in_buckets(draft, "panel")
     if extract is not None:
+        # Other buckets cost the economies and the earlier panel a shuffle, so they change seldom.
+        fitting = Buckets.fitting(extract, "iso3")
+        if buckets is None or fitting.count > 2 * buckets.count:
+            buckets = fitting
+            economies = draft.read(downloads.TABLE) if economies is None else economies
         draft.replace("histories", yearly_means(extract), layout=buckets)
         draft.notes["years"] = list(year_columns(extract))
     if economies is not None:
@@ -101,7 +106,8 @@ def _rebuild(
     draft.parts.pop(QUARANTINE, None)
     if earlier is not None:
         changes = panel_changes(earlier, _in_buckets(draft, "panel"))
-        draft.replace("changes", changes.where("change != 'same'"), layout=buckets)
+        with lend_settings(draft.spark, BUCKET_SETTINGS):
+            draft.replace("changes", changes.where("change != 'same'"))
 
 
 def stored_panel(edition: Edition, labels: Labels, coverage: Coverage | None = None) -> DataFrame:

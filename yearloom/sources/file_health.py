@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from yearloom.session import ship_with_tasks
 from yearloom.sources.filesystem import Folder
-from yearloom.sources.outputs import OutputFolder
+from yearloom.sources.outputs import MergedTable, OutputFolder
 from yearloom.sources.scratch import Workspace, store
 from yearloom.sources.tables import empty_table
 
@@ -89,7 +89,7 @@ def load_files(
             if not only_grows:
                 draft.replace("rows", rows)
             elif paths:
-                draft.append("rows", rows)
+                MergedTable("rows", merge=lambda parts: parts).upsert(draft, rows)
             return FileLoad(draft.read("rows"), draft.replace("files", files), fresh.count())
 
 

@@ -22,7 +22,7 @@ ROWS_PER_GROUP = 250_000
 ROWS_PER_PAGE = 1_000
 
 _BUCKETS_FILE = "_buckets.json"
-_BUCKET_SETTINGS = {
+BUCKET_SETTINGS = {
     "spark.sql.sources.bucketing.maxBuckets": str(2**31 - 1),
     # A join on the bucket keys and further ones can use the buckets too.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
@@ -93,7 +93,7 @@ def _catalog_entry(spark: SparkSession) -> Iterator[str]:
     """
     name = f"yearloom_{uuid.uuid4().hex}"
     try:
-        with lend_settings(spark, _BUCKET_SETTINGS):
+        with lend_settings(spark, BUCKET_SETTINGS):
             yield name
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -20,6 +20,7 @@ from yearloom.plans.emissions.extract import of_metrics
 from yearloom.plans.emissions.metrics import TOTAL
 from yearloom.plans.releases.feed import RANKED_RELEASE, VALUE_KEY, usable_releases
 from yearloom.sources.outputs import Draft, Edition, MergedTable, OutputFolder
+from yearloom.sources.scratch import Workspace
 from yearloom.streaming.contributions import apply_news, news_of
 from yearloom.streaming.publishing import publish_batches
 from yearloom.streaming.standing import Standing
@@ -166,7 +167,8 @@ class RegionTotals(StreamJob):
         return news_of(usable_releases(of_metrics(stream, [TOTAL])), self._economies)
 
     def apply(self, batch: DataFrame, draft: Draft) -> None:
-        terms = [_signed_terms(apply_news(batch, draft))]
+        with Workspace(draft.spark):
+            terms = [_signed_terms(apply_news(batch, draft))]
         if draft.has("region_sums"):
             terms.append(draft.read("region_sums"))
         reporting = F.sum("reporting").alias("reporting")
