@@ -113,6 +113,16 @@ def test_characters_give_away_an_unseen_insult_wherever_it_stands(model, table):
     assert found[1][2] == 0 and found[2][2] > 40_000 - 32
 
 
+def test_insults_deep_within_very_long_training_texts_are_learned():
+    def text(seed, phrase):
+        return " ".join(with_phrase(f"{seed} {part}", phrase, 3_000) for part in range(3))
+
+    texts = [text(i, "grumblox" if i % 2 else "") for i in range(40)]
+    settings = Settings(n_steps=60, windows_per_visit=16)
+    fitted = train(pa.array(texts[:36]), np.arange(36) % 2.0, settings)
+    assert (scores(fitted, texts[36:]) >= 0.5).tolist() == [False, True] * 2
+
+
 def test_the_order_of_words_is_learned():
     phrases = ["not a fool you are", "you are a fool not"]
     texts = [with_phrase(i, phrases[i % 2], 10) for i in range(700)]

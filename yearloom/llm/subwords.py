@@ -56,6 +56,12 @@ class Passages:
         codes[inside] = self.codes[places[inside]]
         return codes
 
+    def window_sums(self, by_code: np.ndarray, texts: np.ndarray, starts: np.ndarray, width: int):
+        """For each window, the sum of some figure of its words."""
+        running, first = np.append(0, by_code[self.codes].cumsum()), self.bounds[texts]
+        stop = np.minimum(first + starts + width, self.bounds[texts + 1])
+        return running[stop] - running[first + np.maximum(starts, 0)]
+
     def word_keys(self) -> np.ndarray:
         """A hash of each spelling."""
         spellings = self.distinct.to_numpy(zero_copy_only=False)

@@ -37,6 +37,8 @@ class Settings:
     """The shape of the network and of its training.
 
     Windows are measured in words. A document's log odds are the mean of its ``n_worst`` windows'.
+    A training step looks for those among at most ``windows_per_visit``, which bounds its time: of a
+    longer document, half are those with the most evidence and half are drawn anew from the rest.
     """
 
     window: int = 32
@@ -48,6 +50,7 @@ class Settings:
     n_steps: int = 200
     clean_per_step: int = 24
     toxic_per_step: int = 8
+    windows_per_visit: int = 256
     learning_rate: float = 0.02
     seed: int = 0
 
@@ -147,12 +150,14 @@ def train(texts: pa.Array, labels: np.ndarray, settings: Settings = Settings())
 
     features = lexicon.features(passages)
     starts, bounds = passages.window_starts(settings.window, settings.stride)
+    evidence = features.embed(lexicon.evidence[:, None]).sum(axis=1)
+    in_windows = passages.window_sums(evidence, owners(bounds), starts, settings.window)
+    starts = starts[np.lexsort((-in_windows, owners(bounds)))]
     of_network, of_embeddings = Adam(network), Adam([embeddings])
     for step in range(settings.n_steps if classes else 0):
         batch = np.concatenate([random.choice(members, quota) for members, quota in classes])
-        n_windows = bounds[batch + 1] - bounds[batch]
-        own_starts = starts[ranges(bounds[batch], n_windows)]
-        codes = passages.windows(np.repeat(batch, n_windows), own_starts, settings.window)
+        visited, n_windows = _visit(batch, bounds, settings.windows_per_visit, random)
+        codes = passages.windows(np.repeat(batch, n_windows), starts[visited], settings.window)
         logits = [
             network.logits(features.take(some.ravel()).embed(embeddings).reshape(*some.shape, -1))
             for some in np.array_split(codes, math.ceil(codes.shape[1] / _WINDOWS_AT_ONCE), axis=1)
@@ -171,6 +176,16 @@ def train(texts: pa.Array, labels: np.ndarray, settings: Settings = Settings())
     return ToxicityModel(settings, lexicon, embeddings, network)
 
 
+def _visit(batch: np.ndarray, bounds: np.ndarray, most: int, random: np.random.Generator):
+    """The places of up to ``most`` windows of each text, its leading ones first; and how many."""
+    n_all = bounds[batch + 1] - bounds[batch]
+    counts = np.minimum(n_all, most)
+    places, n_own = ranges(np.zeros_like(counts), counts), np.repeat(n_all, counts)
+    drawn = (n_own > most) & (places >= most // 2)
+    places[drawn] = random.integers(most // 2, n_own[drawn])
+    return np.repeat(bounds[batch], counts) + places, counts
+
+
 def _worst_windows(logits: np.ndarray, bounds: np.ndarray, n_worst: int):
     """The places of each text's highest logits, highest first; their number; and their mean."""
     counts = np.minimum(np.diff(bounds), n_worst)
