@@ -96,10 +96,11 @@ def read_records(spark: SparkSession, path: str, header: Sequence[str]) -> DataF
     fits = plain(csv.split_leniently(text)) == plain(literal_array(header, "string"))
     problem = F.raise_error(label("the header differs from the others in ", F.col("file")))
     is_data = F.when(~F.col("is_first"), True).when(fits, False).otherwise(problem)
-    records = record_texts(spark, path).where(is_data)
+    # A plain filter would let a caller's own filters, casts and all, be pushed onto the headers.
+    split = F.explode(F.when(is_data, F.array(csv.split_leniently(text))))
     shortfall = len(header) - F.size(fields)
     is_malformed = (shortfall != 0) | (text.contains('"') & csv.ends_inside_quotes(text))
-    return records.withColumn("fields", csv.split_leniently(text)).select(
+    return record_texts(spark, path).withColumn("fields", split).select(
         "file",
         F.concat(fields, F.array_repeat(F.lit(None).cast("string"), shortfall)).alias("fields"),
         F.when(is_malformed, text).alias("malformed_text"),

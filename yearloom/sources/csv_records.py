@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from yearloom.functions import csv
-from yearloom.operators.joins import broadcast_if_small
+from yearloom.operators.joins import MAX_BROADCAST_ROWS
 from yearloom.sources.scratch import store
 
 # A quote that stays open through splits of this size is taken for a mistake, as the rest of its
@@ -23,6 +23,8 @@ from yearloom.sources.scratch import store
 MAX_QUOTED_BYTES = 64 * 2**20
 
 _SPLIT = ["file_id", "split"]
+# Above this bit, a line's serial holds the number of the task that has read it.
+_TASK_BIT = 33
 
 
 def record_texts(
@@ -35,14 +37,26 @@ def record_texts(
     later step and every retried task sees the same splits.
     """
     lines = store(_marked_lines(spark, path), "csv-lines")
-    splits = store(_split_states(lines, max_quoted_bytes), "csv-splits")
-    placed = lines.join(broadcast_if_small(splits), _SPLIT).withColumn(
-        "is_first", F.expr("serial <=> first_of_file")
-    )
-    whole_lines = placed.where("NOT has_breaks").select("file", "text", "is_first")
-    records = whole_lines.unionByName(_joined_lines(placed.where("has_breaks")))
+    splits = store(_splits(lines), "csv-splits")
+    n_splits, any_opens, last_task = splits.selectExpr(
+        "count(*)", "bool_or(has_opening)", f"shiftright(max(home), {_TASK_BIT})"
+    ).first()
+    strategy = "broadcast" if n_splits <= MAX_BROADCAST_ROWS else "shuffle_hash"
+
+    def lines_of(some_splits: DataFrame) -> DataFrame:
+        return lines.join(some_splits.hint(strategy), _SPLIT)
+
+    if any_opens:
+        with_openings = lines_of(splits.where("has_opening").select(*_SPLIT))
+        states = store(_split_states(splits, with_openings, max_quoted_bytes), "csv-splits")
+        joined = _joined_lines(lines_of(states.where("has_breaks")), last_task + 1)
+        records = joined.union(lines_of(states.where("NOT has_breaks")).select(*joined.columns))
+    else:
+        records = lines_of(splits.select(*_SPLIT, "first_of_file"))
     text = F.expr(r"IF(endswith(text, '\r'), left(text, length(text) - 1), text)")
-    return records.where(~F.col("text").isin("", "\r")).withColumn("text", text)
+    return records.where(~F.col("text").isin("", "\r")).select(
+        "file", text.alias("text"), F.expr("serial <=> first_of_file AS is_first")
+    )
 
 
 def _marked_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -79,61 +93,82 @@ def _compose(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
     return counted.withColumn("forgotten", forgotten).withColumns(composed)
 
 
-def _split_states(lines: DataFrame, max_quoted_bytes: int) -> DataFrame:
-    """Per split: whether it ``has_breaks``, and the line that is the ``first_of_file``, if any.
+def _splits(lines: DataFrame) -> DataFrame:
+    """Each split, known by its first serial as ``home``, with what a plain aggregation can tell."""
+    splits = lines.groupBy("file", *_SPLIT, "split_bytes").agg(
+        F.expr("min(serial) AS home"),
+        F.expr("min(IF(is_empty, NULL, serial)) AS first_line"),
+        F.expr("min(IF(resets, serial, NULL)) AS first_reset"),
+        F.expr("bool_or(opens) AS has_opening"),
+    )
+    follows_no_line = F.count("first_line").over(_before(_of_file())) == 0
+    return splits.withColumn("first_of_file", F.when(follows_no_line, F.col("first_line")))
+
+
+def _split_states(splits: DataFrame, with_openings: DataFrame, max_quoted_bytes: int) -> DataFrame:
+    """Whether each split ``has_breaks``, given the lines of those in which some line opens.
 
     If it begins inside quotes, its lines up to ``head_end`` belong to a record that began in the
     split ``head_home``; without a ``head_end``, all of them do.
     """
     # Only the lines that change the state are shuffled for this, and without their texts.
-    changes = lines.where("opens OR resets").withColumn("is_opening", F.col("opens"))
+    changes = with_openings.where("opens OR resets")
     effects = (
         _compose(changes, Window.partitionBy(*_SPLIT).orderBy("serial"))
         .groupBy(*_SPLIT)
         .agg(
             F.expr("max_by(opens, serial) AS opens"),
-            F.expr("bool_or(resets) AS resets"),
-            F.expr("bool_or(is_opening) AS has_opening"),
             F.expr("min(IF(opens != resets, serial, NULL)) AS head_end"),
         )
     )
-    splits = lines.groupBy("file", *_SPLIT, "split_bytes").agg(
-        F.expr("min(IF(is_empty, NULL, serial)) AS first_line")
+    steps = splits.join(effects, _SPLIT, "left").withColumns(
+        {
+            "opens": F.expr("opens IS TRUE"),
+            "resets": F.isnotnull("first_reset"),
+            "head_end": F.expr("IF(has_opening, head_end, first_reset)"),
+        }
     )
-    splits = splits.join(effects, _SPLIT, "left").fillna(False)
-
-    of_file = Window.partitionBy("file_id").orderBy("split")
-    earlier = of_file.rowsBetween(Window.unboundedPreceding, -1)
-    states = _compose(splits, of_file).withColumn("inside", F.lag("opens", 1, False).over(of_file))
+    inside = F.lag("opens", 1, False).over(_of_file())
     is_swallowed = F.expr("inside AND head_end IS NULL")
-    home = F.when(F.col("inside"), F.max(F.when(~is_swallowed, F.col("split"))).over(earlier))
+    last_home = F.last(F.when(~is_swallowed, F.col("home")), ignorenulls=True)
+    states = _compose(steps, _of_file()).withColumn("inside", inside)
+    states = states.withColumn("head", F.when(F.col("inside"), last_home.over(_before(_of_file()))))
+
     swallowed = F.sum(F.when(is_swallowed, F.col("split_bytes")))
-    is_runaway = swallowed.over(Window.partitionBy("file_id", "home")) > max_quoted_bytes
+    is_runaway = swallowed.over(Window.partitionBy("file_id", "head")) > max_quoted_bytes
     problem = F.raise_error(F.format_string("a quote in %s is never closed", "file"))
-    follows_no_line = F.count("first_line").over(earlier) == 0
-    return states.withColumn("home", home).select(
-        *_SPLIT,
-        F.expr("inside OR has_opening AS has_breaks"),
-        F.when(follows_no_line, F.col("first_line")).alias("first_of_file"),
-        F.when(is_runaway, problem).otherwise(F.col("home")).alias("head_home"),
-        "head_end",
-    )
+    head_home = F.when(is_runaway, problem).otherwise(F.col("head")).alias("head_home")
+    has_breaks = F.expr("inside OR has_opening AS has_breaks")
+    return states.select(*_SPLIT, "home", "first_of_file", has_breaks, head_home, "head_end")
 
 
-def _joined_lines(placed: DataFrame) -> DataFrame:
-    """Send each line to the split in which its record begins, and join the lines there."""
-    home = F.expr("IF(serial > head_end, split, coalesce(head_home, split))")
-    in_order = Window.partitionBy("file_id", "home").orderBy("split", "serial")
-    n_ended = F.count_if(~F.col("opens")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+def _joined_lines(placed: DataFrame, n_tasks: int) -> DataFrame:
+    """Send each line to the split in which its record begins, and join the lines there.
+
+    The splits are dealt to tasks as they were for reading; a hash would give some tasks several.
+    """
+    home = F.expr("IF(serial > head_end, home, coalesce(head_home, home))")
+    homed = placed.withColumns({"home": home, "task": F.shiftright(home, _TASK_BIT).cast("int")})
+    in_order = Window.partitionBy("task", "home").orderBy("split", "serial")
+    firsts = (F.min_by(name, "line").alias(name) for name in ("serial", "first_of_file"))
     return (
-        _compose(placed.withColumn("home", home), in_order)
-        .withColumn("record", n_ended)
-        .groupBy("file_id", "home", "record", "file")
-        .agg(_text_in_order().alias("text"), F.bool_or("is_first").alias("is_first"))
-        .select("file", "text", "is_first")
+        _compose(homed.repartitionById(n_tasks, "task"), in_order)
+        .withColumn("record", F.count_if(~F.col("opens")).over(_before(in_order)))
+        .withColumn("line", F.row_number().over(in_order))
+        .groupBy("task", "home", "record", "file")
+        .agg(_text_in_order().alias("text"), *firsts)
+        .drop("task", "home", "record")
     )
 
 
+def _of_file() -> WindowSpec:
+    return Window.partitionBy("file_id").orderBy("split")
+
+
+def _before(in_order: WindowSpec) -> WindowSpec:
+    return in_order.rowsBetween(Window.unboundedPreceding, -1)
+
+
 def _text_in_order() -> Column:
-    lines = F.sort_array(F.collect_list(F.struct("split", "serial", "text")))
+    lines = F.sort_array(F.collect_list(F.struct("line", "text")))
     return F.array_join(lines["text"], "\n")
