@@ -58,6 +58,13 @@ def test_two_stored_tables_join_and_group_without_an_exchange(spark, many_tasks)
     assert rows(stored) == rows(report(facts, names))
 
 
+def test_a_union_of_stored_tables_is_grouped_bucket_by_bucket(spark):
+    one, other, empty = (store(spark.range(n), "test", Buckets(["id"], 4)) for n in (30, 20, 0))
+    counts = one.union(other).union(empty).groupBy("id").count()
+    assert rows(counts) == [(number, 1 + (number < 20)) for number in range(30)]
+    assert "Exchange" not in final_plan(counts)
+
+
 def test_buckets_outlive_the_catalog_and_are_copied_without_a_shuffle(spark, tmp_path):
     first, second = (str(tmp_path / name) for name in ("it's 100% odd", "copy"))
     marked = spark.range(100).select(F.col("id").alias("id", metadata={"unit": "t"}))

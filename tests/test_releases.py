@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import awkward
-from tests.support import arrow_table, assert_same_table, rows, rows_scanned, run_sql
+from tests.support import arrow_table, assert_same_table, final_plan, rows, rows_scanned, run_sql
 from yearloom.plans.emissions.extract import IndicatorExtract
 from yearloom.plans.releases.jobs import RevisedPanel
 from yearloom.plans.releases.queries_sql import PANEL_UPSERT_SQL
@@ -33,6 +33,7 @@ def test_late_and_repeated_batches_neither_overwrite_nor_revive(spark, awkward_d
         ("AAA", 2020, 22.0, 1.0, True),
         ("AAA", 2021, 12.0, None, True),
     ]
+    assert "Exchange" not in final_plan(panel.read())
 
 
 def deliver(folder, name, schema, records):

@@ -7,23 +7,23 @@ from pyspark.sql import functions as F
 
 from yearloom.functions.numbers import any_present
 from yearloom.operators.joins import exclude_flagged
-from yearloom.operators.partitioning import time_spans
+from yearloom.operators.partitioning import shuffle_width, time_spans
 from yearloom.plans.emissions.extract import IndicatorExtract, of_metrics
 from yearloom.plans.emissions.metrics import METRICS
 from yearloom.plans.releases import feed as releases
-from yearloom.sources.outputs import MergedTable, OutputFolder, store_table
+from yearloom.sources.layouts import Buckets
+from yearloom.sources.outputs import Edition, MergedTable, OutputFolder, store_table
 
 _MEASURES = [metric.name for metric in METRICS]
 
 
 def _merge_measures(rows: DataFrame) -> DataFrame:
-    # Each stored part has a key only once, so there is nothing to combine before the shuffle, and
-    # shuffling first spares a sort of the whole panel.
-    by_key = rows.repartition("iso3", "year").groupBy("iso3", "year")
-    return by_key.agg(*(F.max(name).alias(name) for name in _MEASURES))
+    return rows.groupBy("iso3", "year").agg(*(F.max(name).alias(name) for name in _MEASURES))
 
 
-_PANEL = MergedTable("revised_panel", _merge_measures)
+def _panel(edition: Edition) -> MergedTable:
+    buckets = Buckets(["iso3"], edition.notes["panel_buckets"])
+    return MergedTable("revised_panel", _merge_measures, layout=buckets)
 
 
 class RevisedPanel:
@@ -32,19 +32,22 @@ class RevisedPanel:
     Each measure is stored with the release that set it, and a withdrawal stays as a release
     without a value. An older release that arrives late therefore loses to both, and merging a
     batch a second time changes nothing.
+
+    The panel and all batches are stored in the same buckets, so only a batch is ever shuffled.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self._output = OutputFolder(spark, output_dir)
 
-    def start_from(self, panel: DataFrame) -> None:
+    def start_from(self, panel: DataFrame, n_buckets: int | None = None) -> None:
         """Store the extract's values, unless an earlier run has. Any release outranks them."""
-        if self._output.current().notes.get("has_extract"):
+        if self._output.current().notes.get("panel_buckets"):
             return
         unreleased = "CAST(NULL AS timestamp_ntz) AS released_at, bigint(NULL) AS obs_id"
         measures = (f"struct({unreleased}, {name} AS value) AS {name}" for name in _MEASURES)
-        with self._output.publish(has_extract=True) as draft:
-            _PANEL.upsert(draft, panel.selectExpr("iso3", "year", *measures))
+        n_buckets = n_buckets or shuffle_width(panel.sparkSession)
+        with self._output.publish(panel_buckets=n_buckets) as draft:
+            _panel(draft).upsert(draft, panel.selectExpr("iso3", "year", *measures))
 
     def merge(self, feed: DataFrame, economies: DataFrame) -> None:
         """Merge a batch of the feed, leaving out roll-ups and other series."""
@@ -53,16 +56,17 @@ class RevisedPanel:
         usable = releases.usable_releases(of_metrics(feed)).withColumnRenamed("economy", "iso3")
         batch = usable.groupBy("iso3", "year").agg(*winners)
         with self._output.publish() as draft:
-            _PANEL.upsert(draft, exclude_flagged(batch, economies, "iso3", "is_aggregate"))
+            _panel(draft).upsert(draft, exclude_flagged(batch, economies, "iso3", "is_aggregate"))
 
     def compact(self) -> None:
-        """Rewrite the panel as one Parquet folder, so that reading it needs no shuffle."""
+        """Rewrite the panel as one Parquet folder, so that reading it needs no merge."""
         with self._output.publish() as draft:
-            _PANEL.compact(draft)
+            _panel(draft).compact(draft)
 
     def read(self) -> DataFrame:
         """The rows that have a measure; ``revised`` tells whether a release touched the row."""
-        rows = _PANEL.read(self._output.current()).selectExpr(
+        edition = self._output.current()
+        rows = _panel(edition).read(edition).selectExpr(
             "iso3",
             "year",
             *(f"{name}.value AS {name}" for name in _MEASURES),
@@ -83,7 +87,7 @@ def merge_releases(
     Frequent small merges should not ``compact``, which rewrites the panel for its readers' sake.
     """
     panel = RevisedPanel(feed.sparkSession, output_dir)
-    panel.start_from(extract.panel())
+    panel.start_from(extract.panel(), Buckets.fitting(extract.wide).count)
     for in_batch in time_spans(feed, "received_at", batches):
         panel.merge(feed.where(in_batch), extract.economies)
     if compact:

@@ -81,7 +81,10 @@ def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
     for field in schema:
         if field.metadata:
             rows = rows.withMetadata(field.name, field.metadata)
-    return rows
+    # Spark 4.1 plans a union of such tables bucket by bucket, but runs it so only on rows and not
+    # on the column batches of bare scans, and then groups wrongly. This filter turns them to rows.
+    key = column(described["keys"][0])
+    return rows.where(key.isNull() | key.isNotNull())
 
 
 @contextmanager

@@ -18,6 +18,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import reduce
 from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from yearloom.functions.columns import quoted
 from yearloom.sources.filesystem import Folder
-from yearloom.sources.layouts import Layout
+from yearloom.sources.layouts import Buckets, Layout, read_bucketed
 
 _MANIFEST = "_manifest.json"
 _CLAIM = "_started"
@@ -163,7 +164,8 @@ class MergedTable:
 
     ``merge`` reduces rows with equal keys to one, and must give the same result however the rows
     are batched. Each batch is stored beside the earlier rows and merged with them on reading;
-    once there are ``max_parts`` of them, the newer ones are rewritten as one.
+    once there are ``max_parts`` of them, the newer ones are rewritten as one. Parts whose
+    ``layout`` is buckets by some of the keys are merged without a shuffle.
     """
 
     name: str
@@ -173,8 +175,12 @@ class MergedTable:
 
     def read(self, edition: Edition) -> DataFrame:
         """The table with one row per key."""
-        rows = edition.read(self.name)
-        return rows if len(edition.paths(self.name)) == 1 else self.merge(rows)
+        paths = edition.paths(self.name)
+        if isinstance(self.layout, Buckets):
+            rows = reduce(DataFrame.union, (read_bucketed(edition.spark, path) for path in paths))
+        else:
+            rows = edition.read(self.name)
+        return rows if len(paths) == 1 else self.merge(rows)
 
     def upsert(self, draft: Draft, batch: DataFrame) -> DataFrame:
         """Merge a batch that has one row per key into the table, and return it as stored."""
