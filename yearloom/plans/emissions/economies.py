@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +38,11 @@ class Coverage:
 
     def report(self) -> dict[str, int]:
         """``n_economies`` and ``n_unlisted`` of the written panel. Warns if none is listed."""
-        n_all, n_listed = (self._tally.get.get(name, 0) for name in ("n_economies", "n_listed"))
+        try:
+            n_all, n_listed = self._tally.get.values()
+        except Py4JJavaError:
+            # Spark drops a stage without rows from its plan, and that stage's counts with it.
+            n_all = n_listed = 0
         if n_all and not n_listed:
             log.warning("All %d economies are unlisted, so roll-ups count as countries", n_all)
         else:
