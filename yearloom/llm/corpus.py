@@ -105,13 +105,19 @@ def text_function(start: Callable[[], Callable[..., pa.Array]], returns: str) ->
     about a megabyte of whole texts at a time. It sees neither null nor malformed text.
     """
 
-    def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = start()
         for batch in batches:
             arrays = batch.flatten()
             for chunk in text_chunks(arrays[0]):
                 yield function(*(array[chunk] for array in arrays))
 
+    def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from results(batches)
+        # The worker stays for later tasks, and would sit on its peak memory through other stages.
+        for pool in pa.default_memory_pool(), pa.system_memory_pool():
+            pool.release_unused()
+
     udf = F.arrow_udf(compute, returns)
     return lambda text, *more: udf(F.struct(valid_text(text), *more))
 
