@@ -92,7 +92,7 @@ def join_notes(docs: DataFrame, notes: DataFrame, *context: Column) -> tuple[Dat
     same_row = column("doc_id").eqNullSafe(note["doc_id"]) & (
         row_hash(*context) == note["row_hash"]
     )
-    for number in row_numbers(notes):
+    for number in row_numbers(docs):
         same_row = column(number) == note[number]
     packed = notes.select(F.struct("*").alias(name)).hint("shuffle_hash")
     return docs.join(packed, same_row, "left"), name
