@@ -136,8 +136,8 @@ def test_files_are_added_once_despite_stops_and_repeats(
     totals.add_files(lines.where("file_id = 1"))
     before, store = rows(totals.read()), Draft.replace
 
-    def stop_after_totals(draft, name, *arguments):
-        stored = store(draft, name, *arguments)
+    def stop_after_totals(draft, name, *arguments, **options):
+        stored = store(draft, name, *arguments, **options)
         if name == "totals":
             raise InterruptedError
         return stored
