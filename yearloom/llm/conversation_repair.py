@@ -9,13 +9,16 @@ its costs at every square-root-th turn. Texts are shuffled once, to have the edi
 from __future__ import annotations
 
 import math
+from array import array
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from yearloom.llm.arrays import pack_lists, struct_of
 from yearloom.llm.conversations import TURN_ORDER, complete_turns, turn_marks
 from yearloom.llm.corpus import with_fields
 from yearloom.llm.words import WHITESPACE
@@ -29,7 +32,6 @@ FAULTS = ("blank", "duplicate", "truncated")
 
 # A state is the initial of the last turn. These may follow it, and an edit supplies the first.
 _FOLLOWERS = {"": "us", "s": "u", "u": "a", "a": "u"}
-_ROLES = {"u": "user", "a": "assistant"}
 _TURNS_PER_PART = 4_096
 
 # The least cost of finishing from each state.
@@ -57,18 +59,21 @@ class Repairs:
 
         An inserted turn has empty text. A conversation that loses all its turns has no row.
         """
-        steps = self.plans.select(
-            F.struct("conv_id").alias("conversation"), F.posexplode("steps").alias("place", "step")
-        ).select("conversation", "place", "step.*")
+        # A sound conversation ends with the assistant, and the roles alternate back from there.
+        new_role = "IF((n_turns - place) % 2 = 0, 'user', 'assistant')"
+        steps = self.plans.selectExpr(
+            "conversation", "size(steps) AS n_turns", "posexplode(steps) AS (place, step)"
+        ).selectExpr("*", "step DIV 128 AS position", "char(step % 128) AS edit")
         origins = self.marks.select("conversation", "position", _origin())
-        kept = steps.where("edit != 'I'").join(origins, ["conversation", "position"])
+        # Spark does not foresee that each plan unfolds into many steps, and might broadcast them.
+        kept = steps.where("edit != 'I'").join(origins.hint("merge"), ["conversation", "position"])
         # Of equal rows at most one is kept, so they are merged before the shuffle.
         texts = complete_turns(self.turns).select(_origin(), "role", "text")
         filled = texts.dropDuplicates(["origin"]).join(kept.hint("merge"), "origin")
         return filled.unionByName(steps.where("edit = 'I'"), allowMissingColumns=True).selectExpr(
             "conversation.conv_id",
             "bigint(place) AS turn",
-            "coalesce(new_role, role) AS role",
+            f"IF(edit = 'K', role, {new_role}) AS role",
             "coalesce(text, '') AS text",
             "edit",
             "origin.turn AS original_turn",
@@ -100,7 +105,7 @@ def plan_repairs(turns: DataFrame) -> Repairs:
     gaps = marks.groupBy("conversation").agg(F.expr(f"IF(count(turn) = 0, 0, {span}) AS gaps"))
     pairs = "|".join(f"{last}(?={then})" for last, then in _FOLLOWERS.items() if last)
     illegal = F.length("initials") - 1 - F.regexp_count("initials", F.lit(pairs))
-    described = whole.join(gaps, "conversation").select(
+    described = whole.join(gaps.hint("merge"), "conversation").select(
         "conversation.conv_id", "*", illegal.cast("long").alias("illegal")
     )
     planned = with_fields(described, _plan("initials", "faults"))
@@ -132,24 +137,30 @@ def _joined_in_order(order: str, text: str) -> Column:
 
 
 def _plan(initials: str, faults: str) -> Column:
-    """The ``cost``, the ``audit``, and ``steps`` that say where each repaired turn comes from."""
+    """The ``cost``, the ``audit``, and one of the ``steps`` for each repaired turn.
 
-    def of_conversation(initials: str, faults: str) -> dict:
-        cost, audit, steps = 0, [], []
-        for edit, price, position, state in cheapest_edits(initials, faults):
-            cost += price
-            audit.append(edit)
-            if edit != "D":
-                steps.append((edit, position + 1, None if edit == "K" else _ROLES[state]))
-        return {"cost": cost, "audit": "".join(audit), "steps": steps}
+    A step is 128 times the position that the turn comes from, plus the character of its edit.
+    """
 
     def of_batch(initials: pa.Array, faults: pa.Array) -> pa.Array:
-        step = pa.struct({"edit": pa.string(), "position": pa.int64(), "new_role": pa.string()})
-        plan = pa.struct({"cost": pa.int64(), "audit": pa.string(), "steps": pa.list_(step)})
-        return pa.array(list(map(of_conversation, initials.to_pylist(), faults.to_pylist())), plan)
+        costs, audits, steps, bounds = array("q"), [], array("q"), [0]
+        for conversation in zip(initials.to_pylist(), faults.to_pylist()):
+            cost, audit = 0, bytearray()
+            for edit, price, n_read, _ in cheapest_edits(*conversation):
+                cost += price
+                audit.append(ord(edit))
+                if edit != "D":
+                    steps.append(128 * (n_read + 1) + ord(edit))
+            costs.append(cost)
+            audits.append(audit.decode())
+            bounds.append(len(steps))
+        return struct_of(
+            cost=np.asarray(costs),
+            audit=pa.array(audits, pa.string()),
+            steps=pack_lists(np.asarray(steps), bounds),
+        )
 
-    steps = "array<struct<edit: string, position: long, new_role: string>>"
-    return F.arrow_udf(of_batch, f"cost long, audit string, steps {steps}")(initials, faults)
+    return F.arrow_udf(of_batch, "cost long, audit string, steps array<long>")(initials, faults)
 
 
 def cheapest_edits(initials: str, faults: str) -> Iterator[tuple[str, int, int, str]]:
