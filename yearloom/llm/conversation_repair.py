@@ -115,9 +115,10 @@ def plan_repairs(turns: DataFrame) -> Repairs:
 def _judged_marks(turns: DataFrame) -> DataFrame:
     """Each turn's ``position`` from 1, the ``initial`` of its role and that of its ``fault``."""
     last_character = F.substring(F.btrim("text", F.lit(WHITESPACE)), -1, 1).alias("ending")
-    numbered = number_rows_per_group(
-        turn_marks(turns, last_character), ["conv_id"], TURN_ORDER, "position"
-    ).withColumn("conversation", F.struct("conv_id"))
+    # Sorting reads its input twice, which should be the marks and not the texts.
+    marks = store(turn_marks(turns, last_character), "turns")
+    numbered = number_rows_per_group(marks, ["conv_id"], TURN_ORDER, "position")
+    numbered = numbered.withColumn("conversation", F.struct("conv_id"))
     firsts = numbered.groupBy("conversation", "content").agg(F.min("position").alias("position"))
     firsts = firsts.select("conversation", "position", F.lit(True).alias("is_first"))
     return numbered.join(firsts.hint("merge"), ["conversation", "position"], "left").selectExpr(
