@@ -5,8 +5,9 @@ from collections import Counter
 
 import pytest
 
-from tests.llm.support import ODD_DOCUMENTS, prose, words
-from tests.support import in_order, rows
+from tests.llm.support import DOCUMENTS, ODD_DOCUMENTS, prose, words
+from tests.support import in_order, rows, shuffled_columns, write_data_dir
+from yearloom.llm import queries
 from yearloom.llm.substring_dedup import remove_repeated_passages, split_by_prefix
 
 
@@ -70,3 +71,11 @@ def test_the_rest_of_a_text_keeps_its_white_space(corpus):
         (2, ""),
         (3, ""),
     ]
+
+
+def test_the_report_shuffles_its_texts_once(spark, tmp_path):
+    documents = [(n % 3, prose(n % 4, 60)) for n in range(20)]
+    data_dir = write_data_dir(tmp_path, {"documents": (DOCUMENTS, documents)})
+    with shuffled_columns(spark) as shuffles:
+        found = rows(queries.deduplicated_passages(spark, data_dir), "n_removed")
+    assert found == [(60,)] * 20 and sum("text" in columns for columns in shuffles) == 1

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearloom.llm import bpe, mixing
-from yearloom.llm.corpus import whole_text, words_of
+from yearloom.llm.corpus import whole_text, with_row_numbers, words_of
 from yearloom.llm.language_id import fit_language_model, identify_languages
 from yearloom.llm.line_dedup import drop_repeated_lines
 from yearloom.llm.quality_model import document_statistics, fit_quality_model
@@ -21,6 +21,7 @@ from yearloom.llm.substring_dedup import remove_repeated_passages
 from yearloom.llm.threshold_search import quantize, top_inner_products
 from yearloom.llm.token_files import read_token_files, write_token_files
 from yearloom.llm.toxicity import fit_toxicity_model, score_toxicity
+from yearloom.sources.layouts import Buckets
 from yearloom.sources.scratch import new_folder, store
 from yearloom.sources.tables import table_path
 
@@ -133,7 +134,9 @@ def bpe_round_trips(
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document keeps once every run of 35 words that occurs twice is removed."""
-    shortened = remove_repeated_passages(read(spark, data_dir), window=35)
+    numbered, number = with_row_numbers(read(spark, data_dir).select("doc_id", "text"))
+    docs = store(numbered, "documents", Buckets.fitting(numbered, number))
+    shortened = remove_repeated_passages(docs, window=35)
     digest = F.sha2(F.array_join(words_of(F.col("text")), " "), 256).alias("kept_sha256")
     return shortened.select("doc_id", "n_words", "n_removed", digest)
 

@@ -34,9 +34,10 @@ from yearloom.llm.arrays import (
     unpack_lists,
 )
 from yearloom.llm.corpus import (
-    ROW_KEY,
     join_notes,
     row_hash,
+    row_key,
+    row_numbers,
     text_function,
     valid_text,
     with_fields,
@@ -58,10 +59,11 @@ def remove_repeated_passages(
     """Cut the :func:`repeated_spans` out of ``text``; add ``n_words`` before it and ``n_removed``.
 
     A word goes with the white space after it, and all else is left as it was. Every row stays; a
-    null text becomes empty.
+    null text becomes empty. The texts meet notes twice, which shuffles them twice unless they are
+    bucketed by their row numbers.
     """
     spans = repeated_spans(docs, window, group_suffixes)
-    by_row = spans.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+    by_row = spans.groupBy(*row_key(docs)).agg(F.expr("collect_set(struct(start, stop)) AS spans"))
     joined, name = join_notes(docs, store(by_row, "repeated-spans"))
     cut = text_function(lambda: _cut, "struct<text: string, n_words: long, n_removed: long>")
     own = F.col(name)["spans"]
@@ -81,7 +83,7 @@ def repeated_spans(
         raise ValueError("window must be at least 1")
     seed_words = math.ceil(window / 3)
     suffixes = store(_shared_suffixes(docs, window, seed_words), "suffixes")
-    return _spans(suffixes, list(ROW_KEY), window, seed_words, group_suffixes)
+    return _spans(suffixes, row_key(docs), window, seed_words, group_suffixes)
 
 
 def _digest() -> Column:
@@ -97,19 +99,21 @@ def _shared_suffixes(docs: DataFrame, window: int, seed_words: int) -> DataFrame
         return pack_lists(anchors.seed_hash.view(np.int64), anchors.bounds)
 
     seeds = text_function(lambda: seed_hashes, "array<long>")(F.col("text"))
-    anchors = docs.select("doc_id", row_hash(), seeds.alias("seeds")).select(
-        *ROW_KEY, F.size("seeds").alias("n_anchors"), F.posexplode("seeds").alias("anchor", "seed")
+    key, identity = row_key(docs), ["doc_id", row_hash(), *row_numbers(docs)]
+    anchors = docs.select(*identity, seeds.alias("seeds")).select(
+        *key, F.size("seeds").alias("n_anchors"), F.posexplode("seeds").alias("anchor", "seed")
     )
     # What is first of a group matters only where it is alone. A collision keeps a suffix in.
-    place = [*ROW_KEY, "n_anchors", "anchor"]
+    place = [*key, "n_anchors", "anchor"]
     by_seed = anchors.groupBy("seed").agg(
         F.count("*").alias("n"), *(F.first(name).alias(name) for name in place)
     )
     unique = by_seed.where("n = 1").groupBy(*place[:-1]).agg(F.collect_list("anchor").alias("skip"))
-    joined, name = join_notes(docs.select("doc_id", "text"), store(unique, "unique-anchors"))
+    texts = docs.select("doc_id", "text", *row_numbers(docs))
+    joined, name = join_notes(texts, store(unique, "unique-anchors"))
     note = F.col(name)
     sharing = joined.where(note.isNull() | (F.size(note["skip"]) < note["n_anchors"])).select(
-        "doc_id", row_hash(), valid_text(F.col("text")).alias("text"), note["skip"].alias("skip")
+        *identity, valid_text(F.col("text")).alias("text"), note["skip"].alias("skip")
     )
 
     def take_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,7 +121,7 @@ def _shared_suffixes(docs: DataFrame, window: int, seed_words: int) -> DataFrame
             for chunk in text_chunks(batch["text"]):
                 yield from _suffix_batches(batch[chunk], window, seed_words)
 
-    owner = sharing.select(*ROW_KEY).schema.toDDL()
+    owner = sharing.select(*key).schema.toDDL()
     schema = f"{owner}, position long, before string, after string"
     return sharing.mapInArrow(take_suffixes, schema).select("*", _digest(), F.lit(1).alias("count"))
 
@@ -133,7 +137,7 @@ def _suffix_batches(rows: pa.RecordBatch, window: int, seed_words: int) -> Itera
         row, position = row_of[some], anchors.position[some]
         yield pa.record_batch(
             {
-                **{name: rows[name].take(row) for name in ROW_KEY},
+                **{name: rows[name].take(row) for name in rows.schema.names[:-2]},
                 "position": position - words.bounds[row],
                 "before": words.joined(anchors.first[some], position),
                 "after": words.joined(position, anchors.stop[some]),
