@@ -118,7 +118,8 @@ def test_the_buckets_grow_with_the_extract(spark, table, csv_folder, output_dir)
     for n_splits in 1, 2 * cores + 1:
         given = extract.repartition(n_splits)
         edition = refresh.refresh_economies(spark, csv_folder(ECONOMIES), given, output_dir)
-        counts += {buckets_of(spark, edition.path(name)).count for name in edition.parts}
+        paths = map(edition.path, ["histories", "economies", "panel"])
+        counts += {buckets_of(spark, path).count for path in paths}
     assert counts == [cores, 2 * cores + 1] and edition.read("changes").isEmpty()
 
 
