@@ -2,12 +2,14 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 
 from tests.support import best_clustering_cost, rows, temporary_settings
 from yearloom.operators import clustering
 from yearloom.operators.clustering import k_means
 from yearloom.operators.neighbours import nearest_neighbours, place_in_leaves
-from yearloom.operators.regression import least_squares, period_effects, ridge_weights
+from yearloom.operators.regression import least_squares, logistic_fit, period_effects, ridge_weights
+from yearloom.sources.constraints import inspect
 
 
 def point_table(table, points):
@@ -169,3 +171,10 @@ def test_periods_without_a_chain_to_the_first_have_no_effect(table):
     histories = [*chained, [None, None, None, None, 5.0, 6.0], [None] * 6]
     effects = period_effects(table("v array<double>", [(row,) for row in histories]), "v", 6)
     assert [effect for effect, _ in effects] == pytest.approx([None, 0, 2, 3, None, None])
+
+
+def test_a_logistic_model_scores_in_a_session_that_has_observed_a_delivery(spark):
+    delivery = spark.range(20).selectExpr("array(double(id)) AS x", "double(id >= 10) AS label")
+    examples = inspect(delivery).rows.withColumn("features", array_to_vector("x"))
+    scored = logistic_fit(examples, regParam=0.01).transform(examples)
+    assert rows(scored, "prediction") == rows(examples, "label")

@@ -10,6 +10,8 @@ from pyspark.ml.classification import LogisticRegression, LogisticRegressionMode
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from yearloom.sources.scratch import new_folder
+
 # Features count as collinear when their correlation matrix has an eigenvalue below this.
 _COLLINEARITY = 1e-12
 
@@ -87,7 +89,11 @@ def logistic_fit(rows: DataFrame, **settings) -> LogisticRegressionModel:
     model = LogisticRegression(maxIter=MAX_OPTIMISER_STEPS, **settings).fit(rows)
     if model.summary.totalIterations >= MAX_OPTIMISER_STEPS:
         raise ArithmeticError(f"the fit did not converge in {MAX_OPTIMISER_STEPS} steps")
-    return model
+    # A fitted model holds its session, which Spark 4.1 cannot send to tasks once it has served an
+    # ``Observation``. A loaded one does not.
+    path = new_folder(rows.sparkSession, "logistic-model")
+    model.save(path)
+    return LogisticRegressionModel.load(path)
 
 
 def period_effects(entities: DataFrame, values: str, periods: int) -> list[PeriodEffect]:
