@@ -8,7 +8,8 @@ from tests.llm.support import DOCUMENTS, ODD_DOCUMENTS, prose
 from tests.support import local_path, rows, shuffled_columns, write_data_dir
 from yearloom.llm import bpe, queries
 from yearloom.llm.corpus import words_of
-from yearloom.sources.scratch import shared_folder, store
+from yearloom.sources import scratch
+from yearloom.sources.scratch import store
 
 
 def staged_documents():
@@ -56,15 +57,16 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, corpus, tmp_
     assert rows(corpus_pipeline.run(spark, data_dir)) == rows(tokenized)
 
 
-def test_a_run_shuffles_the_texts_once_and_leaves_only_its_result(spark, tmp_path):
+def test_a_run_shuffles_the_texts_once_and_leaves_only_its_result(spark, tmp_path, monkeypatch):
     documents = [*staged_documents(), *ODD_DOCUMENTS[:-1]]
     data_dir = write_data_dir(tmp_path, {"documents": (DOCUMENTS, documents)})
-    shared = local_path(shared_folder(spark))
-    before = set(shared.glob("*/_SUCCESS"))
+    # Other sessions may write to the shared folder meanwhile, so the run gets a part of its own.
+    own_folder = scratch.new_folder(spark, "run")
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: own_folder)
     with shuffled_columns(spark) as shuffles:
         result = corpus_pipeline.run(spark, data_dir)
     assert len(shuffles) > 20 and sum("text" in columns for columns in shuffles) == 1
-    left = {marker.parent for marker in set(shared.glob("*/_SUCCESS")) - before}
+    left = set(local_path(own_folder).iterdir())
     assert left == {local_path(file).parent for file in result.inputFiles()}
     assert result.columns == "doc_id lang source n_chars ids round_trips n_tokens".split()
     copies = rows(result.groupBy("ids", "n_tokens").count(), "n_tokens", "count")
