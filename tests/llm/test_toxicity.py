@@ -16,6 +16,7 @@ from yearloom.llm.toxicity import (
     Settings,
     fit_toxicity_model,
     labelled_sample,
+    loss_gradient,
     score_toxicity,
     train,
 )
@@ -77,6 +78,24 @@ def test_gradients_equal_finite_differences(network):
             assert gradient[place] == pytest.approx(slope, abs=1e-4)
 
 
+@pytest.mark.parametrize("noise", [0, 0.1])
+@pytest.mark.parametrize("label", [0, 0.5, 1])
+def test_the_loss_gradient_equals_finite_differences(noise, label):
+    def loss(logits):
+        marked = noise + (1 - noise) * sigmoid(logits)
+        return -label * np.log(marked) - (1 - label) * np.log(1 - marked)
+
+    logits = np.linspace(-8, 8, 17)
+    slopes = (loss(logits + 1e-5) - loss(logits - 1e-5)) / 2e-5
+    assert loss_gradient(logits, np.full(17, label), noise) == pytest.approx(slopes, abs=1e-5)
+
+
+def test_a_toxic_label_on_a_plainly_harmless_text_teaches_next_to_nothing():
+    logits, labels = np.array([-8.0, -800.0]), np.ones(2)
+    assert loss_gradient(logits, labels, 0) == pytest.approx([-1, -1], abs=0.01)
+    assert loss_gradient(logits, labels, Settings().label_noise) == pytest.approx([0, 0], abs=0.01)
+
+
 def test_ngrams_are_all_slices_of_each_word_between_its_spaces():
     passages = Passages(pa.array([text or "" for text in ODD_TEXTS]))
     spaced = [b" " + spelling for spelling in passages.distinct.to_pylist()]

@@ -39,6 +39,9 @@ class Settings:
     Windows are measured in words. A document's log odds are the mean of its ``n_worst`` windows'.
     A training step looks for those among at most ``windows_per_visit``, which bounds its time: of a
     longer document, half are those with the most evidence and half are drawn anew from the rest.
+
+    ``label_noise`` is the chance that a harmless text is labelled toxic. Allowing for it keeps the
+    network from blaming whatever else is odd about such texts, like a word that repeats.
     """
 
     window: int = 32
@@ -52,11 +55,14 @@ class Settings:
     toxic_per_step: int = 8
     windows_per_visit: int = 256
     learning_rate: float = 0.02
+    label_noise: float = 0.1
     seed: int = 0
 
     def __post_init__(self):
         if not 0 < self.stride <= self.window:
             raise ValueError("the stride must be from 1 to the window's length, to miss no word")
+        if not 0 <= self.label_noise < 1:
+            raise ValueError("the label noise must be at least 0 and below 1")
 
 
 @dataclass(frozen=True)
@@ -165,7 +171,8 @@ def train(texts: pa.Array, labels: np.ndarray, settings: Settings = Settings())
         worst, counts, means = _worst_windows(
             np.concatenate(logits), bounds_of(n_windows), settings.n_worst
         )
-        of_logits = np.repeat((sigmoid(means) - labels[batch]) / counts / len(batch), counts)
+        of_means = loss_gradient(means, labels[batch], settings.label_noise)
+        of_logits = np.repeat(of_means / counts / len(batch), counts)
         used = features.take(codes[:, worst].ravel())
         inputs = used.embed(embeddings).reshape(settings.window, len(worst), -1)
         gradients, of_inputs = network.gradients(inputs, of_logits.astype(np.float32))
@@ -176,6 +183,16 @@ def train(texts: pa.Array, labels: np.ndarray, settings: Settings = Settings())
     return ToxicityModel(settings, lexicon, embeddings, network)
 
 
+def loss_gradient(logits: np.ndarray, labels: np.ndarray, noise: float) -> np.ndarray:
+    """The slope of the cross entropy if label 1 goes to toxic texts and to ``noise`` of the rest.
+
+    It is the usual slope, with each label discounted by the chance that the text has earned it.
+    """
+    toxic = sigmoid(logits)
+    earned = toxic / (noise + (1 - noise) * toxic) if noise else 1
+    return toxic - labels * earned
+
+
 def _visit(batch: np.ndarray, bounds: np.ndarray, most: int, random: np.random.Generator):
     """The places of up to ``most`` windows of each text, its leading ones first; and how many."""
     n_all = bounds[batch + 1] - bounds[batch]
