@@ -21,6 +21,17 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def unused_names(taken: Iterable[str], *wanted: str) -> list[str]:
+    """The wanted names, lengthened by underscores until none equals another or a taken one."""
+    in_use, names = {name.lower() for name in taken}, []
+    for name in wanted:
+        while name.lower() in in_use:
+            name += "_"
+        in_use.add(name.lower())
+        names.append(name)
+    return names
+
+
 def literal_array(values: Iterable, element_type: str) -> Column:
     """A constant array that keeps its type even when it is empty or holds only nulls.
 

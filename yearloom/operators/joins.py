@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StructField
 
-from yearloom.functions.columns import column, literal_array
+from yearloom.functions.columns import column, literal_array, unused_names
 
 # Labels by code: a few as a mapping, or any number as a (code, label) table.
 CodeLabels = Mapping[str, str | None] | DataFrame
@@ -17,6 +18,7 @@ MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 16 * 2**20
 ROWS_PER_SALT = 5_000
 MAX_HOT_KEYS = 10_000
+STREAM_SALTS = 64
 
 
 def is_small(
@@ -50,13 +52,22 @@ def join_stored(
     The lookup is measured. If its rows and bytes are few it is broadcast, and ``rows`` are not
     shuffled at all. Otherwise the join is salted.
     """
+    key, row = unused_names(rows.columns + stored.columns, "_key", "_row")
     # Structs are equal even where their fields are null.
-    key = F.struct(*map(column, on))
-    keyed, lookup = rows.withColumn("_key", key), stored.withColumn("_key", key).drop(*on)
+    packed = F.struct(*map(column, on))
+    keyed, lookup = rows.withColumn(key, packed), stored.withColumn(key, packed).drop(*on)
     if is_small(stored, max_bytes=max_broadcast_bytes):
-        return keyed.join(F.broadcast(lookup), "_key").drop("_key")
-    hashed = keyed.withColumn("_row", F.xxhash64(*map(column, rows.columns)))
-    return salted_join(hashed, lookup, ["_key"], "_row").drop("_key", "_row")
+        return keyed.join(F.broadcast(lookup), key).drop(key)
+    return salted_join(keyed.withColumn(row, content_hash(rows)), lookup, [key], row).drop(key, row)
+
+
+def content_hash(rows: DataFrame) -> Column:
+    """A hash that spreads a hot key's rows. Spark hashes maps and variants only as text."""
+    parts = (
+        column(name).cast("string") if re.search("map<|variant", kind) else column(name)
+        for name, kind in rows.dtypes
+    )
+    return F.xxhash64(*parts)
 
 
 def one_row_per_key(dimension: DataFrame, key: str) -> DataFrame:
@@ -94,21 +105,23 @@ def decode(rows: DataFrame, name: str, labels: CodeLabels) -> DataFrame:
 
     A code that the table lacks stays as it is, while a listed code with a null label becomes
     null, which ``coalesce`` could not tell apart. One code may hold most rows, so the join with a
-    table is salted, except in a stream, whose rows cannot be counted beforehand.
+    table is salted. A stream cannot be counted first, so there each code has ``STREAM_SALTS``.
     """
     code = column(name)
     if isinstance(labels, Mapping):
         place = F.array_position(literal_array(labels, "string"), code).cast("int")
         label = F.element_at(literal_array(labels.values(), "string"), place)
         return rows.withColumn(name, F.when(place > 0, label).otherwise(code))
-    known = labels.selectExpr("code AS _code", "struct(label) AS _entry")
-    coded = rows.withColumns({"_code": code, "_row": F.xxhash64(*map(column, rows.columns))})
+    key, row, entry = unused_names(rows.columns, "_code", "_row", "_entry")
+    known = labels.select(F.col("code").alias(key), F.struct("label").alias(entry))
+    coded = rows.withColumns({key: code, row: content_hash(rows)})
     if rows.isStreaming:
-        joined = coded.join(known, "_code", "left")
+        copies = known.withColumn(row, F.expr(f"explode(sequence(0L, {STREAM_SALTS - 1}))"))
+        joined = coded.withColumn(row, F.pmod(row, STREAM_SALTS)).join(copies, [key, row], "left")
     else:
-        joined = salted_join(coded, known, ["_code"], "_row", "left")
-    decoded = F.when(F.isnull("_entry"), code).otherwise(F.col("_entry.label"))
-    return joined.withColumn(name, decoded).drop("_code", "_row", "_entry")
+        joined = salted_join(coded, known, [key], row, "left")
+    decoded = F.when(F.isnull(entry), code).otherwise(F.col(entry)["label"])
+    return joined.withColumn(name, decoded).drop(key, row, entry)
 
 
 def salted_join(
@@ -133,15 +146,16 @@ def salted_join(
     keys = list(on)
     key_hash = _key_hash(rows, lookup, keys)
     hot_in_rows = _hot_keys(rows, key_hash, rows_per_salt)
-    left = _salted(rows, key_hash, hot_in_rows, "_salt", divide_by=row_key)
-    right = _salted(lookup, key_hash, hot_in_rows, "_salt")
-    salts = ["_salt"]
+    salt, lookup_salt = unused_names(rows.columns + lookup.columns, "_salt", "_lookup_salt")
+    left = _salted(rows, key_hash, hot_in_rows, salt, divide_by=row_key)
+    right = _salted(lookup, key_hash, hot_in_rows, salt)
+    salts = [salt]
     if lookup_key:
         hot_in_lookup = _hot_keys(lookup, key_hash, rows_per_salt)
         # Neither side is small, whatever Spark estimates, so a broadcast is ruled out.
-        left = _salted(left, key_hash, hot_in_lookup, "_lookup_salt").hint("merge")
-        right = _salted(right, key_hash, hot_in_lookup, "_lookup_salt", divide_by=lookup_key)
-        salts.append("_lookup_salt")
+        left = _salted(left, key_hash, hot_in_lookup, lookup_salt).hint("merge")
+        right = _salted(right, key_hash, hot_in_lookup, lookup_salt, divide_by=lookup_key)
+        salts.append(lookup_salt)
     return left.join(right, keys + salts, how).drop(*salts)
 
 
@@ -169,10 +183,12 @@ def _salted(
     side: DataFrame, key_hash: Column, hot: DataFrame, name: str, divide_by: str | None = None
 ) -> DataFrame:
     """Give each row one of its key's shares or, without ``divide_by``, a copy in every share."""
-    shares = "coalesce(_shares, 1)"
+    hot_hash, n_shares = unused_names(side.columns, *hot.columns)
+    shares = f"coalesce({n_shares}, 1)"
     one, every = f"pmod(xxhash64({divide_by}), {shares})", f"explode(sequence(0L, {shares} - 1))"
-    counted = side.join(F.broadcast(hot), key_hash == F.col("_hot"), "left")
-    return counted.withColumn(name, F.expr(one if divide_by else every)).drop("_hot", "_shares")
+    listed = F.broadcast(hot.toDF(hot_hash, n_shares))
+    counted = side.join(listed, key_hash == F.col(hot_hash), "left")
+    return counted.withColumn(name, F.expr(one if divide_by else every)).drop(hot_hash, n_shares)
 
 
 def with_group_figure(
