@@ -1,5 +1,8 @@
 """Stored layouts and Bloom filters: the same rows, for fewer of them shuffled or read."""
 
+from datetime import date, timedelta
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -170,3 +173,19 @@ def test_lists_and_tables_of_any_length_choose_the_same_rows(spark, n_chosen):
     facts, expected = spark.range(3_000).toDF("a.key"), [(n,) for n in range(n_chosen)]
     assert rows(keep_chosen(facts, "a.key", range(n_chosen))) == expected
     assert rows(keep_chosen(facts, "a.key", spark.range(n_chosen))) == expected
+
+
+@pytest.mark.parametrize(
+    "key, value_of",
+    [
+        ("id", lambda n: f"{n:06}"),
+        ("date_add(DATE '2000-01-01', int(id))", lambda n: date(2000, 1, 1) + timedelta(n)),
+        ("id * 0.25", lambda n: Decimal(n) / 4),
+    ],
+    ids=["padded numbers", "dates", "decimals"],
+)
+def test_a_long_list_matches_values_as_a_short_one_does(spark, key, value_of):
+    facts = spark.range(3_000).selectExpr("id", f"{key} AS key")
+    for n_chosen in 3, MAX_PUSHED_VALUES + 1:
+        kept = keep_chosen(facts, "key", [None, *map(value_of, range(n_chosen))])
+        assert rows(kept, "id") == [(n,) for n in range(n_chosen)]

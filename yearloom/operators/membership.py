@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Collection
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from yearloom.functions.choices import is_chosen
-from yearloom.functions.columns import column, literal_array, quoted
-from yearloom.operators.joins import salted_join
+from yearloom.functions.columns import column, quoted, unused_names
+from yearloom.operators.joins import content_hash, salted_join
 from yearloom.sources.scratch import store
 
 # The values to keep: a collection, or the first column of a table.
@@ -54,8 +54,10 @@ class BloomFilter:
     def narrow(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows whose ``key`` may be in the set. They are not shuffled."""
         word, bits = _word_and_bits(key, self.key_type, self.n_words)
-        passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-        return rows.where(column(key).isNotNull()).join(F.broadcast(self.words), passes, "semi")
+        number, held = unused_names(rows.columns, *self.words.columns)
+        passes = (word == F.col(number)) & (F.col(held).bitwiseAND(bits) == bits)
+        words = F.broadcast(self.words.toDF(number, held))
+        return rows.where(column(key).isNotNull()).join(words, passes, "semi")
 
 
 def _word_and_bits(key: str, key_type: str, n_words: int) -> tuple[Column, Column]:
@@ -70,13 +72,15 @@ def semi_join(
     """The rows whose ``key`` is in the first column of ``keys``, each once. Null matches nothing.
 
     A :class:`BloomFilter` turns nearly all other rows away before the exact join shuffles any. That
-    join is salted, as one key may hold most of the rows.
+    join is salted, as one key may hold most of the rows. Keys of another type than the rows' are
+    compared as in any join, so the text '007' finds the number 7.
     """
-    listed = store(keys.select(column(keys.columns[0]).alias("_key")).distinct(), "chosen-keys")
+    wanted, row = unused_names(rows.columns, "_key", "_row")
+    in_common_type = rows.select(column(key)).limit(0).union(keys.select(column(keys.columns[0])))
+    listed = store(in_common_type.toDF(wanted).distinct(), "chosen-keys")
     likely = BloomFilter.of(listed, max_words).narrow(rows, key)
-    hashable = (column(name) for name, kind in rows.dtypes if not re.search("map<|variant", kind))
-    keyed = likely.withColumns({"_key": column(key), "_row": F.xxhash64(*hashable)})
-    return salted_join(keyed, listed, ["_key"], "_row").select(*map(column, rows.columns))
+    keyed = likely.withColumns({wanted: column(key), row: content_hash(rows)})
+    return salted_join(keyed, listed, [wanted], row).select(*map(column, rows.columns))
 
 
 def keep_chosen(rows: DataFrame, key: str, chosen: Choice) -> DataFrame:
@@ -85,8 +89,8 @@ def keep_chosen(rows: DataFrame, key: str, chosen: Choice) -> DataFrame:
         leading = chosen.select(column(chosen.columns[0])).take(MAX_PUSHED_VALUES + 1)
         if len(leading) > MAX_PUSHED_VALUES:
             return semi_join(rows, key, chosen)
-        chosen = [value for (value,) in leading if value is not None]
-    if len(chosen) <= MAX_PUSHED_VALUES:
-        return rows.where(is_chosen(key, chosen))
-    values = literal_array(chosen, rows.schema[key].dataType.simpleString())
-    return semi_join(rows, key, rows.sparkSession.range(1).select(F.explode(values)))
+        chosen = [value for (value,) in leading]
+    values = [value for value in chosen if value is not None]
+    if len(values) <= MAX_PUSHED_VALUES:
+        return rows.where(is_chosen(key, values))
+    return semi_join(rows, key, rows.sparkSession.createDataFrame(pa.table({"value": values})))
