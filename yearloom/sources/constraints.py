@@ -9,8 +9,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from yearloom.functions.columns import column
-from yearloom.operators.joins import salted_join
+from yearloom.functions.columns import column, unused_names
+from yearloom.operators.joins import content_hash, salted_join
 from yearloom.sources.outputs import OutputFolder
 from yearloom.sources.scratch import store
 
@@ -30,7 +30,10 @@ class RefusedError(ValueError):
 
 @dataclass(frozen=True)
 class Inspection:
-    """A delivery's stored ``rows``, and its ``bad_rows`` with their ``reason``."""
+    """A delivery's stored ``rows``, and its ``bad_rows`` with their ``reason``.
+
+    If the delivery has a column of that name itself, the added one is called ``reason_``.
+    """
 
     rows: DataFrame
     bad_rows: DataFrame
@@ -62,39 +65,40 @@ def inspect(
     bad if part of its key is null or if another row has that key, which one aggregation finds.
     """
     names, rules = list(map(column, rows.columns)), dict(rules or {})
+    copies, verdict = unused_names(rows.columns, "copies", "reason")
     if key:
         rules[NULL_KEY] = reduce(Column.__or__, (column(part).isNull() for part in key))
-        counted = rows.groupBy(*names).agg(F.count("*").alias("_copies"))
+        counted = rows.groupBy(*names).agg(F.count("*").alias(copies))
     else:
-        counted = rows.withColumn("_copies", F.lit(1))
+        counted = rows.withColumn(copies, F.lit(1))
     broken = (F.when(condition, reason) for reason, condition in rules.items())
-    judged, tally = counted.withColumn("_reason", F.coalesce(*broken, F.lit(""))), Observation()
+    judged, tally = counted.withColumn(verdict, F.coalesce(*broken, F.lit(""))), Observation()
     figures = (
         F.count("*").alias("n_rows"),
-        F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).alias("n_merged"),
-        *(F.count_if(F.col("_reason") == reason).alias(f"is_{reason}") for reason in rules),
+        F.coalesce(F.sum(F.col(copies) - 1), F.lit(0)).alias("n_merged"),
+        *(F.count_if(F.col(verdict) == reason).alias(f"is_{reason}") for reason in rules),
     )
     stored = store(judged.observe(tally, *figures), "delivery")
     faults = {reason: tally.get[f"is_{reason}"] for reason in rules}
-    bad = stored.where("_reason != ''")
+    is_good = F.col(verdict) == ""
+    bad = stored.where(~is_good)
     if key:
-        rivals, faults[SHARED_KEY] = _rivals(stored.where(~rules[NULL_KEY]), key)
-        bad = bad.unionByName(rivals.withColumn("_reason", F.lit(SHARED_KEY)))
+        rivals, faults[SHARED_KEY] = _rivals(stored.where(~rules[NULL_KEY]), key, is_good)
+        bad = bad.union(rivals.withColumn(verdict, F.lit(SHARED_KEY)))
     return Inspection(
         stored.select(*names),
-        bad.select(*names, F.col("_reason").alias("reason")),
+        bad.select(*names, verdict),
         tally.get["n_rows"],
         tally.get["n_merged"],
         {reason: count for reason, count in faults.items() if count},
     )
 
 
-def _rivals(judged: DataFrame, key: Sequence[str]) -> tuple[DataFrame, int]:
+def _rivals(judged: DataFrame, key: Sequence[str], is_good: Column) -> tuple[DataFrame, int]:
     """The otherwise good rows that share their key, and their number."""
-    keyed = judged.withColumns(
-        {"_key": F.struct(*map(column, key)), "_row": F.xxhash64(*map(column, judged.columns))}
-    )
-    sizes = keyed.groupBy("_key").agg(F.expr("count(*) n"), F.expr("count_if(_reason = '') good"))
+    packed, row = unused_names(judged.columns, "_key", "_row")
+    keyed = judged.withColumns({packed: F.struct(*map(column, key)), row: content_hash(judged)})
+    sizes = keyed.groupBy(packed).agg(F.count("*").alias("n"), F.count_if(is_good).alias("good"))
     shared = sizes.where("n > 1")
-    rivals = salted_join(keyed.where("_reason = ''"), shared.select("_key"), ["_key"], "_row")
-    return rivals.drop("_key", "_row"), shared.agg(F.sum("good")).first()[0] or 0
+    rivals = salted_join(keyed.where(is_good), shared.select(packed), [packed], row)
+    return rivals.drop(packed, row), shared.agg(F.sum("good")).first()[0] or 0
