@@ -4,11 +4,12 @@ import csv
 import gzip
 import io
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows, rows_shuffled, temporary_settings
+from tests.support import final_plan, rows, rows_shuffled, temporary_settings
 from yearloom.sources.csv_files import first_record, read_records
 from yearloom.sources.csv_records import record_texts
 from yearloom.sources.tables import READ_ERRORS
@@ -75,6 +76,16 @@ def test_only_the_splits_with_a_quoted_line_break_are_shuffled(spark, csv_folder
     assert 0 < rows_shuffled(records) < 300
 
 
+@pytest.mark.parametrize("batch_lines", ["1", "7"])
+def test_lines_are_sorted_once_and_joined_across_batches(spark, csv_folder, batch_lines):
+    texts = written(3, 200, "\r\n") + '0,"open\n\nend', written(4, 200, "\n")
+    with splits_of(spark, 301):
+        records = read(spark, csv_folder(*texts))
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_lines}):
+        assert as_texts(records) == python_records(*texts, width=3)
+        assert re.findall(r"Sort |Window|Aggregate", final_plan(records)) == ["Sort "]
+
+
 def test_a_quote_that_is_never_closed_cannot_swallow_a_large_file(spark, csv_folder):
     folder = csv_folder('a,b\n1,2\n3,"open\n' + "5,6\n" * 500)
     with splits_of(spark, 200):

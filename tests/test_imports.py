@@ -13,7 +13,7 @@ from tests.support import in_order, rows, temporary_settings, write_data_dir
 from tests.test_emissions import TABLES as WORKED_EXAMPLE
 from yearloom.functions import csv
 from yearloom.operators.joins import ROWS_PER_SALT, join_stored
-from yearloom.plans.cases import jobs
+from yearloom.plans.cases import files, jobs
 from yearloom.plans.emissions.downloads import import_economies
 from yearloom.plans.emissions.jobs import load_panel
 from yearloom.sources import schemas
@@ -41,6 +41,31 @@ def test_whole_numbers_agree_with_exact_arithmetic(spark, table, ansi):
         assert dict(rows(texts, "text", csv.to_whole_number(F.col("text")))) == expected
 
 
+def test_numbers_at_the_edge_of_a_doubles_precision_stay_exact(table):
+    wholes = ["0", "1", "-999999", "9999999", "9007199"]
+    fractions = ["", ".1", ".000000001", ".999999999", ".254740993", ".99999999999"]
+    exponents = ["", "e-9", "e1", "e+08", "E+009", "e10"]
+    exact = {text: Fraction(text) for text in map("".join, product(wholes, fractions, exponents))}
+    texts = table("text string", [(text,) for text in exact])
+    assert dict(rows(texts, "text", csv.to_whole_number(F.col("text")))) == {
+        text: int(value) if value.denominator == 1 else None for text, value in exact.items()
+    }
+
+
+def test_the_smallest_count_is_told_from_an_unreadable_one(table):
+    least = -(2**63)
+    cells = [("a", str(least), "NA"), ("b", str(least), "x"), ("c", str(least - 1), None)]
+    records = table(
+        "file string, fields array<string>, malformed_text string",
+        [("1.csv", [country, None, None, "1995", *counts]) for country, *counts in cells],
+    )
+    assert rows(files.judge_records(records), "country", "status", "counts") == [
+        ("a", "ok", [least, None]),
+        ("b", "bad_number", None),
+        ("c", "bad_number", None),
+    ]
+
+
 def test_each_record_lands_in_one_output(spark, table, csv_folder, output_dir):
     folder = csv_folder(
         f'{HEADER}\n"Upper\nBorin",NA,"",1995,1.2e+02,"#N/A N/A"\nAvel,,AAA,1996,-3.5,n/a\n',

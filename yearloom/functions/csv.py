@@ -41,6 +41,8 @@ _DECIMAL = r"(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
 _NUMBER = rf"\A-?+{_DECIMAL}\z"
 _WHOLE_NUMBER = r"\A-?+[0-9]{1,18}+\z"
 _SCIENTIFIC_NUMBER = rf"\A[-+]?+{_DECIMAL}(?:[eE][-+]?+[0-9]{{1,3}}+)?+\z"
+# With at most 15 digits and below 10^15, a number is whole exactly if its nearest double is.
+_SHORT_NUMBER = r"\A[-+]?+[0-9]{1,6}+(?:\.[0-9]{0,9}+)?+(?:[eE][-+]?+0{0,2}[0-9])?+\z"
 
 # Numbers as other programs export them: also padded, with a plus sign or with an exponent.
 _EXPORTED_NUMBER = rf"\A *+[-+]?+{_DECIMAL}(?:[eE][-+]?+[0-9]++)?+ *+\z"
@@ -89,10 +91,12 @@ def split_leniently(record: Column) -> Column:
         text = F.concat(replace_literal(F.substr(inside, F.lit(2)), '""', '"'), after)
         return F.when(field.startswith('"'), text).when(field != "", field)
 
-    raw_fields = F.when(~record.contains('"'), F.split(record, ",")).otherwise(
+    has_quote, at_commas = record.contains('"'), F.split(record, ",")
+    raw_fields = F.when(~has_quote, at_commas).otherwise(
         F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",((?:{_OPEN_QUOTE})?+[^,]*+)"))
     )
-    return F.transform(raw_fields, unquoted)
+    has_gap = F.concat(F.lit(","), record, F.lit(",")).contains(",,")
+    return F.when(has_quote | has_gap, F.transform(raw_fields, unquoted)).otherwise(at_commas)
 
 
 def missing_to_null(field: Column, spellings: Sequence[str] = MISSING_SPELLINGS) -> Column:
@@ -121,8 +125,10 @@ def to_whole_number(field: Column) -> Column:
     # Rounding has changed a number unless its significant digits are still the same.
     digits = F.btrim(F.regexp_replace(field, "[eE].*+|[^0-9]", ""), F.lit("0"))
     is_exact = digits == F.btrim(rounded.cast("string"), F.lit("-0"))
+    nearest = field.cast("double")
     return (
         F.when(field.rlike(_WHOLE_NUMBER), field.cast("bigint"))
+        .when(field.rlike(_SHORT_NUMBER), F.when(nearest % 1 == 0, nearest.cast("bigint")))
         .when(field.rlike(_SCIENTIFIC_NUMBER), F.when(digits == "", 0).when(is_exact, rounded))
     )
 

@@ -18,6 +18,9 @@ from yearloom.plans.cases.deliveries import BAD_NUMBER, BAD_SHAPE, OK
 from yearloom.plans.cases.returns import count_names
 from yearloom.sources.schemas import CASE_KEYS
 
+# Marks a count that cannot be read. As it can be a real count too, its record is checked again.
+_UNREADABLE = -(2**63)
+
 
 def counts_in(header: Sequence[str]) -> Sequence[str]:
     """The names of a header's count columns. A header without any is an error."""
@@ -32,20 +35,19 @@ def judge_records(records: DataFrame) -> DataFrame:
     A good record gets its ``counts`` as a list, and a bad one keeps its fields. It is 'bad_shape'
     with too few or too many, and 'bad_number' if the year or a count is neither missing nor whole.
     """
-    n_keys = len(CASE_KEYS)
-    cleaned = records.withColumn("values", F.transform("fields", _unless_missing))
-    typed = cleaned.select(
+    *texts, year = (_unless_missing(F.get("fields", i)) for i in range(len(CASE_KEYS)))
+    cells = F.slice("fields", len(CASE_KEYS) + 1, F.size("fields"))
+    typed = records.select(
         "*",
-        *unpack("values", *CASE_KEYS[:-1]),
-        csv.to_whole_number(F.get("values", n_keys - 1)).try_cast("int").alias("year"),
-        F.transform(
-            F.slice("values", n_keys + 1, F.size("values")), csv.to_whole_number
-        ).alias("counts"),
+        *(text.alias(key) for text, key in zip(texts, CASE_KEYS)),
+        csv.to_whole_number(year).try_cast("int").alias("year"),
+        F.transform(cells, _marked_count).alias("counts"),
     )
-    n_typed = count_present(CASE_KEYS) + F.size(F.array_compact("counts"))
     status = (
         F.when(F.isnotnull("malformed_text"), BAD_SHAPE)
-        .when(n_typed < F.size(F.array_compact("values")), BAD_NUMBER)
+        .when(year.isNotNull() & F.isnull("year"), BAD_NUMBER)
+        .when(F.array_position("counts", _UNREADABLE) == 0, OK)
+        .when(F.exists(cells, _is_unreadable), BAD_NUMBER)
         .otherwise(OK)
     )
     is_good = F.col("status") == OK
@@ -63,6 +65,15 @@ def _unless_missing(field: Column) -> Column:
     return csv.missing_to_null(field, csv.EXPORTED_MISSING_SPELLINGS)
 
 
+def _marked_count(field: Column) -> Column:
+    count = F.coalesce(csv.to_whole_number(field), F.lit(_UNREADABLE))
+    return F.when(~field.isin(*csv.EXPORTED_MISSING_SPELLINGS), count)
+
+
+def _is_unreadable(field: Column) -> Column:
+    return _unless_missing(field).isNotNull() & csv.to_whole_number(field).isNull()
+
+
 def good_returns(judged: DataFrame, counts: Sequence[str]) -> DataFrame:
     """The good records, as wide returns."""
     return judged.where(F.col("status") == OK).select(*CASE_KEYS, *unpack("counts", *counts))

@@ -14,6 +14,7 @@ from yearloom.plans.cases import dashboard, deliveries, matching
 from yearloom.plans.cases import files as case_files
 from yearloom.plans.cases.dashboard import CaseFilter
 from yearloom.plans.cases.returns import add_up_sums, read_returns, sums_by_sex, tidy
+from yearloom.session import WIDE_ROW_SETTINGS, lend_settings
 from yearloom.sources.csv_files import first_record, read_records
 from yearloom.sources.outputs import Draft, MergedTable, OutputFolder, store_table
 from yearloom.sources.schemas import CASE_COUNTS
@@ -47,12 +48,14 @@ def import_files(spark: SparkSession, csv_dir: str, output_dir: str) -> DataFram
     """
     header = first_record(spark, csv_dir)
     counts = case_files.counts_in(header)
-    with Workspace(spark), OutputFolder(spark, output_dir).publish() as draft:
-        judged = store(case_files.judge_records(read_records(spark, csv_dir, header)), "returns")
-        return case_files.account_for(
-            draft.replace("returns", case_files.good_returns(judged, counts)),
-            draft.replace("quarantine", case_files.quarantine(judged)),
-        )
+    with lend_settings(spark, WIDE_ROW_SETTINGS):
+        with Workspace(spark), OutputFolder(spark, output_dir).publish() as draft:
+            records = read_records(spark, csv_dir, header)
+            judged = store(case_files.judge_records(records), "returns")
+            returns = draft.replace("returns", case_files.good_returns(judged, counts))
+            quarantined = draft.replace("quarantine", case_files.quarantine(judged))
+        # The account reads wide rows too, so it is computed while the settings hold.
+        return materialize(case_files.account_for(returns, quarantined))
 
 
 def assign_economies(returns: DataFrame, economies: DataFrame, output_dir: str) -> DataFrame:

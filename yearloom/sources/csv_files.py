@@ -99,10 +99,11 @@ def read_records(spark: SparkSession, path: str, header: Sequence[str]) -> DataF
     # A plain filter would let a caller's own filters, casts and all, be pushed onto the headers.
     split = F.explode(F.when(is_data, F.array(csv.split_leniently(text))))
     shortfall = len(header) - F.size(fields)
+    filled = F.concat(fields, F.array_repeat(F.lit(None).cast("string"), shortfall))
     is_malformed = (shortfall != 0) | (text.contains('"') & csv.ends_inside_quotes(text))
     return record_texts(spark, path).withColumn("fields", split).select(
         "file",
-        F.concat(fields, F.array_repeat(F.lit(None).cast("string"), shortfall)).alias("fields"),
+        F.when(shortfall > 0, filled).otherwise(fields).alias("fields"),
         F.when(is_malformed, text).alias("malformed_text"),
     )
 
@@ -139,9 +140,10 @@ def shared_header(lines: DataFrame) -> list[str]:
     return found[0]
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write files with headers to a new folder: null as nothing and empty text as ``""``.
+def write_csv(rows: DataFrame, path: str, missing: str = "") -> None:
+    """Write files with headers to a new folder: null as ``missing`` and empty text as ``""``.
 
     Files are numbered by partition, so their names follow the order of a sorted table.
     """
-    rows.write.options(**csv.RFC_4180_OPTIONS).csv(path, header=True, nullValue="", emptyValue='""')
+    writer = rows.write.options(**csv.RFC_4180_OPTIONS)
+    writer.csv(path, header=True, nullValue=missing, emptyValue='""')

@@ -6,23 +6,33 @@ came before. Such changes compose, so a prefix scan reduces each split to one, a
 over a file's splits tells where each of them begins. Counting quotes alone would not do, as a stray
 one within an unquoted field is ordinary text.
 
-Only splits in which a record runs over a line break are shuffled.
+Only splits in which a record runs over a line break are shuffled. Their lines are sorted once and
+then joined batch by batch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from yearloom.functions import csv
 from yearloom.operators.joins import MAX_BROADCAST_ROWS
+from yearloom.session import ship_with_tasks
 from yearloom.sources.scratch import store
 
+ship_with_tasks(__name__)
+
 # A quote that stays open through splits of this size is taken for a mistake, as the rest of its
 # file would otherwise become one value in one task.
 MAX_QUOTED_BYTES = 64 * 2**20
 
 _SPLIT = ["file_id", "split"]
+_OF_FIRST_LINE = ["file", "serial", "first_of_file"]
 # Above this bit, a line's serial holds the number of the task that has read it.
 _TASK_BIT = 33
 
@@ -146,19 +156,52 @@ def _joined_lines(placed: DataFrame, n_tasks: int) -> DataFrame:
     """Send each line to the split in which its record begins, and join the lines there.
 
     The splits are dealt to tasks as they were for reading; a hash would give some tasks several.
+    Windows and a grouping could join the lines too, but each of them would hold a whole split.
     """
     home = F.expr("IF(serial > head_end, home, coalesce(head_home, home))")
     homed = placed.withColumns({"home": home, "task": F.shiftright(home, _TASK_BIT).cast("int")})
-    in_order = Window.partitionBy("task", "home").orderBy("split", "serial")
-    firsts = (F.min_by(name, "line").alias(name) for name in ("serial", "first_of_file"))
-    return (
-        _compose(homed.repartitionById(n_tasks, "task"), in_order)
-        .withColumn("record", F.count_if(~F.col("opens")).over(_before(in_order)))
-        .withColumn("line", F.row_number().over(in_order))
-        .groupBy("task", "home", "record", "file")
-        .agg(_text_in_order().alias("text"), *firsts)
-        .drop("task", "home", "record")
-    )
+    dealt = homed.repartitionById(n_tasks, "task")
+    in_order = dealt.sortWithinPartitions("home", "split", "serial")
+    lines = in_order.select(*_OF_FIRST_LINE, "text", "home", "opens", "resets")
+    return lines.mapInArrow(_join_batches, lines.select(*_OF_FIRST_LINE, "text").schema)
+
+
+def _join_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The records of a task's lines. Only the newest is held back, as it may go on."""
+    held = []
+    for lines in _with_beginnings(batches):
+        beginnings = np.flatnonzero(lines["begins"])
+        if len(beginnings):
+            yield from _as_records([*held, lines[: beginnings[-1]]])
+            held = [lines[beginnings[-1] :]]
+        else:
+            held.append(lines)
+    yield from _as_records(held)
+
+
+def _with_beginnings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Mark each line that ``begins`` a record, composing changes as :func:`_compose` does."""
+    last_home, inside = -1, False
+    for lines in filter(len, batches):
+        home, opens, resets = (np.asarray(lines[name]) for name in ("home", "opens", "resets"))
+        is_new_home = np.diff(home, prepend=last_home) != 0
+        flips = np.cumsum(opens) + inside
+        forgotten = np.maximum.accumulate(np.where(resets | is_new_home, flips - opens, 0))
+        ends_inside = (flips - forgotten) % 2 == 1
+        begins = is_new_home | ~np.append(inside, ends_inside[:-1])
+        last_home, inside = home[-1], ends_inside[-1]
+        yield lines.append_column("begins", pa.array(begins))
+
+
+def _as_records(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join lines that make up whole records."""
+    if any(map(len, batches)):
+        lines = pa.Table.from_batches(batches)
+        beginnings, texts = np.flatnonzero(lines["begins"]), lines["text"].combine_chunks()
+        by_record = pa.ListArray.from_arrays(np.append(beginnings, len(texts)), texts)
+        text = pc.binary_join(by_record, pa.scalar("\n", texts.type))
+        records = lines.select(_OF_FIRST_LINE).take(beginnings).append_column("text", text)
+        yield from records.to_batches()
 
 
 def _of_file() -> WindowSpec:
@@ -167,8 +210,3 @@ def _of_file() -> WindowSpec:
 
 def _before(in_order: WindowSpec) -> WindowSpec:
     return in_order.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _text_in_order() -> Column:
-    lines = F.sort_array(F.collect_list(F.struct("line", "text")))
-    return F.array_join(lines["text"], "\n")
