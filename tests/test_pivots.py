@@ -1,14 +1,18 @@
 """Pivots that find their own columns."""
 
+import math
+
 import pytest
 
-from tests.support import rows
+from tests.support import plan_metric, rows
 from yearloom.operators.pivots import Pivot, find_columns, pivot_all_means
+from yearloom.plans.emissions.extract import long_cells, pivot_all_series
 from yearloom.plans.emissions.jobs import publish_pivot
 from yearloom.sources import schemas
 from yearloom.sources.scratch import store
 
 EXTRACT = schemas.indicator_schema(["yr2020", "yr2021"])
+FORTY_YEARS = schemas.indicator_schema([f"yr{year}" for year in range(2020, 1940, -2)])
 
 
 def test_a_new_series_appears_and_one_that_has_gone_does_not_stay(table, output_dir):
@@ -23,6 +27,29 @@ def test_a_new_series_appears_and_one_that_has_gone_does_not_stay(table, output_
     assert rows(pivot.columns) == [("new", 1, 1), ("x.y", 1, 2)]
 
 
+def test_series_are_gathered_before_their_years_are_unfolded(table):
+    histories = [(f"E{n}", series, *[1.0] * 40) for n in range(200) for series in "xyz"]
+    records = pivot_all_series(table(FORTY_YEARS, histories))
+    assert len(records.collect()) == 8_000
+    assert 0 < plan_metric(records, "ObjectHashAggregate", "numOutputRows") < 2_000
+
+
+def test_gaps_repeats_and_null_keys_pivot_as_single_cells_do(table):
+    steps = [("A", f"s{n}", *[None] * n, float(n)) for n in range(40) if n != 20]
+    full = [(e, s, *map(float, range(40))) for e in ("", "B", None) for s in ("", "x", "X", None)]
+    odd = [("B", "x", 4.0, math.nan), ("C", "x", math.nan), ("D", "x")]
+    wide = table(FORTY_YEARS, [*steps, *steps, *full, *odd])
+    expected = pivot_all_means(long_cells(wide), ["economy", "year"], "series", "value")
+    assert pivot_all_series(wide).dtypes == expected.dtypes
+    assert rows(pivot_all_series(wide)) == rows(expected)
+    assert rows(pivot_all_series(wide.limit(0))) == []
+    assert rows(pivot_all_series(wide.select("economy", "series"))) == []
+
+    opposed = table(EXTRACT, [("A", "x", math.inf), ("A", "x", -math.inf)])
+    (record,) = pivot_all_series(opposed).collect()
+    assert math.isnan(record.cells["x"])
+
+
 def test_codes_that_spark_would_confuse_stay_apart(table):
     codes = ["", " a", "A", "A#3", "KEY", "`", "a"]
     cells = [(1, code, float(value)) for value, code in enumerate(codes)]

Hold less per task when pivoting all series (all_series_pivot)

Symptom: The stage that builds the pivot's records spilled to disk once its tasks were short of memory.
Evidence: It unfolded 125,474 series rows into 4,858,072 cells and then sorted them all to collect each record's series; it was the costliest stage.
Fix: Gather an economy's series for spans of 16 years, and unfold single years only while writing. The spans keep the row of an economy with very many series small.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 673 -> 484 s, shuffle 0.65 -> 0.65 GB, spill 0.32 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 27 -> 15 s, peak JVM execution memory of a task 138 -> 138 MB; at 6 GB of input CPU 2010 -> 1496 s, shuffle 3.92 -> 3.92 GB, spill 9.03 -> 0.00 GB, read 3.89 -> 3.89 GB, longest task 48 -> 35 s, peak JVM execution memory of a task 319 -> 319 MB; with hot keys, at 1 GB of input CPU 580 -> 504 s, shuffle 0.65 -> 0.65 GB, spill 0.33 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 23 -> 13 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -11,7 +11,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearloom.functions.choices import is_chosen
@@ -20,7 +20,7 @@ from yearloom.functions.numbers import any_present, nan_to_null
 from yearloom.functions.periods import year_of_column
 from yearloom.operators.joins import exclude_flagged, lookup_unless_flagged
 from yearloom.operators.membership import BloomFilter, Choice, keep_chosen
-from yearloom.operators.pivots import gather_cells
+from yearloom.operators.pivots import CELLS, gather_cells
 from yearloom.operators.reshape import unpivot
 from yearloom.plans.emissions.economies import (
     Coverage,
@@ -42,6 +42,9 @@ _NEWEST_ROWS = 1_000
 # The longest list of economies that is handed to the scan as a filter.
 _MAX_PUSHED_CODES = 100
 
+# The pivot gathers this many years in one row, which bounds the row of an economy with many series.
+_SPAN_YEARS = 16
+
 
 def year_columns(wide: DataFrame) -> dict[int, str]:
     """The column of each year, oldest first. Every column but the keys is a year."""
@@ -73,17 +76,35 @@ def pivot_all_series(wide: DataFrame) -> DataFrame:
     """One record per economy and year with a value, which holds the mean of every series found.
 
     Both shuffles move wide rows. The first combines repeated ones, so the second brings together
-    only one row per series of an economy.
+    only one row per series of an economy. Gathering sorts all rows of a task, so it is done for
+    spans of years, and single years are unfolded only on their way out.
     """
     columns = year_columns(wide)
     means = ", ".join(f"avg({usable_cell(name)})" for name in columns.values())
     named = wide.dropna(subset=list(INDICATOR_KEYS))
     series = named.groupBy(*INDICATOR_KEYS).agg(F.expr(f"array({means}) AS means"))
-    cells = series.repartition("economy").select(
-        *INDICATOR_KEYS, F.posexplode(F.col("means").cast("array<double>")).alias("offset", "value")
+    each_start = F.explode(literal_array(range(1, len(columns) + 1, _SPAN_YEARS), "int"))
+    spans = (
+        series.repartition("economy")
+        .withColumn("start", each_start)
+        .withColumn("means", F.slice(F.col("means").cast("array<double>"), "start", _SPAN_YEARS))
+        .where("array_max(means) IS NOT NULL")
     )
-    dated = cells.withColumn("year", F.get(literal_array(columns, "int"), "offset"))
-    return gather_cells(dated.where("value IS NOT NULL"), ["economy", "year"], "series", "value")
+    return _unfold_spans(gather_cells(spans, ["economy", "start"], "series", "means"), columns)
+
+
+def _unfold_spans(spans: DataFrame, years: Iterable[int]) -> DataFrame:
+    """Records whose cells hold a span of means each, as a record for each year that has a value."""
+
+    def has_value(offset: Column) -> Column:
+        return F.exists(F.map_values(CELLS), lambda means: F.get(means, offset).isNotNull())
+
+    offsets = F.filter(literal_array(range(_SPAN_YEARS), "int"), has_value)
+    year = F.element_at(literal_array(years, "int"), F.expr("start + offset"))
+    of_year = F.transform_values(CELLS, lambda _, means: F.get(means, "offset"))
+    filled = F.map_filter(of_year, lambda _, mean: mean.isNotNull())
+    each_year = spans.withColumn("offset", F.explode(offsets))
+    return each_year.select("economy", year.alias("year"), filled.alias(CELLS))
 
 
 def yearly_means(wide: DataFrame, metrics: Sequence[Metric] = METRICS) -> DataFrame:
