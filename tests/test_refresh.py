@@ -7,7 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import MT, PC, case_return
-from tests.support import final_plan, rows, shuffled_columns, write_data_dir
+from tests.support import (
+    assert_same_table,
+    final_plan,
+    rows,
+    rows_scanned,
+    shuffled_columns,
+    write_data_dir,
+)
 from tests.test_emissions import PANEL
 from tests.test_emissions import TABLES as WORKED_EXAMPLE
 from yearloom.plans.cases import jobs as case_jobs
@@ -166,6 +173,51 @@ def test_a_newer_extract_replaces_the_last_unless_it_is_broken_or_stopped(
     assert panel_in(spark, output_dir) == panel
 
 
+def test_changes_equal_those_of_the_panels_but_are_found_from_a_row_per_economy(
+    spark, table, csv_folder, output_dir, monkeypatch
+):
+    def extract(years, *records):
+        lines = [("economy", "series", *(f"YR{year}" for year in years)), *records]
+        width = len(lines[0])
+        return csv_folder("\n".join(",".join([*line, *[""] * width][:width]) for line in lines))
+
+    def remember(*panels, compare=refresh.panel_changes):
+        compared.append(compare(*panels))
+        return compared[-1]
+
+    steady = [(code, MT, *["1"] * 40) for code in ("AAA", "BBB", "WLD", '""', "")]
+    opposed = [("NAN", PC, "1", "inf"), ("NAN", PC, "3", "-inf")]
+    first = extract(range(1980, 2020), *steady, *opposed, ("OLD", PC, "5"), ("VOID", MT))
+    second = extract(range(1981, 2021), *steady, *steady, *opposed, ("AAA", PC, "2"), ("OLD", PC))
+    economies = table(schemas.TABLES["economies"], [("AAA", "A", None), ("WLD", "World", True)])
+    reclassified = csv_folder("id,name,aggregate\nBBB,B,True\nWLD,World,False\n")
+    compared = []
+    with monkeypatch.context() as patch:
+        patch.setattr(refresh, "panel_changes", remember)
+        editions = [
+            refresh.refresh_extract(spark, first, economies, output_dir),
+            refresh.refresh_extract(spark, second, None, output_dir),
+            refresh.refresh_economies(spark, reclassified, None, output_dir),
+            refresh.refresh_extract(spark, extract([]), None, output_dir),
+        ]
+    for old, new, found in zip(editions[:-1], editions[1:], compared, strict=True):
+        expected = refresh.panel_changes(old.read("panel"), new.read("panel"))
+        changed = expected.where("change != 'same'")
+        assert_same_table(new.read("changes").toArrow(), changed.toArrow())
+        assert len(found.collect()) == expected.count() > 120
+        assert 0 < rows_scanned(found) < 20
+
+
+def test_changes_start_from_the_stored_panel_even_after_a_plain_import(
+    spark, table, csv_folder, output_dir
+):
+    extract = table(schemas.indicator_schema(["yr2020"]), [("AAA", MT, 1.0), ("WLD", MT, 3.0)])
+    refresh.refresh_economies(spark, csv_folder(ECONOMIES), extract, output_dir)
+    import_economies(spark, csv_folder(HEADER), output_dir)
+    edition = refresh.refresh_economies(spark, csv_folder(HEADER), None, output_dir)
+    assert rows(edition.read("changes"), "iso3", "change") == [("WLD", "added")]
+
+
 def test_only_a_relative_difference_above_rounding_is_a_revision(table):
     pairs = {
         "same": [(0.0, 0.0), (1e12, 1e12 + 1), (float("inf"), float("inf")), (None, None)],

@@ -5,16 +5,20 @@ An output folder holds the ``indicator_wide`` extract, its yearly means per econ
 it. They are published together, so a refused or stopped import leaves all of them as they were.
 
 The histories, the economies and the panel share their buckets. New economies therefore rebuild the
-panel without reading the extract, and neither building nor comparing panels needs a shuffle.
+panel without reading the extract, and neither building nor comparing panels needs a shuffle. The
+changes are found from the histories, which hold a panel's measures in a row per economy.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yearloom.functions.columns import literal_array
+from yearloom.functions.numbers import any_present
+from yearloom.operators.joins import exclude_flagged
 from yearloom.plans.emissions import downloads
 from yearloom.plans.emissions.economies import Coverage, label_economies
 from yearloom.plans.emissions.extract import (
@@ -35,6 +39,9 @@ from yearloom.sources.scratch import Workspace
 # A measure is revised if it differs by more than this share; less is the rounding of a mean.
 TOLERANCE = 1e-9
 
+_MEASURES = [metric.name for metric in METRICS]
+_OLD_MEASURES = [name.replace("co2", "old") for name in _MEASURES]
+
 
 def refresh_extract(
     spark: SparkSession,
@@ -88,7 +95,7 @@ def _rebuild(
     earlier, buckets = None, None
     if draft.has("histories") or extract is None:
         buckets = buckets_of(draft.spark, draft.path("histories"))
-        earlier = _in_buckets(draft, "panel")
+        earlier = OutputFolder(draft.spark, draft.root).current()
     if extract is not None:
         # Other buckets cost the economies and the earlier panel a shuffle, so they change seldom.
         fitting = Buckets.fitting(extract, "iso3")
@@ -105,7 +112,7 @@ def _rebuild(
     draft.notes.update(coverage.report(), refused=None)
     draft.parts.pop(QUARANTINE, None)
     if earlier is not None:
-        changes = panel_changes(earlier, _in_buckets(draft, "panel"))
+        changes = _changes_between(earlier, draft)
         with lend_settings(draft.spark, BUCKET_SETTINGS):
             draft.replace("changes", changes.where("change != 'same'"))
 
@@ -128,23 +135,62 @@ def yearly_account(edition: Edition) -> DataFrame:
     )
 
 
+def _changes_between(old: Edition, new: Edition) -> DataFrame:
+    """:func:`panel_changes` for two editions, from their histories wherever those can tell."""
+    imported, built = (old.parts[name][0].partition("/")[0] for name in (downloads.TABLE, "panel"))
+    if imported > built:
+        # A plain import has replaced the economies, so only the panel knows which ones it held.
+        return panel_changes(_in_buckets(old, "panel"), _in_buckets(new, "panel"))
+    years = old.notes["years"], new.notes["years"]
+    return panel_changes(_panel_histories(old), _panel_histories(new), years)
+
+
+def _panel_histories(edition: Edition) -> DataFrame:
+    """The histories of all economies but the roll-ups, found bucket by bucket."""
+    economies = label_economies(_in_buckets(edition, downloads.TABLE), NO_LABELS).hint("merge")
+    return exclude_flagged(_in_buckets(edition, "histories"), economies, "iso3", "is_aggregate")
+
+
 def _in_buckets(edition: Edition, name: str) -> DataFrame:
     return read_bucketed(edition.spark, edition.path(name))
 
 
-def panel_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+def panel_changes(
+    old: DataFrame, new: DataFrame, years: tuple[Sequence[int], Sequence[int]] | None = None
+) -> DataFrame:
     """Each economy and year of either panel with its ``change``, its old measures and its new.
 
     A row is 'added', 'removed', 'revised' or the 'same'. A measure that appears or goes revises it.
+    With the ``years`` of each, the panels are given as histories, and joined before they unfold.
     """
-    key, names = ["iso3", "year"], [metric.name for metric in METRICS]
-    old_names = [name.replace("co2", "old") for name in names]
-    before = old.select(*key, *names, F.lit(True)).toDF(*key, *old_names, "was_there")
-    after = new.select(*key, *names, F.lit(True).alias("is_there"))
+    key = ["iso3"] if years else ["iso3", "year"]
+    before = old.select(*key, *_MEASURES, F.lit(True)).toDF(*key, *_OLD_MEASURES, "was_there")
+    after = new.select(*key, *_MEASURES, F.lit(True).alias("is_there"))
+    pairs = before.join(after, key, "full")
+    if years:
+        pairs = _unfold_pairs(pairs, *years)
     unchanged = " AND ".join(
         f"({a} <=> {b} OR try_divide(abs({a} - {b}), greatest(abs({a}), abs({b}))) <= {TOLERANCE})"
-        for a, b in zip(old_names, names)
+        for a, b in zip(_OLD_MEASURES, _MEASURES)
     )
-    change = f"""CASE WHEN was_there IS NULL THEN 'added' WHEN is_there IS NULL THEN 'removed'
+    change = f"""CASE WHEN was_there IS NOT TRUE THEN 'added'
+                      WHEN is_there IS NOT TRUE THEN 'removed'
                       WHEN {unchanged} THEN 'same' ELSE 'revised' END AS change"""
-    return before.join(after, key, "full").selectExpr(*key, change, *old_names, *names)
+    return pairs.selectExpr("iso3", "year", change, *_OLD_MEASURES, *_MEASURES)
+
+
+def _unfold_pairs(
+    pairs: DataFrame, old_years: Sequence[int], new_years: Sequence[int]
+) -> DataFrame:
+    """An old and a new history per row, as a row for each year in which either has a value."""
+    old_at, new_at = ({year: i for i, year in enumerate(own)} for own in (old_years, new_years))
+    offsets = [{"year": y, "old": old_at.get(y), "new": new_at.get(y)} for y in old_at | new_at]
+    each_year = F.inline(literal_array(offsets, "struct<year: int, old: int, new: int>"))
+    rows = pairs.select("*", each_year).select(
+        "iso3",
+        "year",
+        *(F.get(name, "old").alias(name) for name in _OLD_MEASURES),
+        *(F.get(name, "new").alias(name) for name in _MEASURES),
+    )
+    present = {"was_there": any_present(_OLD_MEASURES), "is_there": any_present(_MEASURES)}
+    return rows.withColumns(present).where("was_there OR is_there")
