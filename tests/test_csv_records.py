@@ -9,7 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import final_plan, rows, rows_shuffled, temporary_settings
+from tests.support import final_plan, rows, rows_shuffled, shuffled_columns, temporary_settings
 from yearloom.sources.csv_files import first_record, read_records
 from yearloom.sources.csv_records import record_texts
 from yearloom.sources.tables import READ_ERRORS
@@ -76,6 +76,15 @@ def test_only_the_splits_with_a_quoted_line_break_are_shuffled(spark, csv_folder
     assert 0 < rows_shuffled(records) < 300
 
 
+@pytest.mark.parametrize("split_bytes", [7, 2**27])
+def test_no_line_is_shuffled_to_learn_where_quotes_are_open(spark, csv_folder, split_bytes):
+    texts = "a,b\n" + '"\n","\n"\n,\n\n"",\n"x\ny","x\ny"\n' * 9, "a,b\n"
+    with splits_of(spark, split_bytes), shuffled_columns(spark) as shuffles:
+        records = read(spark, csv_folder(*texts))
+    assert as_texts(records) == python_records(*texts, width=2)
+    assert shuffles and not any("serial" in columns for columns in shuffles)
+
+
 @pytest.mark.parametrize("batch_lines", ["1", "7"])
 def test_lines_are_sorted_once_and_joined_across_batches(spark, csv_folder, batch_lines):
     texts = written(3, 200, "\r\n") + '0,"open\n\nend', written(4, 200, "\n")

@@ -2,7 +2,7 @@
 
 A task that begins in the middle of a file cannot see whether it is inside quotes. But each line
 changes that state in one of four ways: it keeps it, flips it, or ends inside or outside whatever
-came before. Such changes compose, so a prefix scan reduces each split to one, and a second scan
+came before. Such changes compose, so an aggregation reduces each split to one, and a prefix scan
 over a file's splits tells where each of them begins. Counting quotes alone would not do, as a stray
 one within an unquoted field is ordinary text.
 
@@ -48,8 +48,8 @@ def record_texts(
     """
     lines = store(_marked_lines(spark, path), "csv-lines")
     splits = store(_splits(lines), "csv-splits")
-    n_splits, any_opens, last_task = splits.selectExpr(
-        "count(*)", "bool_or(has_opening)", f"shiftright(max(home), {_TASK_BIT})"
+    n_splits, n_tails, any_opens, last_task = splits.selectExpr(
+        "count(*)", "count(tail)", "bool_or(has_opening)", f"shiftright(max(home), {_TASK_BIT})"
     ).first()
     strategy = "broadcast" if n_splits <= MAX_BROADCAST_ROWS else "shuffle_hash"
 
@@ -57,8 +57,10 @@ def record_texts(
         return lines.join(some_splits.hint(strategy), _SPLIT)
 
     if any_opens:
-        with_openings = lines_of(splits.where("has_opening").select(*_SPLIT))
-        states = store(_split_states(splits, with_openings, max_quoted_bytes), "csv-splits")
+        # Without any tail, the optimizer leaves this scan of the lines out.
+        tailed = splits.where("tail IS NOT NULL") if n_tails else splits.limit(0)
+        tails = lines_of(tailed.select(*_SPLIT, "tail")).where("serial >= tail")
+        states = store(_split_states(splits, tails, max_quoted_bytes), "csv-splits")
         joined = _joined_lines(lines_of(states.where("has_breaks")), last_task + 1)
         records = joined.union(lines_of(states.where("NOT has_breaks")).select(*joined.columns))
     else:
@@ -104,40 +106,32 @@ def _compose(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
 
 
 def _splits(lines: DataFrame) -> DataFrame:
-    """Each split, known by its first serial as ``home``, with what a plain aggregation can tell."""
+    """Each split, known by its first serial as ``home``, with what a plain aggregation can tell.
+
+    If it begins inside quotes, ``head_end`` is its first line to end outside them. How it ends
+    depends only on the lines from its last reset on; if any of those opens, ``tail`` is the first.
+    """
+    last_reset = "coalesce(max(IF(resets, serial, NULL)), min(serial))"
     splits = lines.groupBy("file", *_SPLIT, "split_bytes").agg(
         F.expr("min(serial) AS home"),
         F.expr("min(IF(is_empty, NULL, serial)) AS first_line"),
-        F.expr("min(IF(resets, serial, NULL)) AS first_reset"),
+        F.expr("min(IF(opens != resets, serial, NULL)) AS head_end"),
+        F.expr(f"IF(max(IF(opens, serial, NULL)) >= {last_reset}, {last_reset}, NULL) AS tail"),
+        F.expr("bool_or(resets) AS resets"),
         F.expr("bool_or(opens) AS has_opening"),
     )
     follows_no_line = F.count("first_line").over(_before(_of_file())) == 0
     return splits.withColumn("first_of_file", F.when(follows_no_line, F.col("first_line")))
 
 
-def _split_states(splits: DataFrame, with_openings: DataFrame, max_quoted_bytes: int) -> DataFrame:
-    """Whether each split ``has_breaks``, given the lines of those in which some line opens.
+def _split_states(splits: DataFrame, tails: DataFrame, max_quoted_bytes: int) -> DataFrame:
+    """Whether each split ``has_breaks``, given the lines from each ``tail`` on.
 
     If it begins inside quotes, its lines up to ``head_end`` belong to a record that began in the
     split ``head_home``; without a ``head_end``, all of them do.
     """
-    # Only the lines that change the state are shuffled for this, and without their texts.
-    changes = with_openings.where("opens OR resets")
-    effects = (
-        _compose(changes, Window.partitionBy(*_SPLIT).orderBy("serial"))
-        .groupBy(*_SPLIT)
-        .agg(
-            F.expr("max_by(opens, serial) AS opens"),
-            F.expr("min(IF(opens != resets, serial, NULL)) AS head_end"),
-        )
-    )
-    steps = splits.join(effects, _SPLIT, "left").withColumns(
-        {
-            "opens": F.expr("opens IS TRUE"),
-            "resets": F.isnotnull("first_reset"),
-            "head_end": F.expr("IF(has_opening, head_end, first_reset)"),
-        }
-    )
+    effects = tails.where("opens").groupBy(*_SPLIT).agg(F.expr("count(*) % 2 = 1 AS opens"))
+    steps = splits.join(effects, _SPLIT, "left").withColumn("opens", F.expr("opens IS TRUE"))
     inside = F.lag("opens", 1, False).over(_of_file())
     is_swallowed = F.expr("inside AND head_end IS NULL")
     last_home = F.last(F.when(~is_swallowed, F.col("home")), ignorenulls=True)
