@@ -9,7 +9,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import in_order, rows, temporary_settings, write_data_dir
+from tests.support import in_order, rows, rows_scanned, temporary_settings, write_data_dir
 from tests.test_emissions import TABLES as WORKED_EXAMPLE
 from yearloom.functions import csv
 from yearloom.operators.joins import ROWS_PER_SALT, join_stored
@@ -17,7 +17,7 @@ from yearloom.plans.cases import files, jobs
 from yearloom.plans.emissions.downloads import import_economies
 from yearloom.plans.emissions.jobs import load_panel
 from yearloom.sources import schemas
-from yearloom.sources.outputs import OutputFolder
+from yearloom.sources.outputs import Draft, OutputFolder
 from yearloom.sources.tables import READ_ERRORS
 
 HEADER = "Country,ISO2,ISO3,Year,new_sp_m014,late.count"
@@ -95,6 +95,20 @@ def test_each_record_lands_in_one_output(spark, table, csv_folder, output_dir):
     ]
 
 
+@pytest.mark.parametrize("copies", [0, 3])
+def test_each_output_reads_only_its_own_records(spark, csv_folder, output_dir, monkeypatch, copies):
+    def count_scanned(draft, name, records, replace=Draft.replace):
+        scanned[name] = len(records.collect()), rows_scanned(records)
+        return replace(draft, name, records)
+
+    scanned, lines = {}, "Avel,,,1995,1,2\n,,,,,\nAvel,,,1995,1.5,2\nAvel,x\n"
+    monkeypatch.setattr(Draft, "replace", count_scanned)
+    jobs.import_files(spark, csv_folder(f"{HEADER}\n{lines * copies}"), output_dir)
+    assert scanned == dict.fromkeys(["returns", "quarantine"], (2 * copies, 2 * copies))
+    quarantine = OutputFolder(spark, output_dir).current().read("quarantine")
+    assert quarantine.columns == ["file", "status", *schemas.CASE_KEYS, "fields", "malformed_text"]
+
+
 def test_a_file_with_another_header_fails_the_import(spark, csv_folder, output_dir):
     swapped = "Country,ISO2,ISO3,Year,late.count,new_sp_m014"
     folder = csv_folder(f"{HEADER}\nAvel,,,1995,1,2\n", f"{swapped}\nAvel,,,1995,2,1\n")

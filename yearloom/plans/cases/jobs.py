@@ -51,7 +51,7 @@ def import_files(spark: SparkSession, csv_dir: str, output_dir: str) -> DataFram
     with lend_settings(spark, WIDE_ROW_SETTINGS):
         with Workspace(spark), OutputFolder(spark, output_dir).publish() as draft:
             records = read_records(spark, csv_dir, header)
-            judged = store(case_files.judge_records(records), "returns")
+            judged = store(case_files.judge_records(records), "returns", partition_by="status")
             returns = draft.replace("returns", case_files.good_returns(judged, counts))
             quarantined = draft.replace("quarantine", case_files.quarantine(judged))
         # The account reads wide rows too, so it is computed while the settings hold.

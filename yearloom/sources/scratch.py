@@ -11,6 +11,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from yearloom.functions.columns import column
 from yearloom.session import lend_settings
 from yearloom.sources.layouts import Buckets, read_bucketed
 
@@ -19,6 +20,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Without this, shuffle files outlive their query until the JVM happens to collect its garbage.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# A task keeps a file open for each of a few folders, instead of first sorting its rows by folder.
+_WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 _setup_lock = threading.Lock()
 _workspace: ContextVar[Workspace | None] = ContextVar("workspace", default=None)
 
@@ -58,12 +62,17 @@ def materialize(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
-def store(table: DataFrame, purpose: str, buckets: Buckets | None = None) -> DataFrame:
+def store(
+    table: DataFrame, purpose: str, buckets: Buckets | None = None, partition_by: str | None = None
+) -> DataFrame:
     """Compute a table once into the shared folder as Parquet, and release its shuffle files.
 
     Unlike a checkpoint it is compressed, can be read by column, and has a size that Spark knows
     when it chooses a join. Row order is not kept, and partitions only as ``buckets``. The table
     stays until the :class:`Workspace` in which it was stored, if any, releases it.
+
+    Instead of buckets, ``partition_by`` can name a column with a few values, none of them empty
+    text. Each gets a folder, so that a filter on that column reads only the rows that it keeps.
     """
     spark, workspace = table.sparkSession, _workspace.get()
     path = new_folder(spark, purpose)
@@ -73,6 +82,11 @@ def store(table: DataFrame, purpose: str, buckets: Buckets | None = None) -> Dat
         if buckets:
             buckets.write(table, path)
             made[path] = read_bucketed(spark, path)
+        elif partition_by:
+            with lend_settings(spark, _WRITE_UNSORTED):
+                table.write.parquet(path, partitionBy=partition_by, compression="zstd")
+            stored = spark.read.schema(table.schema).parquet(path)
+            made[path] = stored.select(*map(column, table.columns))
         else:
             table.write.parquet(path, compression="zstd")
             made[path] = spark.read.schema(table.schema).parquet(path)
